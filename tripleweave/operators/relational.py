@@ -1,0 +1,120 @@
+"""Relational building blocks that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tripleweave.storage.scratch import materialize
+
+_NO_PARTITION_LIMIT = 2**31 - 1
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Append DataFrames with the same columns, keeping repeats."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Embed a few fixed rows in the plan; going through Arrow keeps Python workers out of it."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on a key that may be hot, in the one shape where adaptive execution splits such a key.
+
+    Spark only splits a join whose two inputs come straight from a shuffle and whose partitioning no
+    later step relies on. A side that was just grouped by the key, or a grouping by it afterwards,
+    silently puts the hot key back into one task. ``coalesce`` without a limit moves no row but hides
+    the partitioning, which rules out both. A side measured as small is still broadcast instead.
+
+    Outer, semi and anti joins split the left side only: reduce the right side per key first.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = left.coalesce(_NO_PARTITION_LIMIT), right.coalesce(_NO_PARTITION_LIMIT)
+    return left.join(right, keys, how).coalesce(_NO_PARTITION_LIMIT)
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = 256) -> DataFrame:
+    """Inner join on a key that may have many rows on both sides.
+
+    Such a key is small going in and huge coming out, which adaptive execution cannot see. Here its
+    rows are salted into a grid of cells with about ``cell_rows`` rows of each side, and the cells are
+    spread over all shuffle partitions. Every matching pair meets in exactly one cell. Both sides are read
+    twice and must have distinct rows.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    grids = (
+        sides.groupBy(key)
+        .agg(
+            F.expr(f"ceil(count_if(is_left) / {cell_rows}) AS _row_count"),
+            F.expr(f"ceil(count_if(NOT is_left) / {cell_rows}) AS _column_count"),
+        )
+        .where("_row_count + _column_count > 2")
+    )
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = [key, "_row", "_column"]
+
+    def in_cells(side: DataFrame, salted: str, repeated: str) -> DataFrame:
+        salt = F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({salted}_count, 1)"))
+        copies = F.expr(f"explode(sequence(0, nullif(coalesce({repeated}_count, 1), 0) - 1))")
+        return (
+            skew_join(side, grids, key, "left")
+            .select(*side.columns, salt.alias(salted), copies.alias(repeated))
+            .repartition(partitions, *cell)
+        )
+
+    return in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell).drop(*cell[1:])
+
+
+def share_an_item(pairs: DataFrame, left_items: DataFrame, right_items: DataFrame) -> DataFrame:
+    """Keep the distinct ``pairs`` of ``left`` and ``right`` that have an ``item`` in common.
+
+    ``left_items`` and ``right_items`` hold each side's distinct items. A pair is expanded through the
+    side that has fewer, so a side with very many items is only ever probed.
+    """
+    sized = skew_join(pairs, left_items.groupBy("left").agg(F.count("*").alias("left_count")), "left")
+    sized = skew_join(sized, right_items.groupBy("right").agg(F.count("*").alias("right_count")), "right")
+    through_left = skew_join(sized.where("left_count <= right_count"), left_items, "left")
+    through_right = skew_join(sized.where("left_count > right_count"), right_items, "right")
+    found = [
+        skew_join(through_left, right_items, ["right", "item"], "left_semi"),
+        skew_join(through_right, left_items, ["left", "item"], "left_semi"),
+    ]
+    return union_all(found).select("left", "right").distinct()
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Keep the first ``count`` rows of each key, numbered from 1 in ``place``.
+
+    Spark applies the limit within every input partition before it shuffles, so a key's task receives
+    at most ``count`` rows from each, however many rows the key has.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def rank_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows of each key from 1 in ``place``, without bringing a key's rows into one task.
+
+    Rows are sorted into ranges and numbered within each; only the counts per range are then added up.
+    """
+    position = F.monotonically_increasing_id()
+    ranged = materialize(
+        rows.repartitionByRange(key, *order)
+        .sortWithinPartitions(key, *order)
+        .select("*", F.spark_partition_id().alias("_range"), position.alias("_position"))
+    )
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range"))
+    offsets = (
+        ranged.groupBy(key, "_range")
+        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+        .select(key, "_range", (rows_so_far - F.col("_last")).alias("_offset"))
+    )
+    return ranged.join(offsets, [key, "_range"]).select(*rows.columns, F.expr("_position + _offset AS place"))

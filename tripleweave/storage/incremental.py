@@ -1,0 +1,159 @@
+"""Parquet tables that a job changes a batch at a time, all together or not at all."""
+
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripleweave.operators.relational import constant_table
+from tripleweave.storage.files import SharedPath
+from tripleweave.storage.scratch import Saved
+from tripleweave.storage.versions import VersionedFolder
+
+# A partition that has gathered this many appended folders is rewritten as one.
+COMPACT_AFTER = 32
+
+
+def hash_buckets(buckets: int, *columns: str) -> str:
+    """A partition expression that spreads keys evenly over ``buckets`` partitions."""
+    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
+
+
+def weeks_of(column: str) -> str:
+    """A partition expression that gives every seven days of a date or time column a partition."""
+    return f"unix_date(CAST({column} AS date)) DIV 7"
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table of an :class:`IncrementalStore`.
+
+    ``partition`` is a non-null integer SQL expression of ``keys``. A change reads and rewrites only the
+    partitions that its rows fall into, so the expression must stay the same for the table's life.
+    """
+
+    name: str
+    schema: str
+    keys: Sequence[str]
+    partition: str
+
+
+class IncrementalStore:
+    """Tables in one versioned folder. Changes made inside a ``with`` block take effect as it ends.
+
+    If the block fails or the process stops, none of them does. A job that records what it has seen in
+    one table and adds the unseen part to totals in another thus counts every row exactly once, however
+    often a batch is replayed.
+    """
+
+    def __init__(self, folder: VersionedFolder):
+        self.spark = folder.spark
+        self._folder = folder
+        self._committed = list(folder.in_use)
+        self._scratch: list[Saved] = []
+
+    def __enter__(self) -> "IncrementalStore":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        try:
+            if error_type is None and self._folder.in_use != self._committed:
+                self._folder.commit()
+                self._committed = list(self._folder.in_use)
+        finally:
+            self._folder.in_use = list(self._committed)
+            while self._scratch:
+                self._scratch.pop().release()
+
+    def is_empty(self, table: Table) -> bool:
+        return not self._folders(table)
+
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table's rows as they are now, or those of some partitions; later changes do not show."""
+        return self._read(table, self._folders(table, partitions))
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self._folder.properties.pop(table.name, None)
+        self._write(table, rows, replacing=self._folders(table))
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return them as stored."""
+        self._compact(table)
+        return self._write(table, rows)
+
+    def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add those of the distinct ``rows`` whose key is not stored yet, and return them as stored."""
+        rows = rows.distinct()
+        if not self.is_empty(table):
+            rows, known = self.look_up(table, rows)
+            rows = rows.join(known, list(table.keys), "left_anti")
+        return self.append(table, rows)
+
+    def look_up(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return ``rows``, now computed once, and the stored rows that share a key with them.
+
+        The stored side is filtered by the batch rather than the reverse, so a batch that Spark measures
+        as small is broadcast and the table is scanned without being shuffled.
+        """
+        rows, touched = self._stage(table, rows)
+        return rows, self.read(table, touched).join(rows, list(table.keys), "left_semi")
+
+    def merge(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Replace the stored rows of each key in ``rows``, and return those keys' rows as now stored.
+
+        With ``combine``, which reduces rows to one per key, old and new rows are combined instead.
+        """
+        rows = combine(rows) if combine else rows
+        if self.is_empty(table):
+            return self._write(table, rows)
+        rows, touched = self._stage(table, rows)
+        stored, keys = self.read(table, touched), list(table.keys)
+        changed = combine(stored.join(rows, keys, "left_semi").unionByName(rows)) if combine else rows
+        unchanged = stored.join(rows, keys, "left_anti")
+        written = self._write(table, unchanged.unionByName(changed), replacing=self._folders(table, touched))
+        return written.join(rows, keys, "left_semi")
+
+    def _stage(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        saved = Saved(rows, touched=F.expr(f"array_join(collect_set(string({table.partition})), ' ')"))
+        self._scratch.append(saved)
+        return saved.rows, {int(partition) for partition in saved.metrics["touched"].split()}
+
+    def _compact(self, table: Table) -> None:
+        folder_counts = Counter(map(_partition_of, self._folders(table)))
+        crowded = {partition for partition, count in folder_counts.items() if count >= COMPACT_AFTER}
+        if crowded:
+            self._write(table, self.read(table, crowded), replacing=self._folders(table, crowded))
+
+    def _folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
+        stored_as = self._folder.properties.setdefault(table.name, table.partition)
+        if stored_as != table.partition:
+            raise ValueError(f"{table.name} is partitioned by {stored_as}, not by {table.partition}")
+        return [
+            name
+            for name in self._folder.in_use
+            if name.split("/")[-2] == table.name and (partitions is None or _partition_of(name) in partitions)
+        ]
+
+    def _read(self, table: Table, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return constant_table(self.spark, [], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*(f"{self._folder.root}/{name}" for name in names))
+
+    def _write(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+        name = f"{self._folder.new_name()}/{table.name}"
+        path = f"{self._folder.root}/{name}"
+        rows = rows.withColumn("part", F.expr(table.partition)).hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(path)
+        children = SharedPath(self.spark, path).child_names()
+        written = [f"{name}/{child}" for child in children if child.startswith("part=")]
+        self._folder.in_use = sorted(set(self._folder.in_use).difference(replacing).union(written))
+        return self._read(table, written)
+
+
+def _partition_of(folder_name: str) -> int:
+    return int(folder_name.rpartition("=")[2])
