@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from tests.platforms import awkward_platform, write_sources
 from tripleweave.session import build_session
+from tripleweave.storage.versions import VersionedFolder
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +59,25 @@ def empty(spark, tmp_path_factory) -> str:
 def folder(request) -> str:
     """Runs a test once on realistic sources and once on deliberately awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A block in which the run is expected to die at its n-th commit, just before or just after making it."""
+
+    @contextmanager
+    def stopping(number: int, after_committing: bool = False):
+        commits, commit = count(1), VersionedFolder.commit
+
+        def dying(folder):
+            is_due = next(commits) == number
+            if after_committing or not is_due:
+                commit(folder)
+            if is_due:
+                raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(VersionedFolder, "commit", dying)
+            yield
+
+    return stopping

@@ -54,7 +54,7 @@ def awkward_platform(seed: int) -> dict[str, list[dict]]:
     may be null sometimes is, names need encoding, and ids contain slashes so that their IRIs collide.
     """
     rng = random.Random(seed)
-    pick = rng.choice
+    pick, record_ids = rng.choice, count()
 
     def maybe(value, missing=0.15):
         return None if rng.random() < missing else value
@@ -100,7 +100,7 @@ def awkward_platform(seed: int) -> dict[str, list[dict]]:
         }
         row = lineage_row(None, time=time(), workspace_id=pick(workspaces), entity_metadata=maybe(actors))
         row |= table(SOURCE_TABLE, 0.04) | table(TARGET_TABLE, 0.4)
-        return row | {"statement_id": maybe(pick(statement_ids))}
+        return row | {"record_id": next(record_ids), "statement_id": maybe(pick(statement_ids))}
 
     history = [
         statement_row(statement, maybe(pick(ids)), time(), workspace_id=workspace)

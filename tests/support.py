@@ -3,6 +3,8 @@
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -41,16 +43,16 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert not (extra or missing), f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
-def sql_relation(folder: str, name: str):
-    """Open one of the package's SQL files in DuckDB, over the sources in ``folder``."""
+def sql_relation(folder: str, name: str, **filters: str):
+    """Open one of the package's SQL files in DuckDB, over the sources in ``folder`` or some of their rows."""
     connection = duckdb.connect()
     for source in SCHEMAS:
-        connection.sql(f"CREATE VIEW {source} AS FROM '{folder}/{source}.parquet'")
+        connection.sql(f"CREATE VIEW {source} AS FROM '{folder}/{source}.parquet' WHERE {filters.get(source, 'true')}")
     return connection.sql(equivalent_sql(name))
 
 
-def sql_rows(folder: str, name: str) -> list[tuple]:
-    return sql_relation(folder, name).fetchall()
+def sql_rows(folder: str, name: str, **filters: str) -> list[tuple]:
+    return sql_relation(folder, name, **filters).fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, name: str) -> None:
@@ -70,6 +72,10 @@ def triple_table(spark: SparkSession, triples: Iterable[tuple]) -> DataFrame:
     return constant_table(spark, [triple(*terms) for terms in triples], TRIPLE_SCHEMA)
 
 
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,0 +1,139 @@
+import random
+from collections import defaultdict
+from datetime import datetime, timedelta
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, configured, physical_plan
+from tripleweave.operators import relational
+from tripleweave.operators.changelog import join_as_of, latest_per_key
+from tripleweave.operators.relational import (
+    bloom_filtered,
+    constant_table,
+    grid_join,
+    rank_per_key,
+    share_an_item,
+    skew_join,
+    top_per_key,
+)
+
+# Limits so low that a few thousand rows are treated the way terabytes would be.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+
+
+def largest_task_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def skewed(spark):
+    return spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS payload")
+
+
+def test_skew_join_splits_a_hot_key_between_groupings_on_that_key(spark, skewed):
+    def run(join):
+        result = join(skewed, skewed.groupBy("key").count(), "key").groupBy("key").agg(F.max("payload"), F.sum("count"))
+        return result.collect(), physical_plan(result)
+
+    with configured(spark, AS_IF_LARGE):
+        plain_rows, plain_plan = run(lambda left, right, on: left.join(right, on))
+        rows, plan = run(skew_join)
+    assert "skew=true" in plan and "skew=true" not in plain_plan
+    assert_same_rows(rows, plain_rows)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
+    left = constant_table(spark, [("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, x int")
+    right = constant_table(spark, [("a", 4), ("a", 5), ("c", 6), (None, 7)], "key string, y int")
+    assert_same_rows(skew_join(left, right, "key", how), left.join(right, "key", how))
+
+
+def test_grid_join_spreads_the_pairs_of_a_key_that_is_large_on_both_sides(spark):
+    left = spark.range(500).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 400 THEN -1 ELSE id END AS key", "id AS x")
+    right = spark.range(450).selectExpr("if(id < 200, 0, id) AS key", "id AS y")
+    with configured(spark, AS_IF_LARGE):
+        joined = grid_join(left, right, "key", cell_rows=20)
+        assert_same_rows(joined, left.join(right, "key"))
+        assert largest_task_share(joined) < 0.15
+
+
+@pytest.mark.parametrize(("words", "most_passing"), [(2**23, 1_000), (2, 20_000)])
+def test_bloom_filter_never_drops_a_wanted_row(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(relational, "MAX_BLOOM_WORDS", words)
+    passing = {row.id for row in bloom_filtered(spark.range(20_000), spark.range(500), ["id"], 500).collect()}
+    assert passing >= set(range(500)) and len(passing) <= most_passing
+
+
+def test_share_an_item(spark):
+    rng = random.Random(1)
+    left, right = ({side: set(rng.sample(range(30), rng.randrange(7))) for side in range(15)} for _ in range(2))
+    pairs = [(a, b) for a in left for b in right if rng.random() < 0.7]
+    found = share_an_item(
+        constant_table(spark, pairs, "left int, right int"),
+        constant_table(spark, [(side, item) for side in left for item in left[side]], "left int, item int"),
+        constant_table(spark, [(side, item) for side in right for item in right[side]], "right int, item int"),
+    )
+    assert_same_rows(found, [(a, b) for a, b in pairs if left[a] & right[b]])
+
+
+def test_top_per_key_cuts_before_the_shuffle(skewed):
+    before_shuffle = physical_plan(top_per_key(skewed, ["key"], ["payload"], 3)).partition("Exchange")[2]
+    assert "WindowGroupLimit" in before_shuffle
+
+
+def test_rank_per_key_numbers_a_key_that_spans_many_partitions(spark, skewed):
+    payloads = defaultdict(list)
+    for key, payload in skewed.collect():
+        payloads[key].append(payload)
+    with configured(spark, AS_IF_LARGE):
+        assert_same_rows(
+            rank_per_key(skewed, "key", [F.desc("payload")]),
+            [(key, text, place) for key in payloads for place, text in enumerate(sorted(payloads[key])[::-1], 1)],
+        )
+
+
+def test_latest_per_key_takes_one_whole_row_and_ranks_nulls_lowest(spark):
+    log = [
+        *[("newest", 1, "z"), ("newest", 2, None), ("newest", None, "zz")],
+        *[("tie", 1, "～"), ("tie", 1, "📦"), ("tie", 1, None)],
+        *[("undated", None, None), ("undated", None, None)],
+    ]
+    rows = constant_table(spark, log, "key string, time int, name string").repartition(3)
+    assert_same_rows(
+        latest_per_key(rows, ["key"], ["time", "name"]),
+        [("newest", 2, None), ("tie", 1, "📦"), ("undated", None, None)],
+    )
+
+
+@pytest.mark.parametrize("origin", [datetime(2026, 3, 8), datetime(1969, 12, 31, 20)])
+def test_join_as_of_matches_a_search_of_all_versions(spark, origin):
+    rng = random.Random(2)
+
+    def time():
+        return origin + timedelta(minutes=20 * rng.randrange(30)) if rng.random() > 0.05 else None
+
+    log = [(rng.randrange(5), time(), rng.choice("abc")) for _ in range(40)]
+    events = [(rng.randrange(6), time()) for _ in range(300)]
+
+    def in_force(key, at):
+        versions = [(since, value) for own, since, value in log if own == key and since and at and since <= at]
+        return max(versions, default=(None, None))
+
+    joined = join_as_of(
+        constant_table(spark, events, "key int, at timestamp_ntz"),
+        constant_table(spark, log, "key int, since timestamp_ntz, value string"),
+        keys=["key"],
+        event_time="at",
+        version_time="since",
+        values=["value"],
+    )
+    assert_same_rows(joined, [(*event, *in_force(*event)) for event in events])

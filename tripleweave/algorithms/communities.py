@@ -56,7 +56,9 @@ def _community_pairs(graph: NumberedGraph, labels: DataFrame, replaces: Saved |
     links = relabel(graph.edges, labels).selectExpr(
         "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst", "1 AS links"
     )
-    links = links.union(labels.selectExpr("label", "label", "0")).groupBy("src", "dst").agg(F.sum("links").alias("links"))
+    links = links.union(
+        labels.selectExpr("label", "label", "0")
+    ).groupBy("src", "dst").agg(F.sum("links").alias("links"))
     expected = F.col("src_label") * F.col("dst_label")
     gain = 2 * F.col("links") / ends - F.expr("if(src = dst, 1, 2)") * expected
     return Saved(

@@ -15,15 +15,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` with a neighbour the ``label`` of its component, ignoring direction.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020):
-    each node takes the smallest hash among itself and its neighbours as its new name, and nodes of one
-    name merge. The graph shrinks by a constant factor per pass, however long its chains or large its
-    hubs. Hashing a 64-bit integer is one-to-one, so different components never meet.
+    each node takes the smallest hash within a few hops as its new name, and nodes of one name merge. The
+    graph shrinks by a constant factor per pass, however long its chains or large its hubs. Hashing a
+    64-bit integer is one-to-one, so different components never meet.
     """
     renamings: list[Saved] = []
     remaining = Saved(edges.where("src != dst"))
     while remaining.count:
-        smallest = F.least(F.xxhash64("node"), F.min(F.xxhash64("dst"))).alias("label")
-        renamings.append(Saved(both_ways(remaining.rows).withColumnRenamed("src", "node").groupBy("node").agg(smallest)))
+        around = remaining.rows.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
+        adjacent = around.groupBy(F.col("dst").alias("node")).agg(F.min(F.xxhash64("src")).alias("value"))
+        renamings.append(Saved(waves(adjacent, around, F.col("value"), F.min, hops=3)[-1].toDF("node", "label")))
         contracted = (
             relabel(remaining.rows, renamings[-1].rows)
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
@@ -55,13 +56,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     remaining = Saved(_between_long_walks(edges.where("src != dst")))
     while remaining.count:
         layers = both_ways(remaining.rows)
-        seeds = remaining.rows.selectExpr(
-            "stack(4, true, src, false, src, true, dst, false, dst) AS (forward, node)"
-        ).distinct()
-        smallest = propagate(seeds.withColumn("value", F.col("node")), layers, F.col("value"), by=["forward"])
-        bounds = smallest.groupBy("node").agg(
-            F.expr("struct(min(if(forward, value, NULL)) AS before, min(if(forward, NULL, value)) AS after) AS label")
-        )
+        seeds = layers.selectExpr("forward", "explode(array(src, dst)) AS node").withColumn("value", F.col("node"))
+        smallest = propagate(seeds.distinct(), layers, F.col("value"), by=["forward"])
+        before, after = "min(value) FILTER (WHERE forward)", "min(value) FILTER (WHERE NOT forward)"
+        bounds = smallest.groupBy("node").agg(F.expr(f"struct({before} AS before, {after} AS after) AS label"))
         found.append(bounds.where("label.before = label.after").selectExpr("node", "label.before AS label"))
         uncut = relabel(remaining.rows, bounds.where("label.before != label.after")).where("src_label = dst_label")
         remaining = Saved(uncut.select("src", "dst"), replaces=remaining)
@@ -76,6 +74,8 @@ def _between_long_walks(edges: DataFrame) -> DataFrame:
     layers = both_ways(edges)
     entered = layers.selectExpr("forward", "dst AS node", "0 AS value").distinct()
     deep = waves(entered, layers, F.col("value"), F.min, STRIDE, by=["forward"])[-1]
-    edges = skew_join(edges.withColumn("forward", F.lit(True)), deep.toDF("forward", "src", "value"), ["forward", "src"], "left_semi")
-    edges = skew_join(edges.withColumn("forward", F.lit(False)), deep.toDF("forward", "dst", "value"), ["forward", "dst"], "left_semi")
+    # Both tests read all of `deep`, so that Spark computes the walks once.
+    for end, forward in (("src", True), ("dst", False)):
+        tested = edges.withColumn("forward", F.lit(forward))
+        edges = skew_join(tested, deep.withColumnRenamed("node", end), ["forward", end], "left_semi")
     return edges.select("src", "dst")

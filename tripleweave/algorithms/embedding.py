@@ -1,40 +1,35 @@
-"""Node vectors by fast random projection (Chen et al., "Fast and accurate network embeddings", 2019)."""
+"""Node vectors by power iteration on a random projection, after Chen et al., "FastRP", 2019."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.algorithms.numbering import NumberedGraph, relabel
+from tripleweave.algorithms.numbering import NumberedGraph
 from tripleweave.operators.relational import skew_join
-from tripleweave.storage.scratch import Saved
+from tripleweave.storage.scratch import Saved, materialize
 
 
-def embed_nodes(graph: NumberedGraph, dimensions: int = 32, steps: int = 3, beta=0.5) -> DataFrame:
-    """Give every ``name`` a unit-length ``embedding``; nodes in one neighbourhood point the same way.
+def embed_nodes(graph: NumberedGraph, dimensions: int = 32, iterations: int = 2) -> DataFrame:
+    """Give every ``name`` a unit-length ``embedding``; nodes of one neighbourhood point the same way.
 
-    Each node starts with signs taken from its hash. In every step it takes the sum of its own and its
-    neighbours' vectors, weighted down by their degrees so that a hub does not make all its neighbours
-    alike. A step is one join and one sum per dimension, and the model is a table, never held in one place.
+    Link targets start with signs taken from their hashes. In each iteration every node sums the vectors of
+    its targets, and every target then sums those of the nodes that point at it. A target counts as
+    pointing at itself, which ties its two roles together, and all sums are scaled to unit length, so a hub
+    weighs no more than any other target. The vectors are a table throughout.
     """
-    links = graph.edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").where("src != dst")
-    links = links.union(graph.nodes.select("node", "node"))
-    axes = [f"axis{axis}" for axis in range(dimensions)]
-
-    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    signs = (f"if(xxhash64(node, {number}) < 0, -1F, 1F) AS {axis}" for number, axis in enumerate(axes))
-    vectors, saved = degrees.selectExpr("node", "degree", *signs), None
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)} + 1e-30)"
-    for _ in range(steps):
-        weighted = vectors.withColumn("weight", F.expr(f"1 / pow(degree, {beta}) / {length}")).selectExpr(
-            "node AS src", *(f"float({axis} * weight) AS {axis}" for axis in axes)
-        )
-        summed = skew_join(links, weighted, "src").groupBy(F.col("dst").alias("node"))
-        saved = Saved(
-            summed.agg(F.count("*").alias("degree"), *(F.expr(f"float(sum({axis})) AS {axis}") for axis in axes)),
-            replaces=saved,
-        )
-        vectors = saved.rows
-    unit = f"array({', '.join(f'float({axis} / length)' for axis in axes)}) AS embedding"
-    return graph.nodes.join(vectors.withColumn("length", F.expr(length)), "node").selectExpr("name", unit)
+    axes = [f"axis{number}" for number in range(dimensions)]
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)} + 1e-30) AS length"
+    links = materialize(graph.edges.selectExpr("explode(array(src, dst)) AS src", "dst").distinct())
+
+    def sum_at(end: str, sent: DataFrame) -> DataFrame:
+        sums = sent.groupBy(end).sum(*axes).toDF(end, *axes).selectExpr("*", length)
+        return sums.selectExpr(end, *(f"float({axis} / length) AS {axis}" for axis in axes))
+
+    signs = (f"if(xxhash64(dst, {number}) < 0, -1F, 1F) AS {axis}" for number, axis in enumerate(axes))
+    vectors, targets = sum_at("src", links.selectExpr("src", *signs)), None
+    for _ in range(iterations):
+        targets = Saved(sum_at("dst", skew_join(links, vectors, "src")), replaces=targets)
+        vectors = sum_at("src", skew_join(links, targets.rows, "dst"))
+    return graph.with_names(vectors.select("src", F.array(*axes).alias("embedding")), "src").toDF("name", "embedding")
 
 
 def similarity(left: Column | str, right: Column | str) -> Column:

@@ -10,7 +10,7 @@ from tripleweave.storage.scratch import Saved
 
 
 class NumberedGraph:
-    """Distinct edges over integer nodes: ``edges`` has ``src, dst`` and ``nodes`` has ``node, name``.
+    """Edges over integer nodes: ``edges`` has ``src, dst`` and ``nodes`` has ``node, name``.
 
     An id is a hash of the name. Edges thus need no join to be numbered, and ids are both repeatable and
     in random order, which the algorithms rely on. Should two names collide, the next seed is tried.
@@ -33,6 +33,14 @@ class NumberedGraph:
         self.nodes, self.node_count = nodes.rows.drop("clash"), nodes.count
         self.edges, self.edge_count = numbered.rows, numbered.count
 
+    def with_names(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace the ids in ``columns`` by the nodes' names."""
+        named = rows
+        for column in columns:
+            named = skew_join(named, self.nodes.toDF(column, "_name"), column).withColumn(column, F.col("_name"))
+            named = named.select(*rows.columns)
+        return named
+
     def named_groups(self, labels: DataFrame) -> DataFrame:
         """Describe the grouping ``node, label`` as ``node, name, group_name, group_size``.
 

@@ -59,9 +59,7 @@ def propagate(
     return state.rows.drop("changed")
 
 
-def hop_counts(
-    edges: DataFrame, starts: DataFrame, by: Sequence[str] = (), max_hops: int | None = None
-) -> DataFrame:
+def hop_counts(edges: DataFrame, starts: DataFrame, by: Sequence[str] = (), max_hops: int | None = None) -> DataFrame:
     """The fewest ``hops``, at least one, from the ``node`` of any row of ``starts`` to every node reached.
 
     A start is itself returned only if a walk leads back to it. With ``by``, each group of starts is

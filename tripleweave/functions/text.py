@@ -9,6 +9,11 @@ from pyspark.sql import types as T
 from tripleweave.functions.iri import as_column
 
 
+def sql_string(text: str) -> str:
+    """Quote text for use in a Spark SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Fold A-Z only. ``lower`` would also fold letters such as the Kelvin sign into ASCII."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -21,12 +21,7 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def join_as_of(
-    events: DataFrame,
-    log: DataFrame,
-    keys: Sequence[str],
-    event_time: str,
-    version_time: str,
-    values: Sequence[str],
+    events: DataFrame, log: DataFrame, keys: Sequence[str], event_time: str, version_time: str, values: Sequence[str]
 ) -> DataFrame:
     """Add to every event the version of its key that was in force: ``version_time`` and ``values``.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripleweave.operators.mapping import TRIPLE
 from tripleweave.operators.relational import skew_join
+from tripleweave.storage.scratch import materialize
 
 
 def number_terms(triples: DataFrame) -> DataFrame:
@@ -23,13 +24,13 @@ def number_terms(triples: DataFrame) -> DataFrame:
     )
 
 
-def encode_triples(triples: DataFrame, terms: DataFrame, predicates: DataFrame) -> DataFrame:
-    """Replace terms by ids, giving ``s_id, p_id, o_id``.
+def encode_triples(triples: DataFrame, terms: DataFrame) -> DataFrame:
+    """Replace terms by the ids of a stored dictionary, giving ``s_id, p_id, o_id``.
 
-    ``predicates`` is the part of ``terms`` with ``is_predicate``. Stored apart, it is small enough for
-    Spark to broadcast, and the triples are never shuffled by predicate.
+    The predicates are saved apart: Spark then sees how few they are, and never shuffles by predicate.
     """
-    encoded = skew_join(triples, predicates.selectExpr("term AS p", "term_id AS p_id"), "p")
+    predicates = materialize(terms.where("is_predicate").selectExpr("term AS p", "term_id AS p_id"))
+    encoded = skew_join(triples, predicates, "p")
     encoded = skew_join(encoded, terms.where("is_iri").selectExpr("term AS s", "term_id AS s_id"), "s")
     objects = terms.selectExpr("term AS o", "is_iri AS o_is_iri", "term_id AS o_id")
     return skew_join(encoded, objects, ["o", "o_is_iri"]).select("s_id", "p_id", "o_id")
@@ -40,5 +41,5 @@ def decode_triples(encoded: DataFrame, terms: DataFrame) -> DataFrame:
     objects = terms.selectExpr("term_id AS o_id", "term AS o", "is_iri AS o_is_iri")
     decoded = skew_join(encoded, objects, "o_id")
     decoded = skew_join(decoded, terms.selectExpr("term_id AS s_id", "term AS s"), "s_id")
-    predicates = terms.where("is_predicate").selectExpr("term_id AS p_id", "term AS p")
+    predicates = materialize(terms.where("is_predicate").selectExpr("term_id AS p_id", "term AS p"))
     return skew_join(decoded, predicates, "p_id").select(*TRIPLE)

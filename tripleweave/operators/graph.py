@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import DEFAULT_NS, RDF_TYPE, Namespace
-from tripleweave.operators.mapping import TRIPLE, TRIPLE_SCHEMA, Mapping, map_rows
+from tripleweave.operators.mapping import TRIPLE, TRIPLE_SCHEMA, Mapping, map_keyed_rows, map_rows
 from tripleweave.operators.relational import constant_table, union_all
 from tripleweave.sources import Sources
 
@@ -32,9 +33,21 @@ class Graph(ABC):
         rows = self.rows(predicates)
         return rows if self.is_set else rows.distinct()
 
-    def links(self) -> DataFrame:
-        """The rows that connect two nodes: no literals and no class triples."""
-        return self.rows().where(F.col("o_is_iri") & (F.col("p") != RDF_TYPE))
+    def counted(self, predicates: Iterable[str] | None = None) -> DataFrame:
+        """Like :meth:`triples`, with the number of ``copies`` of each."""
+        return self.rows(predicates).groupBy(*TRIPLE).agg(F.count("*").alias("copies"))
+
+    def possibly_multi_valued(self, predicates: Iterable[str]) -> DataFrame:
+        """Like :meth:`rows`, but free to leave out subjects known to have one value per property."""
+        return self.rows(predicates)
+
+    def links(self, repeats: bool = False) -> DataFrame:
+        """The triples that connect two nodes: no literals and no class triples."""
+        triples = (self.rows if repeats else self.triples)(self._link_predicates())
+        return triples.where(F.col("o_is_iri") & (F.col("p") != RDF_TYPE))
+
+    def _link_predicates(self) -> set[str] | None:
+        return None
 
     def _iris(self, names: Iterable[str] | None) -> list[str] | None:
         return None if names is None else [self.ns.term(name) for name in names]
@@ -52,7 +65,7 @@ class TripleTable(Graph):
         if predicates is not None:
             rows = rows.where(F.col("p").isin(self._iris(predicates)))
         if classes is not None:
-            rows = rows.where((F.col("p") != RDF_TYPE) | F.col("o").isin(self._iris(classes)))
+            rows = rows.where((F.col("p") != RDF_TYPE) | ~F.col("o_is_iri") | F.col("o").isin(self._iris(classes)))
         return rows
 
 
@@ -63,33 +76,35 @@ class MappedGraph(Graph):
     same source share one scan.
     """
 
-    def __init__(self, sources: Sources, mappings: Sequence[Mapping], ns: Namespace = DEFAULT_NS):
-        self.spark, self.ns = sources.spark, ns
-        self.sources, self.mappings = sources, tuple(mappings)
+    def __init__(self, sources: Sources, mappings: Sequence[Mapping]):
+        self.spark, self.ns = sources.spark, sources.ns
+        self.sources, self.mappings = sources, tuple(mapping for mapping in mappings if mapping.pairs())
 
     def rows(self, predicates: Iterable[str] | None = None, classes: Iterable[str] | None = None) -> DataFrame:
-        predicates, classes = self._iris(predicates), self._iris(classes)
-        needed = [mapping.only(self.ns, predicates, classes) for mapping in self.mappings]
-        return MappedGraph(self.sources, needed, self.ns).tagged_rows().drop("mapping")
+        return self._narrowed(predicates, classes)._mapped(tagged=False)
 
-    def links(self) -> DataFrame:
-        linking = {name for mapping in self.mappings for name, term in mapping.properties if term.is_iri}
-        return self.rows(linking - {RDF_TYPE}).where("o_is_iri")
-
-    def tagged_rows(self) -> DataFrame:
-        """All rows, each with the name of the mapping that emitted it in ``mapping``."""
-        parts = []
-        for rows, mappings in self.scans():
-            part = map_rows(rows, mappings, self.ns, tagged=True)
-            parts.append(part.distinct() if mappings[0].distinct else part)
-        return union_all(parts) if parts else constant_table(self.spark, [], f"{TRIPLE_SCHEMA}, mapping string")
+    def triples(self, predicates: Iterable[str] | None = None) -> DataFrame:
+        return self.counted(predicates).drop("copies")
+
+    def counted(self, predicates: Iterable[str] | None = None, tagged: bool = False) -> DataFrame:
+        """Like :meth:`triples`, with the number of ``copies``; with ``tagged``, for each ``mapping`` apart."""
+        keyed, others = self._narrowed(predicates)._split_keyed()
+        parts = [map_keyed_rows(mapping.read(self.sources), mapping, self.ns, tagged=tagged) for mapping in keyed]
+        if others or not keyed:
+            rows = MappedGraph(self.sources, others)._mapped(tagged)
+            parts.append(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies")))
+        return union_all(parts)
+
+    def possibly_multi_valued(self, predicates: Iterable[str]) -> DataFrame:
+        keyed, others = self._narrowed(predicates)._split_keyed()
+        clashing = [replace(mapping, where=mapping.condition() & mapping.may_share_subject()) for mapping in keyed]
+        return MappedGraph(self.sources, clashing + others).rows()
 
     def scans(self) -> list[tuple[DataFrame, list[Mapping]]]:
         """Each input that has to be read, with the mappings that share it."""
         sharing = defaultdict(list)
         for mapping in self.mappings:
-            if not mapping.is_empty:
-                sharing[mapping.source, mapping.derive, mapping.distinct].append(mapping)
+            sharing[mapping.source, mapping.derive, mapping.distinct].append(mapping)
         return [(mappings[0].read(self.sources), mappings) for mappings in sharing.values()]
 
     def require_columns(self) -> None:
@@ -104,12 +119,37 @@ class MappedGraph(Graph):
         """Expose each mapping's triples as a temporary view with the mapping's name."""
         for name in {mapping.name for mapping in self.mappings}:
             named = [mapping for mapping in self.mappings if mapping.name == name]
-            MappedGraph(self.sources, named, self.ns).rows().createOrReplaceTempView(name)
+            MappedGraph(self.sources, named).rows().createOrReplaceTempView(name)
+
+    def _link_predicates(self) -> set[str]:
+        return {name for mapping in self.mappings for name, term in mapping.properties if term.is_iri}
+
+    def _narrowed(self, predicates: Iterable[str] | None, classes: Iterable[str] | None = None) -> "MappedGraph":
+        predicates, classes = self._iris(predicates), self._iris(classes)
+        return MappedGraph(self.sources, [m.only(self.ns, predicates, classes) for m in self.mappings])
+
+    def _split_keyed(self) -> tuple[list[Mapping], list[Mapping]]:
+        """The keyed mappings whose triples no other mapping can emit, and all the others."""
+        keyed = [
+            mapping
+            for mapping in self.mappings
+            if mapping.keyed and sum(mapping.overlaps(other, self.ns) for other in self.mappings) == 1
+        ]
+        return keyed, [mapping for mapping in self.mappings if mapping not in keyed]
+
+    def _mapped(self, tagged: bool) -> DataFrame:
+        if not self.mappings:
+            return constant_table(self.spark, [], f"{TRIPLE_SCHEMA}, mapping string" if tagged else TRIPLE_SCHEMA)
+        parts = []
+        for rows, mappings in self.scans():
+            part = map_rows(rows, mappings, self.ns, tagged=tagged)
+            parts.append(part.distinct() if mappings[0].distinct else part)
+        return union_all(parts)
 
 
-def as_graph(graph: Graph | DataFrame, ns: Namespace = DEFAULT_NS) -> Graph:
+def as_graph(graph: Graph | DataFrame) -> Graph:
     """Accept a graph or a plain triple table."""
-    return graph if isinstance(graph, Graph) else TripleTable(graph, ns)
+    return graph if isinstance(graph, Graph) else TripleTable(graph)
 
 
 def graph_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from tripleweave.functions.iri import DEFAULT_NS, RDF_TYPE, Namespace
-from tripleweave.functions.text import literal_text
-from tripleweave.operators.terms import Term
+from tripleweave.functions.text import literal_text, sql_string
+from tripleweave.operators.terms import Constant, Node, Template, Term
 from tripleweave.sources import Sources
 
 SPO = ("s", "p", "o")
@@ -35,6 +36,7 @@ class Mapping:
         derive: Reshapes the source before anything else, for example to its latest versions.
         derive_reads: The source's fields that ``derive`` needs.
         distinct: Whether a graph holds each of the mapping's triples once, at the cost of a shuffle.
+        keyed: A promise that rows with equal subject keys are copies, which makes repeats cheaper to remove.
     """
 
     name: str
@@ -46,10 +48,15 @@ class Mapping:
     derive: Callable[[DataFrame], DataFrame] | None = None
     derive_reads: Sequence[str] = ()
     distinct: bool = False
+    keyed: bool = False
 
     def __post_init__(self):
         if not self.subject.is_iri or self.subject.is_list:
             raise ValueError(f"the subject of {self.name} must be a single IRI")
+        single_valued = not any(term.is_list for _, term in self.properties)
+        one_per_predicate = len(dict(self.pairs())) == len(self.pairs())
+        if self.keyed and not (isinstance(self.subject, Node | Template) and single_valued and one_per_predicate):
+            raise ValueError(f"to be keyed, {self.name} needs a subject made of keys and one object per predicate")
 
     @property
     def fields(self) -> set[str]:
@@ -60,9 +67,9 @@ class Mapping:
         inputs += [column for _, term in self.properties for column in term.inputs]
         return {column for column in inputs if isinstance(column, str)}
 
-    @property
-    def is_empty(self) -> bool:
-        return self.rdf_class is None and not self.properties
+    def pairs(self) -> list[tuple[str, Term]]:
+        """The properties, preceded by the class as one more of them."""
+        return [(RDF_TYPE, Constant(self.rdf_class)), *self.properties] if self.rdf_class else list(self.properties)
 
     def condition(self) -> Column:
         """True for the rows that the mapping takes."""
@@ -70,10 +77,14 @@ class Mapping:
             return F.lit(True)
         return F.isnotnull(self.where) if isinstance(self.where, str) else self.where
 
+    def may_share_subject(self) -> Column:
+        """True for rows whose subject other keys could also give, which takes a slash in a key."""
+        return F.concat_ws("", *self.subject.inputs).contains("/")
+
     def yields_triples(self, ns: Namespace) -> Column:
         """True for those of the taken rows that give at least one triple."""
-        present = [F.lit(self.rdf_class is not None)]
-        for _, term in self.properties:
+        present = [F.lit(False)]
+        for _, term in self.pairs():
             value = term.column(ns)
             present.append(F.exists(value, F.isnotnull).eqNullSafe(True) if term.is_list else value.isNotNull())
         return self.subject.column(ns).isNotNull() & reduce(operator.or_, present)
@@ -87,13 +98,21 @@ class Mapping:
         """The same mapping of other rows, which already have the shape that ``derive`` gives."""
         return replace(self, source=source, derive=None, derive_reads=())
 
+    def overlaps(self, other: "Mapping", ns: Namespace) -> bool:
+        """Whether the two could emit the same triple."""
+        return any(
+            ns.term(predicate) == ns.term(other_predicate) and not term.differs_from(other_term, ns)
+            for predicate, term in self.pairs()
+            for other_predicate, other_term in other.pairs()
+        )
+
     def only(
-        self, ns: Namespace, predicates: Collection[str] | None, classes: Collection[str] | None
+        self, ns: Namespace, predicates: Collection[str] | None, classes: Collection[str] | None = None
     ) -> "Mapping":
         """The part that emits these predicates and, of class triples, these classes. None means all."""
 
-        def among(name: str, iris: Collection[str] | None) -> bool:
-            return iris is None or ns.term(name) in iris
+        def among(name: str, wanted: Collection[str] | None) -> bool:
+            return wanted is None or ns.term(name) in map(ns.term, wanted)
 
         typed = self.rdf_class and among(RDF_TYPE, predicates) and among(self.rdf_class, classes)
         properties = [(name, term) for name, term in self.properties if among(name, predicates)]
@@ -112,44 +131,67 @@ def map_rows(
     Repeated rows repeat their triples. The columns in ``keep`` are copied to each of a row's triples,
     and ``tagged`` adds the column ``mapping`` with the name of the mapping that emitted it.
     """
-    terms: dict[str, Column] = {}
-    lists: set[str] = set()
-    templates = []
-
-    def projected(value: Column, is_list: bool = False) -> str:
-        name = f"_term{len(terms)}"
-        terms[name] = value
-        if is_list:
-            lists.add(name)
-        return name
-
-    for mapping in mappings:
-        subject = projected(F.when(mapping.condition(), mapping.subject.column(ns)))
-        if mapping.rdf_class:
-            templates.append((subject, RDF_TYPE, projected(F.lit(ns.term(mapping.rdf_class))), True, mapping.name))
-        for predicate, term in mapping.properties:
-            obj = projected(term.column(ns), term.is_list)
-            templates.append((subject, ns.term(predicate), obj, term.is_iri, mapping.name))
-
-    wide = rows.where(reduce(operator.or_, (mapping.condition() for mapping in mappings))).withColumns(terms)
-    cells = []
-    for subject, predicate, obj, is_iri, name in templates:
-        text = _as_text(obj, wide.schema[obj].dataType, obj in lists)
-        if lists:
-            text = (text if obj in lists else F.array(text)).cast("array<string>")
-        cells += [subject, F.lit(predicate), text, F.lit(is_iri), F.lit(name)]
-
-    triples = wide.select(F.stack(F.lit(len(templates)), *cells).alias(*TRIPLE, "mapping"), *keep)
-    if lists:
-        triples = triples.withColumn("o", F.explode("o"))
-    triples = triples.where("s IS NOT NULL AND o IS NOT NULL")
-    return triples if tagged else triples.drop("mapping")
+    return _unpivot(*_project_terms(rows, mappings, ns), keep, tagged)
 
 
-def _as_text(name: str, data_type: DataType, is_list: bool) -> Column:
-    value = F.col(name)
-    if (data_type.elementType if is_list else data_type) == StringType():
-        return value
-    if is_list:
-        return F.transform(value, lambda element: literal_text(element, data_type.elementType))
-    return literal_text(value, data_type)
+def map_keyed_rows(
+    rows: DataFrame, mapping: Mapping, ns: Namespace = DEFAULT_NS, keep: Sequence[str] = (), tagged: bool = False
+) -> DataFrame:
+    """The distinct triples of a ``keyed`` mapping, with the number of ``copies`` that it emits of each.
+
+    Copies are counted before the unpivot, so one row per subject is shuffled rather than one per triple.
+    The rare rows that may share their subject with a different row are counted a triple at a time.
+    """
+    terms, slots = _project_terms(rows, [mapping], ns)
+    only = F.explode_outer(F.when(mapping.may_share_subject(), F.expr(f"sequence(1, {len(slots)})")))
+    objects = [f"if(_only != {number}, NULL, {slot.o}) AS {slot.o}" for number, slot in enumerate(slots, 1)]
+    terms = terms.withColumn("_only", only).selectExpr(slots[0].s, *objects, *keep)
+    return _unpivot(terms.groupBy(*terms.columns).agg(F.expr("count(*) AS copies")), slots, [*keep, "copies"], tagged)
+
+
+class _Slot(NamedTuple):
+    """One triple of every row; ``s`` and ``o`` name the columns that hold those terms."""
+
+    s: str
+    p: str
+    o: str
+    term: Term
+    mapping: str
+
+
+def _project_terms(rows: DataFrame, mappings: Sequence[Mapping], ns: Namespace) -> tuple[DataFrame, list[_Slot]]:
+    """Keep the rows that some mapping takes, and add a text column for every subject and object."""
+    columns, slots = {}, []
+    for number, mapping in enumerate(mappings):
+        subject = mapping.subject.column(ns)
+        columns[f"_s{number}"] = subject if mapping.where is None else F.when(mapping.condition(), subject)
+        for predicate, term in mapping.pairs():
+            slots.append(_Slot(f"_s{number}", ns.term(predicate), f"_o{len(slots)}", term, mapping.name))
+            columns[slots[-1].o] = term.column(ns)
+    if all(mapping.where is not None for mapping in mappings):
+        rows = rows.where(reduce(operator.or_, (mapping.condition() for mapping in mappings)))
+
+    terms = rows.withColumns(columns)
+    types = {field.name: field.dataType for field in terms.schema}
+    texts = {slot.o: _as_text(slot, types[slot.o]) for slot in slots if types[slot.o] != StringType()}
+    return terms.withColumns(texts) if texts else terms, slots
+
+
+def _as_text(slot: _Slot, data_type: DataType) -> Column:
+    if slot.term.is_list:
+        return F.transform(slot.o, lambda element: literal_text(element, data_type.elementType))
+    return literal_text(F.col(slot.o), data_type)
+
+
+def _unpivot(terms: DataFrame, slots: Sequence[_Slot], keep: Sequence[str], tagged: bool) -> DataFrame:
+    has_lists = any(slot.term.is_list for slot in slots)
+    structs = []
+    for slot in slots:
+        obj = f"array({slot.o})" if has_lists and not slot.term.is_list else slot.o
+        fields = f"{slot.s} AS s, {sql_string(slot.p)} AS p, {obj} AS o, {slot.term.is_iri} AS o_is_iri"
+        structs.append(f"struct({fields}, {sql_string(slot.mapping)} AS mapping)" if tagged else f"struct({fields})")
+
+    triples = terms.selectExpr(f"inline(array({', '.join(structs)}))", *keep)
+    if has_lists:
+        triples = triples.withColumn("o", F.explode("o"))
+    return triples.where("s IS NOT NULL AND o IS NOT NULL")

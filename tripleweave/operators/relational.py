@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tripleweave.storage.scratch import materialize
 
-_NO_PARTITION_LIMIT = 2**31 - 1
+MAX_BLOOM_WORDS = 2**23
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,19 +26,42 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def key_hash(*keys: str) -> Column:
+    """A hash of ``keys`` to put before them wherever Spark sorts rows only to bring equal keys together.
+
+    Spark sorts on the first eight bytes of the first key for as long as those differ. All IRIs of a
+    graph begin alike, so without this every comparison would have to fetch both rows.
+    """
+    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)}) AS _key_hash")
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join on a key that may be hot, in the one shape where adaptive execution splits such a key.
 
     Spark only splits a join whose two inputs come straight from a shuffle and whose partitioning no
-    later step relies on. A side that was just grouped by the key, or a grouping by it afterwards,
-    silently puts the hot key back into one task. ``coalesce`` without a limit moves no row but hides
-    the partitioning, which rules out both. A side measured as small is still broadcast instead.
+    later step relies on. A side that was just grouped by the key, or a grouping by it afterwards, silently
+    puts the hot key back into one task. Joining on the key's hash as well rules out both, since no other
+    step shares that partitioning. A side that Spark measures as small is still broadcast instead.
 
     Outer, semi and anti joins split the left side only: reduce the right side per key first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = left.coalesce(_NO_PARTITION_LIMIT), right.coalesce(_NO_PARTITION_LIMIT)
-    return left.join(right, keys, how).coalesce(_NO_PARTITION_LIMIT)
+    hashed = key_hash(*keys)
+    return left.select("*", hashed).join(right.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
+    """Drop most ``rows`` whose key is not among ``wanted``, and none whose key is, without shuffling them.
+
+    The wanted keys set bits in a table of 64-bit words, a Bloom filter. However many keys there are, that
+    table has at most ``MAX_BLOOM_WORDS`` rows and can be broadcast; too many keys only let more rows pass.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {min(wanted_count // 4 + 1, MAX_BLOOM_WORDS)}) AS _word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = 256) -> DataFrame:
@@ -50,7 +73,7 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = 256)
     twice and must have distinct rows.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    grids = (
+    grids = materialize(
         sides.groupBy(key)
         .agg(
             F.expr(f"ceil(count_if(is_left) / {cell_rows}) AS _row_count"),

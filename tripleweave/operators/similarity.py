@@ -5,9 +5,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.operators.relational import grid_join, skew_join
+from tripleweave.operators.relational import grid_join, key_hash, skew_join
 from tripleweave.storage.scratch import materialize
 
+# A group with more items than this is wide.
+_WIDE_GROUP = 32
+
 # Sets up to this size are found through pairs of items; larger ones would have too many such pairs.
 _PAIRED_UP_TO = 50
 
@@ -17,28 +20,36 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 
     Returns ``a, b`` with ``a < b``, the number of groups ``shared``, and their ``jaccard`` similarity.
 
-    Of two shared groups, one is not the largest group of either item. So each item is left out of its
-    largest group while pairs are formed, and that group is counted afterwards by a lookup. A group that
-    holds every item thus forms no pair at all, and other groups pair only items that occur again.
+    Pairing up a wide group would be quadratic, and mostly wasted. But of two shared groups, one is not the
+    widest group of either item. So each item is left out of its widest wide group while pairs are formed,
+    and that group is counted afterwards by a lookup. A group that holds every item thus forms no pair at
+    all, and other wide groups pair only the items that occur in a still wider one.
     """
     members = materialize(members)
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    wide = materialize(members.groupBy("group").count().where(F.col("count") > _WIDE_GROUP))
+    wide_members = materialize(skew_join(members, wide, "group"))
     items = materialize(
-        skew_join(members, sizes, "group")
-        .groupBy("item")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest"))
-        .where("groups > 1 AND largest.size > 1")
+        members.groupBy("item")
+        .agg(F.count("*").alias("groups"))
+        .join(wide_members.groupBy("item").agg(F.max(F.struct("count", "group")).alias("widest")), "item", "left")
+        .where("groups > 1")
     )
-    rest = materialize(skew_join(members, items, "item").where("group != largest.group").select("group", "item"))
-    pairs = grid_join(rest.toDF("group", "a"), rest.toDF("group", "b"), "group").where("a < b").groupBy("a", "b").count()
+
+    left_out = wide_members.groupBy("item").agg(F.max_by("group", F.struct("count", "group")).alias("group"))
+    paired = skew_join(members, left_out, ["group", "item"], "left_anti")
+    pairs = grid_join(paired.selectExpr("group", "item AS a"), paired.selectExpr("group", "item AS b"), "group")
+    pairs = pairs.where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
     for side in ("a", "b"):
-        pairs = skew_join(pairs, items.toDF(side, f"{side}_groups", f"{side}_largest"), side)
+        pairs = skew_join(pairs, items.toDF(side, f"{side}_groups", f"{side}_widest"), side)
 
-    # The only shared group not yet counted would be the smaller of the two that were left out.
-    left_out = {"group": F.least("a_largest", "b_largest")["group"], "item": F.expr("if(a_largest < b_largest, b, a)")}
+    # The only shared group not yet counted would be the narrower of the two that were left out.
+    uncounted = """
+        CASE WHEN a_widest < b_widest THEN struct(a_widest.group, b AS item)
+             WHEN a_widest >= b_widest THEN struct(b_widest.group, a AS item) END"""
+    pairs = pairs.withColumn("uncounted", F.expr(uncounted)).select("*", "uncounted.*")
     return (
-        skew_join(pairs.withColumns(left_out), members.withColumn("found", F.lit(1)), ["group", "item"], "left")
-        .withColumn("shared", F.col("count") + F.zeroifnull("found"))
+        skew_join(pairs, wide_members, ["group", "item"], "left")
+        .withColumn("shared", F.expr("shared + int(count IS NOT NULL)"))
         .where("shared > 1")
         .selectExpr("a", "b", "shared", "shared / (a_groups + b_groups - shared) AS jaccard")
     )
@@ -60,11 +71,11 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
     named = materialize(
         skew_join(members, frequencies, "item")
-        .groupBy("name")
+        .groupBy(key_hash("name"), "name")
         .agg(F.sort_array(F.collect_set(F.struct("frequency", "item")))["item"].alias("items"))
-        .withColumn("content", F.sha2(F.to_json("items"), 256))
+        .selectExpr("name", "items", "unhex(sha2(to_json(items), 256)) AS content")
     )
-    sets = materialize(named.dropDuplicates(["content"]).select("content", "items", F.size("items").cast("long").alias("size")))
+    sets = materialize(named.dropDuplicates(["content"]).selectExpr("content", "items", "bigint(size(items)) AS size"))
 
     # A set shares at least these many items with a partner that is no smaller, and with any partner.
     size = F.col("size")
@@ -96,7 +107,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     return (
         grid_join(half_named, names.toDF("y", "y_name"), "y")
         .where("x != y OR x_name < y_name")
-        .selectExpr("least(x_name, y_name) AS a", "greatest(x_name, y_name) AS b", "shared", "shared / either AS jaccard")
+        .selectExpr(
+            "least(x_name, y_name) AS a", "greatest(x_name, y_name) AS b", "shared", "shared / either AS jaccard"
+        )
     )
 
 
@@ -112,8 +125,11 @@ def _signatures(overlap: Column, singles: Column, pairs: Column) -> Column:
     """
     slack = (F.col("size") - overlap).cast("int")
     lead = F.slice(F.array_append("items", F.lit(None).cast("string")), 1, slack + 2)
+
+    def with_earlier_items(later: Column, position: Column) -> Column:
+        return F.transform(F.slice("items", 1, position), lambda earlier: F.xxhash64(earlier, later))
+
     single_hashes = F.transform(F.slice("items", 1, slack + 1), lambda item: F.xxhash64(item))
-    pair_hashes = F.flatten(
-        F.transform(lead, lambda later, position: F.transform(F.slice("items", 1, position), lambda item: F.xxhash64(item, later)))
-    )
-    return F.concat(*(F.when(wanted, hashes).otherwise(F.array()) for wanted, hashes in ((singles, single_hashes), (pairs, pair_hashes))))
+    pair_hashes = F.flatten(F.transform(lead, with_earlier_items))
+    none = F.array()
+    return F.concat(F.when(singles, single_hashes).otherwise(none), F.when(pairs, pair_hashes).otherwise(none))

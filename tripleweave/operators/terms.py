@@ -20,10 +20,34 @@ class Term(ABC):
 
     def __init__(self, *inputs: Column | str):
         self.inputs = inputs
+        self._built: dict[Namespace, Column] = {}
 
-    @abstractmethod
     def column(self, ns: Namespace) -> Column:
-        """The expression that computes this term."""
+        """The expression that computes this term; it is built once, as that takes many calls into the JVM."""
+        if ns not in self._built:
+            self._built[ns] = self._build(ns)
+        return self._built[ns]
+
+    def differs_from(self, other: "Term", ns: Namespace) -> bool:
+        """Whether the two are known never to have the same value."""
+        return False
+
+    @abstractmethod
+    def _build(self, ns: Namespace) -> Column: ...
+
+
+class Constant(Term):
+    """A link to the same local name or absolute IRI in every row."""
+
+    def __init__(self, name: str):
+        super().__init__()
+        self.name = name
+
+    def differs_from(self, other: Term, ns: Namespace) -> bool:
+        return isinstance(other, Constant) and ns.term(other.name) != ns.term(self.name)
+
+    def _build(self, ns: Namespace) -> Column:
+        return F.lit(ns.term(self.name))
 
 
 class Node(Term):
@@ -33,7 +57,7 @@ class Node(Term):
         super().__init__(*keys)
         self.kind = kind
 
-    def column(self, ns: Namespace) -> Column:
+    def _build(self, ns: Namespace) -> Column:
         return ns.node(self.kind, *self.inputs)
 
 
@@ -44,7 +68,7 @@ class Template(Term):
         super().__init__(*segments)
         self.prefix = prefix
 
-    def column(self, ns: Namespace) -> Column:
+    def _build(self, ns: Namespace) -> Column:
         return iri_template(ns.term(self.prefix), *self.inputs)
 
 
@@ -56,7 +80,7 @@ class Value(Term):
     def __init__(self, value: Column | str):
         super().__init__(value)
 
-    def column(self, ns: Namespace) -> Column:
+    def _build(self, ns: Namespace) -> Column:
         return as_column(self.inputs[0])
 
 
@@ -87,7 +111,7 @@ class FirstOf(Term):
         self.terms = terms
         self.is_iri, self.is_list = sorts.pop()
 
-    def column(self, ns: Namespace) -> Column:
+    def _build(self, ns: Namespace) -> Column:
         return F.coalesce(*(term.column(ns) for term in self.terms))
 
 
@@ -99,5 +123,5 @@ class OnlyIf(Term):
         self.term = term
         self.is_iri, self.is_list = term.is_iri, term.is_list
 
-    def column(self, ns: Namespace) -> Column:
+    def _build(self, ns: Namespace) -> Column:
         return F.when(as_column(self.inputs[0]), self.term.column(ns))

@@ -5,7 +5,6 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.ontology.privileges import PRIVILEGES
 from tripleweave.operators.relational import constant_table, union_all
 from tripleweave.plans.inputs import SourceInput
@@ -16,7 +15,7 @@ from tripleweave.sources import Sources, open_sources
 VIEW_FAMILIES = {"VIEW": "View", "MATERIALIZED_VIEW": "MaterializedView"}
 
 
-def all_grants(sources: Sources, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def all_grants(sources: Sources) -> DataFrame:
     """Every grant of the five listings, repeats included: ``securable_iri, family, grantee, privilege``."""
     listings = []
     for mapping in (METASTORES, CATALOGS, SCHEMATA, TABLES, VOLUMES):
@@ -24,7 +23,7 @@ def all_grants(sources: Sources, ns: Namespace = DEFAULT_NS) -> DataFrame:
         if mapping is TABLES:
             views = (F.when(F.col("table_type") == table_type, name) for table_type, name in VIEW_FAMILIES.items())
             family = F.coalesce(*views, family)
-        securable = mapping.subject.column(ns).alias("securable_iri")
+        securable = mapping.subject.column(sources.ns).alias("securable_iri")
         listings.append(sources[mapping.source].select(securable, family.alias("family"), "grants"))
     return (
         union_all(listings)
@@ -34,7 +33,7 @@ def all_grants(sources: Sources, ns: Namespace = DEFAULT_NS) -> DataFrame:
     )
 
 
-def classify_grants(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def classify_grants(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Label every grant with its ``privilege_classes`` and their ``action``.
 
     Both are null where the ontology has no privilege of exactly that label for the securable's family,
@@ -48,7 +47,7 @@ def classify_grants(spark: SparkSession, source: SourceInput, ns: Namespace = DE
         [(*key, names) for key, names in classes.items()],
         "family string, privilege string, action string, privilege_classes array<string>",
     )
-    grants = all_grants(open_sources(spark, source), ns)
+    grants = all_grants(open_sources(spark, source))
     return grants.join(F.broadcast(known), ["family", "privilege"], "left").select(
         *grants.columns, "privilege_classes", "action"
     )

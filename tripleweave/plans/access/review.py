@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
+from tripleweave.functions.iri import Namespace
 from tripleweave.functions.text import ascii_lower
 from tripleweave.ontology import platform_ontology
 from tripleweave.operators.relational import share_an_item, skew_join, union_all
@@ -22,7 +22,7 @@ READ_PRIVILEGES = ("SELECT", "ALL PRIVILEGES")
 LEVELS = ("table", "schema", "catalog")
 
 
-def effective_table_grants(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def effective_table_grants(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Show who may read each listed table, by its own grants or those of its schema or catalog.
 
     Returns ``table_iri, grantee`` and the nearest level that allows it, ``granted_on``. Groups are not
@@ -33,16 +33,19 @@ def effective_table_grants(spark: SparkSession, source: SourceInput, ns: Namespa
         sources["info_tables"]
         .select(*LISTED_TABLE)
         .distinct()
-        .select(ns.node("table", *LISTED_TABLE).alias("table_iri"), F.posexplode(_scopes(ns)).alias("level", "scope"))
+        .select(
+            sources.ns.node("table", *LISTED_TABLE).alias("table_iri"),
+            F.posexplode(_scopes(sources.ns)).alias("level", "scope"),
+        )
     )
     return (
-        skew_join(scopes, _read_grants(sources, ns).distinct(), "scope")
+        skew_join(scopes, _read_grants(sources).distinct(), "scope")
         .groupBy("table_iri", "grantee")
         .agg(F.lit(list(LEVELS))[F.min("level")].alias("granted_on"))
     )
 
 
-def reads_without_grant(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def reads_without_grant(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Find users who have read a listed table that none of their addresses or groups may read now.
 
     Grants stay at the level where they were made: expanding a catalog's grants over its tables, or a
@@ -59,8 +62,8 @@ def reads_without_grant(spark: SparkSession, source: SourceInput, ns: Namespace
     reads = materialize(
         skew_join(per_table, listed, LISTED_TABLE, "left_semi").select(
             F.col("user_id").alias("left"),
-            F.explode(_scopes(ns)).alias("right"),
-            ns.node("table", *LISTED_TABLE).alias("table_iri"),
+            F.explode(_scopes(sources.ns)).alias("right"),
+            sources.ns.node("table", *LISTED_TABLE).alias("table_iri"),
             "statements",
             "last_read",
         )
@@ -71,25 +74,27 @@ def reads_without_grant(spark: SparkSession, source: SourceInput, ns: Namespace
         .select("id", F.explode(F.flatten(F.array_compact(F.array("emails", "groups")))).alias("principal"))
         .select(F.col("id").alias("left"), ascii_lower("principal").alias("item"))
     )
-    grantees = _read_grants(sources, ns).select(F.col("scope").alias("right"), ascii_lower("grantee").alias("item"))
+    grantees = _read_grants(sources).select(F.col("scope").alias("right"), ascii_lower("grantee").alias("item"))
     allowed = share_an_item(reads.select("left", "right").distinct(), principals.distinct(), grantees.distinct())
     return (
         skew_join(reads, allowed.withColumn("allowed", F.lit(1)), ["left", "right"], "left")
-        .groupBy(ns.node("user", "left").alias("user_iri"), "table_iri", "statements", "last_read")
+        .groupBy(sources.ns.node("user", "left").alias("user_iri"), "table_iri", "statements", "last_read")
         .agg(F.count("allowed").alias("allowing_levels"))
         .where("allowing_levels = 0")
         .drop("allowing_levels")
     )
 
 
-def orphaned_assets(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def orphaned_assets(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Find assets owned, created or run by an email address that no active account has, in any ASCII case.
 
     Returns ``asset_iri, p, email`` and the ``reason``: ``inactive``, or ``unknown`` to the directory.
     """
     sources = open_sources(spark, source)
-    predicates = set(platform_ontology(ns).subproperties(ns.term("email"))) - {ns.term("userEmail")}
-    mentions = open_graph(spark, sources, ns).triples(predicates).where(F.col("o").contains("@"))
+    predicates = set(
+        platform_ontology(sources.ns).subproperties(sources.ns.term("email"))
+    ) - {sources.ns.term("userEmail")}
+    mentions = open_graph(spark, sources).triples(predicates).where(F.col("o").contains("@"))
     accounts = (
         user_records(sources["user_directory"])
         .select(F.explode("emails").alias("email"), "active")
@@ -108,10 +113,10 @@ def _scopes(ns: Namespace) -> Column:
     return F.array(*(ns.node(level, *LISTED_TABLE[: 3 - depth]) for depth, level in enumerate(LEVELS)))
 
 
-def _read_grants(sources: Sources, ns: Namespace) -> DataFrame:
+def _read_grants(sources: Sources) -> DataFrame:
     """Each ``grantee`` who may read the tables in a ``scope``."""
     listings = (
-        sources[mapping.source].select(mapping.subject.column(ns).alias("scope"), "grants")
+        sources[mapping.source].select(mapping.subject.column(sources.ns).alias("scope"), "grants")
         for mapping in (TABLES, SCHEMATA, CATALOGS)
     )
     return (

@@ -5,15 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
+from tripleweave.functions.iri import Namespace
 from tripleweave.operators.dictionary import encode_triples, number_terms
 from tripleweave.operators.graph import MappedGraph
-from tripleweave.operators.mapping import SPO, TRIPLE, TRIPLE_SCHEMA, Mapping
+from tripleweave.operators.mapping import SPO, TRIPLE_SCHEMA, Mapping
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import OPTIONAL_NAMES, USERS, choose_mappings
 from tripleweave.plans.mappings.jobs import USERS_TABLE, ingest_users
 from tripleweave.sources import open_sources
-from tripleweave.storage.scratch import Saved
+from tripleweave.storage.scratch import materialize, scratch_scope
 from tripleweave.storage.tables import cluster, output_folder, save_table
 
 
@@ -23,21 +23,24 @@ def build_graph(
     output: str | None = None,
     table: str = "triples",
     include: Iterable[str | Mapping] = (),
-    ns: Namespace = DEFAULT_NS,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Turn the twelve sources into one stored table of triples, clustered by ``s, p, o``.
 
     The job fails before writing anything if a mapped column is missing. It then stores the users table
     beside ``table``, exposes every mapping as a temporary view and replaces the content of ``table``.
-    ``include`` adds optional mappings by name, or your own. Repeated triples stay.
+    ``include`` adds optional mappings by name, or your own, and ``namespace`` overrides the sources' base
+    IRI. Repeated triples stay.
     """
     sources, mappings = open_sources(spark, source), choose_mappings(include)
-    MappedGraph(sources, mappings, ns).require_columns()
+    if namespace:
+        sources = sources.in_namespace(Namespace(namespace))
+    MappedGraph(sources, mappings).require_columns()
 
     database, dot, _ = table.rpartition(".")
     users_table = f"{database}{dot}{USERS_TABLE}"
     ingest_users(spark, sources, output, users_table)
-    graph = MappedGraph(sources, [USERS.over(users_table) if m is USERS else m for m in mappings], ns)
+    graph = MappedGraph(sources, [USERS.over(users_table) if m is USERS else m for m in mappings])
 
     graph.create_views()
     return save_table(graph.rows(), table, output, "The platform's metadata as RDF triples", cluster_by=SPO)
@@ -49,17 +52,17 @@ def build_graph_extended(
     output: str | None = None,
     table: str = "triples_extended",
     include: Iterable[str | Mapping] = OPTIONAL_NAMES,
-    ns: Namespace = DEFAULT_NS,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Build the graph with columns, functions, regions, metastore links and lineage times as well."""
-    return build_graph(spark, source, output, table, include, ns)
+    return build_graph(spark, source, output, table, include, namespace)
 
 
 def build_graph_distinct(
     spark: SparkSession, source: GraphInput, output: str | None = None, table: str = "triples_distinct"
 ) -> DataFrame:
     """Store each triple once, with the number of ``copies`` that the mappings emit of it."""
-    counted = open_graph(spark, source).rows().groupBy(*TRIPLE).agg(F.count("*").alias("copies"))
+    counted = open_graph(spark, source).counted()
     return save_table(counted, table, output, "The platform's metadata as a set of RDF triples", cluster_by=SPO)
 
 
@@ -93,13 +96,10 @@ def encode_graph_terms(spark: SparkSession, source: GraphInput, output: str | No
     The folders ``terms`` and ``triples`` are published together under ``encoded_graph``, since ids
     differ between runs. Returns the stored dictionary: ``term, is_iri, term_id, uses``.
     """
-    triples = Saved(open_graph(spark, source).triples())
-    numbered = number_terms(triples.rows)
-    with output_folder(spark, output, "encoded_graph").replacing() as folder:
+    with scratch_scope(), output_folder(spark, output, "encoded_graph").replacing() as folder:
+        triples = materialize(open_graph(spark, source).triples())
+        numbered = number_terms(triples)
         numbered.write.parquet(f"{folder}/terms")
         terms = spark.read.schema(numbered.schema).parquet(f"{folder}/terms")
-        predicates = Saved(terms.where("is_predicate"))
-        encode_triples(triples.rows, terms, predicates.rows).write.parquet(f"{folder}/triples")
-    triples.release()
-    predicates.release()
+        encode_triples(triples, terms).write.parquet(f"{folder}/triples")
     return terms.drop("is_predicate")

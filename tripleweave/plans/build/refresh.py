@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
+from tripleweave.functions.iri import Namespace
 from tripleweave.operators.graph import MappedGraph
 from tripleweave.operators.mapping import TRIPLE, TRIPLE_SCHEMA, map_rows
 from tripleweave.plans.inputs import SourceInput
@@ -18,6 +18,7 @@ from tripleweave.plans.mappings.definitions import (
 from tripleweave.sources import Sources, open_sources
 from tripleweave.sources.periods import logged_before, logged_since
 from tripleweave.storage.incremental import IncrementalStore, Table, hash_buckets
+from tripleweave.storage.scratch import scratch_scope
 from tripleweave.storage.tables import output_folder
 from tripleweave.storage.versions import VersionedFolder
 
@@ -32,9 +33,9 @@ class RefreshableGraph:
     label of the merge that added a triple, and is null for those of the initial load.
     """
 
-    def __init__(self, folder: VersionedFolder, ns: Namespace = DEFAULT_NS, buckets: int = 8):
-        self._store, self._ns = IncrementalStore(folder), ns
-        self._lasting = Table("lasting_triples", _LABELLED_TRIPLES, TRIPLE, hash_buckets(buckets, "s"))
+    def __init__(self, folder: VersionedFolder, buckets: int = 8):
+        self._store = IncrementalStore(folder)
+        self._lasting = Table("lasting_triples", _LABELLED_TRIPLES, TRIPLE, hash_buckets(buckets, *TRIPLE))
         self._flows = Table("flow_triples", _LABELLED_TRIPLES, TRIPLE, "0")
         self._versions = Table("flow_versions", FLOW_VERSION_SCHEMA, FLOW_KEY, "0")
 
@@ -45,33 +46,29 @@ class RefreshableGraph:
     def load(self, sources: Sources) -> None:
         """Replace the content by the graph of ``sources``."""
         unlabelled = F.lit(None).cast("string")
-        lasting = MappedGraph(sources, [m for m in DEFAULT_MAPPINGS if m is not FLOWS], self._ns).triples()
+        lasting = MappedGraph(sources, [m for m in DEFAULT_MAPPINGS if m is not FLOWS]).triples()
         with self._store as store:
             store.replace(self._lasting, lasting.withColumn("added_by", unlabelled))
             store.replace(self._versions, FLOWS.read(sources))
-            store.replace(self._flows, self._describe_flows().withColumn("added_by", unlabelled))
+            store.replace(self._flows, self._describe_flows(sources.ns).withColumn("added_by", unlabelled))
 
     def merge(self, new_rows: Sources, label: str) -> None:
         """Merge in rows of the five logs. They may be late, or have been merged before."""
-        lasting = MappedGraph(new_rows, [m for m in LOG_MAPPINGS if m is not FLOWS], self._ns).rows()
-        with self._store as store:
+        lasting = MappedGraph(new_rows, [m for m in LOG_MAPPINGS if m is not FLOWS]).triples()
+        with scratch_scope(), self._store as store:
             store.insert_missing(self._lasting, lasting.withColumn("added_by", F.lit(label)))
             store.merge(self._versions, new_rows["flow_changes"], latest_flows)
             before = store.read(self._flows).withColumn("was_stored", F.lit(True))
             added_by = F.when(F.col("was_stored"), F.col("added_by")).otherwise(label).alias("added_by")
-            flows = self._describe_flows().join(before, list(TRIPLE), "left").select(*TRIPLE, added_by)
+            flows = self._describe_flows(new_rows.ns).join(before, list(TRIPLE), "left").select(*TRIPLE, added_by)
             store.replace(self._flows, flows)
 
-    def _describe_flows(self) -> DataFrame:
-        return map_rows(self._store.read(self._versions), [FLOWS], self._ns).distinct()
+    def _describe_flows(self, ns: Namespace) -> DataFrame:
+        return map_rows(self._store.read(self._versions), [FLOWS], ns).distinct()
 
 
 def refresh_graph(
-    spark: SparkSession,
-    source: SourceInput,
-    output: str | None = None,
-    cutoff: str = "2026-03-15 00:00:00",
-    ns: Namespace = DEFAULT_NS,
+    spark: SparkSession, source: SourceInput, output: str | None = None, cutoff: str = "2026-03-15 00:00:00"
 ) -> DataFrame:
     """Merge the rows logged since ``cutoff`` into the graph stored under ``refreshed_graph``.
 
@@ -80,7 +77,7 @@ def refresh_graph(
     """
     sources = open_sources(spark, source)
     folder = output_folder(spark, output, "refreshed_graph")
-    graph = RefreshableGraph(folder, ns)
+    graph = RefreshableGraph(folder)
     if not folder.in_use:
         graph.load(logged_before(sources, cutoff))
     graph.merge(logged_since(sources, cutoff), label=cutoff)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.operators.graph import MappedGraph
-from tripleweave.operators.mapping import SPO, Mapping
+from tripleweave.operators.mapping import Mapping
 from tripleweave.operators.relational import constant_table, union_all
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.mappings.definitions import choose_mappings
@@ -41,11 +41,9 @@ def validate_sources(
     set_aside = save_table(union_all(lost), "lost_rows", output, "Source rows that gave their mapping no triple")
 
     per_subject = (
-        graph.tagged_rows()
-        .groupBy("mapping", *SPO)
-        .count()
+        graph.counted(tagged=True)
         .groupBy("mapping", "s")
-        .agg(F.sum("count").alias("triples"), F.count("*").alias("distinct_triples"))
+        .agg(F.sum("copies").alias("triples"), F.count("*").alias("distinct_triples"))
     )
     tallies = (
         constant_table(spark, [(mapping.name,) for mapping in graph.mappings], "mapping string")

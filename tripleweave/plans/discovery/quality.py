@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, RDF_TYPE, Namespace
+from tripleweave.functions.iri import RDF_TYPE
+from tripleweave.operators.relational import key_hash, skew_join
 from tripleweave.operators.similarity import similar_sets
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS, LINEAGE
@@ -28,22 +29,20 @@ def dangling_links(spark: SparkSession, source: GraphInput) -> DataFrame:
     Returns ``p, missing_iri`` and the number of different nodes that point there, as ``links``.
     """
     graph = open_graph(spark, source)
-    targets = graph.links().groupBy("p", F.col("o").alias("missing_iri")).agg(F.count_distinct("s").alias("links"))
+    targets = graph.links().groupBy("p", F.col("o").alias("missing_iri")).agg(F.count("*").alias("links"))
     listed = graph.rows([RDF_TYPE]).selectExpr("s AS missing_iri").distinct()
-    return targets.join(listed, "missing_iri", "left_anti").select("p", "missing_iri", "links")
+    return skew_join(targets, listed, "missing_iri", "left_anti").select("p", "missing_iri", "links")
 
 
-def conflicting_values(
-    spark: SparkSession, source: GraphInput, predicates: Iterable[str] = SINGLE_VALUED
-) -> DataFrame:
+def conflicting_values(spark: SparkSession, source: GraphInput, predicates: Iterable[str] = SINGLE_VALUED) -> DataFrame:
     """Find nodes with several values where one is expected, as change logs and name clashes cause.
 
     Returns ``s, p, value_count`` and the sorted ``found_values``.
     """
     return (
         open_graph(spark, source)
-        .rows(predicates)
-        .groupBy("s", "p")
+        .possibly_multi_valued(predicates)
+        .groupBy(key_hash("s", "p"), "s", "p")
         .agg(F.sort_array(F.collect_set("o")).alias("found_values"))
         .select("s", "p", F.size("found_values").cast("long").alias("value_count"), "found_values")
         .where("value_count > 1")
@@ -60,7 +59,7 @@ def graph_class_summary(spark: SparkSession, source: GraphInput) -> DataFrame:
     classes = graph.triples([RDF_TYPE]).selectExpr("s", "o AS class_iri")
     class_size = F.max(F.when(F.col("p") == RDF_TYPE, F.col("instances_with"))).over(Window.partitionBy("class_iri"))
     return (
-        values.join(classes, "s")
+        skew_join(values, classes, "s")
         .groupBy("class_iri", "p")
         .agg(F.count("*").alias("instances_with"), F.sum("count").alias("triples"), F.max("count").alias("max_values"))
         .select("class_iri", "p", class_size.alias("instances"), "instances_with", "triples", "max_values")
@@ -69,16 +68,15 @@ def graph_class_summary(spark: SparkSession, source: GraphInput) -> DataFrame:
     )
 
 
-def similar_tables_by_columns(
-    spark: SparkSession, source: SourceInput, threshold: float = 0.8, ns: Namespace = DEFAULT_NS
-) -> DataFrame:
+def similar_tables_by_columns(spark: SparkSession, source: SourceInput, threshold: float = 0.8) -> DataFrame:
     """Find likely copies: all tables that share at least ``threshold`` of the column names either has.
 
     Returns ``table_a, table_b, shared_columns, jaccard``.
     """
+    sources = open_sources(spark, source)
     columns = (
-        open_sources(spark, source)["info_tables"]
-        .select(ns.node("table", *LISTED_TABLE).alias("name"), "table_columns.column_name")
+        sources["info_tables"]
+        .select(sources.ns.node("table", *LISTED_TABLE).alias("name"), "table_columns.column_name")
         .select("name", F.explode("column_name").alias("item"))
         .dropna(subset="item")
     )

@@ -5,7 +5,6 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.operators.graph import Graph, MappedGraph, as_graph
 from tripleweave.operators.mapping import Mapping
 from tripleweave.plans.mappings.definitions import choose_mappings
@@ -18,10 +17,8 @@ SourceInput = Sources | str | PathLike
 GraphInput = SourceInput | Graph | DataFrame
 
 
-def open_graph(
-    spark: SparkSession, source: GraphInput, ns: Namespace = DEFAULT_NS, include: Iterable[str | Mapping] = ()
-) -> Graph:
+def open_graph(spark: SparkSession, source: GraphInput, include: Iterable[str | Mapping] = ()) -> Graph:
     """Use a graph or triple table as it is; map raw sources with the default mappings plus ``include``."""
     if isinstance(source, Graph | DataFrame):
-        return as_graph(source, ns)
-    return MappedGraph(open_sources(spark, source), choose_mappings(include), ns)
+        return as_graph(source)
+    return MappedGraph(open_sources(spark, source), choose_mappings(include))

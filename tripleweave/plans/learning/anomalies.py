@@ -6,12 +6,9 @@ turn blended with everyone's. A newcomer is thus judged by their team. A read's
 bits, less the user's usual surprise, so an account that always roams is not flagged for roaming.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.functions.text import wall_time
 from tripleweave.operators.relational import skew_join
 from tripleweave.plans.inputs import SourceInput
@@ -22,12 +19,12 @@ from tripleweave.sources.schemas import SOURCE_TABLE, STATEMENT
 from tripleweave.sources.users import user_records
 from tripleweave.storage.scratch import Saved, materialize
 
-# The facets of a read. Time of day is taken in blocks of three hours.
+# The facets of a read, with what tells their values apart. Time of day is taken in blocks of three hours.
 FACETS = {
-    "table": "table_iri",
-    "schema": "schema_iri",
-    "compute": "coalesce(compute_iri, '')",
-    "hour": "string(hour(read_time) DIV 3)",
+    "table": ", ".join(SOURCE_TABLE),
+    "schema": ", ".join(SOURCE_TABLE[:2]),
+    "compute": "compute_iri",
+    "hour": "hour(read_time) DIV 3",
 }
 
 # How many of a user's own reads their team's habits are worth, and of a team's reads everyone's.
@@ -36,85 +33,87 @@ TEAM_WEIGHT, CROWD_WEIGHT = 10.0, 20.0
 # A facet is named as a reason from this many bits of surprise: a value 16 times rarer than is usual.
 REASON_BITS = 4.0
 
+_HABIT = ["user_id", "facet", "value"]
+
 
 def unusual_table_access(
-    spark: SparkSession,
-    source: SourceInput,
-    cutoff: str = "2026-03-15 00:00:00",
-    min_surprise: float = 24.0,
-    ns: Namespace = DEFAULT_NS,
+    spark: SparkSession, source: SourceInput, cutoff: str = "2026-03-15 00:00:00", review_share: float = 0.01
 ) -> DataFrame:
-    """Learn each user's habits before ``cutoff`` and flag the later reads that depart from them.
+    """Learn each user's habits before ``cutoff`` and flag the later reads that depart from them most.
 
-    Returns one row per statement and table with at least ``min_surprise`` bits: ``user_iri, query_iri,
-    table_iri, compute_iri, read_time, surprise``, the facets that stand out as ``reasons``, and the
-    ``account`` as the directory has it: ``active``, ``inactive`` or ``unknown``.
+    All later reads are scored. Those in the most surprising ``review_share`` are flagged, provided that
+    some facet stands out. Returns ``user_iri, query_iri, table_iri, compute_iri, read_time``, the
+    ``surprise`` in bits, the facets that stand out as ``reasons``, and the ``account`` as the directory
+    has it: ``active``, ``inactive`` or ``unknown``.
     """
     sources = open_sources(spark, source)
+    users = user_records(sources["user_directory"]).withColumnRenamed("id", "user_id")
     reads = Saved(
         user_reads(sources, "compute")
-        .groupBy(
-            ns.node("user", "user_id").alias("user_iri"),
-            ns.node("query", *STATEMENT).alias("query_iri"),
-            ns.node("table", *SOURCE_TABLE).alias("table_iri"),
-            ns.node("schema", *SOURCE_TABLE[:2]).alias("schema_iri"),
-            STATEMENT_COMPUTE.column(ns).alias("compute_iri"),
-        )
+        .groupBy("user_id", *STATEMENT, *SOURCE_TABLE, STATEMENT_COMPUTE.column(sources.ns).alias("compute_iri"))
         .agg(F.min("event_time").alias("read_time"))
         .withColumn("is_early", F.col("read_time") < wall_time(cutoff)),
         early=F.count_if("is_early"),
     )
-    users = user_records(sources["user_directory"]).withColumn("user_iri", ns.node("user", "id"))
-    cells = ", ".join(f"'{facet}', {value}" for facet, value in FACETS.items())
+    cells = ", ".join(f"'{facet}', xxhash64({values})" for facet, values in FACETS.items())
     facets = reads.rows.selectExpr("*", f"stack({len(FACETS)}, {cells}) AS (facet, value)")
     surprises = _surprises(facets, _teams(users), reads.metrics["early"])
 
-    flagged = (
-        skew_join(facets.where("NOT is_early"), surprises, ["user_iri", "facet", "value"])
-        .groupBy("user_iri", "query_iri", "table_iri", "compute_iri", "read_time")
-        .agg(
-            F.sum("surprise").alias("surprise"),
-            F.expr(f"sort_array(collect_list(if(surprise >= {REASON_BITS}, facet, NULL))) AS reasons"),
-        )
-        .where(F.col("surprise") >= min_surprise)
+    scored = Saved(
+        skew_join(facets.where("NOT is_early"), surprises, _HABIT)
+        .groupBy(*reads.rows.columns)
+        .agg(*(F.expr(f"sum(if(facet = '{facet}', surprise, 0)) AS {facet}_bits") for facet in FACETS))
+        .withColumn("surprise", F.expr(" + ".join(f"{facet}_bits" for facet in FACETS))),
+        replaces=reads,
+        threshold=F.percentile_approx("surprise", 1 - review_share),
+    )
+    reasons = F.array_compact(F.array(*(F.when(F.col(f"{facet}_bits") >= REASON_BITS, facet) for facet in FACETS)))
+    flagged = scored.rows.where((F.col("surprise") >= scored.metrics["threshold"]) & (F.size(reasons) > 0))
+    accounts = users.groupBy("user_id").agg(F.expr("if(bool_or(active), 'active', 'inactive') AS account"))
+    return skew_join(flagged, accounts, "user_id", "left").select(
+        sources.ns.node("user", "user_id").alias("user_iri"),
+        sources.ns.node("query", *STATEMENT).alias("query_iri"),
+        sources.ns.node("table", *SOURCE_TABLE).alias("table_iri"),
+        "compute_iri",
+        "read_time",
+        "surprise",
+        reasons.alias("reasons"),
+        F.coalesce("account", F.lit("unknown")).alias("account"),
     )
-    accounts = users.groupBy("user_iri").agg(F.expr("if(bool_or(active), 'active', 'inactive') AS account"))
-    return skew_join(flagged, accounts, "user_iri", "left").fillna("unknown", "account")
 
 
 def _teams(users: DataFrame) -> DataFrame:
     """Each user's ``team``: the smallest of their groups that has another member."""
-    members = users.select("user_iri", F.explode("groups").alias("team")).distinct()
-    sizes = members.groupBy("team").count().where("count > 1")
-    return skew_join(members, sizes, "team").groupBy("user_iri").agg(F.min(F.struct("count", "team"))["team"].alias("team"))
+    members = users.select("user_id", F.explode("groups").alias("team")).distinct()
+    sized = skew_join(members, members.groupBy("team").count().where("count > 1"), "team")
+    return sized.groupBy("user_id").agg(F.min_by("team", F.struct("count", "team")).alias("team"))
 
 
 def _surprises(facets: DataFrame, teams: DataFrame, early_reads: int) -> DataFrame:
-    """For each ``user_iri, facet, value`` that occurs, its ``surprise`` beyond the user's usual one."""
-    habits = facets.groupBy("user_iri", "facet", "value").agg(F.count_if("is_early").alias("user_count"))
-    habits = materialize(skew_join(habits, teams, "user_iri", "left").fillna("", "team"))
-
-    def with_total(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        return skew_join(rows, habits.groupBy(*keys).agg(F.sum("user_count").alias(name)), keys)
-
-    counted = with_total(habits, ["facet", "value"], "crowd_count")
-    counted = with_total(counted, ["team", "facet", "value"], "team_count")
-    counted = with_total(counted, ["team", "facet"], "team_reads")
-    counted = with_total(counted, ["user_iri", "facet"], "user_reads")
+    """For each ``user_id, facet, value`` that occurs, its ``surprise`` beyond the user's usual one."""
+    habits = facets.groupBy(*_HABIT).agg(F.count_if("is_early").alias("user_count"))
+    habits = counted = materialize(skew_join(habits, teams, "user_id", "left").fillna("", "team"))
+    for name, keys in (
+        ("crowd_count", ["facet", "value"]),
+        ("team_count", ["team", "facet", "value"]),
+        ("team_reads", ["team", "facet"]),
+        ("user_reads", ["user_id", "facet"]),
+    ):
+        counted = skew_join(counted, habits.groupBy(*keys).agg(F.sum("user_count").alias(name)), keys)
 
     def bits(left_out: int) -> Column:
         """The surprise of a value; for an early read, ``left_out`` takes that read out of the counts."""
         chance = (F.col("crowd_count") - left_out + 1) / (early_reads - left_out + 2)
         for level, weight in (("team", CROWD_WEIGHT), ("user", TEAM_WEIGHT)):
-            chance = (F.col(f"{level}_count") - left_out + weight * chance) / (F.col(f"{level}_reads") - left_out + weight)
+            seen, total = F.col(f"{level}_count") - left_out, F.col(f"{level}_reads") - left_out
+            chance = (seen + weight * chance) / (total + weight)
         return -F.log2(chance)
 
-    scored = materialize(
-        counted.select("user_iri", "facet", "value", "user_count", bits(0).alias("bits"), bits(1).alias("early_bits"))
-    )
-    spent = F.expr("zeroifnull(sum(user_count * early_bits)) AS spent"), F.expr("sum(user_count) AS reads")
-    typical = scored.groupBy("facet").agg(*spent).selectExpr("facet", "spent / greatest(reads, 1) AS typical")
-    usual = skew_join(scored.groupBy("user_iri", "facet").agg(*spent), typical, "facet").selectExpr(
-        "user_iri", "facet", f"(spent + {TEAM_WEIGHT} * typical) / (reads + {TEAM_WEIGHT}) AS usual"
+    scored = Saved(
+        counted.select(*_HABIT, "user_reads", bits(0).alias("bits"), (F.col("user_count") * bits(1)).alias("spent")),
+        **{facet: F.expr(f"sum(if(facet = '{facet}', spent, 0)) / {early_reads or 1}") for facet in FACETS},
     )
-    return skew_join(scored, usual, ["user_iri", "facet"]).selectExpr("user_iri", "facet", "value", "bits - usual AS surprise")
+    typical = F.create_map(*(F.lit(item) for facet in FACETS for item in (facet, scored.metrics[facet] or 0.0)))
+    usual = (F.zeroifnull(F.sum("spent")) + TEAM_WEIGHT * typical[F.col("facet")]) / (F.max("user_reads") + TEAM_WEIGHT)
+    per_user = scored.rows.groupBy("user_id", "facet").agg(usual.alias("usual"))
+    return skew_join(scored.rows, per_user, ["user_id", "facet"]).selectExpr(*_HABIT, "bits - usual AS surprise")

@@ -11,20 +11,20 @@ from tripleweave.plans.inputs import GraphInput, open_graph
 from tripleweave.storage.scratch import materialize
 
 
-def graph_embeddings(spark: SparkSession, source: GraphInput, dimensions: int = 32, steps: int = 3) -> DataFrame:
+def graph_embeddings(spark: SparkSession, source: GraphInput, dimensions: int = 32, iterations: int = 2) -> DataFrame:
     """Learn a vector for every node from the links, to find related assets and predict missing links.
 
     Returns ``node_iri, kind, embedding``. Vectors have unit length, so their dot product is their cosine.
     """
     graph = open_graph(spark, source)
     listed = graph.rows([RDF_TYPE]).select("s", "s")
-    edges = graph.links().selectExpr("s AS src", "o AS dst").union(listed).distinct()
-    vectors = embed_nodes(NumberedGraph(edges), dimensions, steps)
+    edges = graph.links(repeats=True).selectExpr("s AS src", "o AS dst").union(listed)
+    vectors = embed_nodes(NumberedGraph(edges), dimensions, iterations)
     return vectors.select(F.col("name").alias("node_iri"), graph.ns.kind_of("name").alias("kind"), "embedding")
 
 
 def embedding_link_accuracy(
-    spark: SparkSession, source: GraphInput, dimensions: int = 32, steps: int = 3, hidden_share: float = 0.1, beta=0.5
+    spark: SparkSession, source: GraphInput, dimensions: int = 32, iterations: int = 2, hidden_share: float = 0.1
 ) -> DataFrame:
     """Tell for which predicates the embeddings can be trusted to predict missing links.
 
@@ -35,12 +35,10 @@ def embedding_link_accuracy(
     links = materialize(
         open_graph(spark, source)
         .links()
-        .select("s", "p", "o")
-        .distinct()
         .withColumn("hidden", F.pmod(F.xxhash64("s", "o"), F.lit(10_000)) < hidden_share * 10_000)
     )
     shown = links.where("NOT hidden")
-    vectors = embed_nodes(NumberedGraph(shown.selectExpr("s AS src", "o AS dst").distinct()), dimensions, steps, beta)
+    vectors = embed_nodes(NumberedGraph(shown.selectExpr("s AS src", "o AS dst")), dimensions, iterations)
 
     targets = rank_per_key(shown.selectExpr("p", "o AS decoy").distinct(), "p", ["decoy"])
     trials = skew_join(links.where("hidden"), targets.groupBy("p").count(), "p")

@@ -43,7 +43,7 @@ _FEATURES = {
 }
 
 
-def suggest_table_owners(spark: SparkSession, source: GraphInput, output: str | None = None, fold=0) -> DataFrame:
+def suggest_table_owners(spark: SparkSession, source: GraphInput, output: str | None = None) -> DataFrame:
     """Suggest an owner for each table that has none, and for a held-out fifth of those that have one.
 
     Tables with several owners are ignored. Returns ``table_iri, held_out, suggested_owner, confidence``.
@@ -56,11 +56,13 @@ def suggest_table_owners(spark: SparkSession, source: GraphInput, output: str |
         .groupBy("table_iri")
         .agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
         .where("owners = 1")
-        .selectExpr("table_iri", "owner", f"owner IS NOT NULL AND crc32(binary(table_iri)) % 5 = {fold} AS held_out")
+        .selectExpr("table_iri", "owner", "owner IS NOT NULL AND crc32(binary(table_iri)) % 5 = 0 AS held_out")
     )
     labels = tables.selectExpr("table_iri", "if(held_out, NULL, owner) AS label")
     nominations = Saved(
-        _nominations(graph, labels), right=F.expr("count_if(nominee = label)"), wrong=F.expr("count_if(nominee != label)")
+        _nominations(graph, labels), right=F.expr("count_if(nominee = label)"), wrong=F.expr(
+            "count_if(nominee != label)"
+        )
     )
 
     confidence = _learn_confidence(nominations)

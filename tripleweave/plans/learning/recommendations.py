@@ -12,7 +12,6 @@ everything or a table that everyone reads costs no more than its own rows.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.functions.text import wall_time
 from tripleweave.operators.relational import rank_per_key, skew_join, top_per_key
 from tripleweave.plans.inputs import SourceInput
@@ -60,7 +59,9 @@ class SchemaTasteModel:
         return (
             skew_join(self._visits.withColumn("page", pages), tables, ["shelf", "page"])
             .groupBy(*_PAIR)
-            .agg(F.max(taste * F.col("readers") / F.col("shelf_reads")).alias("score"), F.max("readers").alias("readers"))
+            .agg(
+                F.max(taste * F.col("readers") / F.col("shelf_reads")).alias("score"), F.max("readers").alias("readers")
+            )
             .join(self._reads, _PAIR, "left_anti")
         )
 
@@ -70,7 +71,9 @@ class SchemaTasteModel:
     def _fit_prior(self) -> float:
         """Choose the strength under which each read is likeliest given the user's other reads."""
         here, anywhere = F.col("read_here"), F.col("read_anywhere")
-        likelihoods = [F.sum(here * F.log(self._taste(here - 1, anywhere - 1, strength))) for strength in PRIOR_STRENGTHS]
+        likelihoods = [
+            F.sum(here * F.log(self._taste(here - 1, anywhere - 1, strength))) for strength in PRIOR_STRENGTHS
+        ]
         fitted = self._visits.where(F.col("shelf") != _ALL_TABLES).agg(*map(F.zeroifnull, likelihoods)).first()
         return max(zip(fitted, PRIOR_STRENGTHS))[1]
 
@@ -81,27 +84,29 @@ def recommend_tables(
     output: str | None = None,
     cutoff: str = "2026-03-15 00:00:00",
     count: int = 10,
-    ns: Namespace = DEFAULT_NS,
 ) -> DataFrame:
     """Recommend to each user ``count`` tables that only others had read before ``cutoff``.
 
     Returns ``user_iri, place, table_iri, score``. The table ``recommendation_quality`` tells how many
     users went on to read a recommended table, beside the figure for recommending the most popular ones.
     """
+    sources = open_sources(spark, source)
     is_early = F.col("event_time") < wall_time(cutoff)
     reads = materialize(
-        user_reads(open_sources(spark, source))
+        user_reads(sources)
         .groupBy("user_id", *SOURCE_TABLE)
         .agg(F.bool_or(is_early).alias("read_early"))
         .select(
-            ns.node("user", "user_id").alias("user_iri"),
-            ns.node("table", *SOURCE_TABLE).alias("table_iri"),
-            ns.node("schema", *SOURCE_TABLE[:2]).alias("schema_iri"),
+            sources.ns.node("user", "user_id").alias("user_iri"),
+            sources.ns.node("table", *SOURCE_TABLE).alias("table_iri"),
+            sources.ns.node("schema", *SOURCE_TABLE[:2]).alias("schema_iri"),
             "read_early",
         )
     )
     candidates = SchemaTasteModel(reads.where("read_early")).candidates(count)
-    by_method = candidates.selectExpr(*_PAIR, "stack(2, 'model', score, 'popularity', double(readers)) AS (method, score)")
+    by_method = candidates.selectExpr(
+        *_PAIR, "stack(2, 'model', score, 'popularity', double(readers)) AS (method, score)"
+    )
     chosen = materialize(top_per_key(by_method, ["user_iri", "method"], [F.desc("score"), "table_iri"], count))
 
     hits = chosen.join(reads, _PAIR, "left_semi").agg(

@@ -3,33 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import Namespace
 from tripleweave.operators.relational import skew_join
 from tripleweave.sources import Sources
 from tripleweave.sources.schemas import LISTED_TABLE, SOURCE_TABLE, STATEMENT, TARGET_TABLE
 
 
-def feeds(sources: Sources, ns: Namespace, *columns: str) -> DataFrame:
+def feeds(sources: Sources, *columns: str) -> DataFrame:
     """The distinct table IRIs ``src, dst`` of records that name both in full, with ``columns`` beside them."""
     return (
         sources["table_lineage"]
         .select(*SOURCE_TABLE, *TARGET_TABLE, *columns)
         .where(all_set(*SOURCE_TABLE, *TARGET_TABLE))
         .distinct()
-        .select(ns.node("table", *SOURCE_TABLE).alias("src"), ns.node("table", *TARGET_TABLE).alias("dst"), *columns)
+        .select(
+            sources.ns.node("table", *SOURCE_TABLE).alias("src"),
+            sources.ns.node("table", *TARGET_TABLE).alias("dst"),
+            *columns,
+        )
     )
 
 
-def tables_of_type(sources: Sources, ns: Namespace, table_type: str) -> DataFrame:
+def tables_of_type(sources: Sources, table_type: str) -> DataFrame:
     """The IRI of each listed table of this type, as ``node``."""
     tables = sources["info_tables"].where(F.col("table_type") == table_type)
-    return tables.select(ns.node("table", *LISTED_TABLE).alias("node")).distinct()
+    return tables.select(sources.ns.node("table", *LISTED_TABLE).alias("node")).distinct()
 
 
 def user_reads(sources: Sources, *statement_columns: str) -> DataFrame:
     """The reads of statements with a known user: ``user_id``, the statement, the source table, ``event_time``.
 
-    ``statement_columns`` of the query history are added. Repeated rows come once.
+    ``statement_columns`` of the query history are added. Repeated lineage records stay.
     """
     reads = sources["table_lineage"].select(*STATEMENT, *SOURCE_TABLE, "event_time").where(all_set(*SOURCE_TABLE))
     statements = (
@@ -37,7 +40,7 @@ def user_reads(sources: Sources, *statement_columns: str) -> DataFrame:
         .select(*STATEMENT, F.col("executed_by_user_id").alias("user_id"), *statement_columns)
         .where("user_id IS NOT NULL")
     )
-    return skew_join(reads.distinct(), statements.distinct(), STATEMENT)
+    return skew_join(reads, statements.distinct(), STATEMENT)
 
 
 def all_set(*columns: str) -> str:

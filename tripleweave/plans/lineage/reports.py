@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.operators.changelog import join_as_of
 from tripleweave.operators.mapping import SPO, map_rows
-from tripleweave.operators.relational import skew_join
+from tripleweave.operators.relational import key_hash, skew_join
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.lineage.records import all_set, feeds
 from tripleweave.plans.mappings.definitions import LINEAGE, READS, WRITES
@@ -14,19 +13,20 @@ from tripleweave.sources import open_sources
 from tripleweave.sources.schemas import SOURCE_TABLE, STATEMENT, TARGET_TABLE
 
 
-def table_dependencies(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def table_dependencies(spark: SparkSession, source: SourceInput) -> DataFrame:
     """List which table directly feeds which, a pairing that the graph's read and write links lose.
 
     Returns ``source_iri, target_iri, records, last_seen, crosses_catalog``.
     """
+    sources = open_sources(spark, source)
     return (
-        open_sources(spark, source)["table_lineage"]
+        sources["table_lineage"]
         .where(all_set(*SOURCE_TABLE, *TARGET_TABLE))
         .groupBy(*SOURCE_TABLE, *TARGET_TABLE)
         .agg(F.count_distinct("record_id").alias("records"), F.max("event_time").alias("last_seen"))
         .select(
-            ns.node("table", *SOURCE_TABLE).alias("source_iri"),
-            ns.node("table", *TARGET_TABLE).alias("target_iri"),
+            sources.ns.node("table", *SOURCE_TABLE).alias("source_iri"),
+            sources.ns.node("table", *TARGET_TABLE).alias("target_iri"),
             "records",
             "last_seen",
             F.expr("source_table_catalog != target_table_catalog AS crosses_catalog"),
@@ -34,44 +34,45 @@ def table_dependencies(spark: SparkSession, source: SourceInput, ns: Namespace =
     )
 
 
-def lineage_edge_history(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def lineage_edge_history(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Date each read and write link of the graph.
 
     Returns ``s, p, o, records, active_days, first_seen, last_seen``.
     """
+    sources = open_sources(spark, source)
     return (
-        map_rows(open_sources(spark, source)["table_lineage"], LINEAGE, ns, keep=["record_id", "event_time"])
-        .groupBy(*SPO, F.col("event_time").cast("date"))
+        map_rows(sources["table_lineage"], LINEAGE, sources.ns, keep=["record_id", "event_time"])
+        .select(*SPO, "record_id", "event_time")
+        .distinct()
+        .groupBy(key_hash(*SPO), *SPO)
         .agg(
-            F.count_distinct("record_id").alias("records"),
+            F.count("*").alias("records"),
+            F.size(F.collect_set(F.col("event_time").cast("date"))).cast("long").alias("active_days"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
-        .groupBy(*SPO)
-        .agg(
-            F.sum("records").alias("records"),
-            F.count("*").alias("active_days"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .select(*SPO, "records", "active_days", "first_seen", "last_seen")
     )
 
 
-def mint_job_task_iris(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def mint_job_task_iris(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Give each job and task seen in lineage an IRI that further mappings can link to.
 
     Returns ``iri, kind`` and the number of ``records`` that name it.
     """
-    job = ns.node("job", "workspace_id", "entity_metadata.job_info.job_id")
-    task = ns.node("task", "workspace_id", "entity_metadata.job_info.job_id", "entity_metadata.job_info.task_key")
+    sources = open_sources(spark, source)
+    job = sources.ns.node("job", "workspace_id", "entity_metadata.job_info.job_id")
+    task = sources.ns.node(
+        "task", "workspace_id", "entity_metadata.job_info.job_id", "entity_metadata.job_info.task_key"
+    )
     return (
-        open_sources(spark, source)["table_lineage"]
+        sources["table_lineage"]
         .where("entity_metadata.job_info.job_id IS NOT NULL")
         .select(F.explode(F.array(job, task)).alias("iri"), "record_id")
         .where("iri IS NOT NULL")
         .groupBy("iri")
         .agg(F.count_distinct("record_id").alias("records"))
-        .select("iri", ns.kind_of("iri").alias("kind"), "records")
+        .select("iri", sources.ns.kind_of("iri").alias("kind"), "records")
     )
 
 
@@ -95,11 +96,12 @@ def cross_workspace_sharing(spark: SparkSession, source: SourceInput) -> DataFra
     Returns ``writer_workspace_id, reader_workspace_id``, the ``table_count`` that they share and the
     ``reader_count`` of notebooks, statements and flows that depend on those tables.
     """
-    lineage, ns = open_sources(spark, source)["table_lineage"], DEFAULT_NS
+    sources = open_sources(spark, source)
+    lineage = sources["table_lineage"]
 
     def accesses(predicates: tuple[str, ...]) -> DataFrame:
-        mappings = [mapping.only(ns, [ns.term(name) for name in predicates], None) for mapping in LINEAGE]
-        return map_rows(lineage, mappings, ns, keep=["workspace_id"])
+        mappings = [mapping.only(sources.ns, predicates) for mapping in LINEAGE]
+        return map_rows(lineage, mappings, sources.ns, keep=["workspace_id"])
 
     writers = accesses(WRITES).selectExpr("o", "workspace_id AS writer_workspace_id").distinct()
     readers = accesses(READS).selectExpr("o", "workspace_id AS reader_workspace_id", "s").distinct()
@@ -111,7 +113,7 @@ def cross_workspace_sharing(spark: SparkSession, source: SourceInput) -> DataFra
     )
 
 
-def stale_tables(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def stale_tables(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Find tables with a direct source that was written after their own last write.
 
     Returns ``table_iri, last_write, newer_sources, newest_source_write``.
@@ -122,9 +124,9 @@ def stale_tables(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAU
         .where(all_set(*TARGET_TABLE))
         .groupBy(*TARGET_TABLE)
         .agg(F.max("event_time").alias("time"))
-        .select(ns.node("table", *TARGET_TABLE), "time")
+        .select(sources.ns.node("table", *TARGET_TABLE), "time")
     )
-    edges = skew_join(feeds(sources, ns), writes.toDF("src", "source_write"), "src")
+    edges = skew_join(feeds(sources), writes.toDF("src", "source_write"), "src")
     return (
         skew_join(edges, writes.toDF("dst", "last_write"), "dst")
         .where("source_write > last_write")
@@ -133,7 +135,7 @@ def stale_tables(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAU
     )
 
 
-def statement_runtime_versions(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def statement_runtime_versions(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Tell which runtime version its cluster had when each cluster statement started.
 
     Returns ``workspace_id, statement_id, query_iri, cluster_iri, dbr_version, version_time``; the last
@@ -156,8 +158,8 @@ def statement_runtime_versions(spark: SparkSession, source: SourceInput, ns: Nam
         values=["cluster_name", "dbr_version"],
     ).select(
         *STATEMENT,
-        ns.node("query", *STATEMENT).alias("query_iri"),
-        ns.node("cluster", *cluster_key).alias("cluster_iri"),
+        sources.ns.node("query", *STATEMENT).alias("query_iri"),
+        sources.ns.node("cluster", *cluster_key).alias("cluster_iri"),
         "dbr_version",
         F.col("change_time").alias("version_time"),
     )

@@ -8,30 +8,29 @@ from tripleweave.algorithms.communities import modular_communities
 from tripleweave.algorithms.components import connected_components, strong_components
 from tripleweave.algorithms.numbering import NumberedGraph, relabel, reverse
 from tripleweave.algorithms.propagation import depths
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
+from tripleweave.operators.relational import skew_join
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import feeds
-from tripleweave.operators.relational import skew_join
 from tripleweave.sources import open_sources
 from tripleweave.storage.scratch import Saved, materialize
 
 
-def lineage_components(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def lineage_components(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Group tables into the sets that lineage connects, which can be migrated or retired independently.
 
     Returns ``table_iri``, its set's smallest IRI as ``component_iri``, and ``component_size``.
     """
-    graph = NumberedGraph(feeds(open_sources(spark, source), ns))
+    graph = NumberedGraph(feeds(open_sources(spark, source)))
     groups = graph.named_groups(connected_components(graph.edges))
     return groups.drop("node").toDF("table_iri", "component_iri", "component_size")
 
 
-def lineage_cycles(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def lineage_cycles(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Find circular dependencies: tables that feed each other, at any distance, or themselves.
 
     Returns ``table_iri``, its group's smallest IRI as ``group_iri``, ``group_size`` and ``feeds_itself``.
     """
-    graph = NumberedGraph(feeds(open_sources(spark, source), ns))
+    graph = NumberedGraph(feeds(open_sources(spark, source)))
     loops = graph.edges.where("src = dst").selectExpr("src AS node", "true AS feeds_itself")
     return (
         graph.named_groups(materialize(strong_components(graph.edges)))
@@ -42,12 +41,12 @@ def lineage_cycles(spark: SparkSession, source: SourceInput, ns: Namespace = DEF
     )
 
 
-def lineage_rebuild_levels(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def lineage_rebuild_levels(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Order tables into waves for a backfill, so that each comes after everything that feeds it.
 
     Tables on a common cycle share a wave. Returns ``table_iri, wave``, counting from 0.
     """
-    graph = NumberedGraph(feeds(open_sources(spark, source), ns))
+    graph = NumberedGraph(feeds(open_sources(spark, source)))
     cycles = materialize(strong_components(graph.edges))
     between_groups = Saved(
         relabel(graph.edges, cycles, "left")
@@ -62,37 +61,39 @@ def lineage_rebuild_levels(spark: SparkSession, source: SourceInput, ns: Namespa
 
 
 def table_importance(
-    spark: SparkSession, source: SourceInput, damping: float = 0.85, iterations: int = 20, ns: Namespace = DEFAULT_NS
+    spark: SparkSession, source: SourceInput, damping: float = 0.85, iterations: int = 20
 ) -> DataFrame:
     """Score tables by how much lineage rests on them: PageRank against the flow, without self-loops.
 
     Returns ``table_iri, score``; the scores sum to 1.
     """
-    graph = NumberedGraph(reverse(feeds(open_sources(spark, source), ns)).where("src != dst"))
+    graph = NumberedGraph(reverse(feeds(open_sources(spark, source))).where("src != dst"))
     return page_rank(graph, damping, iterations).toDF("table_iri", "score")
 
 
-def lineage_communities(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def lineage_communities(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Propose data domains: groups of tables that feed each other more than they feed the rest.
 
     Returns ``table_iri``, its domain's smallest IRI as ``community_iri``, and ``community_size``.
     """
-    pairs = feeds(open_sources(spark, source), ns).selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    pairs = feeds(open_sources(spark, source)).selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
     graph = NumberedGraph(pairs.where("src != dst").distinct())
     groups = graph.named_groups(modular_communities(graph))
     return groups.drop("node").toDF("table_iri", "community_iri", "community_size")
 
 
-def approx_downstream_reach(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def approx_downstream_reach(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Estimate how many other tables depend on each table, at any distance.
 
     Returns ``table_iri``, the exact ``direct_targets`` and ``reach_estimate``, which is exact up to about
     two thousand and has a standard error of 2% beyond.
     """
-    graph = NumberedGraph(feeds(open_sources(spark, source), ns))
+    graph = NumberedGraph(feeds(open_sources(spark, source)))
     direct = graph.edges.where("src != dst").groupBy(F.col("src").alias("node")).count()
     return (
         graph.nodes.join(estimate_reach(graph), "node")
         .join(direct, "node", "left")
-        .selectExpr("name AS table_iri", "zeroifnull(count) AS direct_targets", "greatest(reach, count) AS reach_estimate")
+        .selectExpr(
+            "name AS table_iri", "zeroifnull(count) AS direct_targets", "greatest(reach, count) AS reach_estimate"
+        )
     )

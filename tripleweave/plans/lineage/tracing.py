@@ -5,8 +5,8 @@ from typing import Literal as Choice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleweave.algorithms.numbering import NumberedGraph, reverse
 from tripleweave.algorithms.propagation import earliest_arrivals, hop_counts, shortest_paths
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.functions.text import wall_time
 from tripleweave.operators.graph import Graph
 from tripleweave.operators.patterns import Literal, match
@@ -34,24 +34,26 @@ def trace_lineage(
     if direction not in ("downstream", "upstream"):
         raise ValueError(f"direction must be downstream or upstream, not {direction!r}")
     by = ["start"] if per_start else []
-    starts = materialize(starts.toDF("node").distinct()).select(*(F.col("node").alias(name) for name in by), "node")
-
-    writes, reads = graph.rows(WRITES).select("s", "o"), graph.rows(READS).select("s", "o").distinct()
-    on_the_way = writes.select("s").union(starts.select("node")).distinct().withColumn("leads_on", F.lit(True))
-    reads = skew_join(reads, on_the_way, "s", "left" if direction == "downstream" else "inner")
-    links = materialize(
-        reads.selectExpr("o AS src", "s AS dst", "leads_on").union(writes.selectExpr("s", "o", "true").distinct())
-    )
-    ends = ("src", "dst") if direction == "downstream" else ("dst", "src")
-    edges = Saved(links.where("leads_on").select(*ends).toDF("src", "dst"))
-    reached = hop_counts(edges.rows, starts, by, max_hops)
-    edges.release()
+    starts = materialize(starts.toDF("node").distinct())
+
+    writes = materialize(graph.triples(WRITES).selectExpr("s AS src", "o AS dst"))
+    reads = graph.rows(READS).selectExpr("o AS src", "s AS dst")
+    on_the_way = writes.selectExpr("src AS dst").union(starts).distinct().withColumn("leads_on", F.lit(True))
+    reads = skew_join(reads, on_the_way, "dst", "left")
+    if direction == "downstream":
+        reads = materialize(reads)
+    flow = writes.unionByName(reads.where("leads_on").select("src", "dst").distinct())
+
+    core = NumberedGraph(flow if direction == "downstream" else reverse(flow))
+    start_ids = skew_join(core.nodes, starts.toDF("name"), "name").withColumn("start", F.col("node"))
+    reached = core.with_names(hop_counts(core.edges, start_ids, by, max_hops), *by, "node")
     if direction == "upstream":
         return reached
 
-    dead_ends = links.where("leads_on IS NULL").selectExpr("src AS node", "dst")
+    dead_ends = reads.where("leads_on IS NULL").selectExpr("src AS node", "dst")
+    origins = starts.selectExpr("node AS start", "node", "0 AS hops").select(*reached.columns)
     readers = (
-        skew_join(dead_ends, reached.unionByName(starts.withColumn("hops", F.lit(0))), "node")
+        skew_join(dead_ends, reached.union(origins), "node")
         .groupBy(*by, F.col("dst").alias("node"))
         .agg((F.min("hops") + 1).alias("hops"))
     )
@@ -91,11 +93,7 @@ def trace_upstream(
 
 
 def trace_in_time_order(
-    spark: SparkSession,
-    source: SourceInput,
-    incident_time: str = "2026-02-01 00:00:00",
-    table_type: str = "FOREIGN",
-    ns: Namespace = DEFAULT_NS,
+    spark: SparkSession, source: SourceInput, incident_time: str = "2026-02-01 00:00:00", table_type: str = "FOREIGN"
 ) -> DataFrame:
     """Find the tables that bad data could have reached after entering the tables of ``table_type``.
 
@@ -103,23 +101,21 @@ def trace_in_time_order(
     such moment, ``affected_at``.
     """
     sources, incident = open_sources(spark, source), wall_time(incident_time)
-    later = feeds(sources, ns, "event_time").where(F.col("event_time") >= incident)
+    later = feeds(sources, "event_time").where(F.col("event_time") >= incident)
     edges = Saved(later.withColumnRenamed("event_time", "time"))
-    affected = earliest_arrivals(edges.rows, tables_of_type(sources, ns, table_type).withColumn("time", incident))
+    affected = earliest_arrivals(edges.rows, tables_of_type(sources, table_type).withColumn("time", incident))
     edges.release()
     return affected.toDF("table_iri", "affected_at")
 
 
-def lineage_shortest_paths(
-    spark: SparkSession, source: SourceInput, table_type: str = "FOREIGN", ns: Namespace = DEFAULT_NS
-) -> DataFrame:
+def lineage_shortest_paths(spark: SparkSession, source: SourceInput, table_type: str = "FOREIGN") -> DataFrame:
     """Explain an impact: for each table fed by those of ``table_type``, show one shortest chain to it.
 
     Returns ``table_iri, hops, table_path``.
     """
     sources = open_sources(spark, source)
-    edges = Saved(feeds(sources, ns))
-    paths = shortest_paths(edges.rows, tables_of_type(sources, ns, table_type))
+    edges = Saved(feeds(sources))
+    paths = shortest_paths(edges.rows, tables_of_type(sources, table_type))
     edges.release()
     return paths.where("hops > 0").toDF("table_iri", "hops", "table_path")
 

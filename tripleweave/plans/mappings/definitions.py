@@ -233,6 +233,7 @@ QUERY_HISTORY = Mapping(
         ("executedInWorkspace", _WORKSPACE),
         ("queryCompute", STATEMENT_COMPUTE),
     ],
+    keyed=True,
 )
 
 # Lineage
@@ -289,6 +290,7 @@ STATEMENT_DETAILS = Mapping(
         ("fromResultCache", Value("from_result_cache")),
         ("startTime", Value("start_time")),
     ],
+    keyed=True,
 )
 
 DEFAULT_MAPPINGS = (

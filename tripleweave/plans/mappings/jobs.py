@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.operators.changelog import latest_per_key
 from tripleweave.operators.graph import MappedGraph
 from tripleweave.operators.mapping import Mapping
@@ -15,58 +14,58 @@ from tripleweave.storage.tables import save_table
 USERS_TABLE = "users_table"
 
 
-def _run(spark: SparkSession, source: SourceInput, ns: Namespace, *mappings: Mapping) -> DataFrame:
-    return MappedGraph(open_sources(spark, source), mappings, ns).rows()
+def _run(spark: SparkSession, source: SourceInput, *mappings: Mapping) -> DataFrame:
+    return MappedGraph(open_sources(spark, source), mappings).rows()
 
 
-def map_metastores(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_metastores(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each metastore by its id, name and cloud region."""
-    return _run(spark, source, ns, definitions.METASTORES)
+    return _run(spark, source, definitions.METASTORES)
 
 
-def map_regions(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_regions(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe, once, each region that hosts a metastore, linked to its cloud if that is a known one."""
-    return _run(spark, source, ns, definitions.REGIONS)
+    return _run(spark, source, definitions.REGIONS)
 
 
-def map_catalogs(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_catalogs(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each catalog by its name and owner. One name in two metastores is one node."""
-    return _run(spark, source, ns, definitions.CATALOGS)
+    return _run(spark, source, definitions.CATALOGS)
 
 
-def map_catalog_metastore(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_catalog_metastore(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Link catalogs to their metastores, the top step of the containment hierarchy."""
-    return _run(spark, source, ns, definitions.CATALOG_METASTORE)
+    return _run(spark, source, definitions.CATALOG_METASTORE)
 
 
-def map_schemata(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_schemata(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each schema by its name, owner and catalog."""
-    return _run(spark, source, ns, definitions.SCHEMATA)
+    return _run(spark, source, definitions.SCHEMATA)
 
 
-def map_tables(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_tables(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each table or view by its name, type, owner and schema."""
-    return _run(spark, source, ns, definitions.TABLES)
+    return _run(spark, source, definitions.TABLES)
 
 
-def map_columns(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_columns(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each column of each table by its name, data type and table."""
-    return _run(spark, source, ns, definitions.COLUMNS)
+    return _run(spark, source, definitions.COLUMNS)
 
 
-def map_volumes(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_volumes(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each storage volume by its name, owner and schema."""
-    return _run(spark, source, ns, definitions.VOLUMES)
+    return _run(spark, source, definitions.VOLUMES)
 
 
-def map_functions(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_functions(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each registered function by its name and schema."""
-    return _run(spark, source, ns, definitions.FUNCTIONS)
+    return _run(spark, source, definitions.FUNCTIONS)
 
 
-def map_workspaces(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_workspaces(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each workspace by its name and status."""
-    return _run(spark, source, ns, definitions.WORKSPACES)
+    return _run(spark, source, definitions.WORKSPACES)
 
 
 def ingest_users(
@@ -80,25 +79,23 @@ def ingest_users(
     return save_table(records, table, output, "Directory accounts with their group names and email addresses")
 
 
-def map_users(
-    spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS, output: str | None = None
-) -> DataFrame:
+def map_users(spark: SparkSession, source: SourceInput, output: str | None = None) -> DataFrame:
     """Store the users table, then describe each user in it by their id and every email address."""
     ingest_users(spark, source, output)
-    return _run(spark, source, ns, definitions.USERS.over(USERS_TABLE))
+    return _run(spark, source, definitions.USERS.over(USERS_TABLE))
 
 
-def map_warehouses(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_warehouses(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe SQL warehouses from all their versions, so a renamed one has all its names."""
-    return _run(spark, source, ns, definitions.WAREHOUSES)
+    return _run(spark, source, definitions.WAREHOUSES)
 
 
-def map_clusters(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_clusters(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe clusters from all their versions: every name, runtime and owner that each has had."""
-    return _run(spark, source, ns, definitions.CLUSTERS)
+    return _run(spark, source, definitions.CLUSTERS)
 
 
-def map_current_compute(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_current_compute(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each warehouse and cluster from its latest version alone."""
     sources = open_sources(spark, source)
     warehouses = latest_per_key(
@@ -109,49 +106,46 @@ def map_current_compute(spark: SparkSession, source: SourceInput, ns: Namespace
         ["workspace_id", "cluster_id"],
         ["change_time", "cluster_name", "dbr_version", "owned_by"],
     )
-    return _run(spark, sources, ns, definitions.WAREHOUSES.over(warehouses), definitions.CLUSTERS.over(clusters))
+    return _run(spark, sources, definitions.WAREHOUSES.over(warehouses), definitions.CLUSTERS.over(clusters))
 
 
-def map_flows(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_flows(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each data flow from its latest version: name, creator, run-as account and workspace."""
-    return _run(spark, source, ns, definitions.FLOWS)
+    return _run(spark, source, definitions.FLOWS)
 
 
-def map_query_history(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_query_history(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Link each executed statement to its user, its workspace and its warehouse, or else its cluster."""
-    return _run(spark, source, ns, definitions.QUERY_HISTORY)
+    return _run(spark, source, definitions.QUERY_HISTORY)
 
 
-def map_notebook_lineage(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_notebook_lineage(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Link notebooks to the tables that they read and write."""
-    return _run(spark, source, ns, definitions.NOTEBOOK_LINEAGE)
+    return _run(spark, source, definitions.NOTEBOOK_LINEAGE)
 
 
-def map_query_lineage(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_query_lineage(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Link the statements of saved queries to the tables that they read and write."""
-    return _run(spark, source, ns, definitions.QUERY_LINEAGE)
+    return _run(spark, source, definitions.QUERY_LINEAGE)
 
 
-def map_flow_lineage(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_flow_lineage(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Link data flows to the tables that they read and write."""
-    return _run(spark, source, ns, definitions.FLOW_LINEAGE)
+    return _run(spark, source, definitions.FLOW_LINEAGE)
 
 
-def map_lineage_time(spark: SparkSession, source: SourceInput, ns: Namespace = DEFAULT_NS) -> DataFrame:
+def map_lineage_time(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Give each notebook, statement and flow the time of every lineage record that names it."""
-    return _run(spark, source, ns, *definitions.LINEAGE_TIMES)
+    return _run(spark, source, *definitions.LINEAGE_TIMES)
 
 
 def map_custom_columns(
-    spark: SparkSession,
-    source: SourceInput,
-    mapping: Mapping = definitions.STATEMENT_DETAILS,
-    ns: Namespace = DEFAULT_NS,
+    spark: SparkSession, source: SourceInput, mapping: Mapping = definitions.STATEMENT_DETAILS
 ) -> DataFrame:
     """Expose a mapping of your own as a view with the mapping's name, and return that view.
 
     The default maps each statement's status, text, duration, cache use and start time. Pass the same
     mapping to ``build_graph(include=...)`` to make it part of the stored graph.
     """
-    MappedGraph(open_sources(spark, source), [mapping], ns).create_views()
+    MappedGraph(open_sources(spark, source), [mapping]).create_views()
     return spark.table(mapping.name)

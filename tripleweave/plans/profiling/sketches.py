@@ -5,7 +5,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.operators.mapping import map_rows
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import LINEAGE, READS
@@ -56,7 +55,7 @@ def approx_hub_nodes(spark: SparkSession, source: GraphInput, share: float = 0.0
     tracked = math.ceil(8 * 3.5 / share)
     return (
         open_graph(spark, source)
-        .links()
+        .links(repeats=True)
         .groupBy(_merge_group())
         .agg(F.count("*").alias("links"), F.expr(f"approx_top_k_accumulate(o, {tracked}) AS sketch"))
         # Grouping by a constant gives no row for a graph without links, where merging would fail.
@@ -74,7 +73,7 @@ def approx_degree_quantiles(spark: SparkSession, source: GraphInput) -> DataFram
     A target's degree is its number of different subjects. Returns ``p, targets, p50, p90, p99, max_degree``;
     a quantile's rank is off by at most a ten-thousandth of the targets.
     """
-    degrees = open_graph(spark, source).links().groupBy("p", "o").agg(F.count_distinct("s").alias("degree"))
+    degrees = open_graph(spark, source).links().groupBy("p", "o").agg(F.count("*").alias("degree"))
     return (
         degrees.groupBy("p")
         .agg(
@@ -87,18 +86,15 @@ def approx_degree_quantiles(spark: SparkSession, source: GraphInput) -> DataFram
 
 
 def approx_table_readers(
-    spark: SparkSession,
-    source: SourceInput,
-    output: str | None = None,
-    table: str = "reader_sketches",
-    ns: Namespace = DEFAULT_NS,
+    spark: SparkSession, source: SourceInput, output: str | None = None, table: str = "reader_sketches"
 ) -> DataFrame:
     """Store a sketch of each table's readers per month, and estimate their number from what is stored.
 
     Returns ``table_iri, period, readers_estimate``; a period is a month such as ``2026-02``, or ``all``.
     """
-    mappings = [mapping.only(ns, [ns.term(name) for name in READS], None) for mapping in LINEAGE]
-    reads = map_rows(open_sources(spark, source)["table_lineage"], mappings, ns, keep=["event_time"])
+    sources = open_sources(spark, source)
+    mappings = [mapping.only(sources.ns, READS) for mapping in LINEAGE]
+    reads = map_rows(sources["table_lineage"], mappings, sources.ns, keep=["event_time"])
     monthly = (
         reads.groupBy(F.col("o").alias("table_iri"), F.trunc(F.col("event_time").cast("date"), "month").alias("month"))
         .agg(F.hll_sketch_agg("s", _LOG_REGISTERS).alias("readers"))

@@ -6,6 +6,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Files of IRIs compress well; allow for that when Spark judges whether one is small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "4",
     "spark.ui.enabled": "false",
 }
 

@@ -8,6 +8,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.functions.text import utc_wall_time
 from tripleweave.sources.schemas import SCHEMAS
 from tripleweave.storage.files import SharedPath
@@ -38,22 +39,31 @@ class Sources:
 
     A location is :class:`Files`, a DataFrame or the name of a catalog table. A name without a location
     is looked up in the catalog. Files are read with their declared schema, so opening them starts no
-    Spark job; :meth:`require` looks at what they really hold.
+    Spark job; :meth:`require` looks at what they really hold. ``ns`` is the namespace in which every job
+    names the things that these sources describe.
     """
 
-    def __init__(self, spark: SparkSession, locations: Mapping[str, Location] | None = None):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, locations: Mapping[str, Location] | None = None, ns: Namespace = DEFAULT_NS
+    ):
+        self.spark, self.ns = spark, ns
         self._locations = dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> "Sources":
+    def from_folder(
+        cls, spark: SparkSession, folder: str, file_format: str = "parquet", ns: Namespace = DEFAULT_NS
+    ) -> "Sources":
         """Find every source at ``<folder>/<name>.<file_format>``."""
-        return cls(spark, {name: Files(f"{folder}/{name}.{file_format}", file_format) for name in SCHEMAS})
+        return cls(spark, {name: Files(f"{folder}/{name}.{file_format}", file_format) for name in SCHEMAS}, ns)
 
     def replace(self, **locations: Location) -> "Sources":
         """Return the same sources with some of them read from elsewhere."""
-        return Sources(self.spark, self._locations | locations)
+        return Sources(self.spark, self._locations | locations, self.ns)
+
+    def in_namespace(self, ns: Namespace) -> "Sources":
+        """Return the same sources with their things named in another namespace."""
+        return Sources(self.spark, self._locations, ns)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -1,24 +1,29 @@
 """Parquet tables that a job changes a batch at a time, all together or not at all."""
 
-from collections import Counter
+import copy
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.operators.relational import constant_table
+from tripleweave.operators.relational import bloom_filtered, constant_table, skew_join
 from tripleweave.storage.files import SharedPath
 from tripleweave.storage.scratch import Saved
 from tripleweave.storage.versions import VersionedFolder
 
-# A partition that has gathered this many appended folders is rewritten as one.
-COMPACT_AFTER = 32
+# This many folders of one partition and generation are rewritten as one of the next generation.
+COMPACT_AFTER = 16
 
 
 def hash_buckets(buckets: int, *columns: str) -> str:
-    """A partition expression that spreads keys evenly over ``buckets`` partitions."""
-    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
+    """A partition expression that spreads keys evenly over ``buckets`` partitions.
+
+    It is the hash that Spark shuffles by, so after a grouping on ``columns`` a task writes few buckets.
+    """
+    return f"pmod(hash({', '.join(columns)}), {buckets})"
 
 
 def weeks_of(column: str) -> str:
@@ -52,7 +57,6 @@ class IncrementalStore:
         self.spark = folder.spark
         self._folder = folder
         self._committed = list(folder.in_use)
-        self._scratch: list[Saved] = []
 
     def __enter__(self) -> "IncrementalStore":
         return self
@@ -64,8 +68,10 @@ class IncrementalStore:
                 self._committed = list(self._folder.in_use)
         finally:
             self._folder.in_use = list(self._committed)
-            while self._scratch:
-                self._scratch.pop().release()
+
+    def snapshot(self) -> "IncrementalStore":
+        """The tables as they are now, for reading while this store goes on changing."""
+        return IncrementalStore(copy.copy(self._folder))
 
     def is_empty(self, table: Table) -> bool:
         return not self._folders(table)
@@ -85,21 +91,20 @@ class IncrementalStore:
         return self._write(table, rows)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add those of the distinct ``rows`` whose key is not stored yet, and return them as stored."""
-        rows = rows.distinct()
+        """Add those of ``rows``, one per key, whose key is not stored yet, and return them as stored."""
         if not self.is_empty(table):
             rows, known = self.look_up(table, rows)
-            rows = rows.join(known, list(table.keys), "left_anti")
+            rows = skew_join(rows, known.select(*table.keys), table.keys, "left_anti")
         return self.append(table, rows)
 
-    def look_up(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Return ``rows``, now computed once, and the stored rows that share a key with them.
+    def look_up(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+        """Return ``rows``, now computed once, and the stored rows that may share a key with them.
 
-        The stored side is filtered by the batch rather than the reverse, so a batch that Spark measures
-        as small is broadcast and the table is scanned without being shuffled.
+        Only the partitions of those keys are scanned, and a Bloom filter of the batch keeps nearly all other
+        stored rows out of the join that follows. ``keys`` may be just those that the partition depends on.
         """
-        rows, touched = self._stage(table, rows)
-        return rows, self.read(table, touched).join(rows, list(table.keys), "left_semi")
+        batch, touched = self._stage(table, rows)
+        return batch.rows, bloom_filtered(self.read(table, touched), batch.rows, keys or table.keys, batch.count)
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] | None = None
@@ -111,32 +116,36 @@ class IncrementalStore:
         rows = combine(rows) if combine else rows
         if self.is_empty(table):
             return self._write(table, rows)
-        rows, touched = self._stage(table, rows)
-        stored, keys = self.read(table, touched), list(table.keys)
-        changed = combine(stored.join(rows, keys, "left_semi").unionByName(rows)) if combine else rows
-        unchanged = stored.join(rows, keys, "left_anti")
-        written = self._write(table, unchanged.unionByName(changed), replacing=self._folders(table, touched))
-        return written.join(rows, keys, "left_semi")
-
-    def _stage(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        batch, touched = self._stage(table, rows)
+        stored, changed, keys = self.read(table, touched), batch.rows, list(table.keys)
+        if combine:
+            changed = combine(stored.join(batch.rows, keys, "left_semi").unionByName(batch.rows))
+        merged = stored.join(batch.rows, keys, "left_anti").unionByName(changed)
+        return self._rewrite(table, merged, self._folders(table, touched)).join(batch.rows, keys, "left_semi")
+
+    def _stage(self, table: Table, rows: DataFrame) -> tuple[Saved, set[int]]:
+        """Compute a batch once, and find the partitions that it touches."""
         saved = Saved(rows, touched=F.expr(f"array_join(collect_set(string({table.partition})), ' ')"))
-        self._scratch.append(saved)
-        return saved.rows, {int(partition) for partition in saved.metrics["touched"].split()}
+        return saved, {int(partition) for partition in saved.metrics["touched"].split()}
 
     def _compact(self, table: Table) -> None:
-        folder_counts = Counter(map(_partition_of, self._folders(table)))
-        crowded = {partition for partition, count in folder_counts.items() if count >= COMPACT_AFTER}
-        if crowded:
-            self._write(table, self.read(table, crowded), replacing=self._folders(table, crowded))
+        tiers = defaultdict(list)
+        for name in self._folders(table):
+            tiers[_Folder.parse(name)].append(name)
+        for generation in {tier.generation for tier in tiers}:
+            full = [names for tier, names in tiers.items() if tier.generation == generation]
+            if crowded := [name for names in full if len(names) >= COMPACT_AFTER for name in names]:
+                self._rewrite(table, self._read(table, crowded), crowded, generation + 1)
 
     def _folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         stored_as = self._folder.properties.setdefault(table.name, table.partition)
         if stored_as != table.partition:
             raise ValueError(f"{table.name} is partitioned by {stored_as}, not by {table.partition}")
+        folders = {name: _Folder.parse(name) for name in self._folder.in_use}
         return [
             name
-            for name in self._folder.in_use
-            if name.split("/")[-2] == table.name and (partitions is None or _partition_of(name) in partitions)
+            for name, folder in folders.items()
+            if folder.table == table.name and (partitions is None or folder.partition in partitions)
         ]
 
     def _read(self, table: Table, names: Sequence[str]) -> DataFrame:
@@ -144,16 +153,29 @@ class IncrementalStore:
             return constant_table(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).parquet(*(f"{self._folder.root}/{name}" for name in names))
 
-    def _write(self, table: Table, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
-        name = f"{self._folder.new_name()}/{table.name}"
+    def _rewrite(self, table: Table, rows: DataFrame, replacing: Collection[str], generation: int = 0) -> DataFrame:
+        """Write ``rows`` in well-sized files in place of some folders."""
+        gathered = rows.withColumn("part", F.expr(table.partition)).hint("rebalance", "part")
+        return self._write(table, gathered, replacing, generation)
+
+    def _write(self, table: Table, rows: DataFrame, replacing: Collection[str] = (), generation: int = 0) -> DataFrame:
+        name = f"{self._folder.new_name()}/{table.name}/{generation}"
         path = f"{self._folder.root}/{name}"
-        rows = rows.withColumn("part", F.expr(table.partition)).hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(path)
+        rows.withColumn("part", F.expr(table.partition)).write.partitionBy("part").parquet(path)
         children = SharedPath(self.spark, path).child_names()
         written = [f"{name}/{child}" for child in children if child.startswith("part=")]
         self._folder.in_use = sorted(set(self._folder.in_use).difference(replacing).union(written))
         return self._read(table, written)
 
 
-def _partition_of(folder_name: str) -> int:
-    return int(folder_name.rpartition("=")[2])
+class _Folder(NamedTuple):
+    """What the name of a data folder, ``.../<table>/<generation>/part=<partition>``, says."""
+
+    table: str
+    generation: int
+    partition: int
+
+    @classmethod
+    def parse(cls, name: str) -> "_Folder":
+        table, generation, partition = name.split("/")[-3:]
+        return cls(table, int(generation), int(partition.removeprefix("part=")))

@@ -6,6 +6,9 @@ carries its true size, which is what Spark checks before it broadcasts a side of
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,9 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tripleweave-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+_scope: ContextVar[set["Saved"] | None] = ContextVar("scratch_scope", default=None)
+
+
 class Saved:
     """A DataFrame written to a new shared folder, with figures gathered during that same write.
 
@@ -38,22 +44,43 @@ class Saved:
     """
 
     def __init__(self, rows: DataFrame, replaces: "Saved | None" = None, **metrics: Column):
-        spark = rows.sparkSession
-        observation = Observation()
-        self._folder = new_folder(spark)
+        spark, observation = rows.sparkSession, Observation()
+        folder = new_folder(spark)
+        self._own_folder, self._unreleased = SharedPath(spark, folder), _scope.get()
+        if self._unreleased is not None:
+            self._unreleased.add(self)
+
         aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
-        rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.parquet(self._folder)
+        rows.observe(observation, F.expr("count(*) AS _count"), *aggregates).write.parquet(folder)
         self.metrics = dict(observation.get)
         self.count: int = self.metrics.pop("_count")
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
         if replaces:
             replaces.release()
 
     def release(self) -> None:
         """Remove the folder that this object wrote; ``rows`` cannot be read afterwards."""
-        SharedPath(self.rows.sparkSession, self._folder).delete()
+        self._own_folder.delete()
+        if self._unreleased is not None:
+            self._unreleased.discard(self)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a plan that reads them several times."""
+    """Compute ``rows`` once, for a plan that reads them several times or needs their true size."""
     return Saved(rows).rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving the block, release all that was saved inside it.
+
+    A job's lazy result may read what the job saved, so store or collect it inside the block too.
+    """
+    unreleased: set[Saved] = set()
+    token = _scope.set(unreleased)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for saved in list(unreleased):
+            saved.release()

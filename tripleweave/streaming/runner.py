@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tripleweave.storage.incremental import IncrementalStore
+from tripleweave.storage.scratch import scratch_scope
 from tripleweave.storage.tables import output_folder
 from tripleweave.storage.versions import VersionedFolder
 
@@ -38,7 +39,7 @@ def run_stream(
     root = output_folder(spark, output, name).root
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        with IncrementalStore(VersionedFolder(batch.sparkSession, root)) as store:
+        with scratch_scope(), IncrementalStore(VersionedFolder(batch.sparkSession, root)) as store:
             merge_batch(store, batch)
 
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import DEFAULT_NS, Namespace
-from tripleweave.operators.relational import skew_join
+from tripleweave.operators.relational import skew_join, union_all
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import all_set
 from tripleweave.sources import open_sources
@@ -12,103 +11,110 @@ from tripleweave.sources.schemas import SOURCE_TABLE, STATEMENT, TARGET_TABLE
 from tripleweave.storage.incremental import IncrementalStore, Table, hash_buckets, weeks_of
 from tripleweave.streaming.runner import StreamOptions, run_stream
 
+_BY_WEEK = weeks_of("activity_date")
+_SEEN_RECORDS = Table(
+    "records",
+    "record_id bigint, activity_date date, read string, written string",
+    keys=("record_id", "activity_date"),
+    partition=_BY_WEEK,
+)
+_DAILY_COUNTS = Table(
+    "counts",
+    "table_iri string, activity_date date, read_records bigint, write_records bigint",
+    keys=("table_iri", "activity_date"),
+    partition=_BY_WEEK,
+)
+
 
 def stream_table_activity(
-    spark: SparkSession,
-    source: SourceInput,
-    output: str | None = None,
-    options: StreamOptions = StreamOptions(),
-    ns: Namespace = DEFAULT_NS,
+    spark: SparkSession, source: SourceInput, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Count the lineage records that read and that write each table, per day.
 
     Records not seen before are added to their day, however long ago it was. A batch touches only the
     weeks that its records fall into. Returns ``table_iri, activity_date, read_records, write_records``.
     """
-    by_week = weeks_of("activity_date")
-    records = Table(
-        "records", "record_id bigint, activity_date date, read string, written string", ("record_id", "activity_date"), by_week
-    )
-    counts = Table(
-        "counts",
-        "table_iri string, activity_date date, read_records bigint, write_records bigint",
-        ("table_iri", "activity_date"),
-        by_week,
+    sources = open_sources(spark, source)
+    records = sources.stream("table_lineage", options.files_per_batch).select(
+        "record_id",
+        F.col("event_time").cast("date").alias("activity_date"),
+        sources.ns.node("table", *SOURCE_TABLE).alias("read"),
+        sources.ns.node("table", *TARGET_TABLE).alias("written"),
     )
+    return run_stream(records, _count_unseen, "table_activity", output, options).read(_DAILY_COUNTS)
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*counts.keys).agg(*(F.sum(name).alias(name) for name in ("read_records", "write_records")))
 
-    def count_unseen(store: IncrementalStore, batch: DataFrame) -> None:
-        accesses = store.insert_missing(records, batch).selectExpr(
-            "stack(2, read, 1L, 0L, written, 0L, 1L) AS (table_iri, read_records, write_records)", "activity_date"
-        )
-        store.merge(counts, accesses.where("table_iri IS NOT NULL"), add_up)
-
-    lineage = open_sources(spark, source).stream("table_lineage", options.files_per_batch)
-    dated = lineage.select(
-        "record_id",
-        F.col("event_time").cast("date").alias("activity_date"),
-        ns.node("table", *SOURCE_TABLE).alias("read"),
-        ns.node("table", *TARGET_TABLE).alias("written"),
+def _count_unseen(store: IncrementalStore, records: DataFrame) -> None:
+    accesses = store.insert_missing(_SEEN_RECORDS, records.distinct()).selectExpr(
+        "stack(2, read, 1L, 0L, written, 0L, 1L) AS (table_iri, read_records, write_records)", "activity_date"
     )
-    return run_stream(dated, count_unseen, "table_activity", output, options).read(counts)
+    sums = [F.sum(name).alias(name) for name in ("read_records", "write_records")]
+    store.merge(_DAILY_COUNTS, accesses.dropna(), lambda rows: rows.groupBy(*_DAILY_COUNTS.keys).agg(*sums))
 
 
 def stream_user_reads(
-    spark: SparkSession,
-    source: SourceInput,
-    output: str | None = None,
-    options: StreamOptions = StreamOptions(),
-    ns: Namespace = DEFAULT_NS,
+    spark: SparkSession, source: SourceInput, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Join the statement and lineage streams to keep track of which user reads which table.
 
-    Either side may arrive first, by any margin: both are stored, and what is new on one side is joined
-    with the other. Returns ``user_iri, table_iri, statements, first_read, last_read``.
+    Either side may arrive first, by any margin. Returns ``user_iri, table_iri, statements, first_read,
+    last_read``.
     """
-    ids, span = "workspace_id string, statement_id string", "statements bigint, first_read timestamp_ntz, last_read timestamp_ntz"
-    by_statement, pair = hash_buckets(options.buckets, *STATEMENT), ("user_iri", "table_iri")
-    statements = Table("statements", f"{ids}, user_iri string", STATEMENT, by_statement)
-    reads = Table("reads", f"{ids}, table_iri string, {span}", (*STATEMENT, "table_iri"), by_statement)
-    totals = Table("totals", f"user_iri string, table_iri string, {span}", pair, hash_buckets(options.buckets, *pair))
-    extremes = (F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read"))
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*pair).agg(F.sum("statements").alias("statements"), *extremes)
-
-    def news_about_reads(store: IncrementalStore, arrived: DataFrame) -> DataFrame:
-        """A statement's first read of a table counts it; later reads only matter if they widen the time span."""
-        arrived = arrived.groupBy(*reads.keys).agg(*extremes)
-        if store.is_empty(reads):
+    sources = open_sources(spark, source)
+    statements = (
+        sources.stream("query_history", options.files_per_batch)
+        .where("executed_by_user_id IS NOT NULL")
+        .select(*STATEMENT, sources.ns.node("user", "executed_by_user_id").alias("user_iri"))
+    )
+    reads = (
+        sources.stream("table_lineage", options.files_per_batch)
+        .where(all_set("statement_id", *SOURCE_TABLE))
+        .select(*STATEMENT, sources.ns.node("table", *SOURCE_TABLE).alias("table_iri"), "event_time")
+    )
+    join = _UserReadsJoin(options.buckets)
+    both = statements.unionByName(reads, allowMissingColumns=True)
+    return run_stream(both, join.merge_batch, "user_reads", output, options).read(join.totals)
+
+
+class _UserReadsJoin:
+    """A join that stores both of its sides, and matches what is new on one with all of the other."""
+
+    def __init__(self, buckets: int):
+        ids = "workspace_id string, statement_id string"
+        figures = "table_iri string, statements bigint, first_read timestamp_ntz, last_read timestamp_ntz"
+        by_statement, pair = hash_buckets(buckets, *STATEMENT), ("user_iri", "table_iri")
+        self.statements = Table("statements", f"{ids}, user_iri string", STATEMENT, by_statement)
+        self.reads = Table("reads", f"{ids}, {figures}", (*STATEMENT, "table_iri"), by_statement)
+        self.totals = Table("totals", f"user_iri string, {figures}", pair, hash_buckets(buckets, *pair))
+        self._time_span = (F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read"))
+
+    def merge_batch(self, store: IncrementalStore, batch: DataFrame) -> None:
+        """Add every match that involves a row of this batch, exactly once, to the totals."""
+        statements = batch.where("user_iri IS NOT NULL").select(*STATEMENT, "user_iri").distinct()
+        reads = self._news_about_reads(store, batch.where("table_iri IS NOT NULL"))
+
+        before = store.snapshot()
+        statements, reads = store.insert_missing(self.statements, statements), store.append(self.reads, reads)
+        matches = [skew_join(reads, statements, STATEMENT)]
+        for arrived, other_side in ((statements, self.reads), (reads, self.statements)):
+            if not before.is_empty(other_side):
+                matches.append(skew_join(*before.look_up(other_side, arrived, STATEMENT), STATEMENT))
+        store.merge(self.totals, union_all(matches), self._add_up)
+
+    def _news_about_reads(self, store: IncrementalStore, records: DataFrame) -> DataFrame:
+        """A statement's first read of a table counts it; later ones matter only if they widen the time span."""
+        keys = self.reads.keys
+        times = {"first_read": F.col("event_time"), "last_read": F.col("event_time")}
+        arrived = records.withColumns(times).groupBy(*keys).agg(*self._time_span)
+        if store.is_empty(self.reads):
             return arrived.withColumn("statements", F.lit(1).cast("long"))
-        arrived, known = store.look_up(reads, arrived)
-        known = known.groupBy(*reads.keys).agg(*extremes).toDF(*reads.keys, "known_first", "known_last")
+        arrived, known = store.look_up(self.reads, arrived)
+        known = known.groupBy(*keys).agg(*self._time_span).toDF(*keys, "known_first", "known_last")
         return (
-            arrived.join(known, list(reads.keys), "left")
+            skew_join(arrived, known, keys, "left")
             .where("known_first IS NULL OR first_read < known_first OR last_read > known_last")
             .select(*arrived.columns, F.isnull("known_first").cast("long").alias("statements"))
         )
 
-    def join_batch(store: IncrementalStore, batch: DataFrame) -> None:
-        earlier_reads = store.read(reads)
-        new_statements = store.insert_missing(statements, batch.select(*STATEMENT, "user_iri").dropna())
-        new_reads = store.append(reads, news_about_reads(store, batch.where("table_iri IS NOT NULL")))
-        matched = skew_join(new_reads, store.read(statements), STATEMENT).unionByName(
-            skew_join(earlier_reads, new_statements, STATEMENT)
-        )
-        store.merge(totals, matched, add_up)
-
-    sources = open_sources(spark, source)
-    history = sources.stream("query_history", options.files_per_batch).where("executed_by_user_id IS NOT NULL")
-    lineage = sources.stream("table_lineage", options.files_per_batch).where(all_set("statement_id", *SOURCE_TABLE))
-    both = history.select(*STATEMENT, ns.node("user", "executed_by_user_id").alias("user_iri")).unionByName(
-        lineage.select(
-            *STATEMENT,
-            ns.node("table", *SOURCE_TABLE).alias("table_iri"),
-            F.col("event_time").alias("first_read"),
-            F.col("event_time").alias("last_read"),
-        ),
-        allowMissingColumns=True,
-    )
-    return run_stream(both, join_batch, "user_reads", output, options).read(totals)
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.totals.keys).agg(F.sum("statements").alias("statements"), *self._time_span)
