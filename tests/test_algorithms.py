@@ -2,7 +2,6 @@ import random
 from functools import cache
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import groups_of, hops_from, modularity, successors
@@ -57,9 +56,8 @@ def named_groups(graph, labels):
     return groups_of(graph.named_groups(labels).select("name", "group_name").collect())
 
 
-def test_colliding_hashes_are_detected_and_the_next_seed_is_used(spark, monkeypatch):
-    real = F.xxhash64
-    monkeypatch.setattr(numbering.F, "xxhash64", lambda seed, name: F.when(seed > 0, real(seed, name)).otherwise(7))
+def test_names_whose_hashes_collide_still_get_ids_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "_hash", lambda name, seed: name % 2 + 2 * seed)
     graph = numbered(spark, chain(range(5)))
     assert graph.node_count == 5
     assert_same_rows(graph.with_names(graph.edges, "src", "dst"), chain(range(5)))

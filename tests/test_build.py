@@ -1,13 +1,15 @@
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.platforms import lineage_row, write_sources
-from tests.support import B, assert_matches_sql, assert_same_rows, configured, local_path, sql_rows
+from tests.support import B, assert_matches_sql, assert_same_rows, configured, local_path, sql_rows, triple_table
 from tripleweave.operators.dictionary import decode_triples
 from tripleweave.operators.mapping import SPO, TRIPLE
+from tripleweave.operators.patterns import A, Literal
 from tripleweave.plans.build.export import export_graph_changes, export_ntriples
 from tripleweave.plans.build.graph import (
     build_graph,
@@ -17,7 +19,7 @@ from tripleweave.plans.build.graph import (
     store_graph_by_predicate,
 )
 from tripleweave.plans.build.refresh import RefreshableGraph, refresh_graph
-from tripleweave.plans.build.validation import validate_sources
+from tripleweave.plans.build.validation import validate_graph, validate_sources
 from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS
 from tripleweave.plans.reasoning.entailment import entail_graph
 from tripleweave.sources import Sources
@@ -70,6 +72,26 @@ def test_rows_without_a_triple_are_set_aside(spark, tmp_path):
     assert mapping == "map_query_lineage" and json.loads(row)["record_id"] == nameless["record_id"]
 
 
+def test_the_extended_graph_conforms_to_the_ontology_except_for_timestamps(spark, folder):
+    counts = Counter(p for _, p, _, _ in sql_rows(folder, "build_graph_extended"))
+    assert_same_rows(validate_graph(spark, folder), [(p, p != B + "timestamp", counts[p], 0, 0) for p in counts])
+
+
+def test_triples_that_contradict_the_ontology_are_counted(spark):
+    triples = [
+        ("query/w/1", "queryCompute", "cluster/w/1"),
+        ("query/w/1", "queryCompute", "dashboard/1"),
+        ("user/1", "queryCompute", "table/c/s/t"),
+        ("query/w/1", "queryCompute", Literal("a name")),
+        ("table/c/s/t", "tableName", "table/c/s/t"),
+        ("table/c/s/t", A, "Tabel"),
+    ]
+    assert_same_rows(
+        validate_graph(spark, triple_table(spark, triples)),
+        [(B + "queryCompute", True, 4, 1, 2), (B + "tableName", True, 1, 0, 1), (A, True, 1, 0, 1)],
+    )
+
+
 def test_each_predicate_has_its_own_sorted_files(spark, awkward, tmp_path):
     store_graph_by_predicate(spark, awkward, str(tmp_path))
     stored = spark.read.parquet(VersionedFolder(spark, f"{tmp_path}/triples_by_predicate").current())
@@ -102,6 +124,10 @@ def test_a_second_export_replaces_the_first(spark, small, awkward, tmp_path):
     assert_matches_sql(read_lines(spark, current), awkward, "export_ntriples")
 
 
+def test_an_export_can_include_the_ontology(spark, empty):
+    assert export_ntriples(spark, empty, with_ontology=True).count() == 743
+
+
 def test_changes_lead_from_the_old_graph_to_the_new(spark, folder, tmp_path):
     retained = {"table_lineage": "event_time >= '2026-01-15'", "query_history": "start_time >= '2026-01-15'"}
     old, new = (set(sql_rows(folder, "build_graph", **filters)) for filters in (BEFORE_CUTOFF, retained))

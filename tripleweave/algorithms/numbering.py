@@ -2,35 +2,36 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleweave.operators.relational import skew_join
-from tripleweave.storage.scratch import Saved
+from tripleweave.storage.scratch import Saved, materialize
 
 
 class NumberedGraph:
     """Edges over integer nodes: ``edges`` has ``src, dst`` and ``nodes`` has ``node, name``.
 
     An id is a hash of the name. Edges thus need no join to be numbered, and ids are both repeatable and
-    in random order, which the algorithms rely on. Should two names collide, the next seed is tried.
+    in random order, which the algorithms rely on. Ids are checked to be unique: among billions of names a
+    few will collide, and only those are hashed again with another seed.
     """
 
     def __init__(self, edges: DataFrame):
         named = Saved(edges)
-        names = named.rows.select(F.explode(F.array("src", "dst")).alias("name"))
-        for seed in map(F.lit, count()):
-            by_id = names.groupBy(F.xxhash64(seed, "name").alias("node"))
-            nodes = Saved(
-                by_id.agg(F.min("name").alias("name"), (F.min("name") != F.max("name")).alias("clash")),
-                clashes=F.count_if("clash"),
-            )
-            if not nodes.metrics["clashes"]:
+        names = named.rows.select(F.explode(F.array("src", "dst")).alias("name")).withColumn("node", F.col("name"))
+        extremes = F.min("name").alias("name"), F.nullif(F.max("name"), F.min("name")).alias("displaced")
+        nodes = reseeded = None
+        for seed in count(1):
+            by_id = _hashed(names, "node", reseeded).groupBy("node").agg(*extremes)
+            nodes = Saved(by_id, replaces=nodes, collisions=F.count("displaced"))
+            if not nodes.metrics["collisions"]:
                 break
-            nodes.release()
-        numbered = Saved(named.rows.select(*(F.xxhash64(seed, end).alias(end) for end in ("src", "dst"))))
-        named.release()
-        self.nodes, self.node_count = nodes.rows.drop("clash"), nodes.count
+            displaced = nodes.rows.select("displaced", F.lit(seed)).dropna().toDF("name", "seed")
+            reseeded = materialize((displaced.union(reseeded) if reseeded else displaced).groupBy("name").max("seed"))
+
+        numbered = Saved(_hashed(_hashed(named.rows, "src", reseeded), "dst", reseeded), replaces=named)
+        self.nodes, self.node_count = nodes.rows.drop("displaced"), nodes.count
         self.edges, self.edge_count = numbered.rows, numbered.count
 
     def with_names(self, rows: DataFrame, *columns: str) -> DataFrame:
@@ -53,6 +54,18 @@ class NumberedGraph:
         return alone.unionByName(skew_join(grouped, groups, "label").drop("label"))
 
 
+def _hashed(rows: DataFrame, column: str, reseeded: DataFrame | None) -> DataFrame:
+    """Replace the names in ``column`` by their hashes, with the seed that ``reseeded`` gives some of them."""
+    if reseeded is None:
+        return rows.withColumn(column, _hash(F.col(column), F.lit(0)))
+    seeded = skew_join(rows, reseeded.toDF(column, "seed"), column, "left")
+    return seeded.withColumn(column, _hash(F.col(column), F.zeroifnull("seed"))).select(*rows.columns)
+
+
+def _hash(name: Column, seed: Column) -> Column:
+    return F.xxhash64(seed, name)
+
+
 def relabel(edges: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``src_label`` and ``dst_label`` to edges from the table ``node, label``."""
     for end in ("src", "dst"):

@@ -63,12 +63,15 @@ def hop_counts(edges: DataFrame, starts: DataFrame, by: Sequence[str] = (), max_
     """The fewest ``hops``, at least one, from the ``node`` of any row of ``starts`` to every node reached.
 
     A start is itself returned only if a walk leads back to it. With ``by``, each group of starts is
-    traced apart from the others.
+    traced apart from the others. A search limited to a few hops needs no checkpoint.
     """
-    offer = F.col("value") + 1
+    origins, offer = starts.select(*by, "node", F.lit(0).alias("value")), F.col("value") + 1
+    if max_hops is not None and 0 < max_hops <= STRIDE:
+        arrivals = union_all(waves(origins, edges, offer, F.min, max_hops, by))
+        return arrivals.groupBy(*by, "node").agg(F.min("value").alias("hops"))
     if max_hops is not None:
         offer = F.when(offer <= max_hops, offer)
-    (first,) = waves(starts.select(*by, "node", F.lit(0).alias("value")), edges, offer, F.min, 1, by)
+    (first,) = waves(origins, edges, offer, F.min, 1, by)
     return propagate(first, edges, offer, by=by).withColumnRenamed("value", "hops")
 
 

@@ -1,15 +1,17 @@
-"""Checking the sources before a build."""
+"""Checking the sources before a build, and the graph after it."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleweave.ontology import platform_ontology
+from tripleweave.operators.conformance import conformance
 from tripleweave.operators.graph import MappedGraph
 from tripleweave.operators.mapping import Mapping
 from tripleweave.operators.relational import constant_table, union_all
-from tripleweave.plans.inputs import SourceInput
-from tripleweave.plans.mappings.definitions import choose_mappings
+from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
+from tripleweave.plans.mappings.definitions import OPTIONAL_NAMES, choose_mappings
 from tripleweave.sources import open_sources
 from tripleweave.storage.tables import save_table
 
@@ -52,3 +54,16 @@ def validate_sources(
         .unionByName(per_subject.withColumn("subjects", F.lit(1)), allowMissingColumns=True)
     )
     return tallies.groupBy("mapping").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+
+
+def validate_graph(
+    spark: SparkSession, source: GraphInput, include: Iterable[str | Mapping] = OPTIONAL_NAMES
+) -> DataFrame:
+    """Check every triple against the ontology, which shows where a new mapping and the vocabulary disagree.
+
+    Returns one row per predicate ``p``: whether it is ``declared``, its ``row_count``, and how many rows have
+    a ``wrong_subject`` or a ``wrong_object``. A node is wrong if its IRI is of a kind that the domain or range
+    rules out; so is a literal where a link belongs, the reverse, and a class that is not declared.
+    """
+    graph = open_graph(spark, source, include)
+    return conformance(graph, platform_ontology(graph.ns))

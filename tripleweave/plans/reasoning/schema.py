@@ -11,11 +11,14 @@ from tripleweave.operators.mapping import TRIPLE
 from tripleweave.plans.inputs import GraphInput, open_graph
 
 
-def hierarchy_closure(triples: DataFrame, relation: str) -> DataFrame:
-    """Close ``relation`` in any triple table: each ``term``, strict ``ancestor`` and least ``distance``."""
+def hierarchy_closure(triples: DataFrame, relation: str, max_depth: int | None = None) -> DataFrame:
+    """Close ``relation`` in any triple table: each ``term``, strict ``ancestor`` and least ``distance``.
+
+    Knowing a ``max_depth`` of the hierarchy saves finding out when to stop.
+    """
     edges = triples.where((F.col("p") == relation) & F.col("o_is_iri")).selectExpr("s AS src", "o AS dst")
-    starts = edges.selectExpr("src AS term", "src AS node")
-    return hop_counts(edges, starts, by=["term"]).where("term != node").toDF("term", "ancestor", "distance")
+    reached = hop_counts(edges, edges.selectExpr("src AS term", "src AS node"), ["term"], max_depth)
+    return reached.where("term != node").toDF("term", "ancestor", "distance")
 
 
 def ontology_triples(spark: SparkSession, source: GraphInput, view: str = "ontology") -> DataFrame:
@@ -37,7 +40,8 @@ def class_closure(spark: SparkSession, source: GraphInput) -> DataFrame:
     Returns ``subclass, ancestor, distance, instances``; instances are those asserted of the subclass.
     """
     graph = open_graph(spark, source)
-    closure = hierarchy_closure(platform_ontology(graph.ns).to_table(spark), SUBCLASS_OF)
+    ontology = platform_ontology(graph.ns)
+    closure = hierarchy_closure(ontology.to_table(spark), SUBCLASS_OF, ontology.max_depth(SUBCLASS_OF))
     instances = graph.triples([RDF_TYPE]).groupBy(F.col("o").alias("term")).count()
     return closure.join(instances, "term", "left").select(
         graph.ns.local_name("term").alias("subclass"),
@@ -54,7 +58,7 @@ def property_closure(spark: SparkSession, source: GraphInput) -> DataFrame:
     """
     graph = open_graph(spark, source)
     ontology = platform_ontology(graph.ns)
-    closure = hierarchy_closure(ontology.to_table(spark), SUBPROPERTY_OF)
+    closure = hierarchy_closure(ontology.to_table(spark), SUBPROPERTY_OF, ontology.max_depth(SUBPROPERTY_OF))
     triples = graph.triples(ontology.superproperties()).groupBy(F.col("p").alias("term")).count()
     return closure.join(triples, "term", "left").select(
         F.col("term").alias("subproperty"), "ancestor", "distance", F.zeroifnull("count").alias("triples")

@@ -1,6 +1,7 @@
 """An output folder whose content is replaced in one step."""
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from tripleweave.storage.files import SharedPath
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run committed to the same output after this one had opened it."""
@@ -48,6 +51,7 @@ class VersionedFolder:
         yield f"{self.root}/{name}"
         self.in_use = [name]
         self.commit()
+        log.info("published %s", self.current())
 
     def current(self) -> str:
         """The folder that the last successful :meth:`replacing` block wrote."""
