@@ -38,6 +38,9 @@ GRAPHS = {
     "sparse": random_edges(1, 300, 260),
     "tangled": random_edges(2, 80, 130),
     "linked rings": [(node, node // 3 * 3 + (node + 1) % 3) for node in range(30)] + chain(range(0, 30, 3)),
+    "rings around a ring": [(node, node ^ 1) for node in range(160)] + [
+        (n, 0) if n < 80 else (0, n) for n in range(160)
+    ],
     "hub": [(0, node) for node in range(100)] + [(node, 0) for node in range(90, 200)],
 }
 

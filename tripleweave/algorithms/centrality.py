@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleweave.algorithms.numbering import NumberedGraph, reverse
-from tripleweave.algorithms.propagation import STRIDE, propagate, waves
+from tripleweave.algorithms.propagation import STRIDE, sketch_origins, waves
 from tripleweave.operators.relational import skew_join, union_all
 from tripleweave.storage.scratch import Saved
 
@@ -50,6 +50,5 @@ def estimate_reach(graph: NumberedGraph, log_size: int = 11) -> DataFrame:
     ``2 ** log_size`` smallest hashes that it reaches (Cohen, "Size-estimation framework", 1997). Smaller
     sets are counted exactly; larger ones have a relative standard error of ``2 ** (-log_size / 2)``.
     """
-    own = graph.nodes.groupBy("node").agg(F.theta_sketch_agg("node", log_size).alias("value"))
-    sketches = propagate(own, reverse(graph.edges), F.col("value"), lambda sketch: F.theta_union_agg(sketch, log_size))
+    sketches = sketch_origins(graph.nodes, reverse(graph.edges), log_size)
     return sketches.select("node", (F.theta_sketch_estimate("value") - 1).alias("reach"))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripleweave.algorithms.numbering import both_ways, relabel
-from tripleweave.algorithms.propagation import STRIDE, propagate, waves
+from tripleweave.algorithms.propagation import STRIDE, sketch_origins, waves
 from tripleweave.operators.relational import constant_table, skew_join, union_all
 from tripleweave.storage.scratch import Saved, materialize
 
-_LABELS = "node bigint, label bigint"
+# A sketch of 2 ** 5 hashes identifies all the small cycles that lineage usually has in one pass.
+_LOG_SKETCH_SIZE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining.release()
 
     # A component that was complete early is hashed once for each later pass, like a node without edges.
-    labels, rehashed = constant_table(edges.sparkSession, [], _LABELS), F.col("label")
+    labels, rehashed = constant_table(edges.sparkSession, [], "node bigint, label bigint"), F.col("label")
     for renaming in reversed(renamings):
         labels = skew_join(renaming.rows, labels.toDF("label", "final"), "label", "left")
         labels, rehashed = labels.select("node", F.coalesce("final", rehashed).alias("label")), F.xxhash64(rehashed)
@@ -48,25 +49,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Give nodes that reach each other one ``label``: their smallest ``node``. Lone nodes may be left out.
 
-    Every node learns the smallest node before it and the smallest after it. Where the two are the same,
-    that node's component is found. Nodes that differ in either cannot share a component, so the edges
-    between them are cut, and all the pieces are searched again at once.
+    Every node learns a sketch, the few smallest hashes, of the nodes before it and one of those after it.
+    A hash that is in both lies in the node's own component and identifies it. Nodes that differ in either
+    sketch cannot share a component, so the edges between them are cut, and the pieces that remain are all
+    searched again at once.
     """
-    found = [constant_table(edges.sparkSession, [], _LABELS)]
+    found = [constant_table(edges.sparkSession, [], "node bigint, witnesses binary")]
     remaining = Saved(_between_long_walks(edges.where("src != dst")))
     while remaining.count:
         layers = both_ways(remaining.rows)
-        seeds = layers.selectExpr("forward", "explode(array(src, dst)) AS node").withColumn("value", F.col("node"))
-        smallest = propagate(seeds.distinct(), layers, F.col("value"), by=["forward"])
-        before, after = "min(value) FILTER (WHERE forward)", "min(value) FILTER (WHERE NOT forward)"
-        bounds = smallest.groupBy("node").agg(F.expr(f"struct({before} AS before, {after} AS after) AS label"))
-        found.append(bounds.where("label.before = label.after").selectExpr("node", "label.before AS label"))
-        uncut = relabel(remaining.rows, bounds.where("label.before != label.after")).where("src_label = dst_label")
+        nodes = layers.selectExpr("forward", "explode(array(src, dst)) AS node")
+        sketches = sketch_origins(nodes, layers, _LOG_SKETCH_SIZE, by=["forward"])
+        before, after = F.expr("min(value) FILTER (WHERE forward)"), F.expr("min(value) FILTER (WHERE NOT forward)")
+        outlooks = sketches.groupBy("node").agg(
+            F.struct(before, after).alias("label"), F.theta_intersection(before, after).alias("witnesses")
+        )
+        is_identified = F.theta_sketch_estimate("witnesses") > 0
+        found.append(outlooks.where(is_identified).drop("label"))
+
+        uncut = relabel(remaining.rows, outlooks.where(~is_identified)).where("src_label = dst_label")
         remaining = Saved(uncut.select("src", "dst"), replaces=remaining)
         if remaining.count:
             remaining = Saved(_between_long_walks(remaining.rows), replaces=remaining)
-    remaining.release()
-    return union_all(found)
+
+    members = union_all(found)
+    labels = skew_join(members, members.groupBy("witnesses").agg(F.min("node").alias("label")), "witnesses")
+    return Saved(labels.drop("witnesses"), replaces=remaining).rows
 
 
 def _between_long_walks(edges: DataFrame) -> DataFrame:

@@ -18,18 +18,24 @@ def embed_nodes(graph: NumberedGraph, dimensions: int = 32, iterations: int = 2)
     """
     axes = [f"axis{number}" for number in range(dimensions)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)} + 1e-30) AS length"
-    links = materialize(graph.edges.selectExpr("explode(array(src, dst)) AS src", "dst").distinct())
+    links = graph.edges.where("src != dst").selectExpr("explode(array(src, dst)) AS src", "dst")
+    links = materialize(links.distinct())
 
     def sum_at(end: str, sent: DataFrame) -> DataFrame:
         sums = sent.groupBy(end).sum(*axes).toDF(end, *axes).selectExpr("*", length)
         return sums.selectExpr(end, *(f"float({axis} / length) AS {axis}" for axis in axes))
 
-    signs = (f"if(xxhash64(dst, {number}) < 0, -1F, 1F) AS {axis}" for number, axis in enumerate(axes))
-    vectors, targets = sum_at("src", links.selectExpr("src", *signs)), None
+    def random_signs(node: str) -> list[str]:
+        return [f"float(sign(xxhash64({node}, {number})) / sqrt({dimensions}))" for number in range(dimensions)]
+
+    vectors, targets = sum_at("src", links.selectExpr("src", *random_signs("dst")).toDF("src", *axes)), None
     for _ in range(iterations):
         targets = Saved(sum_at("dst", skew_join(links, vectors, "src")), replaces=targets)
         vectors = sum_at("src", skew_join(links, targets.rows, "dst"))
-    return graph.with_names(vectors.select("src", F.array(*axes).alias("embedding")), "src").toDF("name", "embedding")
+
+    learned = vectors.select(F.col("src").alias("node"), F.array(*axes).alias("embedding"))
+    or_if_unlinked = f"coalesce(embedding, array({', '.join(random_signs('node'))})) AS embedding"
+    return graph.nodes.join(learned, "node", "left").selectExpr("name", or_if_unlinked)
 
 
 def similarity(left: Column | str, right: Column | str) -> Column:

@@ -59,18 +59,20 @@ def propagate(
     return state.rows.drop("changed")
 
 
-def hop_counts(edges: DataFrame, starts: DataFrame, by: Sequence[str] = (), max_hops: int | None = None) -> DataFrame:
+def hop_counts(
+    edges: DataFrame, starts: DataFrame, by: Sequence[str] = (), max_hops: int | None = None, length: Column | int = 1
+) -> DataFrame:
     """The fewest ``hops``, at least one, from the ``node`` of any row of ``starts`` to every node reached.
 
     A start is itself returned only if a walk leads back to it. With ``by``, each group of starts is
-    traced apart from the others. A search limited to a few hops needs no checkpoint.
+    traced apart from the others. An edge counts as ``length`` hops. A short search needs no checkpoint.
     """
-    origins, offer = starts.select(*by, "node", F.lit(0).alias("value")), F.col("value") + 1
+    origins, offer = starts.select(*by, "node", F.lit(0).alias("value")), F.col("value") + length
+    if max_hops is not None:
+        offer = F.when(offer <= max_hops, offer)
     if max_hops is not None and 0 < max_hops <= STRIDE:
         arrivals = union_all(waves(origins, edges, offer, F.min, max_hops, by))
         return arrivals.groupBy(*by, "node").agg(F.min("value").alias("hops"))
-    if max_hops is not None:
-        offer = F.when(offer <= max_hops, offer)
     (first,) = waves(origins, edges, offer, F.min, 1, by)
     return propagate(first, edges, offer, by=by).withColumnRenamed("value", "hops")
 
@@ -97,3 +99,12 @@ def depths(edges: DataFrame) -> DataFrame:
     roots = edges.selectExpr("src AS node").distinct().join(targets, "node", "left_anti")
     deepest = propagate(roots.withColumn("value", F.lit(0)), edges, F.col("value") + 1, F.max)
     return deepest.withColumnRenamed("value", "depth")
+
+
+def sketch_origins(nodes: DataFrame, edges: DataFrame, log_size: int, by: Sequence[str] = ()) -> DataFrame:
+    """For every ``node``, a theta sketch ``value`` of itself and all nodes that lead to it.
+
+    A sketch holds the ``2 ** log_size`` smallest hashes of its set, so equal sets have equal sketches.
+    """
+    own = nodes.groupBy(*by, "node").agg(F.theta_sketch_agg("node", log_size).alias("value"))
+    return propagate(own, edges, F.col("value"), lambda sketch: F.theta_union_agg(sketch, log_size), by)

@@ -12,7 +12,7 @@ from tripleweave.operators.relational import skew_join
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import feeds
 from tripleweave.sources import open_sources
-from tripleweave.storage.scratch import Saved, materialize
+from tripleweave.storage.scratch import Saved
 
 
 def lineage_components(spark: SparkSession, source: SourceInput) -> DataFrame:
@@ -33,7 +33,7 @@ def lineage_cycles(spark: SparkSession, source: SourceInput) -> DataFrame:
     graph = NumberedGraph(feeds(open_sources(spark, source)))
     loops = graph.edges.where("src = dst").selectExpr("src AS node", "true AS feeds_itself")
     return (
-        graph.named_groups(materialize(strong_components(graph.edges)))
+        graph.named_groups(strong_components(graph.edges))
         .join(loops, "node", "left")
         .fillna(False)
         .where("group_size > 1 OR feeds_itself")
@@ -47,7 +47,7 @@ def lineage_rebuild_levels(spark: SparkSession, source: SourceInput) -> DataFram
     Tables on a common cycle share a wave. Returns ``table_iri, wave``, counting from 0.
     """
     graph = NumberedGraph(feeds(open_sources(spark, source)))
-    cycles = materialize(strong_components(graph.edges))
+    cycles = strong_components(graph.edges)
     between_groups = Saved(
         relabel(graph.edges, cycles, "left")
         .selectExpr("coalesce(src_label, src) AS src", "coalesce(dst_label, dst) AS dst")

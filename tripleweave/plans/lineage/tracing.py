@@ -1,6 +1,6 @@
 """Impact and provenance: following lineage over any number of steps."""
 
-from typing import Literal as Choice
+import typing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,10 @@ from tripleweave.plans.mappings.definitions import READS, WRITES
 from tripleweave.sources import open_sources
 from tripleweave.storage.scratch import Saved, materialize
 
-Direction = Choice["downstream", "upstream"]
+Direction = typing.Literal["downstream", "upstream"]
+
+# An actor that writes at most this many tables is stepped over: its reads lead straight to those tables.
+FEW_WRITES = 8
 
 
 def trace_lineage(
@@ -26,38 +29,42 @@ def trace_lineage(
     """Follow the flow of data, table to reader and writer to table, from the IRIs in one column.
 
     Returns each ``node`` reached with its fewest ``hops``; with ``per_start`` for every ``start`` apart.
-    An actor's reads are never paired with its writes: it is a node on the way.
 
-    Most links belong to statements that only read. No walk passes through those, so they stay out of the
-    loop, and going downstream they are attached by one join at the end.
+    Nearly all nodes are statements, each a new one. The search therefore runs on the far smaller network
+    of tables, and the actors are attached to the tables that it reaches by one join at the end.
     """
-    if direction not in ("downstream", "upstream"):
+    if direction not in typing.get_args(Direction):
         raise ValueError(f"direction must be downstream or upstream, not {direction!r}")
     by = ["start"] if per_start else []
     starts = materialize(starts.toDF("node").distinct())
+    reads = graph.rows(READS).selectExpr("o AS table", "s AS actor")
+    writes = materialize(graph.rows(WRITES).selectExpr("o AS table", "s AS actor").distinct())
+
+    flow = _flow_between_tables(reads, writes, starts.toDF("actor"))
+    network = NumberedGraph(flow if direction == "downstream" else reverse(flow))
+    start_ids = skew_join(network.nodes, starts.toDF("name"), "name").withColumn("start", F.col("node"))
+    reached = network.with_names(hop_counts(network.edges, start_ids, by, max_hops, F.col("length")), *by, "node")
 
-    writes = materialize(graph.triples(WRITES).selectExpr("s AS src", "o AS dst"))
-    reads = graph.rows(READS).selectExpr("o AS src", "s AS dst")
-    on_the_way = writes.selectExpr("src AS dst").union(starts).distinct().withColumn("leads_on", F.lit(True))
-    reads = skew_join(reads, on_the_way, "dst", "left")
-    if direction == "downstream":
-        reads = materialize(reads)
-    flow = writes.unionByName(reads.where("leads_on").select("src", "dst").distinct())
-
-    core = NumberedGraph(flow if direction == "downstream" else reverse(flow))
-    start_ids = skew_join(core.nodes, starts.toDF("name"), "name").withColumn("start", F.col("node"))
-    reached = core.with_names(hop_counts(core.edges, start_ids, by, max_hops), *by, "node")
-    if direction == "upstream":
-        return reached
-
-    dead_ends = reads.where("leads_on IS NULL").selectExpr("src AS node", "dst")
     origins = starts.selectExpr("node AS start", "node", "0 AS hops").select(*reached.columns)
-    readers = (
-        skew_join(dead_ends, reached.union(origins), "node")
-        .groupBy(*by, F.col("dst").alias("node"))
-        .agg((F.min("hops") + 1).alias("hops"))
-    )
-    return reached.unionByName(readers if max_hops is None else readers.where(F.col("hops") <= max_hops))
+    entries = (reads if direction == "downstream" else writes).toDF("node", "actor")
+    actors = skew_join(entries, reached.union(origins), "node").selectExpr(*by, "actor AS node", "hops + 1 AS hops")
+    everything = reached.union(actors).groupBy(*by, "node").agg(F.min("hops").alias("hops"))
+    return everything if max_hops is None else everything.where(F.col("hops") <= max_hops)
+
+
+def _flow_between_tables(reads: DataFrame, writes: DataFrame, starts: DataFrame) -> DataFrame:
+    """Edges ``src, dst`` in the direction of the data, each standing for ``length`` hops.
+
+    Pairing the reads and writes of a busy actor would be quadratic, so it stays a node on the way. So does
+    an actor that is one of the ``starts``.
+    """
+    busy = writes.groupBy("actor").count().where(F.col("count") > FEW_WRITES).select("actor")
+    kept = busy.union(starts).distinct()
+    past_actors = skew_join(writes, kept, "actor", "left_anti").selectExpr("actor", "table AS dst", "2 AS length")
+    onward = past_actors.union(kept.selectExpr("actor", "actor", "1"))
+    from_tables = skew_join(reads, onward, "actor").selectExpr("table AS src", "dst", "length")
+    from_actors = skew_join(writes, kept, "actor", "left_semi").selectExpr("actor", "table", "1")
+    return from_tables.union(from_actors).distinct()
 
 
 def trace_downstream(
