@@ -10,9 +10,9 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tripleweave.functions.iri import DEFAULT_NS
+from tripleweave.operators.frames import constant_table
 from tripleweave.operators.mapping import TRIPLE_SCHEMA
 from tripleweave.operators.patterns import Literal
-from tripleweave.operators.relational import constant_table
 from tripleweave.plans.equivalents import equivalent_sql
 from tripleweave.sources.schemas import SCHEMAS
 

@@ -12,7 +12,7 @@ from tripleweave.algorithms.communities import modular_communities
 from tripleweave.algorithms.components import connected_components, strong_components
 from tripleweave.algorithms.numbering import NumberedGraph
 from tripleweave.algorithms.propagation import depths, hop_counts
-from tripleweave.operators.relational import constant_table
+from tripleweave.operators.frames import constant_table
 
 
 def chain(nodes):

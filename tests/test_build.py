@@ -3,19 +3,19 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.platforms import lineage_row, write_sources
 from tests.support import B, assert_matches_sql, assert_same_rows, configured, local_path, sql_rows, triple_table
 from tripleweave.operators.dictionary import decode_triples
 from tripleweave.operators.mapping import SPO, TRIPLE
-from tripleweave.operators.patterns import A, Literal
+from tripleweave.operators.patterns import A, Literal, match
 from tripleweave.plans.build.export import export_graph_changes, export_ntriples
 from tripleweave.plans.build.graph import (
     build_graph,
     build_graph_distinct,
     build_graph_extended,
     encode_graph_terms,
+    read_graph_by_predicate,
     store_graph_by_predicate,
 )
 from tripleweave.plans.build.refresh import RefreshableGraph, refresh_graph
@@ -94,10 +94,10 @@ def test_triples_that_contradict_the_ontology_are_counted(spark):
 
 def test_each_predicate_has_its_own_sorted_files(spark, awkward, tmp_path):
     store_graph_by_predicate(spark, awkward, str(tmp_path))
-    stored = spark.read.parquet(VersionedFolder(spark, f"{tmp_path}/triples_by_predicate").current())
-    assert_same_rows(stored.select(*TRIPLE), sql_rows(awkward, "distinct_triples"))
+    stored = read_graph_by_predicate(spark, str(tmp_path))
+    assert_same_rows(stored.rows(), sql_rows(awkward, "distinct_triples"))
 
-    names = stored.where(F.col("p") == B + "tableName")
+    names = match(stored, ("?table", "tableName", "?name"))
     expected = names.count()
     for file in (tmp_path / "triples_by_predicate").rglob("*.parquet"):
         assert file_rows(file, ["s", "o"]) == sorted(file_rows(file, ["s", "o"]))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import B
 from tripleweave.functions.iri import DEFAULT_NS, Namespace, encode_segments
 from tripleweave.functions.text import ascii_lower, literal_text, sql_string
+from tripleweave.operators.frames import constant_table
 from tripleweave.operators.mapping import TRIPLE_SCHEMA
-from tripleweave.operators.relational import constant_table
 from tripleweave.storage.ntriples import to_ntriples
 
 

@@ -8,7 +8,7 @@ import pytest
 from tests.brute_force import groups_of, hops_from, modularity, page_rank, successors
 from tests.platforms import lineage_row, table_row, write_sources
 from tests.support import B, assert_same_rows, sql_relation, sql_rows
-from tripleweave.operators.relational import constant_table
+from tripleweave.operators.frames import constant_table
 from tripleweave.plans.inputs import open_graph
 from tripleweave.plans.lineage.structure import approx_downstream_reach, lineage_communities, table_importance
 from tripleweave.plans.lineage.tracing import lineage_shortest_paths, trace_in_time_order, trace_lineage

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from tests.platforms import write_sources
 from tests.support import B, assert_same_rows, bag, physical_plan, triple
 from tripleweave.functions.iri import Namespace
+from tripleweave.operators.frames import constant_table
 from tripleweave.operators.graph import MappedGraph
 from tripleweave.operators.mapping import Mapping, map_rows
 from tripleweave.operators.patterns import A, Literal
-from tripleweave.operators.relational import constant_table
 from tripleweave.operators.terms import Constant, Each, FirstOf, Link, Node, OnlyIf, Template, Value
 from tripleweave.plans.inputs import open_graph
 from tripleweave.plans.mappings.definitions import QUERY_HISTORY, READS, WRITES
@@ -91,6 +91,11 @@ def test_a_mapping_of_a_dataframe_becomes_a_view_and_joins_the_graph(spark, empt
     assert_same_rows(open_graph(spark, empty, include=[own]).rows(), expected)
 
 
+def test_a_class_can_be_computed_from_the_row(spark):
+    own = Mapping("things", spark.range(2), THING, properties=[(A, Template("Kind", "id"))])
+    assert_same_rows(MappedGraph(Sources(spark), [own]).rows(classes=["Kind1"]), [triple("thing/1", A, "Kind1")])
+
+
 def test_a_keyed_mapping_is_counted_with_others_that_may_repeat_its_triples(spark, awkward):
     graph = MappedGraph(Sources.from_folder(spark, awkward), [QUERY_HISTORY, replace(QUERY_HISTORY, name="again")])
     assert_same_rows(graph.counted(), [(*row, copies) for row, copies in bag(graph.rows()).items()])

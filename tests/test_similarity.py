@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from tripleweave.operators import similarity
-from tripleweave.operators.relational import constant_table
+from tripleweave.operators.frames import constant_table
 from tripleweave.operators.similarity import repeated_pairs, similar_sets
 
 

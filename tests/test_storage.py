@@ -59,6 +59,11 @@ def test_a_failed_write_leaves_the_earlier_table_in_use(spark, tmp_path):
     assert spark.read.parquet(VersionedFolder(spark, f"{tmp_path}/survivor").current()).count() == 3
 
 
+def test_a_table_whose_files_have_expired_can_be_replaced(spark, tmp_path):
+    spark.sql(f"CREATE TABLE expired (id bigint) USING parquet LOCATION '{tmp_path}/gone'")
+    assert save_table(spark.range(2), "expired", str(tmp_path), "Back again").count() == 2
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="managed table"):

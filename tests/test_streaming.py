@@ -1,3 +1,6 @@
+import os
+import time
+
 import pytest
 
 from tests.platforms import awkward_platform, write_rows
@@ -9,11 +12,14 @@ STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
 def deliver(folder, source, *thirds):
-    """Add files to a source. Its rows are in random order, so every file holds late and repeated ones."""
+    """Add files to a source, each dated a month before the last and holding late and repeated rows."""
     rows = awkward_platform(seed=1)[source]
     for third in thirds:
         arrived = len(list((folder / f"{source}.parquet").glob("*")))
-        write_rows(folder / f"{source}.parquet" / f"{arrived}.parquet", source, rows[third::3])
+        path = folder / f"{source}.parquet" / f"{arrived}.parquet"
+        write_rows(path, source, rows[third::3])
+        backdated = time.time() - arrived * 30 * 24 * 3600
+        os.utime(path, (backdated, backdated))
 
 
 @pytest.mark.parametrize("name", STREAMS)

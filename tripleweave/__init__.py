@@ -1 +1,43 @@
 """Build, reason over and analyse an RDF graph of a data platform's metadata with PySpark."""
+
+from tripleweave.functions.iri import Namespace
+from tripleweave.ontology import Ontology, platform_ontology
+from tripleweave.operators.graph import MappedGraph, TripleTable
+from tripleweave.operators.inference import entail
+from tripleweave.operators.mapping import Mapping
+from tripleweave.operators.patterns import ANY, A, Inverse, Iri, Literal, exists, follow_path, match, optional
+from tripleweave.operators.terms import Constant, Each, FirstOf, Link, Node, OnlyIf, Template, Value
+from tripleweave.sources import Files, Sources
+from tripleweave.storage.scratch import scratch_scope
+from tripleweave.storage.versions import VersionedFolder
+
+__all__ = [
+    "A",
+    "ANY",
+    "Constant",
+    "Each",
+    "Files",
+    "FirstOf",
+    "Inverse",
+    "Iri",
+    "Link",
+    "Literal",
+    "MappedGraph",
+    "Mapping",
+    "Namespace",
+    "Node",
+    "OnlyIf",
+    "Ontology",
+    "Sources",
+    "Template",
+    "TripleTable",
+    "Value",
+    "VersionedFolder",
+    "entail",
+    "exists",
+    "follow_path",
+    "match",
+    "optional",
+    "platform_ontology",
+    "scratch_scope",
+]

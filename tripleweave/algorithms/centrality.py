@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.algorithms.numbering import NumberedGraph, reverse
+from tripleweave.algorithms.edges import reverse
+from tripleweave.algorithms.numbering import NumberedGraph
 from tripleweave.algorithms.propagation import STRIDE, sketch_origins, waves
-from tripleweave.operators.relational import skew_join, union_all
+from tripleweave.operators.frames import union_all
+from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved
 
 

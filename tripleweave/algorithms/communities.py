@@ -5,8 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.algorithms.numbering import NumberedGraph, both_ways, relabel
-from tripleweave.operators.relational import skew_join
+from tripleweave.algorithms.edges import both_ways, relabel
+from tripleweave.algorithms.numbering import NumberedGraph
+from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved
 
 # Share of the nodes that may move in one pass. If all did, neighbours could keep swapping places.
@@ -42,27 +43,31 @@ def modular_communities(graph: NumberedGraph, tolerance: float = 0.03) -> DataFr
 
 
 def _volumes(labels: DataFrame) -> DataFrame:
+    """The number of edge ends in each community."""
     return labels.groupBy("label").agg(F.sum("degree").cast("double").alias("volume"))
 
 
 def _community_pairs(graph: NumberedGraph, labels: DataFrame, replaces: Saved | None = None) -> Saved:
     """The ``gain`` in modularity from merging each pair of adjacent communities, and its ``affinity``.
 
-    The affinity is the gain relative to the communities' sizes, which keeps their growth even. The metrics
-    are the grouping's ``modularity`` and its ``headroom``, the most that merging can add.
+    The affinity is the gain relative to the communities' sizes, which keeps their growth even. A community
+    paired with itself has its own part of the modularity as its gain. The metrics are the grouping's
+    ``modularity`` and its ``headroom``, the most that merging can add.
     """
     ends = 2.0 * graph.edge_count
-    volumes = _volumes(labels).selectExpr("label AS node", f"volume / {ends} AS label")
-    links = relabel(graph.edges, labels).selectExpr(
-        "least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst", "1 AS links"
+    pairs = (
+        relabel(graph.edges, labels)
+        .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst", "1 AS links")
+        .union(labels.selectExpr("label", "label", "0"))
+        .groupBy("src", "dst")
+        .agg(F.sum("links").alias("links"))
     )
-    links = links.union(
-        labels.selectExpr("label", "label", "0")
-    ).groupBy("src", "dst").agg(F.sum("links").alias("links"))
-    expected = F.col("src_label") * F.col("dst_label")
-    gain = 2 * F.col("links") / ends - F.expr("if(src = dst, 1, 2)") * expected
+    for end in ("src", "dst"):
+        pairs = skew_join(pairs, _volumes(labels).toDF(end, f"{end}_volume"), end)
+    by_chance = F.col("src_volume") * F.col("dst_volume") / ends**2
+    gain = 2 * F.col("links") / ends - F.expr("if(src = dst, 1, 2)") * by_chance
     return Saved(
-        relabel(links, volumes).select("src", "dst", gain.alias("gain"), (gain / F.sqrt(expected)).alias("affinity")),
+        pairs.select("src", "dst", gain.alias("gain"), (gain / F.sqrt(by_chance)).alias("affinity")),
         replaces,
         modularity=F.expr("sum(if(src = dst, gain, 0))"),
         headroom=F.expr("sum(if(src != dst AND gain > 0, gain, 0))"),
@@ -70,7 +75,10 @@ def _community_pairs(graph: NumberedGraph, labels: DataFrame, replaces: Saved |
 
 
 def _merge_with_best_neighbours(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Choices of a best neighbour lead to two communities that choose each other; merge into those."""
+    """Follow choices of a best neighbour to the two communities that choose each other, and merge into those.
+
+    Affinity rises along the way, so it is short: two doublings reach the end of nearly all.
+    """
     choices = (
         pairs.where("src != dst AND gain > 0")
         .selectExpr("stack(2, src, dst, dst, src) AS (label, ahead)", "struct(affinity, xxhash64(src, dst)) AS rank")

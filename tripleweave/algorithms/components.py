@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.algorithms.numbering import both_ways, relabel
+from tripleweave.algorithms.edges import both_ways, relabel
 from tripleweave.algorithms.propagation import STRIDE, sketch_origins, waves
-from tripleweave.operators.relational import constant_table, skew_join, union_all
+from tripleweave.operators.frames import constant_table, union_all
+from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved, materialize
 
 # A sketch of 2 ** 5 hashes identifies all the small cycles that lineage usually has in one pass.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleweave.algorithms.numbering import NumberedGraph
-from tripleweave.operators.relational import skew_join
+from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved, materialize
 
 

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.operators.relational import skew_join, union_all
+from tripleweave.operators.frames import union_all
+from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved
 
 # Hops taken between two checkpoints. More saves writes and shuffles of the edges, but lengthens the plan.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleweave.functions.text import wall_time
-from tripleweave.operators.relational import skew_join
+from tripleweave.operators.joins import skew_join
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import IDENTIFIED_KINDS, NAMED_KINDS, OWL, RDF_TYPE
 from tripleweave.ontology import Ontology
+from tripleweave.operators.frames import constant_table
 from tripleweave.operators.graph import Graph
-from tripleweave.operators.relational import constant_table
 
 
 def conformance(graph: Graph, ontology: Ontology) -> DataFrame:

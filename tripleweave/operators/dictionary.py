@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleweave.operators.joins import skew_join
 from tripleweave.operators.mapping import TRIPLE
-from tripleweave.operators.relational import skew_join
 from tripleweave.storage.scratch import materialize
 
 

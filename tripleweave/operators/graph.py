@@ -2,15 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import DEFAULT_NS, RDF_TYPE, Namespace
+from tripleweave.operators.frames import constant_table, union_all
 from tripleweave.operators.mapping import TRIPLE, TRIPLE_SCHEMA, Mapping, map_keyed_rows, map_rows
-from tripleweave.operators.relational import constant_table, union_all
 from tripleweave.sources import Sources
 
 
@@ -22,22 +22,22 @@ class Graph(ABC):
     is_set = False
 
     @abstractmethod
-    def rows(self, predicates: Iterable[str] | None = None, classes: Iterable[str] | None = None) -> DataFrame:
+    def rows(self, predicates: Collection[str] | None = None, classes: Collection[str] | None = None) -> DataFrame:
         """The triples with these predicates, of class triples only those of these classes; repeats stay.
 
         Both take local names or absolute IRIs, and None means all.
         """
 
-    def triples(self, predicates: Iterable[str] | None = None) -> DataFrame:
+    def triples(self, predicates: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`rows`, but each triple once."""
         rows = self.rows(predicates)
         return rows if self.is_set else rows.distinct()
 
-    def counted(self, predicates: Iterable[str] | None = None) -> DataFrame:
+    def counted(self, predicates: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`triples`, with the number of ``copies`` of each."""
         return self.rows(predicates).groupBy(*TRIPLE).agg(F.count("*").alias("copies"))
 
-    def possibly_multi_valued(self, predicates: Iterable[str]) -> DataFrame:
+    def possibly_multi_valued(self, predicates: Collection[str]) -> DataFrame:
         """Like :meth:`rows`, but free to leave out subjects known to have one value per property."""
         return self.rows(predicates)
 
@@ -47,9 +47,15 @@ class Graph(ABC):
         return triples.where(F.col("o_is_iri") & (F.col("p") != RDF_TYPE))
 
     def _link_predicates(self) -> set[str] | None:
+        """The predicates that can have links as objects, if that is known."""
         return None
 
-    def _iris(self, names: Iterable[str] | None) -> list[str] | None:
+    def _of_classes(self, rows: DataFrame, classes: Collection[str] | None) -> DataFrame:
+        if classes is None:
+            return rows
+        return rows.where((F.col("p") != RDF_TYPE) | ~F.col("o_is_iri") | F.col("o").isin(self._iris(classes)))
+
+    def _iris(self, names: Collection[str] | None) -> list[str] | None:
         return None if names is None else [self.ns.term(name) for name in names]
 
 
@@ -60,13 +66,9 @@ class TripleTable(Graph):
         self.spark, self.ns, self.is_set = triples.sparkSession, ns, is_set
         self._triples = triples.select(*TRIPLE)
 
-    def rows(self, predicates: Iterable[str] | None = None, classes: Iterable[str] | None = None) -> DataFrame:
-        rows = self._triples
-        if predicates is not None:
-            rows = rows.where(F.col("p").isin(self._iris(predicates)))
-        if classes is not None:
-            rows = rows.where((F.col("p") != RDF_TYPE) | ~F.col("o_is_iri") | F.col("o").isin(self._iris(classes)))
-        return rows
+    def rows(self, predicates: Collection[str] | None = None, classes: Collection[str] | None = None) -> DataFrame:
+        rows = self._triples if predicates is None else self._triples.where(F.col("p").isin(self._iris(predicates)))
+        return self._of_classes(rows, classes)
 
 
 class MappedGraph(Graph):
@@ -80,13 +82,16 @@ class MappedGraph(Graph):
         self.spark, self.ns = sources.spark, sources.ns
         self.sources, self.mappings = sources, tuple(mapping for mapping in mappings if mapping.pairs())
 
-    def rows(self, predicates: Iterable[str] | None = None, classes: Iterable[str] | None = None) -> DataFrame:
-        return self._narrowed(predicates, classes)._mapped(tagged=False)
+    def rows(self, predicates: Collection[str] | None = None, classes: Collection[str] | None = None) -> DataFrame:
+        needed = self._narrowed(predicates, classes)
+        rows = needed._mapped(tagged=False)
+        has_computed_classes = RDF_TYPE in needed._link_predicates()
+        return self._of_classes(rows, classes) if has_computed_classes else rows
 
-    def triples(self, predicates: Iterable[str] | None = None) -> DataFrame:
+    def triples(self, predicates: Collection[str] | None = None) -> DataFrame:
         return self.counted(predicates).drop("copies")
 
-    def counted(self, predicates: Iterable[str] | None = None, tagged: bool = False) -> DataFrame:
+    def counted(self, predicates: Collection[str] | None = None, tagged: bool = False) -> DataFrame:
         """Like :meth:`triples`, with the number of ``copies``; with ``tagged``, for each ``mapping`` apart."""
         keyed, others = self._narrowed(predicates)._split_keyed()
         parts = [map_keyed_rows(mapping.read(self.sources), mapping, self.ns, tagged=tagged) for mapping in keyed]
@@ -95,7 +100,7 @@ class MappedGraph(Graph):
             parts.append(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies")))
         return union_all(parts)
 
-    def possibly_multi_valued(self, predicates: Iterable[str]) -> DataFrame:
+    def possibly_multi_valued(self, predicates: Collection[str]) -> DataFrame:
         keyed, others = self._narrowed(predicates)._split_keyed()
         clashing = [replace(mapping, where=mapping.condition() & mapping.may_share_subject()) for mapping in keyed]
         return MappedGraph(self.sources, clashing + others).rows()
@@ -124,7 +129,7 @@ class MappedGraph(Graph):
     def _link_predicates(self) -> set[str]:
         return {name for mapping in self.mappings for name, term in mapping.properties if term.is_iri}
 
-    def _narrowed(self, predicates: Iterable[str] | None, classes: Iterable[str] | None = None) -> "MappedGraph":
+    def _narrowed(self, predicates: Collection[str] | None, classes: Collection[str] | None = None) -> "MappedGraph":
         predicates, classes = self._iris(predicates), self._iris(classes)
         return MappedGraph(self.sources, [m.only(self.ns, predicates, classes) for m in self.mappings])
 

@@ -1,31 +1,16 @@
-"""Relational building blocks that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tripleweave.operators.frames import union_all
 from tripleweave.storage.scratch import materialize
 
 MAX_BLOOM_WORDS = 2**23
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Append DataFrames with the same columns, keeping repeats."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Embed a few fixed rows in the plan; going through Arrow keeps Python workers out of it."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def key_hash(*keys: str) -> Column:
     """A hash of ``keys`` to put before them wherever Spark sorts rows only to bring equal keys together.
 
@@ -50,20 +35,6 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.select("*", hashed).join(right.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
-    """Drop most ``rows`` whose key is not among ``wanted``, and none whose key is, without shuffling them.
-
-    The wanted keys set bits in a table of 64-bit words, a Bloom filter. However many keys there are, that
-    table has at most ``MAX_BLOOM_WORDS`` rows and can be broadcast; too many keys only let more rows pass.
-    """
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"pmod(shiftright({hashed}, 18), {min(wanted_count // 4 + 1, MAX_BLOOM_WORDS)}) AS _word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
-    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
-
-
 def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = 256) -> DataFrame:
     """Inner join on a key that may have many rows on both sides.
 
@@ -96,6 +67,20 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = 256)
     return in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell).drop(*cell[1:])
 
 
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
+    """Drop most ``rows`` whose key is not among ``wanted``, and none whose key is, without shuffling them.
+
+    The wanted keys set bits in a table of 64-bit words, a Bloom filter. However many keys there are, that
+    table has at most ``MAX_BLOOM_WORDS`` rows and can be broadcast; too many keys only let more rows pass.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {min(wanted_count // 4 + 1, MAX_BLOOM_WORDS)}) AS _word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def share_an_item(pairs: DataFrame, left_items: DataFrame, right_items: DataFrame) -> DataFrame:
     """Keep the distinct ``pairs`` of ``left`` and ``right`` that have an ``item`` in common.
 
@@ -111,33 +96,3 @@ def share_an_item(pairs: DataFrame, left_items: DataFrame, right_items: DataFram
         skew_join(through_right, left_items, ["left", "item"], "left_semi"),
     ]
     return union_all(found).select("left", "right").distinct()
-
-
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
-    """Keep the first ``count`` rows of each key, numbered from 1 in ``place``.
-
-    Spark applies the limit within every input partition before it shuffles, so a key's task receives
-    at most ``count`` rows from each, however many rows the key has.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
-
-
-def rank_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows of each key from 1 in ``place``, without bringing a key's rows into one task.
-
-    Rows are sorted into ranges and numbered within each; only the counts per range are then added up.
-    """
-    position = F.monotonically_increasing_id()
-    ranged = materialize(
-        rows.repartitionByRange(key, *order)
-        .sortWithinPartitions(key, *order)
-        .select("*", F.spark_partition_id().alias("_range"), position.alias("_position"))
-    )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range"))
-    offsets = (
-        ranged.groupBy(key, "_range")
-        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
-        .select(key, "_range", (rows_so_far - F.col("_last")).alias("_offset"))
-    )
-    return ranged.join(offsets, [key, "_range"]).select(*rows.columns, F.expr("_position + _offset AS place"))

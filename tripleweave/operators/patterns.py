@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import RDF_TYPE, Namespace
 from tripleweave.operators.graph import Graph, as_graph
+from tripleweave.operators.joins import skew_join
 from tripleweave.operators.mapping import SPO, TRIPLE
-from tripleweave.operators.relational import skew_join
 
 A = RDF_TYPE
 ANY = "?"

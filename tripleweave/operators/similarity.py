@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.operators.relational import grid_join, key_hash, skew_join
+from tripleweave.operators.joins import grid_join, key_hash, skew_join
 from tripleweave.storage.scratch import materialize
 
 # A group with more items than this is wide.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.ontology.privileges import PRIVILEGES
-from tripleweave.operators.relational import constant_table, union_all
+from tripleweave.operators.frames import constant_table, union_all
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.mappings.definitions import CATALOGS, METASTORES, SCHEMATA, TABLES, VOLUMES
 from tripleweave.sources import Sources, open_sources

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripleweave.functions.iri import Namespace
 from tripleweave.functions.text import ascii_lower
 from tripleweave.ontology import platform_ontology
-from tripleweave.operators.relational import share_an_item, skew_join, union_all
+from tripleweave.operators.frames import union_all
+from tripleweave.operators.joins import share_an_item, skew_join
 from tripleweave.plans.inputs import SourceInput, open_graph
 from tripleweave.plans.lineage.records import user_reads
 from tripleweave.plans.mappings.definitions import CATALOGS, SCHEMATA, TABLES
@@ -91,9 +92,8 @@ def orphaned_assets(spark: SparkSession, source: SourceInput) -> DataFrame:
     Returns ``asset_iri, p, email`` and the ``reason``: ``inactive``, or ``unknown`` to the directory.
     """
     sources = open_sources(spark, source)
-    predicates = set(
-        platform_ontology(sources.ns).subproperties(sources.ns.term("email"))
-    ) - {sources.ns.term("userEmail")}
+    predicates = platform_ontology(sources.ns).subproperties(sources.ns.term("email"))
+    predicates.remove(sources.ns.term("userEmail"))
     mentions = open_graph(spark, sources).triples(predicates).where(F.col("o").contains("@"))
     accounts = (
         user_records(sources["user_directory"])

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import Namespace
+from tripleweave.functions.iri import DEFAULT_NS, Namespace
 from tripleweave.operators.dictionary import encode_triples, number_terms
-from tripleweave.operators.graph import MappedGraph
+from tripleweave.operators.graph import MappedGraph, TripleTable
 from tripleweave.operators.mapping import SPO, TRIPLE_SCHEMA, Mapping
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import OPTIONAL_NAMES, USERS, choose_mappings
@@ -90,6 +90,12 @@ def store_graph_by_predicate(spark: SparkSession, source: GraphInput, output: st
     return save_table(statistics, "predicate_statistics", output, "Sizes of the graph's predicates")
 
 
+def read_graph_by_predicate(spark: SparkSession, output: str, ns: Namespace = DEFAULT_NS) -> TripleTable:
+    """Open what :func:`store_graph_by_predicate` stored. Queries on it read only their predicates' files."""
+    folder = output_folder(spark, output, "triples_by_predicate").current()
+    return TripleTable(spark.read.schema(TRIPLE_SCHEMA).parquet(folder), ns, is_set=True)
+
+
 def encode_graph_terms(spark: SparkSession, source: GraphInput, output: str | None = None) -> DataFrame:
     """Store the graph as integer triples with their dictionary, for graph tools and compact loading.
 

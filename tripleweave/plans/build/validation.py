@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tripleweave.ontology import platform_ontology
 from tripleweave.operators.conformance import conformance
+from tripleweave.operators.frames import constant_table, union_all
 from tripleweave.operators.graph import MappedGraph
 from tripleweave.operators.mapping import Mapping
-from tripleweave.operators.relational import constant_table, union_all
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import OPTIONAL_NAMES, choose_mappings
 from tripleweave.sources import open_sources

@@ -1,12 +1,12 @@
 """Gaps, contradictions and copies in the metadata."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import RDF_TYPE
-from tripleweave.operators.relational import key_hash, skew_join
+from tripleweave.operators.joins import key_hash, skew_join
 from tripleweave.operators.similarity import similar_sets
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS, LINEAGE
@@ -34,7 +34,9 @@ def dangling_links(spark: SparkSession, source: GraphInput) -> DataFrame:
     return skew_join(targets, listed, "missing_iri", "left_anti").select("p", "missing_iri", "links")
 
 
-def conflicting_values(spark: SparkSession, source: GraphInput, predicates: Iterable[str] = SINGLE_VALUED) -> DataFrame:
+def conflicting_values(
+    spark: SparkSession, source: GraphInput, predicates: Collection[str] = SINGLE_VALUED
+) -> DataFrame:
     """Find nodes with several values where one is expected, as change logs and name clashes cause.
 
     Returns ``s, p, value_count`` and the sorted ``found_values``.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.operators.patterns import A, ANY, Inverse, Position, exists, follow_path, join, match, optional
-from tripleweave.operators.relational import top_per_key
+from tripleweave.operators.ranking import top_per_key
 from tripleweave.operators.similarity import repeated_pairs
 from tripleweave.plans.discovery.browse import TABLE_PLACES
 from tripleweave.plans.inputs import GraphInput, open_graph

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.functions.text import wall_time
-from tripleweave.operators.relational import skew_join
+from tripleweave.operators.joins import skew_join
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import user_reads
 from tripleweave.plans.mappings.definitions import STATEMENT_COMPUTE

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripleweave.algorithms.embedding import embed_nodes, similarity
 from tripleweave.algorithms.numbering import NumberedGraph
 from tripleweave.functions.iri import RDF_TYPE
-from tripleweave.operators.relational import rank_per_key, skew_join
+from tripleweave.operators.joins import skew_join
+from tripleweave.operators.ranking import rank_per_key
 from tripleweave.plans.inputs import GraphInput, open_graph
 from tripleweave.storage.scratch import materialize
 

@@ -1,9 +1,10 @@
 """Suggesting who owns a table from its place in the graph.
 
-A table belongs to several circles: its schema, its catalog, the tables that share a writer or a reader
-with it, and so on. Each circle nominates the commonest owners among its labelled tables, and the
-schema's own owner is nominated too. A logistic regression learns what each kind of nomination is worth
-from the labelled tables, each of which is judged with its own label taken out of the counts.
+A table belongs to several circles: its schema, its catalog, the tables that share a writer or a user
+with it, and so on. A circle speaks for its commonest owner and for every owner with a real share of its
+labelled tables; the schema's own owner and the accounts of the flows that write it are nominated too. A
+logistic regression learns what each kind of evidence is worth from the labelled tables, each of which
+is judged with its own label taken out of the counts.
 """
 
 import operator
@@ -14,9 +15,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleweave.operators.frames import union_all
 from tripleweave.operators.graph import Graph
+from tripleweave.operators.joins import skew_join
 from tripleweave.operators.patterns import A, Inverse, follow_path, match, optional
-from tripleweave.operators.relational import skew_join, top_per_key, union_all
 from tripleweave.plans.inputs import GraphInput, open_graph
 from tripleweave.plans.learning.report import report_quality
 from tripleweave.storage.scratch import Saved, materialize
@@ -30,39 +32,42 @@ CIRCLES = {
     "flow_account": [Inverse("pipelineWriteTable"), ("pipelineCreatorEmail", "pipelineRunAsEmail")],
     "user": [Inverse(("queryReadTable", "queryWriteTable")), "executedBy"],
 }
-NOMINEES_PER_CIRCLE = 3
+
+# To this model, owning less than this share of a circle says nothing about its other tables.
+REAL_SHARE = 0.15
 
 _CIRCLE = ["kind", "circle"]
 
-# For each kind of circle the owner's best share in one, then whether a circle is named after the owner.
+# The nominee's best share in each kind of circle, their tables in the schema, and their direct roles.
 _FEATURES = {
-    **{kind: f"max(if(kind = '{kind}', share, 0))" for kind in (*CIRCLES, "all")},
-    "schema_peers": "max(if(kind = 'schema', log1p(votes), 0))",
+    **{f"{kind}_share": f"max(if(kind = '{kind}', share, 0))" for kind in (*CIRCLES, "platform")},
+    "schema_tables": "max(if(kind = 'schema', log1p(votes), 0))",
     "owns_schema": "max(double(kind = 'schema_owner' AND circle = nominee))",
     "runs_flow": "max(double(kind = 'flow_account' AND circle = nominee))",
 }
 
 
-def suggest_table_owners(spark: SparkSession, source: GraphInput, output: str | None = None) -> DataFrame:
+def suggest_table_owners(
+    spark: SparkSession, source: GraphInput, output: str | None = None, fold: int = 0
+) -> DataFrame:
     """Suggest an owner for each table that has none, and for a held-out fifth of those that have one.
 
-    Tables with several owners are ignored. Returns ``table_iri, held_out, suggested_owner, confidence``.
-    The table ``owner_suggestion_quality`` gives the held-out accuracy beside that of guessing the
-    commonest owner in the table's schema.
+    ``fold``, from 0 to 4, picks that fifth by the CRC-32 of the IRI. Tables with several owners are ignored.
+    Returns ``table_iri, held_out, suggested_owner, confidence``. The table ``owner_suggestion_quality``
+    gives the held-out accuracy beside that of guessing the commonest owner in the table's schema.
     """
     graph = open_graph(spark, source)
     tables = materialize(
         optional(match(graph, ("?table_iri", A, "Table")), graph, ("?table_iri", "tableOwnerEmail", "?owner"))
         .groupBy("table_iri")
-        .agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
-        .where("owners = 1")
-        .selectExpr("table_iri", "owner", "owner IS NOT NULL AND crc32(binary(table_iri)) % 5 = 0 AS held_out")
+        .agg(F.min("owner").alias("owner"), F.count("owner").alias("owners"))
+        .where("owners <= 1")
+        .withColumn("held_out", F.isnotnull("owner") & (F.crc32(F.col("table_iri").cast("binary")) % 5 == fold))
     )
-    labels = tables.selectExpr("table_iri", "if(held_out, NULL, owner) AS label")
     nominations = Saved(
-        _nominations(graph, labels), right=F.expr("count_if(nominee = label)"), wrong=F.expr(
-            "count_if(nominee != label)"
-        )
+        _nominations(graph, tables.selectExpr("table_iri", "if(held_out, NULL, owner) AS label")),
+        right=F.expr("count_if(nominee = label)"),
+        wrong=F.expr("count_if(nominee != label)"),
     )
 
     confidence = _learn_confidence(nominations)
@@ -89,20 +94,21 @@ def suggest_table_owners(spark: SparkSession, source: GraphInput, output: str |
 def _nominations(graph: Graph, labels: DataFrame) -> DataFrame:
     """One row per ``table_iri`` and ``nominee``, with the table's ``label`` and the features."""
     circles = [follow_path(graph, path).select("start", F.lit(kind), "end") for kind, path in CIRCLES.items()]
-    circles.append(labels.select("table_iri", F.lit("all"), F.lit("")))
-    members = materialize(
-        skew_join(union_all(circle.toDF("table_iri", *_CIRCLE) for circle in circles), labels, "table_iri")
-    )
+    circles.append(labels.select("table_iri", F.lit("platform"), F.lit("")))
+    members = union_all(circle.toDF("table_iri", *_CIRCLE) for circle in circles)
+    members = materialize(skew_join(members, labels, "table_iri"))
 
-    labelled = members.where("label IS NOT NULL")
-    votes = labelled.groupBy(*_CIRCLE, F.col("label").alias("nominee")).agg(F.count("*").alias("votes"))
-    sizes = labelled.groupBy(*_CIRCLE).agg(F.count("*").alias("size"))
-    commonest = top_per_key(votes, _CIRCLE, [F.desc("votes"), "nominee"], NOMINEES_PER_CIRCLE).join(sizes, _CIRCLE)
+    votes = members.dropna().groupBy(*_CIRCLE, F.col("label").alias("nominee")).agg(F.count("*").alias("votes"))
+    totals = votes.groupBy(*_CIRCLE).agg(
+        F.sum("votes").alias("size"), F.expr("min_by(nominee, (-votes, nominee)) AS commonest")
+    )
+    backed = skew_join(votes, totals, _CIRCLE).where(f"nominee = commonest OR votes >= {REAL_SHARE} * (size - 1)")
+    others = {"votes": F.expr("votes - int(nominee <=> label)"), "size": F.expr("size - int(label IS NOT NULL)")}
     voted = (
-        skew_join(members, commonest, _CIRCLE)
-        .withColumn("votes", F.expr("votes - int(nominee <=> label)"))
-        .where("votes > 0")
-        .withColumn("share", F.expr("votes / (size + int(label IS NULL))"))
+        skew_join(members, backed, _CIRCLE)
+        .withColumns(others)
+        .where(f"votes > 0 AND (nominee = commonest OR votes >= {REAL_SHARE} * size)")
+        .withColumn("share", F.expr("votes / (size + 1)"))
     )
 
     # An account that a circle is named after is nominated as well, if it owns some other table.
@@ -114,7 +120,7 @@ def _nominations(graph: Graph, labels: DataFrame) -> DataFrame:
         voted.unionByName(named.withColumn("share", F.lit(0.0)), allowMissingColumns=True)
         .groupBy("table_iri", "label", "nominee")
         .agg(
-            F.expr("bool_or(kind = 'schema' AND place = 1) AS commonest_in_schema"),
+            F.expr("bool_or(kind = 'schema' AND nominee = commonest) AS commonest_in_schema"),
             *(F.expr(feature).alias(name) for name, feature in _FEATURES.items()),
         )
     )
@@ -123,7 +129,7 @@ def _nominations(graph: Graph, labels: DataFrame) -> DataFrame:
 def _learn_confidence(nominations: Saved) -> Column:
     """The chance that a nomination is right; with nothing to learn from, its mean share over the circles."""
     if not (nominations.metrics["right"] and nominations.metrics["wrong"]):
-        return reduce(operator.add, map(F.col, CIRCLES)) / len(CIRCLES)
+        return F.expr(" + ".join(f"{kind}_share" for kind in CIRCLES)) / len(CIRCLES)
     examples = nominations.rows.where("label IS NOT NULL").select(
         array_to_vector(F.array(*_FEATURES)).alias("features"), F.expr("double(nominee = label) AS label")
     )

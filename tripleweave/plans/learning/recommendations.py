@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.functions.text import wall_time
-from tripleweave.operators.relational import rank_per_key, skew_join, top_per_key
+from tripleweave.operators.joins import skew_join
+from tripleweave.operators.ranking import rank_per_key, top_per_key
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.learning.report import report_quality
 from tripleweave.plans.lineage.records import user_reads

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.operators.relational import skew_join
+from tripleweave.operators.joins import skew_join
 from tripleweave.sources import Sources
 from tripleweave.sources.schemas import LISTED_TABLE, SOURCE_TABLE, STATEMENT, TARGET_TABLE
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.operators.changelog import join_as_of
+from tripleweave.operators.joins import key_hash, skew_join
 from tripleweave.operators.mapping import SPO, map_rows
-from tripleweave.operators.relational import key_hash, skew_join
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.lineage.records import all_set, feeds
 from tripleweave.plans.mappings.definitions import LINEAGE, READS, WRITES
@@ -61,13 +61,12 @@ def mint_job_task_iris(spark: SparkSession, source: SourceInput) -> DataFrame:
     Returns ``iri, kind`` and the number of ``records`` that name it.
     """
     sources = open_sources(spark, source)
-    job = sources.ns.node("job", "workspace_id", "entity_metadata.job_info.job_id")
-    task = sources.ns.node(
-        "task", "workspace_id", "entity_metadata.job_info.job_id", "entity_metadata.job_info.task_key"
-    )
+    job_key = ("workspace_id", "entity_metadata.job_info.job_id")
+    job = sources.ns.node("job", *job_key)
+    task = sources.ns.node("task", *job_key, "entity_metadata.job_info.task_key")
     return (
         sources["table_lineage"]
-        .where("entity_metadata.job_info.job_id IS NOT NULL")
+        .where(all_set(*job_key))
         .select(F.explode(F.array(job, task)).alias("iri"), "record_id")
         .where("iri IS NOT NULL")
         .groupBy("iri")

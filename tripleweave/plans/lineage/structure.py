@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tripleweave.algorithms.centrality import estimate_reach, page_rank
 from tripleweave.algorithms.communities import modular_communities
 from tripleweave.algorithms.components import connected_components, strong_components
-from tripleweave.algorithms.numbering import NumberedGraph, relabel, reverse
+from tripleweave.algorithms.edges import relabel, reverse
+from tripleweave.algorithms.numbering import NumberedGraph
 from tripleweave.algorithms.propagation import depths
-from tripleweave.operators.relational import skew_join
+from tripleweave.operators.joins import skew_join
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import feeds
 from tripleweave.sources import open_sources

@@ -5,12 +5,13 @@ import typing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.algorithms.numbering import NumberedGraph, reverse
+from tripleweave.algorithms.edges import reverse
+from tripleweave.algorithms.numbering import NumberedGraph
 from tripleweave.algorithms.propagation import earliest_arrivals, hop_counts, shortest_paths
 from tripleweave.functions.text import wall_time
 from tripleweave.operators.graph import Graph
+from tripleweave.operators.joins import skew_join
 from tripleweave.operators.patterns import Literal, match
-from tripleweave.operators.relational import skew_join
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.lineage.records import feeds, tables_of_type
 from tripleweave.plans.mappings.definitions import READS, WRITES

@@ -1,4 +1,7 @@
-"""What the platform's sources say about the graph: one mapping per kind of node or edge."""
+"""What the platform's sources say about the graph: one mapping per kind of node or edge.
+
+The classes and predicates named here are the graph's published vocabulary, which its readers rely on.
+"""
 
 from collections.abc import Iterable
 

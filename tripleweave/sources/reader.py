@@ -79,7 +79,8 @@ class Sources:
         location = self._locations.get(name, name)
         if isinstance(location, DataFrame):
             return _with_utc_times(location)
-        reader = self.spark.readStream
+        # By default Spark would skip a late file that is dated over a week before the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if isinstance(location, str):

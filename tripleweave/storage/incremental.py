@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.operators.relational import bloom_filtered, constant_table, skew_join
+from tripleweave.operators.frames import constant_table
+from tripleweave.operators.joins import bloom_filtered, skew_join
 from tripleweave.storage.files import SharedPath
 from tripleweave.storage.scratch import Saved
 from tripleweave.storage.versions import VersionedFolder

@@ -37,7 +37,8 @@ def save_table(
         (cluster(rows, cluster_by) if cluster_by else rows).write.parquet(folder)
 
     arguments = {"name": name, "folder": folder, "comment": comment}
-    if exists and spark.table(name).dtypes == rows.dtypes:
+    columns = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", arguments).collect() if exists else []
+    if [(column.col_name, column.data_type) for column in columns] == rows.dtypes:
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", arguments)
         spark.sql("COMMENT ON TABLE IDENTIFIER(:name) IS :comment", arguments)
     else:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.operators.relational import skew_join, union_all
+from tripleweave.operators.frames import union_all
+from tripleweave.operators.joins import skew_join
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import all_set
 from tripleweave.sources import open_sources
