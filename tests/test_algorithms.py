@@ -6,7 +6,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import groups_of, hops_from, modularity, successors
 from tests.support import assert_same_rows, configured
-from tripleweave.algorithms import numbering
+from tripleweave.algorithms import numbering, propagation
 from tripleweave.algorithms.centrality import estimate_reach, page_rank
 from tripleweave.algorithms.communities import modular_communities
 from tripleweave.algorithms.components import connected_components, strong_components
@@ -112,6 +112,16 @@ def test_there_is_no_depth_limit(spark):
     assert_same_rows(reached, [(hops % 110, hops) for hops in range(1, 111)])
 
 
+def test_a_large_state_takes_single_hops_to_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "STRIDE_ROWS", 1)
+    following = successors(GRAPHS["tangled"])
+    edges = constant_table(spark, GRAPHS["tangled"], "src int, dst int")
+    assert_same_rows(
+        hop_counts(edges, edges.selectExpr("src AS start", "src AS node"), by=["start"]),
+        [(start, *reached) for start in following for reached in hops_from(following, [start]).items()],
+    )
+
+
 def test_depth_is_the_longest_way_in(spark):
     edges = [edge for edge in random_edges(3, 60, 300) if edge[0] < edge[1]]
     feeding = successors(edge[::-1] for edge in edges)

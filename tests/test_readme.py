@@ -1,17 +1,22 @@
 import re
 from pathlib import Path
 
+import pytest
+
 from tripleweave.jobs import JOBS
 
-README = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+
+@pytest.fixture
+def readme():
+    return (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
 
 
-def test_the_examples_run(spark, small, tmp_path):
+def test_the_examples_run(spark, small, tmp_path, readme):
     names = {"spark": spark, "metadata_folder": small, "output_folder": str(tmp_path)}
-    for example in re.findall(r"```python\n(.*?)```", README, re.DOTALL):
+    for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(example, names)
     assert not names["impact"].isEmpty() and not spark.table("job_triples").isEmpty()
 
 
-def test_every_job_is_named():
-    assert [name for name in JOBS if f"`{name}`" not in README and not name.startswith("map_")] == []
+def test_every_job_is_named(readme):
+    assert [name for name in JOBS if f"`{name}`" not in readme and not name.startswith("map_")] == []

@@ -9,8 +9,10 @@ from tripleweave.operators.frames import union_all
 from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved
 
-# Hops taken between two checkpoints. More saves writes and shuffles of the edges, but lengthens the plan.
+# The most hops between two checkpoints. Between them a walk cannot tell which nodes are settled and may
+# carry the whole state along, so a large state takes only as many hops as keep that within STRIDE_ROWS.
 STRIDE = 6
+STRIDE_ROWS = 6_000_000
 
 Combine = Callable[[Column], Column]
 
@@ -42,22 +44,26 @@ def propagate(
     """Combine, for every node, its seed and all that reaches it over any number of hops.
 
     The arguments are those of :func:`waves`; ``combine`` must not care about repeats, as ``min`` does not.
-    Only nodes whose value has just changed pass it on, so cycles end. ``edges`` is read many times and
-    should be stored.
+    Only nodes whose value the last hop changed pass it on, so cycles end; self-loops are ignored. ``edges``
+    is read many times and should be stored.
     """
     value, is_last = F.col("value"), F.col("is_last")
-    state = Saved(seeds.withColumn("changed", F.lit(True)), changed=F.count("*"))
-    while state.metrics["changed"]:
-        *earlier, last = waves(state.rows.where("changed"), edges, offer, combine, STRIDE, by)
-        settled = union_all([state.rows.drop("changed"), *earlier]).withColumn("is_last", F.lit(False))
-        changed = ~combine(value).eqNullSafe(combine(F.when(~is_last, value)))
+    changed = ~combine(value).eqNullSafe(combine(F.when(~is_last, value)))
+    edges = edges.where("src != dst")
+    state, saved, hops = seeds.withColumn("changed", F.lit(True)), None, 2
+    while True:
+        *earlier, last = waves(state.where("changed"), edges, offer, combine, hops, by)
         merged = (
-            settled.unionByName(last.withColumn("is_last", F.lit(True)))
+            union_all([state.drop("changed"), *earlier])
+            .withColumn("is_last", F.lit(False))
+            .unionByName(last.withColumn("is_last", F.lit(True)))
             .groupBy(*by, "node")
             .agg(combine(value).alias("value"), changed.alias("changed"))
         )
-        state = Saved(merged, replaces=state, changed=F.count_if("changed"))
-    return state.rows.drop("changed")
+        saved = Saved(merged, replaces=saved, changed=F.count_if("changed"))
+        if not saved.metrics["changed"]:
+            return saved.rows.drop("changed")
+        state, hops = saved.rows, min(max(STRIDE_ROWS // saved.count, 1), STRIDE)
 
 
 def hop_counts(

@@ -44,8 +44,7 @@ class Literal:
     text: str
 
 
-Constant = str | Iri | Literal
-Position = Constant | tuple[Constant, ...]
+Position = str | Iri | Literal | tuple[str | Iri | Literal, ...]
 Pattern = tuple[Position, Position, Position]
 
 

@@ -68,7 +68,11 @@ class RefreshableGraph:
 
 
 def refresh_graph(
-    spark: SparkSession, source: SourceInput, output: str | None = None, cutoff: str = "2026-03-15 00:00:00"
+    spark: SparkSession,
+    source: SourceInput,
+    output: str | None = None,
+    cutoff: str = "2026-03-15 00:00:00",
+    buckets: int = 8,
 ) -> DataFrame:
     """Merge the rows logged since ``cutoff`` into the graph stored under ``refreshed_graph``.
 
@@ -77,7 +81,7 @@ def refresh_graph(
     """
     sources = open_sources(spark, source)
     folder = output_folder(spark, output, "refreshed_graph")
-    graph = RefreshableGraph(folder)
+    graph = RefreshableGraph(folder, buckets)
     if not folder.in_use:
         graph.load(logged_before(sources, cutoff))
     graph.merge(logged_since(sources, cutoff), label=cutoff)

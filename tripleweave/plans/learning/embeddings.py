@@ -24,6 +24,19 @@ def graph_embeddings(spark: SparkSession, source: GraphInput, dimensions: int =
     return vectors.select(F.col("name").alias("node_iri"), graph.ns.kind_of("name").alias("kind"), "embedding")
 
 
+def related_nodes(embeddings: DataFrame, node_iri: str, kind: str = "table", count: int = 10) -> DataFrame:
+    """From stored ``embeddings``, the ``count`` other nodes of a kind that are most like one node."""
+    node = embeddings.where(F.col("node_iri") == node_iri).first()
+    if node is None:
+        raise KeyError(f"{node_iri} has no embedding")
+    return (
+        embeddings.where((F.col("kind") == kind) & (F.col("node_iri") != node_iri))
+        .select("node_iri", similarity("embedding", F.lit(node.embedding)).alias("similarity"))
+        .orderBy(F.desc("similarity"), "node_iri")
+        .limit(count)
+    )
+
+
 def embedding_link_accuracy(
     spark: SparkSession, source: GraphInput, dimensions: int = 32, iterations: int = 2, hidden_share: float = 0.1
 ) -> DataFrame:

@@ -45,11 +45,11 @@ def trace_lineage(
     network = NumberedGraph(flow if direction == "downstream" else reverse(flow))
     start_ids = skew_join(network.nodes, starts.toDF("name"), "name").withColumn("start", F.col("node"))
     reached = network.with_names(hop_counts(network.edges, start_ids, by, max_hops, F.col("length")), *by, "node")
+    visited = Saved(reached.union(starts.selectExpr("node AS start", "node", "0 AS hops").select(*reached.columns)))
 
-    origins = starts.selectExpr("node AS start", "node", "0 AS hops").select(*reached.columns)
     entries = (reads if direction == "downstream" else writes).toDF("node", "actor")
-    actors = skew_join(entries, reached.union(origins), "node").selectExpr(*by, "actor AS node", "hops + 1 AS hops")
-    everything = reached.union(actors).groupBy(*by, "node").agg(F.min("hops").alias("hops"))
+    actors = skew_join(entries, visited.broadcast_if_small(), "node").selectExpr(*by, "actor", "hops + 1")
+    everything = visited.rows.where("hops > 0").union(actors).groupBy(*by, "node").agg(F.min("hops").alias("hops"))
     return everything if max_hops is None else everything.where(F.col("hops") <= max_hops)
 
 
@@ -62,8 +62,8 @@ def _flow_between_tables(reads: DataFrame, writes: DataFrame, starts: DataFrame)
     busy = writes.groupBy("actor").count().where(F.col("count") > FEW_WRITES).select("actor")
     kept = busy.union(starts).distinct()
     past_actors = skew_join(writes, kept, "actor", "left_anti").selectExpr("actor", "table AS dst", "2 AS length")
-    onward = past_actors.union(kept.selectExpr("actor", "actor", "1"))
-    from_tables = skew_join(reads, onward, "actor").selectExpr("table AS src", "dst", "length")
+    onward = Saved(past_actors.union(kept.selectExpr("actor", "actor", "1")))
+    from_tables = skew_join(reads, onward.broadcast_if_small(), "actor").selectExpr("table AS src", "dst", "length")
     from_actors = skew_join(writes, kept, "actor", "left_semi").selectExpr("actor", "table", "1")
     return from_tables.union(from_actors).distinct()
 

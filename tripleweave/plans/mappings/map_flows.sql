@@ -1,2 +1,2 @@
--- uses: stream_flow_upserts
-SELECT s, p, o, o_is_iri FROM stream_flow_upserts
+-- uses: current_flow_triples
+SELECT s, p, o, o_is_iri FROM current_flow_triples

@@ -82,9 +82,9 @@ class IncrementalStore:
         return self._read(table, self._folders(table, partitions))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content. They get a generation of their own, never to be compacted."""
         self._folder.properties.pop(table.name, None)
-        self._write(table, rows, replacing=self._folders(table))
+        self._write(table, rows, replacing=self._folders(table), generation=-1)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored."""
@@ -130,13 +130,14 @@ class IncrementalStore:
         return saved, {int(partition) for partition in saved.metrics["touched"].split()}
 
     def _compact(self, table: Table) -> None:
-        tiers = defaultdict(list)
+        tiers, crowded = defaultdict(list), defaultdict(list)
         for name in self._folders(table):
             tiers[_Folder.parse(name)].append(name)
-        for generation in {tier.generation for tier in tiers}:
-            full = [names for tier, names in tiers.items() if tier.generation == generation]
-            if crowded := [name for names in full if len(names) >= COMPACT_AFTER for name in names]:
-                self._rewrite(table, self._read(table, crowded), crowded, generation + 1)
+        for tier, names in tiers.items():
+            if len(names) >= COMPACT_AFTER:
+                crowded[tier.generation] += names
+        for generation, names in crowded.items():
+            self._rewrite(table, self._read(table, names), names, generation + 1)
 
     def _folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         stored_as = self._folder.properties.setdefault(table.name, table.partition)

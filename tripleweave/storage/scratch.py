@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tripleweave.storage.files import SharedPath
 
+BROADCAST_ROWS = 200_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -58,6 +60,10 @@ class Saved:
         if replaces:
             replaces.release()
 
+    def broadcast_if_small(self) -> DataFrame:
+        """``rows``, marked for broadcast if at most ``BROADCAST_ROWS`` were counted; else a join shuffles them."""
+        return F.broadcast(self.rows) if self.count <= BROADCAST_ROWS else self.rows
+
     def release(self) -> None:
         """Remove the folder that this object wrote; ``rows`` cannot be read afterwards."""
         self._own_folder.delete()
