@@ -51,6 +51,11 @@ def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
     assert_same_rows(skew_join(left, right, "key", how), left.join(right, "key", how))
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="bigint on one side, int on the other"):
+        skew_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 def test_grid_join_spreads_the_pairs_of_a_key_that_is_large_on_both_sides(spark):
     left = spark.range(500).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id < 400 THEN -1 ELSE id END AS key", "id AS x")
     right = spark.range(450).selectExpr("if(id < 200, 0, id) AS key", "id AS y")

@@ -30,12 +30,12 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 
     Outer, semi and anti joins split the left side only: reduce the right side per key first.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _join_keys(left, right, on)
     hashed = key_hash(*keys)
     return left.select("*", hashed).join(right.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = 256) -> DataFrame:
+def grid_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], cell_rows: int = 256) -> DataFrame:
     """Inner join on a key that may have many rows on both sides.
 
     Such a key is small going in and huge coming out, which adaptive execution cannot see. Here its
@@ -43,9 +43,10 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = 256)
     spread over all shuffle partitions. Every matching pair meets in exactly one cell. Both sides are read
     twice and must have distinct rows.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    keys = _join_keys(left, right, on)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     grids = materialize(
-        sides.groupBy(key)
+        sides.groupBy(*keys)
         .agg(
             F.expr(f"ceil(count_if(is_left) / {cell_rows}) AS _row_count"),
             F.expr(f"ceil(count_if(NOT is_left) / {cell_rows}) AS _column_count"),
@@ -53,18 +54,18 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, cell_rows: int = 256)
         .where("_row_count + _column_count > 2")
     )
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cell = [key, "_row", "_column"]
+    cell = [*keys, "_row", "_column"]
 
     def in_cells(side: DataFrame, salted: str, repeated: str) -> DataFrame:
         salt = F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({salted}_count, 1)"))
         copies = F.expr(f"explode(sequence(0, nullif(coalesce({repeated}_count, 1), 0) - 1))")
         return (
-            skew_join(side, grids, key, "left")
+            skew_join(side, grids, keys, "left")
             .select(*side.columns, salt.alias(salted), copies.alias(repeated))
             .repartition(partitions, *cell)
         )
 
-    return in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell).drop(*cell[1:])
+    return in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell).drop("_row", "_column")
 
 
 def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
@@ -73,7 +74,7 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], want
     The wanted keys set bits in a table of 64-bit words, a Bloom filter. However many keys there are, that
     table has at most ``MAX_BLOOM_WORDS`` rows and can be broadcast; too many keys only let more rows pass.
     """
-    hashed = f"xxhash64({', '.join(keys)})"
+    hashed = f"xxhash64({', '.join(_join_keys(rows, wanted, keys))})"
     word = F.expr(f"pmod(shiftright({hashed}, 18), {min(wanted_count // 4 + 1, MAX_BLOOM_WORDS)}) AS _word")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
     words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
@@ -96,3 +97,13 @@ def share_an_item(pairs: DataFrame, left_items: DataFrame, right_items: DataFram
         skew_join(through_right, left_items, ["left", "item"], "left_semi"),
     ]
     return union_all(found).select("left", "right").distinct()
+
+
+def _join_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> list[str]:
+    """The key columns. Equal values of different types have different hashes, so such keys are refused."""
+    keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in keys:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"cannot join on {key}: {left_types[key]} on one side, {right_types[key]} on the other")
+    return keys

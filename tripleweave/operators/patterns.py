@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import RDF_TYPE, Namespace
 from tripleweave.operators.graph import Graph, as_graph
-from tripleweave.operators.joins import skew_join
+from tripleweave.operators.joins import grid_join, skew_join
 from tripleweave.operators.mapping import SPO, TRIPLE
 
 A = RDF_TYPE
@@ -70,16 +70,23 @@ def join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     shared = [name for name in left.columns if name in right.columns]
     if not shared:
         raise ValueError(f"no variable connects {left.columns} with {right.columns}")
-    for flag in [f"{name}_is_iri" for name in shared]:
+    flags = [f"{name}_is_iri" for name in shared if not name.endswith("_is_iri")]
+    # Subjects that meet only in an object, such as a shared address, can be many on both sides.
+    is_many_to_many = how == "inner" and set(flags) <= set(shared)
+
+    # A side without a variable's flag binds that variable to IRIs only.
+    for flag in flags:
         if flag in right.columns and flag not in left.columns:
             right = right.where(flag).drop(flag)
         elif flag in left.columns and flag not in right.columns:
             right = right.withColumn(flag, F.lit(True))
             shared.append(flag)
+
     added = [name for name in right.columns if name not in shared]
     if added and how in ("left_semi", "left_anti"):
         right, added = right.select(*shared).distinct(), []
-    return skew_join(left, right, shared, how).select(*left.columns, *added)
+    joined = grid_join(left, right, shared) if is_many_to_many else skew_join(left, right, shared, how)
+    return joined.select(*left.columns, *added)
 
 
 def optional(rows: DataFrame, graph: Graph | DataFrame, *patterns: Pattern) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripleweave.functions.text import ascii_lower
 from tripleweave.ontology import platform_ontology
+from tripleweave.operators.joins import key_hash, skew_join
 from tripleweave.operators.patterns import A, Literal, Pattern, lookup, match, optional
 from tripleweave.plans.inputs import GraphInput, open_graph
 from tripleweave.plans.mappings.definitions import OPTIONAL_NAMES, READS, WRITES
@@ -95,7 +96,7 @@ def table_profiles(spark: SparkSession, source: GraphInput) -> DataFrame:
 
     described = (
         graph.rows([A, "tableName", "tableInSchema", "tableType", "tableOwnerEmail"], classes=["Table"])
-        .groupBy(F.col("s").alias("table_iri"))
+        .groupBy(key_hash("s"), F.col("s").alias("table_iri"))
         .agg(
             F.count(object_of(A)).alias("listings"),
             F.min(object_of("tableName")).alias("table_name"),
@@ -104,11 +105,11 @@ def table_profiles(spark: SparkSession, source: GraphInput) -> DataFrame:
             F.sort_array(F.collect_set(object_of("tableOwnerEmail"))).alias("owners"),
         )
         .where("listings > 0")
-        .drop("listings")
+        .select("table_iri", "table_name", "schema_iri", "table_types", "owners")
     )
     used = (
         graph.triples(READS + WRITES)
         .groupBy(F.col("o").alias("table_iri"))
         .agg(F.count(object_of(*READS)).alias("readers"), F.count(object_of(*WRITES)).alias("writers"))
     )
-    return described.join(used, "table_iri", "left").fillna(0, ["readers", "writers"])
+    return skew_join(described, used, "table_iri", "left").fillna(0, ["readers", "writers"])

@@ -57,14 +57,13 @@ class SchemaTasteModel:
         tables = self._shelves.withColumn("page", F.expr(f"(place - 1) DIV {_PAGE_SIZE}"))
         own_reads = F.when(F.col("shelf") != _ALL_TABLES, F.col("read_here")).otherwise(0)
         taste = self._taste(own_reads, F.col("read_anywhere"), self.prior_strength)
-        return (
+        score = taste * F.col("readers") / F.col("shelf_reads")
+        scored = (
             skew_join(self._visits.withColumn("page", pages), tables, ["shelf", "page"])
             .groupBy(*_PAIR)
-            .agg(
-                F.max(taste * F.col("readers") / F.col("shelf_reads")).alias("score"), F.max("readers").alias("readers")
-            )
-            .join(self._reads, _PAIR, "left_anti")
+            .agg(F.max(score).alias("score"), F.max("readers").alias("readers"))
         )
+        return skew_join(scored, self._reads.select(*_PAIR), _PAIR, "left_anti")
 
     def _taste(self, read_here: Column, read_anywhere: Column, strength: float) -> Column:
         return (read_here + strength * F.col("shelf_reads") / self._all_reads) / (read_anywhere + strength)
@@ -110,7 +109,7 @@ def recommend_tables(
     )
     chosen = materialize(top_per_key(by_method, ["user_iri", "method"], [F.desc("score"), "table_iri"], count))
 
-    hits = chosen.join(reads, _PAIR, "left_semi").agg(
+    hits = skew_join(chosen, reads, _PAIR, "left_semi").agg(
         F.expr("count(DISTINCT if(method = 'model', user_iri, NULL)) AS model_hits"),
         F.expr("count(DISTINCT if(method = 'popularity', user_iri, NULL)) AS popularity_hits"),
     )
