@@ -1,7 +1,7 @@
 """Plain Python versions of the graph algorithms, for small inputs."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 
 def successors(edges: Iterable[tuple]) -> dict:
@@ -43,6 +43,16 @@ def modularity(edges: Iterable[tuple], labels: dict) -> float:
     return inside / len(pairs) - sum((volume / (2 * len(pairs))) ** 2 for volume in volumes.values())
 
 
+def groupings(nodes: list) -> Iterator[dict]:
+    """Every way to split nodes into groups, as labels."""
+    if not nodes:
+        yield {}
+        return
+    for labels in groupings(nodes[1:]):
+        for label in {*labels.values(), nodes[0]}:
+            yield labels | {nodes[0]: label}
+
+
 def groups_of(labels: Iterable[tuple]) -> set[frozenset]:
     """The sets of nodes that share a label."""
     members = defaultdict(set)

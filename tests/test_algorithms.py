@@ -1,10 +1,11 @@
 import random
 from functools import cache
+from itertools import combinations
 
 import pytest
 
 from tests import brute_force
-from tests.brute_force import groups_of, hops_from, modularity, successors
+from tests.brute_force import groupings, groups_of, hops_from, modularity, successors
 from tests.support import assert_same_rows, configured
 from tripleweave.algorithms import numbering, propagation
 from tripleweave.algorithms.centrality import estimate_reach, page_rank
@@ -143,6 +144,14 @@ def test_communities_are_nearly_as_good_as_the_planted_ones(spark, groups, size,
     assert modularity(edges, found) > modularity(edges, {node: node // size for node in found}) - 0.1
 
 
+@pytest.mark.parametrize(("seed", "size"), [(1, 1), (2, 9), (3, 14)])
+def test_communities_of_a_tiny_graph_are_close_to_the_best_of_all_groupings(spark, seed, size):
+    edges = random.Random(seed).sample(list(combinations(range(9), 2)), size)
+    graph = numbered(spark, edges)
+    found = dict(graph.with_names(modular_communities(graph), "node").collect())
+    assert modularity(edges, found) >= max(modularity(edges, labels) for labels in groupings(list(found))) - 0.1
+
+
 def test_communities_do_not_depend_on_order_or_partitioning(spark):
     edges = planted_edges(6, 20, 4, 0.1)
     graph = numbered(spark, edges)

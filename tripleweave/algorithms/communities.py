@@ -13,6 +13,10 @@ from tripleweave.storage.scratch import Saved
 # Share of the nodes that may move in one pass. If all did, neighbours could keep swapping places.
 _MOVING_PERCENT = 75
 
+# A community with more than this share of all edge ends merges only by mutual choice. Joining a whole
+# chain of choices at once would cost it more modularity than it gains.
+_LARGE_SHARE = 0.02
+
 
 def modular_communities(graph: NumberedGraph, tolerance: float = 0.03) -> DataFrame:
     """Give every ``node`` of an undirected graph, listed one edge per pair, its community's ``label``.
@@ -62,12 +66,13 @@ def _community_pairs(graph: NumberedGraph, labels: DataFrame, replaces: Saved |
         .groupBy("src", "dst")
         .agg(F.sum("links").alias("links"))
     )
+    shares = _volumes(labels).select("label", F.col("volume") / ends)
     for end in ("src", "dst"):
-        pairs = skew_join(pairs, _volumes(labels).toDF(end, f"{end}_volume"), end)
-    by_chance = F.col("src_volume") * F.col("dst_volume") / ends**2
+        pairs = skew_join(pairs, shares.toDF(end, f"{end}_share"), end)
+    by_chance = F.col("src_share") * F.col("dst_share")
     gain = 2 * F.col("links") / ends - F.expr("if(src = dst, 1, 2)") * by_chance
     return Saved(
-        pairs.select("src", "dst", gain.alias("gain"), (gain / F.sqrt(by_chance)).alias("affinity")),
+        pairs.select("*", gain.alias("gain"), (gain / F.sqrt(by_chance)).alias("affinity")),
         replaces,
         modularity=F.expr("sum(if(src = dst, gain, 0))"),
         headroom=F.expr("sum(if(src != dst AND gain > 0, gain, 0))"),
@@ -81,15 +86,16 @@ def _merge_with_best_neighbours(labels: DataFrame, pairs: DataFrame) -> DataFram
     """
     choices = (
         pairs.where("src != dst AND gain > 0")
-        .selectExpr("stack(2, src, dst, dst, src) AS (label, ahead)", "struct(affinity, xxhash64(src, dst)) AS rank")
-        .groupBy("label")
-        .agg(F.max_by("ahead", "rank").alias("ahead"))
+        .selectExpr("*", "stack(2, src, src_share, dst, dst, dst_share, src) AS (label, share, ahead)")
+        .groupBy("label", "share")
+        .agg(F.max_by("ahead", F.struct("affinity", F.xxhash64("src", "dst"))).alias("ahead"))
         .withColumn("pair", F.least("label", "ahead"))
     )
     for _ in range(2):
-        onward = choices.toDF("ahead", "further", "pair")
-        choices = skew_join(choices.drop("pair"), onward, "ahead").selectExpr("label", "further AS ahead", "pair")
-    return skew_join(labels, choices, "label", "left").selectExpr("node", "degree", "coalesce(pair, label) AS label")
+        onward = choices.selectExpr("label AS ahead", "ahead AS further", "pair")
+        choices = skew_join(choices.drop("pair"), onward, "ahead").drop("ahead").withColumnRenamed("further", "ahead")
+    merging = choices.where(f"ahead = label OR share <= {_LARGE_SHARE}")
+    return skew_join(labels, merging, "label", "left").selectExpr("node", "degree", "coalesce(pair, label) AS label")
 
 
 def _move_single_nodes(graph: NumberedGraph, labels: DataFrame, level: int) -> DataFrame:
