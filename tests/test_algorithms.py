@@ -6,7 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import groupings, groups_of, hops_from, modularity, successors
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, physical_plan
 from tripleweave.algorithms import numbering, propagation
 from tripleweave.algorithms.centrality import estimate_reach, page_rank
 from tripleweave.algorithms.communities import modular_communities
@@ -14,6 +14,7 @@ from tripleweave.algorithms.components import connected_components, strong_compo
 from tripleweave.algorithms.numbering import NumberedGraph
 from tripleweave.algorithms.propagation import depths, hop_counts
 from tripleweave.operators.frames import constant_table
+from tripleweave.storage.scratch import Saved
 
 
 def chain(nodes):
@@ -123,6 +124,19 @@ def test_a_large_state_takes_single_hops_to_the_same_result(spark, monkeypatch):
     )
 
 
+def test_a_walk_needs_nothing_from_the_executors_of_earlier_steps(spark, monkeypatch):
+    def saved_then_lost(*arguments, **metrics):
+        saved = Saved(*arguments, **metrics)
+        spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnHost(host)
+        assert not spark._jsc.getPersistentRDDs() and "Exchange" not in physical_plan(saved.rows)
+        return saved
+
+    host = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().blockManagerId().host()
+    monkeypatch.setattr(propagation, "Saved", saved_then_lost)
+    edges = constant_table(spark, chain(range(12)), "src int, dst int")
+    assert_same_rows(depths(edges), [(node, node) for node in range(12)])
+
+
 def test_depth_is_the_longest_way_in(spark):
     edges = [edge for edge in random_edges(3, 60, 300) if edge[0] < edge[1]]
     feeding = successors(edge[::-1] for edge in edges)

@@ -1,5 +1,6 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,10 +17,11 @@ def deliver(folder, source, *thirds):
     rows = awkward_platform(seed=1)[source]
     for third in thirds:
         arrived = len(list((folder / f"{source}.parquet").glob("*")))
-        path = folder / f"{source}.parquet" / f"{arrived}.parquet"
-        write_rows(path, source, rows[third::3])
+        unfinished = folder / f"{source}.parquet" / "_unfinished"
+        write_rows(unfinished, source, rows[third::3])
         backdated = time.time() - arrived * 30 * 24 * 3600
-        os.utime(path, (backdated, backdated))
+        os.utime(unfinished, (backdated, backdated))
+        unfinished.rename(unfinished.with_name(f"{arrived}.parquet"))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -49,3 +51,19 @@ def test_one_side_of_the_join_may_arrive_wholly_before_the_other(spark, awkward,
     assert run().isEmpty()
     deliver(tmp_path, second, 0, 1, 2)
     assert_matches_sql(run(), awkward, "stream_user_reads")
+
+
+def test_with_an_interval_a_job_keeps_running_until_its_query_is_stopped(spark, awkward, tmp_path):
+    deliver(tmp_path, "flow_changes", 0)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(JOBS["stream_flow_upserts"], spark, tmp_path, options=StreamOptions(every="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, "flow_changes", 1, 2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(job.result(), awkward, "stream_flow_upserts")

@@ -1,33 +1,27 @@
-"""Every job, in one place. A job takes a session and its input, and returns a DataFrame."""
+"""Every job by name.
 
+A job is a public function in ``plans`` or ``streaming`` that takes ``spark`` and ``source`` first and
+returns a DataFrame. Writing one is all that it takes to have it listed and run by the command line.
+"""
+
+import importlib
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from tripleweave.plans.access import grants, review
-from tripleweave.plans.build import export, graph, refresh, validation
-from tripleweave.plans.discovery import browse, quality, usage
-from tripleweave.plans.learning import anomalies, embeddings, owners, recommendations
-from tripleweave.plans.lineage import reports, structure, tracing
-from tripleweave.plans.mappings import jobs as mappings
-from tripleweave.plans.profiling import sketches
-from tripleweave.plans.reasoning import entailment, schema
-from tripleweave.streaming import triples as triple_streams
-from tripleweave.streaming import usage as usage_streams
-
-_MODULES = (
-    *(validation, graph, refresh, export, mappings, schema, entailment, browse, usage, quality),
-    *(grants, review, reports, tracing, structure, sketches, triple_streams, usage_streams),
-    *(recommendations, owners, embeddings, anomalies),
-)
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
+from tripleweave import plans, streaming
+
+
+def _find_jobs() -> Iterator[Callable[..., DataFrame]]:
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, member in vars(importlib.import_module(module.name)).items():
+                if inspect.isfunction(member) and member.__module__ == module.name and not name.startswith("_"):
+                    signature = inspect.signature(member)
+                    if [*signature.parameters][:2] == ["spark", "source"] and signature.return_annotation is DataFrame:
+                        yield member
+
+
+JOBS = {job.__name__: job for job in _find_jobs()}

@@ -297,8 +297,17 @@ STATEMENT_DETAILS = Mapping(
 )
 
 DEFAULT_MAPPINGS = (
-    *(METASTORES, CATALOGS, SCHEMATA, TABLES, VOLUMES),
-    *(WORKSPACES, USERS, WAREHOUSES, CLUSTERS, FLOWS, QUERY_HISTORY),
+    METASTORES,
+    CATALOGS,
+    SCHEMATA,
+    TABLES,
+    VOLUMES,
+    WORKSPACES,
+    USERS,
+    WAREHOUSES,
+    CLUSTERS,
+    FLOWS,
+    QUERY_HISTORY,
     *LINEAGE,
 )
 LOG_MAPPINGS = tuple(mapping for mapping in DEFAULT_MAPPINGS if mapping.source in LOG_TIMES)

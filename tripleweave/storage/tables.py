@@ -1,5 +1,6 @@
 """Publishing DataFrames as named, clustered tables."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from tripleweave.storage.scratch import new_folder
 from tripleweave.storage.versions import VersionedFolder
 
+# Jobs that run side by side in one session may publish the same table, as all builds do the users.
+_catalog_lock = threading.Lock()
+
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> VersionedFolder:
     """Open ``<output>/<name>``. Without ``output`` the result goes to a new shared scratch folder."""
@@ -30,19 +34,23 @@ def save_table(
     The table is pointed at the new files only when they are complete, which replaces its content.
     """
     spark = rows.sparkSession
-    exists = spark.catalog.tableExists(name)
-    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is a view or a managed table, which is never replaced; choose another name")
     with output_folder(spark, output, name).replacing() as folder:
         (cluster(rows, cluster_by) if cluster_by else rows).write.parquet(folder)
-
-    arguments = {"name": name, "folder": folder, "comment": comment}
-    columns = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", arguments).collect() if exists else []
-    if [(column.col_name, column.data_type) for column in columns] == rows.dtypes:
-        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", arguments)
-        spark.sql("COMMENT ON TABLE IDENTIFIER(:name) IS :comment", arguments)
-    else:
-        if exists:
-            spark.sql("DROP TABLE IDENTIFIER(:name)", arguments)
-        spark.catalog.createTable(name, folder, "parquet", rows.schema, comment)
-    return spark.table(name)
+    with _catalog_lock:
+        _point_table_at(name, folder, rows, comment)
+        return spark.table(name)
+
+
+def _point_table_at(name: str, folder: str, rows: DataFrame, comment: str) -> None:
+    """Move an external table to ``folder``. Only one that is new or has other columns is defined anew."""
+    spark, arguments = rows.sparkSession, {"name": name, "folder": folder, "comment": comment}
+    if spark.catalog.tableExists(name):
+        columns = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", arguments).collect()
+        if [(column.col_name, column.data_type) for column in columns] == rows.dtypes:
+            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", arguments)
+            spark.sql("COMMENT ON TABLE IDENTIFIER(:name) IS :comment", arguments)
+            return
+        spark.sql("DROP TABLE IDENTIFIER(:name)", arguments)
+    spark.catalog.createTable(name, folder, "parquet", rows.schema, comment)
