@@ -20,6 +20,7 @@ def test_building_and_then_querying_the_stored_graph(spark, small, tmp_path):
     run(spark, "build_graph", "--sources", small, "--output", tmp_path, "--set", "table", "from_cli")
     run(spark, "tables_per_catalog", "--graph", "from_cli", "--output", tmp_path, "--save", "catalog_sizes")
     assert_matches_sql(spark.table("catalog_sizes"), small, "tables_per_catalog")
+    assert_matches_sql(run(spark, "unread_tables", "--graph", tmp_path / "from_cli"), small, "unread_tables")
 
 
 def test_parameters_source_tables_and_the_namespace(spark, small, tmp_path):

@@ -119,6 +119,12 @@ def test_the_whole_graph_reads_each_source_once_and_shuffles_only_the_flow_log(s
     assert (plan.count("FileScan"), plan.count("Exchange")) == (12, 1)
 
 
+def test_looking_for_rows_without_triples_is_a_filter_on_the_files(spark, small, capsys):
+    sources = Sources.from_folder(spark, small)
+    sources["query_history"].where(~QUERY_HISTORY.yields_triples(sources.ns)).explain("formatted")
+    assert "PushedFilters: [Or(IsNull(workspace_id),IsNull(statement_id))]" in capsys.readouterr().out
+
+
 def test_filters_and_nested_columns_reach_the_scan(spark, small, capsys):
     map_query_lineage(spark, small).explain("formatted")
     map_columns(spark, small).explain("formatted")

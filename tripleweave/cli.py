@@ -15,7 +15,7 @@ from tripleweave.plans.inputs import GraphInput
 from tripleweave.session import build_session
 from tripleweave.sources import Sources
 from tripleweave.storage.scratch import scratch_scope
-from tripleweave.storage.tables import save_table
+from tripleweave.storage.tables import read_table, save_table
 from tripleweave.streaming.runner import StreamOptions
 
 
@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse_arguments(argv)
     if arguments.command == "list":
         for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}".replace("``", ""))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tripleweave").setLevel(logging.INFO)
@@ -42,7 +42,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     run.add_argument("--format", default="parquet", help="file format of --sources")
     pair = {"action": "append", "nargs": 2, "default": []}
     run.add_argument("--source-table", metavar=("SOURCE", "TABLE"), help="read one source from a table", **pair)
-    run.add_argument("--graph", metavar="TABLE", help="query this stored triple table instead of the sources")
+    run.add_argument("--graph", metavar="TABLE", help="query a stored graph, by name or folder, instead of the sources")
     run.add_argument("--namespace", default=DEFAULT_NS.base, help="the graph's base IRI")
     run.add_argument("--output", metavar="FOLDER", help="shared folder for everything that the job stores")
     run.add_argument("--save", metavar="TABLE", help="store the job's result as this table under --output")
@@ -64,7 +64,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the job that parsed ``arguments`` describe."""
     job, ns = JOBS[arguments.job], Namespace(arguments.namespace)
     if arguments.graph:
-        source = TripleTable(spark.table(arguments.graph), ns)
+        source = TripleTable(read_table(spark, arguments.graph), ns)
     elif arguments.sources:
         source = Sources.from_folder(spark, arguments.sources, arguments.format, ns)
         source = source.replace(**dict(arguments.source_table))

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, StringType
 
 from tripleweave.functions.iri import DEFAULT_NS, RDF_TYPE, Namespace
 from tripleweave.functions.text import literal_text, sql_string
-from tripleweave.operators.terms import Constant, Node, Template, Term
+from tripleweave.operators.terms import Constant, Minted, Term
 from tripleweave.sources import Sources
 
 SPO = ("s", "p", "o")
@@ -55,7 +55,7 @@ class Mapping:
             raise ValueError(f"the subject of {self.name} must be a single IRI")
         single_valued = not any(term.is_list for _, term in self.properties)
         one_per_predicate = len(dict(self.pairs())) == len(self.pairs())
-        if self.keyed and not (isinstance(self.subject, Node | Template) and single_valued and one_per_predicate):
+        if self.keyed and not (isinstance(self.subject, Minted) and single_valued and one_per_predicate):
             raise ValueError(f"to be keyed, {self.name} needs a subject made of keys and one object per predicate")
 
     @property
@@ -83,11 +83,8 @@ class Mapping:
 
     def yields_triples(self, ns: Namespace) -> Column:
         """True for those of the taken rows that give at least one triple."""
-        present = [F.lit(False)]
-        for _, term in self.pairs():
-            value = term.column(ns)
-            present.append(F.exists(value, F.isnotnull).eqNullSafe(True) if term.is_list else value.isNotNull())
-        return self.subject.column(ns).isNotNull() & reduce(operator.or_, present)
+        has_object = reduce(operator.or_, (term.is_present(ns) for _, term in self.pairs()), F.lit(False))
+        return self.subject.is_present(ns) & has_object
 
     def read(self, sources: Sources) -> DataFrame:
         """The source after ``derive`` and before ``where``."""

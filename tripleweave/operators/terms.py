@@ -4,7 +4,9 @@ A term names its inputs by column name, dotted field path or any scalar ``Column
 namespace and, when given names, need no Spark session, so mappings can be declared as constants.
 """
 
+import operator
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ class Term(ABC):
             self._built[ns] = self._build(ns)
         return self._built[ns]
 
+    def is_present(self, ns: Namespace) -> Column:
+        """True for the rows in which this term has a value."""
+        value = self.column(ns)
+        return F.exists(value, F.isnotnull).eqNullSafe(True) if self.is_list else value.isNotNull()
+
     def differs_from(self, other: "Term", ns: Namespace) -> bool:
         """Whether the two are known never to have the same value."""
         return False
@@ -50,7 +57,15 @@ class Constant(Term):
         return F.lit(ns.term(self.name))
 
 
-class Node(Term):
+class Minted(Term):
+    """A link that is put together from keys, and is null exactly if one of them is."""
+
+    def is_present(self, ns: Namespace) -> Column:
+        """Tests the keys rather than the IRI, which lets a filter reach the files."""
+        return reduce(operator.and_, map(F.isnotnull, self.inputs))
+
+
+class Node(Minted):
     """A link to a node of one of the platform's kinds, minted from its keys without a join."""
 
     def __init__(self, kind: str, *keys: Column | str):
@@ -61,7 +76,7 @@ class Node(Term):
         return ns.node(self.kind, *self.inputs)
 
 
-class Template(Term):
+class Template(Minted):
     """A link made of a local or absolute prefix and ready-made path segments."""
 
     def __init__(self, prefix: str, *segments: Column | str):

@@ -1,8 +1,10 @@
 """Checking the sources before a build, and the graph after it."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.ontology import platform_ontology
@@ -30,17 +32,13 @@ def validate_sources(
     graph = MappedGraph(open_sources(spark, source), choose_mappings(include))
     graph.require_columns()
 
-    taken, lost = [], []
-    for rows, mappings in graph.scans():
-        takers = F.array(*(F.when(m.condition(), m.name) for m in mappings))
-        losers = F.array(*(F.when(m.condition() & ~m.yields_triples(graph.ns), m.name) for m in mappings))
-        taken.append(rows.select(F.explode(takers).alias("mapping")).dropna())
-        lost.append(
-            rows.select(F.explode(losers).alias("_mapping"), "*")
-            .where("_mapping IS NOT NULL")
-            .select(F.col("_mapping").alias("mapping"), F.to_json(F.struct(*rows.columns)).alias("source_row"))
-        )
-    set_aside = save_table(union_all(lost), "lost_rows", output, "Source rows that gave their mapping no triple")
+    scans = graph.scans()
+    taken = union_all(_per_mapping(rows, {m: m.condition() for m in mappings}) for rows, mappings in scans)
+    lost = union_all(
+        _per_mapping(rows, {m: m.condition() & ~m.yields_triples(graph.ns) for m in mappings})
+        for rows, mappings in scans
+    )
+    set_aside = save_table(lost, "lost_rows", output, "Source rows that gave their mapping no triple")
 
     per_subject = (
         graph.counted(tagged=True)
@@ -49,13 +47,23 @@ def validate_sources(
     )
     tallies = (
         constant_table(spark, [(mapping.name,) for mapping in graph.mappings], "mapping string")
-        .unionByName(union_all(taken).withColumn("input_rows", F.lit(1)), allowMissingColumns=True)
+        .unionByName(taken.withColumn("input_rows", F.lit(1)), allowMissingColumns=True)
         .unionByName(set_aside.withColumn("lost_rows", F.lit(1)), allowMissingColumns=True)
         .unionByName(per_subject.withColumn("subjects", F.lit(1)), allowMissingColumns=True)
     )
     return tallies.groupBy("mapping").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
 
 
+def _per_mapping(rows: DataFrame, tests: dict[Mapping, Column]) -> DataFrame:
+    """Each ``source_row``, as JSON, once for every ``mapping`` whose test it passes."""
+    names = F.array(*(F.when(test, mapping.name) for mapping, test in tests.items()))
+    return (
+        rows.where(reduce(operator.or_, tests.values()))
+        .select(F.explode(names).alias("mapping"), F.expr("to_json(struct(*)) AS source_row"))
+        .where("mapping IS NOT NULL")
+    )
+
+
 def validate_graph(
     spark: SparkSession, source: GraphInput, include: Iterable[str | Mapping] = OPTIONAL_NAMES
 ) -> DataFrame:

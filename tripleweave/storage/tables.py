@@ -43,6 +43,11 @@ def save_table(
         return spark.table(name)
 
 
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """Open a stored table by name or, where the catalog does not outlive a session, as ``<output>/<name>``."""
+    return spark.read.parquet(VersionedFolder(spark, table).current()) if "/" in table else spark.table(table)
+
+
 def _point_table_at(name: str, folder: str, rows: DataFrame, comment: str) -> None:
     """Move an external table to ``folder``. Only one that is new or has other columns is defined anew."""
     spark, arguments = rows.sparkSession, {"name": name, "folder": folder, "comment": comment}
