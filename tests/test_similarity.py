@@ -48,7 +48,7 @@ def test_a_group_that_holds_everything_is_counted_without_being_paired(spark, pa
     assert pairs_formed == [100_000]
 
 
-@pytest.mark.parametrize("threshold", ["0.3", "0.8", "1"])
+@pytest.mark.parametrize("threshold", ["0.05", "0.3", "0.8", "1"])
 def test_similar_sets_misses_nothing(spark, threshold):
     rng, sets = random.Random(3), {}
     for size in [1, 1, 2, 3, 4, 5, 8, 10, 20, 40, 45, 50, 51, 55, 62, 150]:
@@ -63,6 +63,14 @@ def test_similar_sets_misses_nothing(spark, threshold):
     )
 
 
+def test_large_sets_exactly_on_the_threshold_that_differ_in_their_rarest_items(spark):
+    shared = [f"shared{number}" for number in range(80)]
+    members = [(name, item) for name in "ab" for item in shared + [f"{name}{number}" for number in range(10)]]
+    assert_same_rows(
+        similar_sets(constant_table(spark, members, "name string, item string"), 0.8), [("a", "b", 80, 0.8)]
+    )
+
+
 def test_items_that_every_set_holds_bring_no_candidates(spark, pairs_formed):
     common = ", ".join(f"'common{number}'" for number in range(10))
     items = f"explode(array({common}, concat('x', id), concat('y', id))) AS item"

@@ -35,6 +35,14 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.select("*", hashed).join(right.select("*", hashed), ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join in which both sides grow with the logs.
+
+    Left to itself Spark goes by the size of the files, and IRIs are many times larger than their keys on disk.
+    """
+    return rows.hint("merge")
+
+
 def grid_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], cell_rows: int = 256) -> DataFrame:
     """Inner join on a key that may have many rows on both sides.
 

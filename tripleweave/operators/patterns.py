@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import RDF_TYPE, Namespace
 from tripleweave.operators.graph import Graph, as_graph
-from tripleweave.operators.joins import grid_join, skew_join
+from tripleweave.operators.joins import grid_join, never_broadcast, skew_join
 from tripleweave.operators.mapping import SPO, TRIPLE
 
 A = RDF_TYPE
@@ -129,8 +129,8 @@ def follow_path(graph: Graph | DataFrame, steps: Sequence[Position | Inverse]) -
     reached = _step(graph, steps[0]).selectExpr("via AS start", "end", "end_is_iri", "1L AS paths")
     for position, step in enumerate(steps[1:]):
         so_far = reached.selectExpr("start", "end AS via", "end_is_iri AS via_is_iri", "paths")
-        if position > 0:
-            so_far = so_far.groupBy("start", "via", "via_is_iri").agg(total)
+        # Before anything has collapsed, both sides may be as large as the graph.
+        so_far = so_far.groupBy("start", "via", "via_is_iri").agg(total) if position else never_broadcast(so_far)
         reached = skew_join(so_far, _step(graph, step), ["via", "via_is_iri"])
     return reached.groupBy("start", "end").agg(total)
 

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleweave.operators.joins import grid_join, key_hash, skew_join
-from tripleweave.storage.scratch import materialize
+from tripleweave.storage.scratch import Saved, materialize
 
 # A group with more items than this is wide.
 _WIDE_GROUP = 32
 
-# Sets up to this size are found through pairs of items; larger ones would have too many such pairs.
+# Sets up to this size are found through pairs of items; larger ones would have too many such pairs, and
+# are found through single items, of which they must agree on _AGREEING_SINGLES to be compared.
 _PAIRED_UP_TO = 50
+_AGREEING_SINGLES = 10
 
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
@@ -61,16 +63,16 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     Returns the names ``a, b`` with ``a < b``, the number of items ``shared``, and ``jaccard``.
 
     Equal sets are first collapsed into one. With items ordered from rare to common, two similar sets must
-    agree on two of their first few items (prefix filtering; Xiao et al. 2008, Wang et al. 2012), so items
+    agree on several of their first items (prefix filtering; Xiao et al. 2008, Wang et al. 2012), so items
     that nearly every set holds never bring two sets together. Candidates are then compared exactly.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
     least = Fraction(threshold).limit_denominator(10_000)
 
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    frequencies = Saved(members.groupBy("item").agg(F.count("*").alias("frequency")))
     named = materialize(
-        skew_join(members, frequencies, "item")
+        skew_join(members, frequencies.broadcast_if_small(), "item")
         .groupBy(key_hash("name"), "name")
         .agg(F.sort_array(F.collect_set(F.struct("frequency", "item")))["item"].alias("items"))
         .selectExpr("name", "items", "unhex(sha2(to_json(items), 256)) AS content")
@@ -90,8 +92,10 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         )
         .where("x_size < y_size OR (x_size = y_size AND x < y)")
         .where(F.col("x_size") >= _ceil_times(F.col("y_size"), least))
+        .groupBy("x", "y", F.col("x_size").alias("size"))
+        .count()
+        .where((size <= _PAIRED_UP_TO) | (F.col("count") >= F.least(with_larger, F.lit(_AGREEING_SINGLES))))
         .select("x", "y")
-        .distinct()
     )
     for side in ("x", "y"):
         candidates = skew_join(candidates, sets.toDF(side, f"{side}_items", f"{side}_size"), side)
@@ -129,7 +133,7 @@ def _signatures(overlap: Column, singles: Column, pairs: Column) -> Column:
     def with_earlier_items(later: Column, position: Column) -> Column:
         return F.transform(F.slice("items", 1, position), lambda earlier: F.xxhash64(earlier, later))
 
-    single_hashes = F.transform(F.slice("items", 1, slack + 1), lambda item: F.xxhash64(item))
+    single_hashes = F.transform(F.slice("items", 1, slack + _AGREEING_SINGLES), lambda item: F.xxhash64(item))
     pair_hashes = F.flatten(F.transform(lead, with_earlier_items))
     none = F.array()
     return F.concat(F.when(singles, single_hashes).otherwise(none), F.when(pairs, pair_hashes).otherwise(none))

@@ -36,7 +36,7 @@ def effective_table_grants(spark: SparkSession, source: SourceInput) -> DataFram
         .distinct()
         .select(
             sources.ns.node("table", *LISTED_TABLE).alias("table_iri"),
-            F.posexplode(_scopes(sources.ns)).alias("level", "scope"),
+            F.posexplode(F.array(*_scopes(sources.ns))).alias("level", "scope"),
         )
     )
     return (
@@ -60,15 +60,8 @@ def reads_without_grant(spark: SparkSession, source: SourceInput) -> DataFrame:
         .agg(F.count_distinct(*STATEMENT).alias("statements"), F.max("event_time").alias("last_read"))
     )
     listed = sources["info_tables"].select(*LISTED_TABLE).distinct()
-    reads = materialize(
-        skew_join(per_table, listed, LISTED_TABLE, "left_semi").select(
-            F.col("user_id").alias("left"),
-            F.explode(_scopes(sources.ns)).alias("right"),
-            sources.ns.node("table", *LISTED_TABLE).alias("table_iri"),
-            "statements",
-            "last_read",
-        )
-    )
+    scopes = dict(zip(LEVELS, _scopes(sources.ns)))
+    reads = materialize(skew_join(per_table, listed, LISTED_TABLE, "left_semi")).withColumns(scopes)
 
     principals = (
         user_records(sources["user_directory"])
@@ -76,14 +69,14 @@ def reads_without_grant(spark: SparkSession, source: SourceInput) -> DataFrame:
         .select(F.col("id").alias("left"), ascii_lower("principal").alias("item"))
     )
     grantees = _read_grants(sources).select(F.col("scope").alias("right"), ascii_lower("grantee").alias("item"))
-    allowed = share_an_item(reads.select("left", "right").distinct(), principals.distinct(), grantees.distinct())
-    return (
-        skew_join(reads, allowed.withColumn("allowed", F.lit(1)), ["left", "right"], "left")
-        .groupBy(sources.ns.node("user", "left").alias("user_iri"), "table_iri", "statements", "last_read")
-        .agg(F.count("allowed").alias("allowing_levels"))
-        .where("allowing_levels = 0")
-        .drop("allowing_levels")
-    )
+    asked = reads.select(F.col("user_id").alias("left"), F.explode(F.array(*LEVELS)).alias("right"))
+    allowed = materialize(share_an_item(asked.distinct(), principals.distinct(), grantees.distinct()))
+
+    for level in reversed(LEVELS):
+        at_level = allowed.where(sources.ns.kind_of("right") == level).toDF("user_id", level)
+        reads = skew_join(reads, at_level, ["user_id", level], "left_anti")
+    user_iri = sources.ns.node("user", "user_id").alias("user_iri")
+    return reads.select(user_iri, F.col("table").alias("table_iri"), "statements", "last_read")
 
 
 def orphaned_assets(spark: SparkSession, source: SourceInput) -> DataFrame:
@@ -108,9 +101,9 @@ def orphaned_assets(spark: SparkSession, source: SourceInput) -> DataFrame:
     )
 
 
-def _scopes(ns: Namespace) -> Column:
+def _scopes(ns: Namespace) -> list[Column]:
     """The IRIs of a table, its schema and its catalog."""
-    return F.array(*(ns.node(level, *LISTED_TABLE[: 3 - depth]) for depth, level in enumerate(LEVELS)))
+    return [ns.node(level, *LISTED_TABLE[: 3 - depth]) for depth, level in enumerate(LEVELS)]
 
 
 def _read_grants(sources: Sources) -> DataFrame:

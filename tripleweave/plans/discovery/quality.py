@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import RDF_TYPE
-from tripleweave.operators.joins import key_hash, skew_join
+from tripleweave.operators.joins import bloom_filtered, key_hash, never_broadcast, skew_join
 from tripleweave.operators.similarity import similar_sets
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS, LINEAGE
 from tripleweave.sources import open_sources
 from tripleweave.sources.schemas import LISTED_TABLE
+from tripleweave.storage.scratch import Saved
 
 # The predicates of the default graph that a node should have at most one value for.
 SINGLE_VALUED = tuple(
@@ -27,11 +28,16 @@ def dangling_links(spark: SparkSession, source: GraphInput) -> DataFrame:
     """Find link targets that no source lists, such as dropped tables and removed users.
 
     Returns ``p, missing_iri`` and the number of different nodes that point there, as ``links``.
+
+    The missing targets are found first, so that only the few links to them are shuffled.
     """
-    graph = open_graph(spark, source)
-    targets = graph.links().groupBy("p", F.col("o").alias("missing_iri")).agg(F.count("*").alias("links"))
-    listed = graph.rows([RDF_TYPE]).selectExpr("s AS missing_iri").distinct()
-    return skew_join(targets, listed, "missing_iri", "left_anti").select("p", "missing_iri", "links")
+    graph, key = open_graph(spark, source), ["missing_iri"]
+    links = graph.links(repeats=True).withColumnRenamed("o", "missing_iri")
+    targets = Saved(links.select(key).distinct())
+    listed = bloom_filtered(graph.rows([RDF_TYPE]).select("s").toDF(*key), targets.rows, key, targets.count)
+    missing = Saved(skew_join(targets.rows, listed.distinct(), key, "left_anti"), replaces=targets)
+    dangling = skew_join(links, missing.broadcast_if_small(), key, "left_semi")
+    return dangling.groupBy("p", *key).agg(F.count_distinct("s").alias("links"))
 
 
 def conflicting_values(
@@ -61,7 +67,7 @@ def graph_class_summary(spark: SparkSession, source: GraphInput) -> DataFrame:
     classes = graph.triples([RDF_TYPE]).selectExpr("s", "o AS class_iri")
     class_size = F.max(F.when(F.col("p") == RDF_TYPE, F.col("instances_with"))).over(Window.partitionBy("class_iri"))
     return (
-        skew_join(values, classes, "s")
+        skew_join(values, never_broadcast(classes), "s")
         .groupBy("class_iri", "p")
         .agg(F.count("*").alias("instances_with"), F.sum("count").alias("triples"), F.max("count").alias("max_values"))
         .select("class_iri", "p", class_size.alias("instances"), "instances_with", "triples", "max_values")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.operators.patterns import A, ANY, Inverse, Position, exists, follow_path, join, match, optional
+from tripleweave.operators.joins import never_broadcast
+from tripleweave.operators.patterns import A, ANY, Inverse, Position, exists, follow_path, join, match
 from tripleweave.operators.ranking import top_per_key
 from tripleweave.operators.similarity import repeated_pairs
 from tripleweave.plans.discovery.browse import TABLE_PLACES
@@ -24,7 +25,8 @@ def catalog_read_usage(spark: SparkSession, source: GraphInput) -> DataFrame:
     catalogs. Returns ``catalog_iri, catalog_name, user_count, query_count, table_count``.
     """
     graph = open_graph(spark, source)
-    reads = match(graph, ("?query", "queryReadTable", "?table_iri"), ("?query", "executedBy", "?user"))
+    users = never_broadcast(match(graph, ("?query", "executedBy", "?user")))
+    reads = join(match(graph, ("?query", "queryReadTable", "?table_iri")), users)
     places = match(graph, *TABLE_PLACES, ("?catalog_iri", "catalogName", "?catalog_name"))
     return (
         join(reads, places)
@@ -68,14 +70,14 @@ def compute_usage(spark: SparkSession, source: GraphInput) -> DataFrame:
     Returns ``compute_iri, kind, query_count, user_count, table_count``.
     """
     graph = open_graph(spark, source)
-    ran_on = ("?query", "queryCompute", "?compute_iri")
+    ran_on = never_broadcast(match(graph, ("?query", "queryCompute", "?compute_iri")))
     statements = (
-        optional(match(graph, ran_on), graph, ("?query", "executedBy", "?user"))
+        join(ran_on, match(graph, ("?query", "executedBy", "?user")), "left")
         .groupBy("compute_iri")
         .agg(F.count_distinct("query").alias("query_count"), F.count_distinct("user").alias("user_count"))
     )
     tables = (
-        match(graph, ran_on, ("?query", _STATEMENT_TABLES, "?table"))
+        join(ran_on, match(graph, ("?query", _STATEMENT_TABLES, "?table")))
         .groupBy("compute_iri")
         .agg(F.count_distinct("table").alias("table_count"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripleweave.operators.joins import skew_join
+from tripleweave.operators.joins import never_broadcast, skew_join
 from tripleweave.sources import Sources
 from tripleweave.sources.schemas import LISTED_TABLE, SOURCE_TABLE, STATEMENT, TARGET_TABLE
 
@@ -40,7 +40,7 @@ def user_reads(sources: Sources, *statement_columns: str) -> DataFrame:
         .select(*STATEMENT, F.col("executed_by_user_id").alias("user_id"), *statement_columns)
         .where("user_id IS NOT NULL")
     )
-    return skew_join(reads, statements.distinct(), STATEMENT)
+    return skew_join(reads, never_broadcast(statements.distinct()), STATEMENT)
 
 
 def all_set(*columns: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripleweave.storage.files import SharedPath
 
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,8 +61,11 @@ class Saved:
             replaces.release()
 
     def broadcast_if_small(self) -> DataFrame:
-        """``rows``, marked for broadcast if at most ``BROADCAST_ROWS`` were counted; else a join shuffles them."""
-        return F.broadcast(self.rows) if self.count <= BROADCAST_ROWS else self.rows
+        """``rows`` as the smaller side of a join: broadcast up to ``BROADCAST_ROWS``, shuffled beyond.
+
+        Either way Spark cannot mistake the other side for small, as it may one unnested from compact files.
+        """
+        return self.rows.hint("broadcast" if self.count <= BROADCAST_ROWS else "merge")
 
     def release(self) -> None:
         """Remove the folder that this object wrote; ``rows`` cannot be read afterwards."""
