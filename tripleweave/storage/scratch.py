@@ -4,30 +4,31 @@ Writing a step out cuts its lineage and lets it survive the loss of any executor
 carries its true size, which is what Spark checks before it broadcasts a side of a later join.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripleweave.storage.files import SharedPath
 
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 16 * 2**20
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session may leave it unset and use its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripleweave-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/tripleweave-scratch"
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -41,31 +42,40 @@ _scope: ContextVar[set["Saved"] | None] = ContextVar("scratch_scope", default=No
 class Saved:
     """A DataFrame written to a new shared folder, with figures gathered during that same write.
 
-    ``rows`` reads it back, ``count`` is its number of rows, and ``metrics`` holds the value of every
-    aggregate passed by keyword. In a loop, ``replaces`` releases the previous step once this one is safe.
+    ``rows`` reads it back, ``count`` is its number of rows, ``bytes`` their size in memory, and ``metrics``
+    holds the value of every aggregate passed by keyword. In a loop, ``replaces`` releases the previous step
+    once this one is safe.
     """
 
     def __init__(self, rows: DataFrame, replaces: "Saved | None" = None, **metrics: Column):
         spark, observation = rows.sparkSession, Observation()
         folder = new_folder(spark)
-        self._own_folder, self._unreleased = SharedPath(spark, folder), _scope.get()
-        if self._unreleased is not None:
-            self._unreleased.add(self)
+        self._own_folder = SharedPath(spark, folder)
+        self.belong_to(_scope.get())
 
         aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
-        rows.observe(observation, F.expr("count(*) AS _count"), *aggregates).write.parquet(folder)
+        size = F.expr(f"coalesce(sum({_bytes_of('', rows.schema)}), 0) AS _bytes")
+        with _discarding_shuffle_files(spark):
+            rows.observe(observation, F.expr("count(*) AS _count"), size, *aggregates).write.parquet(folder)
         self.metrics = dict(observation.get)
         self.count: int = self.metrics.pop("_count")
+        self.bytes: int = self.metrics.pop("_bytes")
         self.rows = spark.read.schema(rows.schema).parquet(folder)
         if replaces:
             replaces.release()
 
     def broadcast_if_small(self) -> DataFrame:
-        """``rows`` as the smaller side of a join: broadcast up to ``BROADCAST_ROWS``, shuffled beyond.
+        """``rows`` as the smaller side of a join: broadcast up to ``BROADCAST_BYTES``, shuffled beyond.
 
         Either way Spark cannot mistake the other side for small, as it may one unnested from compact files.
         """
-        return self.rows.hint("broadcast" if self.count <= BROADCAST_ROWS else "merge")
+        return self.rows.hint("broadcast" if self.bytes <= BROADCAST_BYTES else "merge")
+
+    def belong_to(self, unreleased: set["Saved"] | None) -> None:
+        """Join the results that a scope releases when it ends."""
+        self._unreleased = unreleased
+        if unreleased is not None:
+            unreleased.add(self)
 
     def release(self) -> None:
         """Remove the folder that this object wrote; ``rows`` cannot be read afterwards."""
@@ -80,16 +90,49 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Callable[[Saved], Saved]]:
     """On leaving the block, release all that was saved inside it.
 
-    A job's lazy result may read what the job saved, so store or collect it inside the block too.
+    A job's lazy result may read what the job saved, so store or collect it inside the block too. The block is
+    given a function that exempts one saved result and hands it to the enclosing scope, if there is one.
     """
-    unreleased: set[Saved] = set()
+    enclosing, unreleased = _scope.get(), set()
+
+    def keep(saved: Saved) -> Saved:
+        unreleased.discard(saved)
+        saved.belong_to(enclosing)
+        return saved
+
     token = _scope.set(unreleased)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for saved in list(unreleased):
             saved.release()
+
+
+@contextmanager
+def _discarding_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles of a write as soon as it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for about how much memory ``value`` takes; the empty name stands for the whole row."""
+    if isinstance(data_type, StructType):
+        prefix = f"{value}." if value else ""
+        fields = (_bytes_of(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in data_type)
+        return " + ".join(["16L", *fields])
+    if isinstance(data_type, ArrayType):
+        element = _bytes_of("element", data_type.elementType)
+        if element.isdigit():
+            return f"coalesce(16 + {element}L * array_size({value}), 8)"
+        return f"coalesce(aggregate({value}, 16L, (total, element) -> total + {element}), 8)"
+    return f"coalesce(8 + octet_length({value}), 8)" if isinstance(data_type, StringType | BinaryType) else "8"
