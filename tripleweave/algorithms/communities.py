@@ -13,16 +13,12 @@ from tripleweave.storage.scratch import Saved
 # Share of the nodes that may move in one pass. If all did, neighbours could keep swapping places.
 _MOVING_PERCENT = 75
 
-# A community with more than this share of all edge ends merges only by mutual choice. Joining a whole
-# chain of choices at once would cost it more modularity than it gains.
-_LARGE_SHARE = 0.02
-
 
 def modular_communities(graph: NumberedGraph, tolerance: float = 0.03) -> DataFrame:
     """Give every ``node`` of an undirected graph, listed one edge per pair, its community's ``label``.
 
     Each level merges communities with their best neighbour and then lets single nodes correct their
-    place. That goes on while modularity rises and merging could still add more than ``tolerance``. Only
+    place. That goes on while modularity rises and either move could still add more than ``tolerance``. Only
     neighbours ever join, and all ties are broken by hashes, so the result is repeatable.
     """
     if not graph.edge_count:
@@ -31,17 +27,19 @@ def modular_communities(graph: NumberedGraph, tolerance: float = 0.03) -> DataFr
     labels = Saved(degrees.withColumn("label", F.col("node")))
     pairs = _community_pairs(graph, labels.rows)
     for level in count():
-        if pairs.metrics["headroom"] <= tolerance:
-            break
-        proposal = Saved(_merge_with_best_neighbours(labels.rows, pairs.rows))
-        if level > 0:
-            proposal = Saved(_move_single_nodes(graph, proposal.rows, level), replaces=proposal)
+        can_merge = pairs.metrics["headroom"] > tolerance
+        proposal = _merge_with_best_neighbours(labels.rows, pairs.rows, 2.0 * graph.edge_count) if can_merge else None
+        if level > 0 or not proposal:
+            proposal = Saved(_move_single_nodes(graph, (proposal or labels).rows, level), replaces=proposal)
         modularity, pairs = pairs.metrics["modularity"], _community_pairs(graph, proposal.rows, replaces=pairs)
-        if pairs.metrics["modularity"] <= modularity + 1e-9:
+        gained = pairs.metrics["modularity"] - modularity
+        if gained <= 1e-9:
             proposal.release()
             break
         labels.release()
         labels = proposal
+        if not can_merge and gained <= tolerance:
+            break
     pairs.release()
     return labels.rows.select("node", "label")
 
@@ -79,23 +77,57 @@ def _community_pairs(graph: NumberedGraph, labels: DataFrame, replaces: Saved |
     )
 
 
-def _merge_with_best_neighbours(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Follow choices of a best neighbour to the two communities that choose each other, and merge into those.
+def _merge_with_best_neighbours(labels: DataFrame, pairs: DataFrame, ends: float) -> Saved:
+    """Merge the communities whose choices of a best neighbour lead to the same two that choose each other.
 
-    Affinity rises along the way, so it is short: two doublings reach the end of nearly all.
+    What pays between two neighbours may not pay in such a crowd. A community therefore joins all the rest of it
+    only if that keeps over half of the gain that it chose; otherwise it leads a group of those that chose it.
     """
     choices = (
         pairs.where("src != dst AND gain > 0")
         .selectExpr("*", "stack(2, src, src_share, dst, dst, dst_share, src) AS (label, share, ahead)")
         .groupBy("label", "share")
-        .agg(F.max_by("ahead", F.struct("affinity", F.xxhash64("src", "dst"))).alias("ahead"))
-        .withColumn("pair", F.least("label", "ahead"))
+        .agg(F.max_by(F.struct("ahead", "gain"), F.struct("affinity", F.xxhash64("src", "dst"))).alias("best"))
+        .select("label", "share", "best.*")
+    )
+    chosen = skew_join(choices, choices.selectExpr("label AS ahead", "ahead AS further"), "ahead").selectExpr(
+        "label",
+        "share",
+        "gain",
+        "further = label AS is_mutual",
+        "if(further = label, least(label, ahead), ahead) AS ahead",
+    )
+    crowds = _follow_choices(chosen)
+
+    members = crowds.rows.select("label", "leader")
+    inside = relabel(pairs.where("src != dst"), members.toDF("node", "label")).where("src_label = dst_label")
+    links = (
+        inside.selectExpr("explode(array(src, dst)) AS label", "links")
+        .groupBy("label")
+        .agg(F.sum("links").alias("links"))
+    )
+    shares = crowds.rows.groupBy("leader").agg(F.sum("share").alias("crowd_share"))
+    pays = f"is_mutual OR 2 * (links / {ends} - share * (crowd_share - share)) > gain / 2"
+    groups = _follow_choices(
+        skew_join(crowds.rows.join(links, "label"), shares, "leader").selectExpr(
+            "label", f"if({pays}, ahead, label) AS ahead"
+        )
     )
-    for _ in range(2):
-        onward = choices.selectExpr("label AS ahead", "ahead AS further", "pair")
-        choices = skew_join(choices.drop("pair"), onward, "ahead").drop("ahead").withColumnRenamed("further", "ahead")
-    merging = choices.where(f"ahead = label OR share <= {_LARGE_SHARE}")
-    return skew_join(labels, merging, "label", "left").selectExpr("node", "degree", "coalesce(pair, label) AS label")
+    crowds.release()
+    merged = skew_join(labels, groups.rows, "label", "left")
+    return Saved(merged.selectExpr("node", "degree", "coalesce(leader, label) AS label"), replaces=groups)
+
+
+def _follow_choices(choices: DataFrame) -> Saved:
+    """Add the ``leader`` at the end of each chain from ``label`` to ``ahead``; a leader is ahead of itself."""
+    state = Saved(choices.withColumn("leader", F.col("ahead")))
+    while True:
+        jumped, onward = state.rows, state.broadcast_if_small().selectExpr("label AS via", "leader")
+        for _ in range(3):
+            jumped = jumped.drop("via").withColumnRenamed("leader", "via").join(onward, "via")
+        state = Saved(jumped, replaces=state, moving=F.expr("count_if(leader != via)"))
+        if not state.metrics["moving"]:
+            return state
 
 
 def _move_single_nodes(graph: NumberedGraph, labels: DataFrame, level: int) -> DataFrame:
