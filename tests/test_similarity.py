@@ -71,8 +71,9 @@ def test_large_sets_exactly_on_the_threshold_that_differ_in_their_rarest_items(s
     )
 
 
-def test_items_that_every_set_holds_bring_no_candidates(spark, pairs_formed):
-    common = ", ".join(f"'common{number}'" for number in range(10))
-    items = f"explode(array({common}, concat('x', id), concat('y', id))) AS item"
-    assert similar_sets(spark.range(3_000).selectExpr("string(id) AS name", items), 0.8).isEmpty()
-    assert pairs_formed[0] < 10 * 3_000
+@pytest.mark.parametrize(("size", "own"), [(12, 2), (51, 10), (300, 40)])
+def test_items_that_every_set_holds_bring_no_candidates(spark, pairs_formed, size, own):
+    places = spark.range(2_000).selectExpr("string(id) AS name", f"explode(sequence(1, {size})) AS place")
+    members = places.selectExpr("name", f"concat(place, ' of ', if(place <= {own}, name, 'all')) AS item")
+    assert similar_sets(members, 0.8).isEmpty()
+    assert pairs_formed[0] <= own * 2_000

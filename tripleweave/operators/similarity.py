@@ -11,11 +11,6 @@ from tripleweave.storage.scratch import Saved, materialize
 # A group with more items than this is wide.
 _WIDE_GROUP = 32
 
-# Sets up to this size are found through pairs of items; larger ones would have too many such pairs, and
-# are found through single items, of which they must agree on _AGREEING_SINGLES to be compared.
-_PAIRED_UP_TO = 50
-_AGREEING_SINGLES = 10
-
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
     """Find the items that share at least two groups, from distinct rows ``group, item``.
@@ -63,8 +58,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     Returns the names ``a, b`` with ``a < b``, the number of items ``shared``, and ``jaccard``.
 
     Equal sets are first collapsed into one. With items ordered from rare to common, two similar sets must
-    agree on several of their first items (prefix filtering; Xiao et al. 2008, Wang et al. 2012), so items
-    that nearly every set holds never bring two sets together. Candidates are then compared exactly.
+    agree on one of their first items, early enough for the rest to make up the overlap (prefix, length and
+    position filters; Xiao et al. 2008). Items that nearly every set holds thus bring together only sets that
+    consist of little else. Candidates are then compared exactly.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
@@ -82,20 +78,20 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     # A set shares at least these many items with a partner that is no smaller, and with any partner.
     size = F.col("size")
     with_larger, with_any = _ceil_times(size, 2 * least / (1 + least)), _ceil_times(size, least)
-    as_smaller = _signatures(with_larger, singles=size > _PAIRED_UP_TO, pairs=size <= _PAIRED_UP_TO)
-    as_larger = _signatures(with_any, singles=size > _PAIRED_UP_TO, pairs=with_any <= _PAIRED_UP_TO)
-    candidates = (
-        grid_join(
-            sets.select(F.explode(as_smaller), "content", "size").toDF("signature", "x", "x_size"),
-            sets.select(F.explode(as_larger), "content", "size").toDF("signature", "y", "y_size"),
-            "signature",
+
+    def prefixes(overlap: Column, side: str) -> DataFrame:
+        """Each of a set's first items, with the number of items from there to its end."""
+        first = sets.select("content", "size", F.posexplode(F.slice("items", 1, (size - overlap + 1).cast("int"))))
+        return first.selectExpr(
+            "xxhash64(col) AS item", f"content AS {side}", f"size AS {side}_size", f"size - pos AS {side}_rest"
         )
+
+    candidates = (
+        grid_join(prefixes(with_larger, "x"), prefixes(with_any, "y"), "item")
         .where("x_size < y_size OR (x_size = y_size AND x < y)")
-        .where(F.col("x_size") >= _ceil_times(F.col("y_size"), least))
-        .groupBy("x", "y", F.col("x_size").alias("size"))
-        .count()
-        .where((size <= _PAIRED_UP_TO) | (F.col("count") >= F.least(with_larger, F.lit(_AGREEING_SINGLES))))
+        .where(F.least("x_rest", "y_rest") >= _ceil_times(F.col("x_size") + F.col("y_size"), least / (1 + least)))
         .select("x", "y")
+        .distinct()
     )
     for side in ("x", "y"):
         candidates = skew_join(candidates, sets.toDF(side, f"{side}_items", f"{side}_size"), side)
@@ -120,20 +116,3 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 def _ceil_times(count: Column, share: Fraction) -> Column:
     """``ceil(count * share)`` in whole numbers, so that a set exactly on the threshold is kept."""
     return F.call_function("div", count * share.numerator + (share.denominator - 1), F.lit(share.denominator))
-
-
-def _signatures(overlap: Column, singles: Column, pairs: Column) -> Column:
-    """Hashes of which a set shares one with each partner that has ``overlap`` items in common with it.
-
-    A null is appended to every set, so that sets with one item in common have a second to agree on.
-    """
-    slack = (F.col("size") - overlap).cast("int")
-    lead = F.slice(F.array_append("items", F.lit(None).cast("string")), 1, slack + 2)
-
-    def with_earlier_items(later: Column, position: Column) -> Column:
-        return F.transform(F.slice("items", 1, position), lambda earlier: F.xxhash64(earlier, later))
-
-    single_hashes = F.transform(F.slice("items", 1, slack + _AGREEING_SINGLES), lambda item: F.xxhash64(item))
-    pair_hashes = F.flatten(F.transform(lead, with_earlier_items))
-    none = F.array()
-    return F.concat(F.when(singles, single_hashes).otherwise(none), F.when(pairs, pair_hashes).otherwise(none))
