@@ -1,8 +1,9 @@
 """Suggesting who owns a table from its place in the graph.
 
 A table belongs to several circles: its schema, its catalog, the tables that share a writer or a user
-with it, and so on. A circle speaks for its commonest owner and for every owner with a real share of its
-labelled tables; the schema's own owner and the accounts of the flows that write it are nominated too. A
+with it, and so on. Each kind of circle nominates the commonest owner of the table's most united circle of
+that kind; the schema's own owner and the accounts of the flows that write the table are nominated too.
+Every nominee is then credited with their true share, however small, in each of the table's circles. A
 logistic regression learns what each kind of evidence is worth from the labelled tables, each of which
 is judged with its own label taken out of the counts.
 """
@@ -33,9 +34,6 @@ CIRCLES = {
     "user": [Inverse(("queryReadTable", "queryWriteTable")), "executedBy"],
 }
 
-# To this model, owning less than this share of a circle says nothing about its other tables.
-REAL_SHARE = 0.15
-
 _CIRCLE = ["kind", "circle"]
 
 # The nominee's best share in each kind of circle, their tables in the schema, and their direct roles.
@@ -98,26 +96,33 @@ def _nominations(graph: Graph, labels: DataFrame) -> DataFrame:
     members = union_all(circle.toDF("table_iri", *_CIRCLE) for circle in circles)
     members = materialize(skew_join(members, labels, "table_iri"))
 
-    votes = members.dropna().groupBy(*_CIRCLE, F.col("label").alias("nominee")).agg(F.count("*").alias("votes"))
+    votes = materialize(
+        members.dropna().groupBy(*_CIRCLE, F.col("label").alias("nominee")).agg(F.count("*").alias("votes"))
+    )
     totals = votes.groupBy(*_CIRCLE).agg(
-        F.sum("votes").alias("size"), F.expr("min_by(nominee, (-votes, nominee)) AS commonest")
+        F.sum("votes").alias("size"),
+        F.max("votes").alias("most_votes"),
+        F.expr("min_by(nominee, (-votes, nominee)) AS commonest"),
     )
-    backed = skew_join(votes, totals, _CIRCLE).where(f"nominee = commonest OR votes >= {REAL_SHARE} * (size - 1)")
-    others = {"votes": F.expr("votes - int(nominee <=> label)"), "size": F.expr("size - int(label IS NOT NULL)")}
+    others = F.expr("coalesce(size, 0) - int(label IS NOT NULL)")
+    members = materialize(skew_join(members, totals, _CIRCLE, "left").withColumn("size", others))
+
     voted = (
-        skew_join(members, backed, _CIRCLE)
-        .withColumns(others)
-        .where(f"votes > 0 AND (nominee = commonest OR votes >= {REAL_SHARE} * size)")
-        .withColumn("share", F.expr("votes / (size + 1)"))
+        members.withColumn("support", F.expr("(most_votes - int(commonest <=> label)) / (size + 1)"))
+        .where("support > 0")
+        .groupBy("table_iri", "kind")
+        .agg(F.expr("min_by(commonest, (-support, commonest)) AS nominee"))
     )
-
     # An account that a circle is named after is nominated as well, if it owns some other table.
     owners = labels.groupBy(F.col("label").alias("nominee")).count()
     named = members.where("kind IN ('schema_owner', 'flow_account')").withColumn("nominee", F.col("circle"))
     named = skew_join(named, owners, "nominee").where("count > int(nominee <=> label)")
+    nominees = union_all(rows.select("table_iri", "nominee") for rows in (voted, named)).distinct()
 
     return (
-        voted.unionByName(named.withColumn("share", F.lit(0.0)), allowMissingColumns=True)
+        skew_join(skew_join(members, nominees, "table_iri"), votes, [*_CIRCLE, "nominee"], "left")
+        .withColumn("votes", F.expr("coalesce(votes, 0) - int(nominee <=> label)"))
+        .withColumn("share", F.expr("votes / (size + 1)"))
         .groupBy("table_iri", "label", "nominee")
         .agg(
             F.expr("bool_or(kind = 'schema' AND nominee = commonest) AS commonest_in_schema"),
