@@ -108,14 +108,22 @@ def test_a_reach_larger_than_the_sketch_is_close_and_settles_on_a_cycle(spark):
     assert reach == pytest.approx(dict.fromkeys([-1, -2, -3], 12_002), rel=0.1)
 
 
-def test_there_is_no_depth_limit(spark):
+def test_a_deep_walk_has_no_limit_and_writes_in_proportion_to_its_result(spark, monkeypatch):
+    steps = []
+
+    def recording(*arguments, **metrics):
+        steps.append(Saved(*arguments, **metrics))
+        return steps[-1]
+
+    monkeypatch.setattr(propagation, "Saved", recording)
     edges = constant_table(spark, chain([*range(110), 0]), "src int, dst int")
     reached = hop_counts(edges, constant_table(spark, [(0,)], "node int"))
     assert_same_rows(reached, [(hops % 110, hops) for hops in range(1, 111)])
+    assert len(steps) > 15 and sum(step.count for step in steps) < 2.5 * 110
 
 
 def test_a_large_state_takes_single_hops_to_the_same_result(spark, monkeypatch):
-    monkeypatch.setattr(propagation, "STRIDE_ROWS", 1)
+    monkeypatch.setattr(propagation, "STRIDE_BYTES", 1)
     following = successors(GRAPHS["tangled"])
     edges = constant_table(spark, GRAPHS["tangled"], "src int, dst int")
     assert_same_rows(

@@ -10,9 +10,9 @@ from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved
 
 # The most hops between two checkpoints. Between them a walk cannot tell which nodes are settled and may
-# carry the whole state along, so a large state takes only as many hops as keep that within STRIDE_ROWS.
+# carry the whole state along, so a large state takes only as many hops as keep that within STRIDE_BYTES.
 STRIDE = 6
-STRIDE_ROWS = 6_000_000
+STRIDE_BYTES = 256 * 2**20
 
 Combine = Callable[[Column], Column]
 
@@ -46,24 +46,38 @@ def propagate(
     The arguments are those of :func:`waves`; ``combine`` must not care about repeats, as ``min`` does not.
     Only nodes whose value the last hop changed pass it on, so cycles end; self-loops are ignored. ``edges``
     is read many times and should be stored.
+
+    A step writes only the values that it improved. Those steps are folded together whenever they have grown
+    fourfold, so what is written in all follows the size of the result and not the depth of the graph.
     """
-    value, is_last = F.col("value"), F.col("is_last")
-    changed = ~combine(value).eqNullSafe(combine(F.when(~is_last, value)))
+    value, age = F.col("value"), F.col("age")
     edges = edges.where("src != dst")
-    state, saved, hops = seeds.withColumn("changed", F.lit(True)), None, 2
+
+    def aged(parts: Sequence[DataFrame], steps_ago: int) -> list[DataFrame]:
+        return [part.select(*by, "node", "value", F.lit(steps_ago).alias("age")) for part in parts]
+
+    def beats(older: Column) -> Column:
+        return ~combine(value).eqNullSafe(combine(F.when(older, value)))
+
+    def folded(steps: Sequence[Saved]) -> DataFrame:
+        return union_all(aged([step.rows for step in steps], 2)).groupBy(*by, "node").agg(combine(value).alias("value"))
+
+    steps, unsaved, frontier, hops = [], [seeds], seeds, 2
     while True:
-        *earlier, last = waves(state.where("changed"), edges, offer, combine, hops, by)
-        merged = (
-            union_all([state.drop("changed"), *earlier])
-            .withColumn("is_last", F.lit(False))
-            .unionByName(last.withColumn("is_last", F.lit(True)))
-            .groupBy(*by, "node")
-            .agg(combine(value).alias("value"), changed.alias("changed"))
+        *earlier, last = waves(frontier, edges, offer, combine, hops, by)
+        known = aged([step.rows for step in steps], 2) + aged(unsaved + earlier, 1) + aged([last], 0)
+        merged = union_all(known).groupBy(*by, "node").agg(
+            combine(value).alias("value"), beats(age > 1).alias("improved"), beats(age > 0).alias("is_frontier")
         )
-        saved = Saved(merged, replaces=saved, changed=F.count_if("changed"))
-        if not saved.metrics["changed"]:
-            return saved.rows.drop("changed")
-        state, hops = saved.rows, min(max(STRIDE_ROWS // saved.count, 1), STRIDE)
+        fold = len(steps) > 1 and sum(step.bytes for step in steps) > 4 * steps[0].bytes
+        step = Saved(merged if fold else merged.where("improved"), frontier=F.count_if("is_frontier"))
+        while fold and steps:
+            steps.pop().release()
+        steps.append(step)
+        if not step.metrics["frontier"]:
+            return folded(steps) if len(steps) > 1 else step.rows.select(*by, "node", "value")
+        unsaved, frontier = [], step.rows.where("is_frontier").select(*by, "node", "value")
+        hops = min(max(STRIDE_BYTES // sum(step.bytes for step in steps), 1), STRIDE)
 
 
 def hop_counts(

@@ -110,10 +110,14 @@ def trace_in_time_order(
     """
     sources, incident = open_sources(spark, source), wall_time(incident_time)
     later = feeds(sources, "event_time").where(F.col("event_time") >= incident)
-    edges = Saved(later.withColumnRenamed("event_time", "time"))
-    affected = earliest_arrivals(edges.rows, tables_of_type(sources, table_type).withColumn("time", incident))
+    network = NumberedGraph(later.withColumnRenamed("event_time", "time").where("src != dst"))
+    starts = materialize(tables_of_type(sources, table_type)).withColumn("time", incident)
+    start_ids = skew_join(network.nodes, starts.toDF("name", "time"), "name").drop("name")
+    # No record can make a start affected any earlier.
+    edges = Saved(skew_join(network.edges, start_ids.selectExpr("node AS dst"), "dst", "left_anti"))
+    arrivals = earliest_arrivals(edges.rows, start_ids).join(start_ids, "node", "left_anti")
     edges.release()
-    return affected.toDF("table_iri", "affected_at")
+    return starts.union(network.with_names(arrivals, "node")).toDF("table_iri", "affected_at")
 
 
 def lineage_shortest_paths(spark: SparkSession, source: SourceInput, table_type: str = "FOREIGN") -> DataFrame:
