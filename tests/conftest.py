@@ -7,7 +7,7 @@ import pytest
 
 from tests.platforms import awkward_platform, write_sources
 from tripleweave.session import build_session
-from tripleweave.storage.versions import VersionedFolder
+from tripleweave.storage.batches import BatchTable
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,21 +65,21 @@ def folder(request) -> str:
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """A block in which the run is expected to die at its n-th commit, just before or just after making it."""
+    """A block in which the run is expected to die at its n-th batch, just before or just after storing it."""
 
     @contextmanager
     def stopping(number: int, after_committing: bool = False):
-        commits, commit = count(1), VersionedFolder.commit
+        commits, commit = count(1), BatchTable.append
 
-        def dying(folder):
+        def dying(*arguments, **options):
             is_due = next(commits) == number
             if after_committing or not is_due:
-                commit(folder)
+                commit(*arguments, **options)
             if is_due:
                 raise RuntimeError("stopped by the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(VersionedFolder, "commit", dying)
+            patch.setattr(BatchTable, "append", dying)
             yield
 
     return stopping

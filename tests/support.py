@@ -1,5 +1,6 @@
 """Helpers that the tests share."""
 
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -80,6 +81,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for the length of a block, which must neither open nor change them."""
+    originals = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert originals
+
+    def overwrite(file: Path, content: bytes) -> None:
+        file.write_bytes(content)
+        os.utime(file, ns=(originals[file][1],) * 2)
+
+    for file, (content, _) in originals.items():
+        overwrite(file, bytes(len(content)))
+    yield
+    for file, (content, _) in originals.items():
+        assert file.read_bytes() == bytes(len(content))
+        overwrite(file, content)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

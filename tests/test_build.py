@@ -4,8 +4,17 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from tests.platforms import lineage_row, write_sources
-from tests.support import B, assert_matches_sql, assert_same_rows, configured, local_path, sql_rows, triple_table
+from tests.platforms import awkward_platform, lineage_row, write_rows, write_sources
+from tests.support import (
+    B,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    local_path,
+    sql_rows,
+    triple_table,
+    unreadable,
+)
 from tripleweave.operators.dictionary import decode_triples
 from tripleweave.operators.mapping import SPO, TRIPLE
 from tripleweave.operators.patterns import A, Literal, match
@@ -18,7 +27,7 @@ from tripleweave.plans.build.graph import (
     read_graph_by_predicate,
     store_graph_by_predicate,
 )
-from tripleweave.plans.build.refresh import RefreshableGraph, refresh_graph
+from tripleweave.plans.build.refresh import EVENT_LOGS, RefreshableGraph, refresh_graph
 from tripleweave.plans.build.validation import validate_graph, validate_sources
 from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS
 from tripleweave.plans.reasoning.entailment import entail_graph
@@ -120,8 +129,8 @@ def test_encoded_triples_decode_to_the_graph(spark, folder, tmp_path):
 def test_a_second_export_replaces_the_first(spark, small, awkward, tmp_path):
     export_ntriples(spark, small, str(tmp_path))
     export_ntriples(spark, awkward, str(tmp_path), compression="gzip")
-    current = VersionedFolder(spark, f"{tmp_path}/ntriples").current()
-    assert_matches_sql(read_lines(spark, current), awkward, "export_ntriples")
+    everything = spark.read.option("recursiveFileLookup", "true").text(f"{tmp_path}/ntriples", lineSep="\n")
+    assert_matches_sql(everything.toDF("line"), awkward, "export_ntriples")
 
 
 def test_an_export_can_include_the_ontology(spark, empty):
@@ -131,11 +140,12 @@ def test_an_export_can_include_the_ontology(spark, empty):
 def test_changes_lead_from_the_old_graph_to_the_new(spark, folder, tmp_path):
     retained = {"table_lineage": "event_time >= '2026-01-15'", "query_history": "start_time >= '2026-01-15'"}
     old, new = (set(sql_rows(folder, "build_graph", **filters)) for filters in (BEFORE_CUTOFF, retained))
+    export_graph_changes(spark, folder, str(tmp_path), last_build="2026-02-01")
     changes = export_graph_changes(spark, folder, str(tmp_path))
     assert old - new and new - old
     assert_same_rows(changes, [(*row, "added" if row in new else "removed") for row in old ^ new])
 
-    current = VersionedFolder(spark, f"{tmp_path}/graph_changes").current()
+    current = tmp_path / "graph_changes"
     for kind in ("added", "removed"):
         assert_same_rows(read_lines(spark, f"{current}/{kind}"), to_ntriples(changes.where(f"change_kind = '{kind}'")))
 
@@ -144,7 +154,7 @@ def test_a_refresh_equals_a_rebuild_even_when_stopped_or_repeated(spark, folder,
     earlier = set(sql_rows(folder, "build_graph", **BEFORE_CUTOFF))
     with stop_at_commit(2):
         refresh_graph(spark, folder, str(tmp_path))
-    stored = RefreshableGraph(VersionedFolder(spark, f"{tmp_path}/refreshed_graph")).read()
+    stored = RefreshableGraph(spark, f"{tmp_path}/refreshed_graph").read()
     assert_same_rows(stored.select(*TRIPLE), earlier)
 
     expected = [(*row, row not in earlier) for row in sql_rows(folder, "distinct_triples")]
@@ -152,14 +162,22 @@ def test_a_refresh_equals_a_rebuild_even_when_stopped_or_repeated(spark, folder,
         assert_same_rows(refresh_graph(spark, folder, str(tmp_path)), expected)
 
 
-def test_log_rows_can_be_merged_in_any_order(spark, awkward, tmp_path):
-    sources = Sources.from_folder(spark, awkward)
+def test_a_later_refresh_takes_in_late_rows_and_changed_listings(spark, awkward, tmp_path):
+    final, folder, output = awkward_platform(seed=1), tmp_path / "sources", tmp_path / "output"
+
+    def deliver(half, listings):
+        for source, rows in listings.items():
+            if source in EVENT_LOGS:
+                write_rows(folder / f"{source}.parquet" / f"part {half}.parquet", source, final[source][half::2])
+            else:
+                write_rows(folder / f"{source}.parquet", source, rows)
 
-    def third(number):
-        return sources.replace(**{log: sources[log].where(f"pmod(xxhash64(*), 3) = {number}") for log in LOG_TIMES})
+    deliver(0, awkward_platform(seed=2))
+    before = {row[:4] for row in refresh_graph(spark, folder, str(output)).collect()}
+    deliver(1, final)
+    arrived, _ = RefreshableGraph(spark, f"{output}/refreshed_graph").unmerged(Sources.from_folder(spark, str(folder)))
+    assert arrived["table_lineage"].count() == len(final["table_lineage"][1::2])
 
-    graph = RefreshableGraph(VersionedFolder(spark, str(tmp_path)))
-    graph.load(third(0))
-    for number in (2, 1):
-        graph.merge(third(number), label=f"third {number}")
-    assert_same_rows(graph.read().select(*TRIPLE), sql_rows(awkward, "distinct_triples"))
+    with unreadable(output.glob("**/part=events/*.parquet")):
+        refreshed = refresh_graph(spark, folder, str(output), cutoff="2026-04-01")
+    assert_same_rows(refreshed, [(*row, row not in before) for row in sql_rows(awkward, "distinct_triples")])

@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, configured, physical_plan
-from tripleweave.operators import joins
 from tripleweave.operators.changelog import join_as_of, latest_per_key
 from tripleweave.operators.frames import constant_table
-from tripleweave.operators.joins import bloom_filtered, grid_join, share_an_item, skew_join
+from tripleweave.operators.joins import grid_join, share_an_item, skew_join
 from tripleweave.operators.ranking import rank_per_key, top_per_key
 
 # Limits so low that a few thousand rows are treated the way terabytes would be.
@@ -65,13 +64,6 @@ def test_grid_join_spreads_the_pairs_of_a_key_that_is_large_on_both_sides(spark)
         assert largest_task_share(joined) < 0.15
 
 
-@pytest.mark.parametrize(("words", "most_passing"), [(2**23, 1_000), (2, 20_000)])
-def test_bloom_filter_never_drops_a_wanted_row(spark, monkeypatch, words, most_passing):
-    monkeypatch.setattr(joins, "MAX_BLOOM_WORDS", words)
-    passing = {row.id for row in bloom_filtered(spark.range(20_000), spark.range(500), ["id"], 500).collect()}
-    assert passing >= set(range(500)) and len(passing) <= most_passing
-
-
 def test_share_an_item(spark):
     rng = random.Random(1)
     left, right = ({side: set(rng.sample(range(30), rng.randrange(7))) for side in range(15)} for _ in range(2))

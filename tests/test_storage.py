@@ -4,23 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, local_path
-from tripleweave.storage import incremental
-from tripleweave.storage.incremental import IncrementalStore, Table
+from tests.support import assert_same_rows, configured, local_path, physical_plan
+from tripleweave.storage.batches import BatchTable
 from tripleweave.storage.scratch import Saved, scratch_scope, shared_folder
-from tripleweave.storage.tables import cluster, save_table
+from tripleweave.storage.tables import cluster, exporting, save_table
 from tripleweave.storage.versions import ConcurrentWriteError, VersionedFolder
 
-TOTALS = Table("totals", "id bigint, total bigint", keys=["id"], partition="id DIV 10")
-
-
-def totals(spark, ids, total=1):
-    return spark.range(ids.start, ids.stop).withColumn("total", F.lit(total).cast("long"))
-
-
-def open_store(spark, folder):
-    return IncrementalStore(VersionedFolder(spark, str(folder)))
-
 
 def test_scratch_lies_in_the_checkpoint_folder_and_goes_with_its_scope(spark):
     outside = Saved(spark.range(2))
@@ -84,40 +73,53 @@ def test_clustering_spreads_the_copies_of_one_row(spark):
         assert sizes.agg(F.max("count")).first()[0] < 3_000
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    with open_store(spark, tmp_path) as store:
-        store.replace(TOTALS, totals(spark, range(30)))
-    untouched = set(store.read(TOTALS, [0, 1]).inputFiles())
-    with open_store(spark, tmp_path) as store:
-        changed = store.merge(
-            TOTALS, totals(spark, range(29, 31), 5), lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total"))
-        )
-    stored = open_store(spark, tmp_path).read(TOTALS)
-    assert_same_rows(changed, [(29, 6), (30, 5)])
-    assert_same_rows(stored, [*((key, 1) for key in range(29)), (29, 6), (30, 5)])
-    assert untouched < set(stored.inputFiles())
-
-
-def test_changes_in_a_failed_block_take_no_effect(spark, tmp_path):
-    with open_store(spark, tmp_path) as store:
-        store.replace(TOTALS, totals(spark, range(3)))
-    with pytest.raises(KeyboardInterrupt), store:
-        store.replace(TOTALS, totals(spark, range(9)))
-        raise KeyboardInterrupt
-    assert store.read(TOTALS).count() == open_store(spark, tmp_path).read(TOTALS).count() == 3
-
-
-def test_many_small_appends_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "COMPACT_AFTER", 2)
-    for last in range(1, 10):
-        with open_store(spark, tmp_path) as store:
-            assert store.insert_missing(TOTALS, totals(spark, range(last))).count() == 1
-    assert_same_rows(store.read(TOTALS), totals(spark, range(9)))
-    assert len(VersionedFolder(spark, str(tmp_path)).in_use) <= 4
-
-
-def test_a_table_cannot_be_read_with_another_partitioning(spark, tmp_path):
-    with open_store(spark, tmp_path) as store:
-        store.replace(TOTALS, totals(spark, range(3)))
-    with pytest.raises(ValueError, match="partitioned by id DIV 10"):
-        open_store(spark, tmp_path).read(Table("totals", TOTALS.schema, ["id"], "id % 2"))
+def test_the_highest_commit_is_current_when_earlier_ones_have_expired(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    for version in (2, 3):
+        (tmp_path / "commits" / f"{version:08d}.json").write_text(f'{{"in_use": ["data/{version}"]}}')
+    assert VersionedFolder(spark, str(tmp_path)).current().endswith("data/3")
+
+
+def test_a_table_without_an_output_lies_in_the_warehouse(spark):
+    with scratch_scope():
+        table = save_table(spark.range(1), "lasting", None, "Outlives the scope")
+    assert local_path(table.inputFiles()[0]).is_relative_to(local_path(spark.conf.get("spark.sql.warehouse.dir")))
+    assert table.count() == 1
+
+
+def test_a_local_session_keeps_scratch_in_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse"}, sparkContext=context)
+    assert shared_folder(session).startswith("/warehouse/")
+
+
+def test_a_kept_result_passes_to_the_enclosing_scope(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            file = local_path(keep(Saved(spark.range(1))).rows.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists()
+
+
+@pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (2**20, "SortMergeJoin")])
+def test_a_broadcast_is_decided_by_bytes_not_rows(spark, length, join):
+    side = Saved(spark.range(20).selectExpr("id", f"array(struct(repeat('x', {length}) AS text)) AS nested"))
+    assert join in physical_plan(spark.range(9).join(side.broadcast_if_small(), "id"))
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    with pytest.raises(FileExistsError), exporting(spark, str(tmp_path), "mine"):
+        pass
+
+
+def test_a_batch_appears_whole_and_once(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    with pytest.raises(Exception, match="stopped"):
+        table.append(spark.range(0, 8, 1, 2).selectExpr("if(id = 7, raise_error('stopped'), id) AS id"), 0)
+    assert table.read().isEmpty()
+    for batch in (0, 1, 1):
+        table.append_once(spark.range(1), batch)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(spark.range(5), 1)
+    assert_same_rows(table.read(), [(0, 0), (0, 1)])

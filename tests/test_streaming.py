@@ -5,11 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.platforms import awkward_platform, write_rows
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, unreadable
 from tripleweave.jobs import JOBS
 from tripleweave.streaming.runner import StreamOptions
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
+LOGS = ("table_lineage", "query_history", "flow_changes")
 
 
 def deliver(folder, source, *thirds):
@@ -25,22 +26,35 @@ def deliver(folder, source, *thirds):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_restarts_and_redelivery_do_not_change_the_result(spark, awkward, tmp_path, stop_at_commit, name):
+def test_batches_restarts_and_redelivery_do_not_change_the_result(spark, awkward, tmp_path, name):
     def run():
-        return JOBS[name](spark, tmp_path, str(tmp_path / "output"), StreamOptions(files_per_batch=1, buckets=3))
+        return JOBS[name](spark, tmp_path, str(tmp_path / "output"), StreamOptions(files_per_batch=1, buckets=2))
 
-    for source in ("table_lineage", "query_history", "flow_changes"):
+    for source in LOGS:
         deliver(tmp_path, source, 0, 1)
-    with stop_at_commit(2):
-        run()
-    for source in ("table_lineage", "query_history", "flow_changes"):
+    run()
+    # As if the job had died after storing its last batch but before recording that.
+    for record in (tmp_path / "output").glob("*/progress/commits/*1*"):
+        record.unlink()
+    for source in LOGS:
         deliver(tmp_path, source, 2, 0)
-    with stop_at_commit(1, after_committing=True):
-        run()
     assert_matches_sql(run(), awkward, name)
     assert_matches_sql(run(), awkward, name)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_neither_reads_nor_rewrites_what_is_stored(spark, awkward, tmp_path, name):
+    def run(*thirds):
+        for source in LOGS:
+            deliver(tmp_path, source, *thirds)
+        return JOBS[name](spark, tmp_path, str(tmp_path / "output"), StreamOptions(buckets=2))
+
+    run(0, 1)
+    with unreadable((tmp_path / "output").glob("*/table/**/*.parquet")):
+        stored = run(2)
+    assert_matches_sql(stored, awkward, name)
+
+
 @pytest.mark.parametrize(("first", "second"), [("table_lineage", "query_history"), ("query_history", "table_lineage")])
 def test_one_side_of_the_join_may_arrive_wholly_before_the_other(spark, awkward, tmp_path, first, second):
     def run():

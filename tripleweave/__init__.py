@@ -5,7 +5,7 @@ from tripleweave.ontology import Ontology, platform_ontology
 from tripleweave.operators.graph import MappedGraph, TripleTable
 from tripleweave.operators.inference import entail
 from tripleweave.operators.mapping import Mapping
-from tripleweave.operators.patterns import ANY, A, Inverse, Iri, Literal, exists, follow_path, match, optional
+from tripleweave.operators.patterns import ANY, A, Inverse, Iri, Literal, describe, exists, follow_path, match, optional
 from tripleweave.operators.terms import Constant, Each, FirstOf, Link, Node, OnlyIf, Template, Value
 from tripleweave.sources import Files, Sources
 from tripleweave.storage.scratch import scratch_scope
@@ -33,6 +33,7 @@ __all__ = [
     "TripleTable",
     "Value",
     "VersionedFolder",
+    "describe",
     "entail",
     "exists",
     "follow_path",

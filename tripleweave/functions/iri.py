@@ -4,6 +4,7 @@ Two sources that hold the same keys mint the same IRI, so building the graph nee
 key gives a null IRI: rows that lack a key never end up sharing one false node.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ RDFS = "http://www.w3.org/2000/01/rdf-schema#"
 OWL = "http://www.w3.org/2002/07/owl#"
 RDF_TYPE = RDF + "type"
 
+# How an absolute IRI begins (RFC 3986).
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
+
 # Kinds of node that people name, with the names that identify one. Names are URL-encoded.
 NAMED_KINDS = {
     "catalog": ("catalog",),
@@ -22,6 +26,7 @@ NAMED_KINDS = {
     "column": ("catalog", "schema", "table", "column"),
     "volume": ("catalog", "schema", "volume"),
     "function": ("catalog", "schema", "function"),
+    "principal": ("address or group",),
 }
 
 # Kinds of node that the platform identifies, with their ids. Ids are used as they are.
@@ -66,7 +71,7 @@ class Namespace:
 
     def term(self, name: str) -> str:
         """Expand a local name such as ``tableName``; an absolute IRI stays as it is."""
-        return name if ":" in name else self.base + name
+        return name if re.match(SCHEME, name) else self.base + name
 
     def local_name(self, iri: Column | str) -> Column:
         """Strip the namespace from IRIs that lie in it."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleweave.functions.text import wall_time
@@ -20,6 +20,28 @@ def latest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "_latest.*").select(*log.columns)
 
 
+def with_neighbour(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str, later: bool = False
+) -> DataFrame:
+    """Add, as ``name``, the ``value`` of the key's row just before each row, or with ``later`` just after it.
+
+    Times are unique within a key. A key is sorted an hour at a time, and only one row per hour meets in one task.
+    """
+
+    def ordered(column: str) -> Column:
+        return F.desc(column) if later else F.asc(column)
+
+    hourly, hour = rows.withColumn("_hour", F.timestamp_diff("HOUR", wall_time("1970-01-01"), time)), [*keys, "_hour"]
+    handed_on = hourly.groupBy(*hour).agg((F.min_by if later else F.max_by)(value, time).alias(value))
+    openings = handed_on.withColumn(value, F.lag(value).over(Window.partitionBy(*keys).orderBy(ordered("_hour"))))
+    within_hour = Window.partitionBy(*hour).orderBy(F.isnotnull(time), ordered(time))
+    return (
+        hourly.unionByName(openings, allowMissingColumns=True)
+        .select(*rows.columns, F.lag(value).over(within_hour).alias(name))
+        .where(F.isnotnull(time))
+    )
+
+
 def join_as_of(
     events: DataFrame, log: DataFrame, keys: Sequence[str], event_time: str, version_time: str, values: Sequence[str]
 ) -> DataFrame:

@@ -93,7 +93,9 @@ class MappedGraph(Graph):
 
     def counted(self, predicates: Collection[str] | None = None, tagged: bool = False) -> DataFrame:
         """Like :meth:`triples`, with the number of ``copies``; with ``tagged``, for each ``mapping`` apart."""
-        keyed, others = self._narrowed(predicates)._split_keyed()
+        needed = self._narrowed(predicates)
+        needed.require_columns()
+        keyed, others = needed._split_keyed()
         parts = [map_keyed_rows(mapping.read(self.sources), mapping, self.ns, tagged=tagged) for mapping in keyed]
         if others or not keyed:
             rows = MappedGraph(self.sources, others)._mapped(tagged)
@@ -107,6 +109,7 @@ class MappedGraph(Graph):
 
     def scans(self) -> list[tuple[DataFrame, list[Mapping]]]:
         """Each input that has to be read, with the mappings that share it."""
+        self.require_columns()
         sharing = defaultdict(list)
         for mapping in self.mappings:
             sharing[mapping.source, mapping.derive, mapping.distinct].append(mapping)

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tripleweave.operators.frames import union_all
 from tripleweave.storage.scratch import materialize
 
-MAX_BLOOM_WORDS = 2**23
-
 
 def key_hash(*keys: str) -> Column:
     """A hash of ``keys`` to put before them wherever Spark sorts rows only to bring equal keys together.
@@ -76,20 +74,6 @@ def grid_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], cell_r
     return in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell).drop("_row", "_column")
 
 
-def bloom_filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int) -> DataFrame:
-    """Drop most ``rows`` whose key is not among ``wanted``, and none whose key is, without shuffling them.
-
-    The wanted keys set bits in a table of 64-bit words, a Bloom filter. However many keys there are, that
-    table has at most ``MAX_BLOOM_WORDS`` rows and can be broadcast; too many keys only let more rows pass.
-    """
-    hashed = f"xxhash64({', '.join(_join_keys(rows, wanted, keys))})"
-    word = F.expr(f"pmod(shiftright({hashed}, 18), {min(wanted_count // 4 + 1, MAX_BLOOM_WORDS)}) AS _word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
-    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.select("*", word).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
-
-
 def share_an_item(pairs: DataFrame, left_items: DataFrame, right_items: DataFrame) -> DataFrame:
     """Keep the distinct ``pairs`` of ``left`` and ``right`` that have an ``item`` in common.
 

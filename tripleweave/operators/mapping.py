@@ -88,7 +88,7 @@ class Mapping:
 
     def read(self, sources: Sources) -> DataFrame:
         """The source after ``derive`` and before ``where``."""
-        rows = sources[self.source] if isinstance(self.source, str) else self.source
+        rows = sources.read(self.source, *self.fields) if isinstance(self.source, str) else self.source
         return self.derive(rows) if self.derive else rows
 
     def over(self, source: str | DataFrame) -> "Mapping":
@@ -116,6 +116,11 @@ class Mapping:
         return replace(self, rdf_class=self.rdf_class if typed else None, properties=properties)
 
 
+def fields_of(mappings: Sequence[Mapping]) -> set[str]:
+    """All that some mappings of one source read from it by name."""
+    return set().union(*(mapping.fields for mapping in mappings))
+
+
 def map_rows(
     rows: DataFrame,
     mappings: Sequence[Mapping],

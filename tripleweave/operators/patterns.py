@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import RDF_TYPE, Namespace
 from tripleweave.operators.graph import Graph, as_graph
-from tripleweave.operators.joins import grid_join, never_broadcast, skew_join
+from tripleweave.operators.joins import grid_join, key_hash, never_broadcast, skew_join
 from tripleweave.operators.mapping import SPO, TRIPLE
 
 A = RDF_TYPE
@@ -55,14 +55,35 @@ class Inverse:
     predicate: Position
 
 
-def match(graph: Graph | DataFrame, *patterns: Pattern) -> DataFrame:
+def match(graph: Graph | DataFrame, *patterns: Pattern, repeats: bool = False) -> DataFrame:
     """Find the solutions of all patterns together, joining them in the order given.
 
-    Every pattern must share a variable with those before it: there is no cross join.
+    Every pattern must share a variable with those before it: there is no cross join. With ``repeats`` a
+    solution may come more than once, which saves a shuffle where the caller counts different values anyway.
     """
     graph = as_graph(graph)
     nodes = {_variable(position) for pattern in patterns for position in pattern[:2]}
-    return reduce(join, (_solutions(graph, pattern, nodes) for pattern in patterns))
+    return reduce(join, (_solutions(graph, pattern, nodes, repeats) for pattern in patterns))
+
+
+def describe(graph: Graph | DataFrame, subject: str, of_class: str | None = None, **predicates: str) -> DataFrame:
+    """Answer optional patterns on one subject together, with one scan and one shuffle instead of a join each.
+
+    Returns the column ``subject`` and, for each keyword, the object of that predicate or null. Subjects are those
+    of the class, or without one those that have any of the predicates. Several objects give several rows, but are
+    gathered first, so this is for predicates of which a subject has few.
+    """
+    graph = as_graph(graph)
+    rows = graph.rows([A, *predicates.values()], classes=[of_class] if of_class else [])
+    objects = [
+        F.collect_set(F.when(F.col("p") == graph.ns.term(predicate), F.col("o"))).alias(name)
+        for name, predicate in predicates.items()
+    ]
+    is_wanted = F.bool_or((F.col("p") == A) & F.col("o_is_iri") if of_class else F.col("p") != A)
+    described = rows.groupBy(key_hash("s"), "s").agg(is_wanted.alias("_wanted"), *objects).where("_wanted")
+    for name in predicates:
+        described = described.withColumn(name, F.explode_outer(name))
+    return described.select(F.col("s").alias(subject), *predicates)
 
 
 def join(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -179,7 +200,7 @@ def _test(pattern: Pattern, ns: Namespace) -> Column:
     return reduce(operator.and_, tests)
 
 
-def _solutions(graph: Graph, pattern: Pattern, nodes: set[str | None]) -> DataFrame:
+def _solutions(graph: Graph, pattern: Pattern, nodes: set[str | None], repeats: bool) -> DataFrame:
     """Bind one pattern's variables. Those in ``nodes`` stand as a subject or predicate somewhere."""
     _, predicate, obj = pattern
     rows = graph.rows(_iris(predicate, graph.ns), _iris(obj, graph.ns)).where(_test(pattern, graph.ns))
@@ -191,4 +212,4 @@ def _solutions(graph: Graph, pattern: Pattern, nodes: set[str | None]) -> DataFr
             columns[f"{name}_is_iri"] = "o_is_iri"
     rows = rows.select(*(F.col(column).alias(name) for name, column in columns.items()))
     one_per_triple = not any(position == ANY or isinstance(position, tuple) for position in pattern)
-    return rows if graph.is_set and one_per_triple else rows.distinct()
+    return rows if repeats or (graph.is_set and one_per_triple) else rows.distinct()

@@ -5,11 +5,18 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleweave.functions.iri import RDF_TYPE, encode_segments, iri_template
+from tripleweave.functions.text import ascii_lower
 from tripleweave.ontology.privileges import PRIVILEGES
 from tripleweave.operators.frames import constant_table, union_all
+from tripleweave.operators.graph import MappedGraph
+from tripleweave.operators.mapping import SPO, Mapping
+from tripleweave.operators.terms import Each, Link, Node, Template
+from tripleweave.plans.access.cover import user_principals, with_grants
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.mappings.definitions import CATALOGS, METASTORES, SCHEMATA, TABLES, VOLUMES
 from tripleweave.sources import Sources, open_sources
+from tripleweave.storage.tables import save_table
 
 # The table types whose privileges form a family of their own. All other types count as Table.
 VIEW_FAMILIES = {"VIEW": "View", "MATERIALIZED_VIEW": "MaterializedView"}
@@ -21,10 +28,11 @@ def all_grants(sources: Sources) -> DataFrame:
     for mapping in (METASTORES, CATALOGS, SCHEMATA, TABLES, VOLUMES):
         family = F.lit(mapping.rdf_class)
         if mapping is TABLES:
+            sources.require({TABLES.source: ["table_type"]})
             views = (F.when(F.col("table_type") == table_type, name) for table_type, name in VIEW_FAMILIES.items())
             family = F.coalesce(*views, family)
         securable = mapping.subject.column(sources.ns).alias("securable_iri")
-        listings.append(sources[mapping.source].select(securable, family.alias("family"), "grants"))
+        listings.append(with_grants(sources, mapping).select(securable, family.alias("family"), "grants"))
     return (
         union_all(listings)
         .withColumn("entry", F.explode("grants"))
@@ -53,6 +61,36 @@ def classify_grants(spark: SparkSession, source: SourceInput) -> DataFrame:
     )
 
 
+def build_access_graph(
+    spark: SparkSession, source: SourceInput, output: str | None = None, table: str = "triples_access"
+) -> DataFrame:
+    """Store grants and group memberships as distinct triples that join with the graph, clustered by ``s, p, o``.
+
+    A grant is a node of its privilege's classes, or else a ``SecurablePrivilege``, that is ``grantedOn`` a securable
+    and ``grantedTo`` a principal: an address or group with A-Z folded. Users reach theirs by ``hasPrincipal``.
+    """
+    sources = open_sources(spark, source)
+    classes = F.coalesce("privilege_classes", F.array(F.lit("SecurablePrivilege")))
+    grants = Mapping(
+        "map_grants",
+        source=classify_grants(spark, sources),
+        subject=Template("grant/", sources.ns.local_name("securable_iri"), encode_segments("grantee", "privilege")),
+        properties=[
+            (RDF_TYPE, Each(F.transform(classes, lambda name: iri_template(sources.ns.base, name)), links=True)),
+            ("grantedOn", Link("securable_iri")),
+            ("grantedTo", Node("principal", ascii_lower("grantee"))),
+        ],
+    )
+    memberships = Mapping(
+        "map_principals",
+        source=user_principals(sources),
+        subject=Node("user", "user_id"),
+        properties=[("hasPrincipal", Node("principal", "principal"))],
+    )
+    triples = MappedGraph(sources, [grants, memberships]).triples()
+    return save_table(triples, table, output, "Grants and group memberships as RDF triples", cluster_by=SPO)
+
+
 def privilege_taxonomy(spark: SparkSession, source: SourceInput) -> DataFrame:
     """List the ontology's privileges: ``privilege_class, family, label, action`` and its ``grant_count``."""
     known = constant_table(spark, PRIVILEGES, "privilege_class string, family string, label string, action string")

@@ -1,27 +1,19 @@
 """Who may read what, who has read more than that, and whose assets have been left behind."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import Namespace
 from tripleweave.functions.text import ascii_lower
 from tripleweave.ontology import platform_ontology
-from tripleweave.operators.frames import union_all
 from tripleweave.operators.joins import share_an_item, skew_join
+from tripleweave.plans.access.cover import LEVELS, read_grants, table_scopes, user_principals
 from tripleweave.plans.inputs import SourceInput, open_graph
 from tripleweave.plans.lineage.records import user_reads
-from tripleweave.plans.mappings.definitions import CATALOGS, SCHEMATA, TABLES
-from tripleweave.sources import Sources, open_sources
+from tripleweave.sources import open_sources
 from tripleweave.sources.schemas import LISTED_TABLE, SOURCE_TABLE, STATEMENT
-from tripleweave.sources.users import user_records
+from tripleweave.sources.users import read_users
 from tripleweave.storage.scratch import materialize
 
-# The privileges that allow reading a table.
-READ_PRIVILEGES = ("SELECT", "ALL PRIVILEGES")
-
-# The levels that a table takes grants from, nearest first.
-LEVELS = ("table", "schema", "catalog")
-
 
 def effective_table_grants(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Show who may read each listed table, by its own grants or those of its schema or catalog.
@@ -31,16 +23,16 @@ def effective_table_grants(spark: SparkSession, source: SourceInput) -> DataFram
     """
     sources = open_sources(spark, source)
     scopes = (
-        sources["info_tables"]
+        sources.read("info_tables", *LISTED_TABLE)
         .select(*LISTED_TABLE)
         .distinct()
         .select(
             sources.ns.node("table", *LISTED_TABLE).alias("table_iri"),
-            F.posexplode(F.array(*_scopes(sources.ns))).alias("level", "scope"),
+            F.posexplode(F.array(*table_scopes(sources.ns))).alias("level", "scope"),
         )
     )
     return (
-        skew_join(scopes, _read_grants(sources).distinct(), "scope")
+        skew_join(scopes, read_grants(sources).drop("privilege").distinct(), "scope")
         .groupBy("table_iri", "grantee")
         .agg(F.lit(list(LEVELS))[F.min("level")].alias("granted_on"))
     )
@@ -59,18 +51,15 @@ def reads_without_grant(spark: SparkSession, source: SourceInput) -> DataFrame:
         .groupBy("user_id", *LISTED_TABLE)
         .agg(F.count_distinct(*STATEMENT).alias("statements"), F.max("event_time").alias("last_read"))
     )
-    listed = sources["info_tables"].select(*LISTED_TABLE).distinct()
-    scopes = dict(zip(LEVELS, _scopes(sources.ns)))
+    listed = sources.read("info_tables", *LISTED_TABLE).select(*LISTED_TABLE).distinct()
+    scopes = dict(zip(LEVELS, table_scopes(sources.ns)))
     reads = materialize(skew_join(per_table, listed, LISTED_TABLE, "left_semi")).withColumns(scopes)
 
-    principals = (
-        user_records(sources["user_directory"])
-        .select("id", F.explode(F.flatten(F.array_compact(F.array("emails", "groups")))).alias("principal"))
-        .select(F.col("id").alias("left"), ascii_lower("principal").alias("item"))
-    )
-    grantees = _read_grants(sources).select(F.col("scope").alias("right"), ascii_lower("grantee").alias("item"))
+    grantees = read_grants(sources).select(F.col("scope").alias("right"), ascii_lower("grantee").alias("item"))
     asked = reads.select(F.col("user_id").alias("left"), F.explode(F.array(*LEVELS)).alias("right"))
-    allowed = materialize(share_an_item(asked.distinct(), principals.distinct(), grantees.distinct()))
+    allowed = materialize(
+        share_an_item(asked.distinct(), user_principals(sources).toDF("left", "item"), grantees.distinct())
+    )
 
     for level in reversed(LEVELS):
         at_level = allowed.where(sources.ns.kind_of("right") == level).toDF("user_id", level)
@@ -89,7 +78,7 @@ def orphaned_assets(spark: SparkSession, source: SourceInput) -> DataFrame:
     predicates.remove(sources.ns.term("userEmail"))
     mentions = open_graph(spark, sources).triples(predicates).where(F.col("o").contains("@"))
     accounts = (
-        user_records(sources["user_directory"])
+        read_users(sources)
         .select(F.explode("emails").alias("email"), "active")
         .groupBy(ascii_lower("email").alias("address"))
         .agg(F.bool_or(F.col("active").eqNullSafe(True)).alias("active"))
@@ -101,20 +90,34 @@ def orphaned_assets(spark: SparkSession, source: SourceInput) -> DataFrame:
     )
 
 
-def _scopes(ns: Namespace) -> list[Column]:
-    """The IRIs of a table, its schema and its catalog."""
-    return [ns.node(level, *LISTED_TABLE[: 3 - depth]) for depth, level in enumerate(LEVELS)]
+def unused_grants(spark: SparkSession, source: SourceInput) -> DataFrame:
+    """Find read grants under which nobody has read anything, as candidates for revocation.
 
-
-def _read_grants(sources: Sources) -> DataFrame:
-    """Each ``grantee`` who may read the tables in a ``scope``."""
-    listings = (
-        sources[mapping.source].select(mapping.subject.column(sources.ns).alias("scope"), "grants")
-        for mapping in (TABLES, SCHEMATA, CATALOGS)
+    A grant counts as used if any user whom it covers has read any table in its scope, listed or not, even where
+    another grant allows that too. Returns ``securable_iri, grantee, privilege``, the level ``granted_on`` and the
+    number of ``covered_users``, which is 0 for a grant that covers nobody.
+    """
+    sources = open_sources(spark, source)
+    grants = materialize(read_grants(sources).distinct()).withColumn("principal", ascii_lower("grantee"))
+    members = materialize(
+        skew_join(user_principals(sources), grants.select("principal").distinct(), "principal", "left_semi")
     )
-    return (
-        union_all(listings)
-        .select("scope", F.inline("grants"))
-        .where(F.col("privilege").isin(*READ_PRIVILEGES) & F.col("grantee").isNotNull())
-        .select("scope", "grantee")
+    readers = (
+        user_reads(sources)
+        .select("user_id", *SOURCE_TABLE)
+        .distinct()
+        .select("user_id", F.explode(F.array(*table_scopes(sources.ns, SOURCE_TABLE))).alias("scope"))
+        .distinct()
+    )
+    asked = grants.selectExpr("scope AS left", "principal AS right").distinct()
+    used = share_an_item(
+        asked, materialize(readers).toDF("item", "left"), members.selectExpr("user_id AS item", "principal AS right")
+    )
+    unused = skew_join(grants, used.toDF("scope", "principal"), ["scope", "principal"], "left_anti")
+    return skew_join(unused, members.groupBy("principal").count(), "principal", "left").select(
+        F.col("scope").alias("securable_iri"),
+        "grantee",
+        "privilege",
+        sources.ns.kind_of("scope").alias("granted_on"),
+        F.zeroifnull("count").alias("covered_users"),
     )

@@ -1,88 +1,118 @@
 """Keeping a stored graph current without rebuilding it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.functions.iri import Namespace
-from tripleweave.operators.graph import MappedGraph
-from tripleweave.operators.mapping import TRIPLE, TRIPLE_SCHEMA, map_rows
+from tripleweave.functions.text import sql_string
+from tripleweave.operators.frames import constant_table
+from tripleweave.operators.graph import MappedGraph, graph_changes
+from tripleweave.operators.mapping import TRIPLE, TRIPLE_SCHEMA
 from tripleweave.plans.inputs import SourceInput
-from tripleweave.plans.mappings.definitions import (
-    DEFAULT_MAPPINGS,
-    FLOW_KEY,
-    FLOW_VERSION_SCHEMA,
-    FLOWS,
-    LOG_MAPPINGS,
-    latest_flows,
-)
+from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS
 from tripleweave.sources import Sources, open_sources
 from tripleweave.sources.periods import logged_before, logged_since
-from tripleweave.storage.incremental import IncrementalStore, Table, hash_buckets
-from tripleweave.storage.scratch import scratch_scope
-from tripleweave.storage.tables import output_folder
-from tripleweave.storage.versions import VersionedFolder
+from tripleweave.storage.batches import BatchTable
+from tripleweave.storage.tables import output_root
+
+# The two large sources. Rows are only added to them, and no row supersedes another.
+EVENT_LOGS = ("table_lineage", "query_history")
 
-_LABELLED_TRIPLES = f"{TRIPLE_SCHEMA}, added_by string"
+_EVENT_MAPPINGS = [mapping for mapping in DEFAULT_MAPPINGS if mapping.source in EVENT_LOGS]
+_OTHER_MAPPINGS = [mapping for mapping in DEFAULT_MAPPINGS if mapping.source not in EVENT_LOGS]
+_FILE_SCHEMA = "path string, size bigint, modified bigint"
 
 
 class RefreshableGraph:
-    """A stored set of triples that absorbs new log rows.
+    """A set of triples, stored as the insertions and deletions of each refresh.
 
-    Only a flow's description is ever superseded, so those triples are kept apart from the far larger
-    part that only grows. A merge appends to the large part and never rewrites it. ``added_by`` holds the
-    label of the merge that added a triple, and is null for those of the initial load.
+    The event logs make up nearly all of a graph, and a refresh maps only their new rows. The other sources may
+    change in any way, so their triples are compared in full with the small part of the store that came from them.
     """
 
-    def __init__(self, folder: VersionedFolder, buckets: int = 8):
-        self._store = IncrementalStore(folder)
-        self._lasting = Table("lasting_triples", _LABELLED_TRIPLES, TRIPLE, hash_buckets(buckets, *TRIPLE))
-        self._flows = Table("flow_triples", _LABELLED_TRIPLES, TRIPLE, "0")
-        self._versions = Table("flow_versions", FLOW_VERSION_SCHEMA, FLOW_KEY, "0")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._changes = BatchTable(
+            spark, f"{folder}/changes", f"{TRIPLE_SCHEMA}, is_deletion boolean, label string, part string"
+        )
+        self._merged_files = BatchTable(spark, f"{folder}/merged_files", _FILE_SCHEMA)
+
+    def is_empty(self) -> bool:
+        return not self._changes.batches()
 
     def read(self) -> DataFrame:
-        """The stored ``s, p, o, o_is_iri, added_by``."""
-        return self._store.read(self._lasting).unionByName(self._store.read(self._flows))
-
-    def load(self, sources: Sources) -> None:
-        """Replace the content by the graph of ``sources``."""
-        unlabelled = F.lit(None).cast("string")
-        lasting = MappedGraph(sources, [m for m in DEFAULT_MAPPINGS if m is not FLOWS]).triples()
-        with self._store as store:
-            store.replace(self._lasting, lasting.withColumn("added_by", unlabelled))
-            store.replace(self._versions, FLOWS.read(sources))
-            store.replace(self._flows, self._describe_flows(sources.ns).withColumn("added_by", unlabelled))
-
-    def merge(self, new_rows: Sources, label: str) -> None:
-        """Merge in rows of the five logs. They may be late, or have been merged before."""
-        lasting = MappedGraph(new_rows, [m for m in LOG_MAPPINGS if m is not FLOWS]).triples()
-        with scratch_scope(), self._store as store:
-            store.insert_missing(self._lasting, lasting.withColumn("added_by", F.lit(label)))
-            store.merge(self._versions, new_rows["flow_changes"], latest_flows)
-            before = store.read(self._flows).withColumn("was_stored", F.lit(True))
-            added_by = F.when(F.col("was_stored"), F.col("added_by")).otherwise(label).alias("added_by")
-            flows = self._describe_flows(new_rows.ns).join(before, list(TRIPLE), "left").select(*TRIPLE, added_by)
-            store.replace(self._flows, flows)
-
-    def _describe_flows(self, ns: Namespace) -> DataFrame:
-        return map_rows(self._store.read(self._versions), [FLOWS], ns).distinct()
+        """The distinct triples, with the label of the merge that they were ``added_by``."""
+        events = self._changes.read().where("part = 'events'").groupBy(*TRIPLE)
+        return events.agg(F.min_by("label", "batch").alias("added_by")).union(self._descriptions())
+
+    def merge(self, sources: Sources, label: str | None) -> None:
+        """In one step, add the given rows of the event logs and make the rest equal to the other sources.
+
+        The rows may be late, or have been merged before.
+        """
+        batch = _next_batch(self._changes)
+        events = (
+            MappedGraph(sources, _EVENT_MAPPINGS)
+            .triples()
+            .selectExpr(*TRIPLE, "false AS is_deletion", "'events' AS part")
+        )
+        differences = graph_changes(self._descriptions(), MappedGraph(sources, _OTHER_MAPPINGS).rows())
+        changes = events.union(differences.selectExpr(*TRIPLE, "change_kind = 'removed'", "'descriptions'"))
+        self._changes.append(changes.withColumn("label", F.lit(label).cast("string")), batch, partition_by=["part"])
+
+    def unmerged(self, sources: Sources) -> tuple[Sources, list[tuple]]:
+        """Narrow the event logs to the files, new or rewritten, that :meth:`mark_merged` has not been given.
+
+        Also returns those files. A log that is not given as files stays whole.
+        """
+        narrowed, files = {}, []
+        for name in filter(sources.is_in_files, EVENT_LOGS):
+            present = sources[name].selectExpr(
+                "_metadata.file_path", "_metadata.file_size", "unix_micros(_metadata.file_modification_time)"
+            )
+            new = present.distinct().subtract(self._merged_files.read().drop("batch")).collect()
+            paths = ", ".join(["NULL", *(sql_string(file.file_path) for file in new)])
+            narrowed[name] = sources[name].where(f"_metadata.file_path IN ({paths})")
+            files += new
+        return sources.replace(**narrowed), files
+
+    def mark_merged(self, files: Sequence[tuple]) -> None:
+        """Call this after the merge: if the run stops in between, the files are merely merged again."""
+        self._merged_files.append(
+            constant_table(self._changes.spark, files, _FILE_SCHEMA), _next_batch(self._merged_files)
+        )
+
+    def _descriptions(self) -> DataFrame:
+        return (
+            self._changes.read()
+            .where("part = 'descriptions'")
+            .groupBy(*TRIPLE)
+            .agg(F.max_by("is_deletion", "batch").alias("is_deleted"), F.max_by("label", "batch").alias("added_by"))
+            .where("NOT is_deleted")
+            .drop("is_deleted")
+        )
+
+
+def _next_batch(table: BatchTable) -> int:
+    return max(table.batches(), default=-1) + 1
 
 
 def refresh_graph(
-    spark: SparkSession,
-    source: SourceInput,
-    output: str | None = None,
-    cutoff: str = "2026-03-15 00:00:00",
-    buckets: int = 8,
+    spark: SparkSession, source: SourceInput, output: str | None = None, cutoff: str = "2026-03-15 00:00:00"
 ) -> DataFrame:
-    """Merge the rows logged since ``cutoff`` into the graph stored under ``refreshed_graph``.
+    """Bring the graph stored under ``refreshed_graph`` up to date with all that has arrived or changed.
 
-    If nothing is stored there yet, the graph of the earlier rows is stored first. Returns the stored
-    triples, with ``is_new`` true for those that the refresh from this cutoff added.
+    If nothing is stored there yet, the graph of the rows dated before ``cutoff`` is stored first. From then on rows
+    count as new by their arrival, whatever their date. Returns the stored triples, with ``is_new`` true for those
+    that a refresh with this ``cutoff`` added.
     """
     sources = open_sources(spark, source)
-    folder = output_folder(spark, output, "refreshed_graph")
-    graph = RefreshableGraph(folder, buckets)
-    if not folder.in_use:
-        graph.load(logged_before(sources, cutoff))
-    graph.merge(logged_since(sources, cutoff), label=cutoff)
+    MappedGraph(sources, DEFAULT_MAPPINGS).require_columns()
+    graph = RefreshableGraph(spark, f"{output_root(spark, output)}/refreshed_graph")
+    arrived, files = graph.unmerged(sources)
+    if graph.is_empty():
+        graph.merge(logged_before(arrived, cutoff), label=None)
+        arrived = logged_since(arrived, cutoff, EVENT_LOGS)
+    graph.merge(arrived, label=cutoff)
+    graph.mark_merged(files)
     return graph.read().select(*TRIPLE, F.col("added_by").eqNullSafe(cutoff).alias("is_new"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tripleweave.functions.text import ascii_lower
 from tripleweave.ontology import platform_ontology
-from tripleweave.operators.joins import key_hash, never_broadcast, skew_join
-from tripleweave.operators.patterns import A, Literal, Pattern, join, lookup, match, optional
+from tripleweave.operators.joins import key_hash, skew_join
+from tripleweave.operators.patterns import A, Literal, Pattern, describe, lookup, match, optional
 from tripleweave.plans.inputs import GraphInput, open_graph
 from tripleweave.plans.mappings.definitions import OPTIONAL_NAMES, READS, WRITES
 
@@ -55,9 +55,7 @@ def match_table_owners(
 def match_optional_compute(spark: SparkSession, source: GraphInput) -> DataFrame:
     """List every statement with its user, its compute and each name of that compute, where known."""
     graph = open_graph(spark, source)
-    statements = match(graph, ("?query_iri", A, "Query"))
-    for predicate, target in (("executedBy", "?user_iri"), ("queryCompute", "?compute_iri")):
-        statements = join(statements, never_broadcast(match(graph, ("?query_iri", predicate, target))), "left")
+    statements = describe(graph, "query_iri", "Query", user_iri="executedBy", compute_iri="queryCompute")
     statements = optional(statements, graph, ("?compute_iri", ("warehouseName", "clusterName"), "?compute_name"))
     return statements.select("query_iri", "user_iri", "compute_iri", "compute_name")
 

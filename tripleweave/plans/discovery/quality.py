@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripleweave.functions.iri import RDF_TYPE
-from tripleweave.operators.joins import bloom_filtered, key_hash, never_broadcast, skew_join
+from tripleweave.operators.joins import key_hash, skew_join
 from tripleweave.operators.similarity import similar_sets
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS, LINEAGE
@@ -33,9 +33,9 @@ def dangling_links(spark: SparkSession, source: GraphInput) -> DataFrame:
     """
     graph, key = open_graph(spark, source), ["missing_iri"]
     links = graph.links(repeats=True).withColumnRenamed("o", "missing_iri")
-    targets = Saved(links.select(key).distinct())
-    listed = bloom_filtered(graph.rows([RDF_TYPE]).select("s").toDF(*key), targets.rows, key, targets.count)
-    missing = Saved(skew_join(targets.rows, listed.distinct(), key, "left_anti"), replaces=targets)
+    mentions = links.selectExpr(*key, "false AS is_listed").union(graph.rows([RDF_TYPE]).selectExpr("s", "true"))
+    nodes = mentions.groupBy(*key).agg(F.bool_or("is_listed").alias("is_listed"))
+    missing = Saved(nodes.where("NOT is_listed").select(*key))
     dangling = skew_join(links, missing.broadcast_if_small(), key, "left_semi")
     return dangling.groupBy("p", *key).agg(F.count_distinct("s").alias("links"))
 
@@ -63,11 +63,19 @@ def graph_class_summary(spark: SparkSession, source: GraphInput) -> DataFrame:
     Returns ``class_iri, p, instances, instances_with, triples, max_values, coverage``.
     """
     graph = open_graph(spark, source)
-    values = graph.triples().groupBy("s", "p").count()
-    classes = graph.triples([RDF_TYPE]).selectExpr("s", "o AS class_iri")
+    asserted_class = F.when(F.col("p") == RDF_TYPE, F.col("o")).alias("class_iri")
+    # A node's lists are as short as the vocabulary, however many triples it has.
+    nodes = (
+        graph.triples()
+        .groupBy("s", "p", asserted_class)
+        .count()
+        .groupBy(key_hash("s"), "s")
+        .agg(F.collect_list("class_iri").alias("classes"), F.collect_set(F.struct("p", "count")).alias("predicates"))
+    )
     class_size = F.max(F.when(F.col("p") == RDF_TYPE, F.col("instances_with"))).over(Window.partitionBy("class_iri"))
     return (
-        skew_join(values, never_broadcast(classes), "s")
+        nodes.select(F.explode("classes").alias("class_iri"), "predicates")
+        .select("class_iri", F.inline("predicates"))
         .groupBy("class_iri", "p")
         .agg(F.count("*").alias("instances_with"), F.sum("count").alias("triples"), F.max("count").alias("max_values"))
         .select("class_iri", "p", class_size.alias("instances"), "instances_with", "triples", "max_values")
@@ -83,7 +91,7 @@ def similar_tables_by_columns(spark: SparkSession, source: SourceInput, threshol
     """
     sources = open_sources(spark, source)
     columns = (
-        sources["info_tables"]
+        sources.read("info_tables", *LISTED_TABLE, "table_columns.column_name")
         .select(sources.ns.node("table", *LISTED_TABLE).alias("name"), "table_columns.column_name")
         .select("name", F.explode("column_name").alias("item"))
         .dropna(subset="item")

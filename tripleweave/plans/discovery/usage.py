@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.operators.joins import never_broadcast
-from tripleweave.operators.patterns import A, ANY, Inverse, Position, exists, follow_path, join, match
+from tripleweave.operators.patterns import A, ANY, Inverse, Position, describe, exists, follow_path, join, match
 from tripleweave.operators.ranking import top_per_key
 from tripleweave.operators.similarity import repeated_pairs
 from tripleweave.plans.discovery.browse import TABLE_PLACES
@@ -25,8 +25,8 @@ def catalog_read_usage(spark: SparkSession, source: GraphInput) -> DataFrame:
     catalogs. Returns ``catalog_iri, catalog_name, user_count, query_count, table_count``.
     """
     graph = open_graph(spark, source)
-    users = never_broadcast(match(graph, ("?query", "executedBy", "?user")))
-    reads = join(match(graph, ("?query", "queryReadTable", "?table_iri")), users)
+    users = never_broadcast(match(graph, ("?query", "executedBy", "?user"), repeats=True))
+    reads = join(match(graph, ("?query", "queryReadTable", "?table_iri"), repeats=True), users)
     places = match(graph, *TABLE_PLACES, ("?catalog_iri", "catalogName", "?catalog_name"))
     return (
         join(reads, places)
@@ -70,20 +70,15 @@ def compute_usage(spark: SparkSession, source: GraphInput) -> DataFrame:
     Returns ``compute_iri, kind, query_count, user_count, table_count``.
     """
     graph = open_graph(spark, source)
-    ran_on = never_broadcast(match(graph, ("?query", "queryCompute", "?compute_iri")))
-    statements = (
-        join(ran_on, match(graph, ("?query", "executedBy", "?user")), "left")
-        .groupBy("compute_iri")
-        .agg(F.count_distinct("query").alias("query_count"), F.count_distinct("user").alias("user_count"))
-    )
-    tables = (
-        join(ran_on, match(graph, ("?query", _STATEMENT_TABLES, "?table")))
-        .groupBy("compute_iri")
-        .agg(F.count_distinct("table").alias("table_count"))
+    statements = describe(graph, "query", compute_iri="queryCompute", user="executedBy").dropna(subset="compute_iri")
+    tables = never_broadcast(match(graph, ("?query", _STATEMENT_TABLES, "?table")))
+    with_tables = join(statements, tables, "left")
+    counts = with_tables.groupBy("compute_iri").agg(
+        *(F.count_distinct(name).alias(f"{name}_count") for name in ("query", "user", "table"))
     )
     listed = graph.rows([A], classes=["Warehouse", "Cluster"])
     listed = listed.select(F.col("s").alias("compute_iri"), graph.ns.local_name("o").alias("kind")).distinct()
-    return listed.join(statements, "compute_iri", "left").join(tables, "compute_iri", "left").fillna(0)
+    return listed.join(counts, "compute_iri", "left").fillna(0)
 
 
 def co_read_tables(spark: SparkSession, source: GraphInput) -> DataFrame:

@@ -16,7 +16,7 @@ from tripleweave.plans.lineage.records import user_reads
 from tripleweave.plans.mappings.definitions import STATEMENT_COMPUTE
 from tripleweave.sources import open_sources
 from tripleweave.sources.schemas import SOURCE_TABLE, STATEMENT
-from tripleweave.sources.users import user_records
+from tripleweave.sources.users import read_users
 from tripleweave.storage.scratch import Saved, materialize
 
 # The facets of a read, with what tells their values apart. Time of day is taken in blocks of three hours.
@@ -37,17 +37,19 @@ _HABIT = ["user_id", "facet", "value"]
 
 
 def unusual_table_access(
-    spark: SparkSession, source: SourceInput, cutoff: str = "2026-03-15 00:00:00", review_share: float = 0.01
+    spark: SparkSession, source: SourceInput, cutoff: str = "2026-03-15 00:00:00", flag_bits: float = 10.0
 ) -> DataFrame:
-    """Learn each user's habits before ``cutoff`` and flag the later reads that depart from them most.
+    """Learn each user's habits before ``cutoff`` and flag the later reads that depart from them.
 
-    All later reads are scored. Those in the most surprising ``review_share`` are flagged, provided that
-    some facet stands out. Returns ``user_iri, query_iri, table_iri, compute_iri, read_time``, the
-    ``surprise`` in bits, the facets that stand out as ``reasons``, and the ``account`` as the directory
-    has it: ``active``, ``inactive`` or ``unknown``.
+    Returns every later read: ``user_iri, query_iri, table_iri, compute_iri, read_time``, its ``surprise`` in
+    bits, the facets that stand out as ``reasons``, the ``account`` as the directory has it (``active``,
+    ``inactive`` or ``unknown``) and ``flagged``. A read is flagged if some facet stands out and its surprise
+    reaches ``flag_bits``: by default, if it is a thousand times less likely than its user's earlier reads were.
+    That does not depend on the other later reads, so an incident of any size is flagged whole.
     """
     sources = open_sources(spark, source)
-    users = user_records(sources["user_directory"]).withColumnRenamed("id", "user_id")
+    sources.require({"query_history": STATEMENT_COMPUTE.inputs})
+    users = read_users(sources).withColumnRenamed("id", "user_id")
     reads = Saved(
         user_reads(sources, "compute")
         .groupBy("user_id", *STATEMENT, *SOURCE_TABLE, STATEMENT_COMPUTE.column(sources.ns).alias("compute_iri"))
@@ -59,18 +61,15 @@ def unusual_table_access(
     facets = reads.rows.selectExpr("*", f"stack({len(FACETS)}, {cells}) AS (facet, value)")
     surprises = _surprises(facets, _teams(users), reads.metrics["early"])
 
-    scored = Saved(
+    scored = (
         skew_join(facets.where("NOT is_early"), surprises, _HABIT)
         .groupBy(*reads.rows.columns)
         .agg(*(F.expr(f"sum(if(facet = '{facet}', surprise, 0)) AS {facet}_bits") for facet in FACETS))
-        .withColumn("surprise", F.expr(" + ".join(f"{facet}_bits" for facet in FACETS))),
-        replaces=reads,
-        threshold=F.percentile_approx("surprise", 1 - review_share),
+        .withColumn("surprise", F.expr(" + ".join(f"{facet}_bits" for facet in FACETS)))
     )
     reasons = F.array_compact(F.array(*(F.when(F.col(f"{facet}_bits") >= REASON_BITS, facet) for facet in FACETS)))
-    flagged = scored.rows.where((F.col("surprise") >= scored.metrics["threshold"]) & (F.size(reasons) > 0))
     accounts = users.groupBy("user_id").agg(F.expr("if(bool_or(active), 'active', 'inactive') AS account"))
-    return skew_join(flagged, accounts, "user_id", "left").select(
+    return skew_join(scored, accounts, "user_id", "left").select(
         sources.ns.node("user", "user_id").alias("user_iri"),
         sources.ns.node("query", *STATEMENT).alias("query_iri"),
         sources.ns.node("table", *SOURCE_TABLE).alias("table_iri"),
@@ -79,6 +78,7 @@ def unusual_table_access(
         "surprise",
         reasons.alias("reasons"),
         F.coalesce("account", F.lit("unknown")).alias("account"),
+        ((F.col("surprise") >= flag_bits) & (F.size(reasons) > 0)).alias("flagged"),
     )
 
 

@@ -11,7 +11,7 @@ from tripleweave.sources.schemas import LISTED_TABLE, SOURCE_TABLE, STATEMENT, T
 def feeds(sources: Sources, *columns: str) -> DataFrame:
     """The distinct table IRIs ``src, dst`` of records that name both in full, with ``columns`` beside them."""
     return (
-        sources["table_lineage"]
+        sources.read("table_lineage", *SOURCE_TABLE, *TARGET_TABLE, *columns)
         .select(*SOURCE_TABLE, *TARGET_TABLE, *columns)
         .where(all_set(*SOURCE_TABLE, *TARGET_TABLE))
         .distinct()
@@ -25,7 +25,7 @@ def feeds(sources: Sources, *columns: str) -> DataFrame:
 
 def tables_of_type(sources: Sources, table_type: str) -> DataFrame:
     """The IRI of each listed table of this type, as ``node``."""
-    tables = sources["info_tables"].where(F.col("table_type") == table_type)
+    tables = sources.read("info_tables", *LISTED_TABLE, "table_type").where(F.col("table_type") == table_type)
     return tables.select(sources.ns.node("table", *LISTED_TABLE).alias("node")).distinct()
 
 
@@ -34,9 +34,10 @@ def user_reads(sources: Sources, *statement_columns: str) -> DataFrame:
 
     ``statement_columns`` of the query history are added. Repeated lineage records stay.
     """
-    reads = sources["table_lineage"].select(*STATEMENT, *SOURCE_TABLE, "event_time").where(all_set(*SOURCE_TABLE))
+    columns = *STATEMENT, *SOURCE_TABLE, "event_time"
+    reads = sources.read("table_lineage", *columns).select(*columns).where(all_set(*SOURCE_TABLE))
     statements = (
-        sources["query_history"]
+        sources.read("query_history", *STATEMENT, "executed_by_user_id", *statement_columns)
         .select(*STATEMENT, F.col("executed_by_user_id").alias("user_id"), *statement_columns)
         .where("user_id IS NOT NULL")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripleweave.operators.changelog import join_as_of
 from tripleweave.operators.joins import key_hash, skew_join
-from tripleweave.operators.mapping import SPO, map_rows
+from tripleweave.operators.mapping import SPO, fields_of, map_rows
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.lineage.records import all_set, feeds
 from tripleweave.plans.mappings.definitions import LINEAGE, READS, WRITES
@@ -20,7 +20,7 @@ def table_dependencies(spark: SparkSession, source: SourceInput) -> DataFrame:
     """
     sources = open_sources(spark, source)
     return (
-        sources["table_lineage"]
+        sources.read("table_lineage", *SOURCE_TABLE, *TARGET_TABLE, "record_id", "event_time")
         .where(all_set(*SOURCE_TABLE, *TARGET_TABLE))
         .groupBy(*SOURCE_TABLE, *TARGET_TABLE)
         .agg(F.count_distinct("record_id").alias("records"), F.max("event_time").alias("last_seen"))
@@ -40,8 +40,9 @@ def lineage_edge_history(spark: SparkSession, source: SourceInput) -> DataFrame:
     Returns ``s, p, o, records, active_days, first_seen, last_seen``.
     """
     sources = open_sources(spark, source)
+    lineage = sources.read("table_lineage", *fields_of(LINEAGE), "record_id", "event_time")
     return (
-        map_rows(sources["table_lineage"], LINEAGE, sources.ns, keep=["record_id", "event_time"])
+        map_rows(lineage, LINEAGE, sources.ns, keep=["record_id", "event_time"])
         .select(*SPO, "record_id", "event_time")
         .distinct()
         .groupBy(key_hash(*SPO), *SPO)
@@ -62,10 +63,11 @@ def mint_job_task_iris(spark: SparkSession, source: SourceInput) -> DataFrame:
     """
     sources = open_sources(spark, source)
     job_key = ("workspace_id", "entity_metadata.job_info.job_id")
+    task_key = (*job_key, "entity_metadata.job_info.task_key")
     job = sources.ns.node("job", *job_key)
-    task = sources.ns.node("task", *job_key, "entity_metadata.job_info.task_key")
+    task = sources.ns.node("task", *task_key)
     return (
-        sources["table_lineage"]
+        sources.read("table_lineage", *task_key, "record_id")
         .where(all_set(*job_key))
         .select(F.explode(F.array(job, task)).alias("iri"), "record_id")
         .where("iri IS NOT NULL")
@@ -96,7 +98,7 @@ def cross_workspace_sharing(spark: SparkSession, source: SourceInput) -> DataFra
     ``reader_count`` of notebooks, statements and flows that depend on those tables.
     """
     sources = open_sources(spark, source)
-    lineage = sources["table_lineage"]
+    lineage = sources.read("table_lineage", *fields_of(LINEAGE))
 
     def accesses(predicates: tuple[str, ...]) -> DataFrame:
         mappings = [mapping.only(sources.ns, predicates) for mapping in LINEAGE]
@@ -119,7 +121,7 @@ def stale_tables(spark: SparkSession, source: SourceInput) -> DataFrame:
     """
     sources = open_sources(spark, source)
     writes = (
-        sources["table_lineage"]
+        sources.read("table_lineage", *TARGET_TABLE, "event_time")
         .where(all_set(*TARGET_TABLE))
         .groupBy(*TARGET_TABLE)
         .agg(F.max("event_time").alias("time"))
@@ -143,14 +145,14 @@ def statement_runtime_versions(spark: SparkSession, source: SourceInput) -> Data
     sources = open_sources(spark, source)
     cluster_key = ("workspace_id", "cluster_id")
     statements = (
-        sources["query_history"]
+        sources.read("query_history", *STATEMENT, "compute.cluster_id", "compute.warehouse_id", "start_time")
         .where("compute.cluster_id IS NOT NULL AND compute.warehouse_id IS NULL")
         .select(*STATEMENT, "compute.cluster_id", "start_time")
         .distinct()
     )
     return join_as_of(
         statements,
-        sources["cluster_changes"],
+        sources.read("cluster_changes", *cluster_key, "change_time", "cluster_name", "dbr_version"),
         cluster_key,
         event_time="start_time",
         version_time="change_time",

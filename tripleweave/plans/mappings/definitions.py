@@ -191,12 +191,13 @@ CLUSTERS = Mapping(
     ],
 )
 
+# What identifies a thing in each change log, and what ranks its versions: the time, then every mapped value.
+WAREHOUSE_KEY = ("workspace_id", "warehouse_id")
+WAREHOUSE_ORDER = ("change_time", "warehouse_name")
+CLUSTER_KEY = ("workspace_id", "cluster_id")
+CLUSTER_ORDER = ("change_time", "cluster_name", "dbr_version", "owned_by")
 FLOW_KEY = ("workspace_id", "pipeline_id")
 FLOW_ORDER = ("change_time", "name", "created_by", "run_as")
-FLOW_VERSION_SCHEMA = (
-    "workspace_id string, pipeline_id string, "
-    "change_time timestamp_ntz, name string, created_by string, run_as string"
-)
 
 
 def latest_flows(changes: DataFrame) -> DataFrame:
@@ -242,7 +243,7 @@ QUERY_HISTORY = Mapping(
 # Lineage
 
 
-def _lineage_of(name: str, actor: Node, marked_by: str) -> Mapping:
+def _lineage_of(name: str, actor: Node, marked_by: str, *further: tuple[str, Node]) -> Mapping:
     """Link one kind of actor to the tables it reads and writes, in the records that carry its mark."""
     return Mapping(
         name,
@@ -252,6 +253,7 @@ def _lineage_of(name: str, actor: Node, marked_by: str) -> Mapping:
         properties=[
             (f"{actor.kind}ReadTable", Node("table", *SOURCE_TABLE)),
             (f"{actor.kind}WriteTable", Node("table", *TARGET_TABLE)),
+            *further,
         ],
     )
 
@@ -270,6 +272,15 @@ LINEAGE = (NOTEBOOK_LINEAGE, QUERY_LINEAGE, FLOW_LINEAGE)
 READS = ("notebookReadTable", "queryReadTable", "pipelineReadTable")
 WRITES = ("notebookWriteTable", "queryWriteTable", "pipelineWriteTable")
 
+_JOB = Node("job", "workspace_id", "entity_metadata.job_info.job_id")
+_TASK = Node("task", *_JOB.inputs, "entity_metadata.job_info.task_key")
+
+# Part of no graph unless included, since the ontology has no terms for jobs.
+JOB_LINEAGE = (
+    _lineage_of("map_job_lineage", _JOB, "job_info.job_id"),
+    _lineage_of("map_job_lineage", _TASK, "job_info.task_key", ("taskInJob", _JOB)),
+)
+
 LINEAGE_TIMES = tuple(
     Mapping(
         "map_lineage_time",

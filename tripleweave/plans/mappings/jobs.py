@@ -8,7 +8,7 @@ from tripleweave.operators.mapping import Mapping
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.mappings import definitions
 from tripleweave.sources import open_sources
-from tripleweave.sources.users import user_records
+from tripleweave.sources.users import read_users
 from tripleweave.storage.tables import save_table
 
 USERS_TABLE = "users_table"
@@ -75,7 +75,7 @@ def ingest_users(
 
     Returns the stored ``id, active, display_name, groups, emails``, one row per directory record.
     """
-    records = user_records(open_sources(spark, source)["user_directory"])
+    records = read_users(open_sources(spark, source))
     return save_table(records, table, output, "Directory accounts with their group names and email addresses")
 
 
@@ -98,15 +98,13 @@ def map_clusters(spark: SparkSession, source: SourceInput) -> DataFrame:
 def map_current_compute(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Describe each warehouse and cluster from its latest version alone."""
     sources = open_sources(spark, source)
-    warehouses = latest_per_key(
-        sources["warehouse_changes"], ["workspace_id", "warehouse_id"], ["change_time", "warehouse_name"]
-    )
-    clusters = latest_per_key(
-        sources["cluster_changes"],
-        ["workspace_id", "cluster_id"],
-        ["change_time", "cluster_name", "dbr_version", "owned_by"],
-    )
-    return _run(spark, sources, definitions.WAREHOUSES.over(warehouses), definitions.CLUSTERS.over(clusters))
+
+    def of_latest(mapping: Mapping, key: tuple[str, ...], order: tuple[str, ...]) -> Mapping:
+        return mapping.over(latest_per_key(sources.read(mapping.source, *key, *order), key, order))
+
+    warehouses = of_latest(definitions.WAREHOUSES, definitions.WAREHOUSE_KEY, definitions.WAREHOUSE_ORDER)
+    clusters = of_latest(definitions.CLUSTERS, definitions.CLUSTER_KEY, definitions.CLUSTER_ORDER)
+    return _run(spark, sources, warehouses, clusters)
 
 
 def map_flows(spark: SparkSession, source: SourceInput) -> DataFrame:
@@ -134,6 +132,15 @@ def map_flow_lineage(spark: SparkSession, source: SourceInput) -> DataFrame:
     return _run(spark, source, definitions.FLOW_LINEAGE)
 
 
+def map_job_lineage(spark: SparkSession, source: SourceInput) -> DataFrame:
+    """Link jobs and their tasks to the tables that they read and write, and each task to its job.
+
+    The triples are also the view ``map_job_lineage``. ``build_graph(include=JOB_LINEAGE)`` adds them to the graph.
+    """
+    MappedGraph(open_sources(spark, source), definitions.JOB_LINEAGE).create_views()
+    return spark.table("map_job_lineage")
+
+
 def map_lineage_time(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Give each notebook, statement and flow the time of every lineage record that names it."""
     return _run(spark, source, *definitions.LINEAGE_TIMES)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.operators.mapping import map_rows
+from tripleweave.operators.mapping import fields_of, map_rows
 from tripleweave.plans.inputs import GraphInput, SourceInput, open_graph
 from tripleweave.plans.mappings.definitions import LINEAGE, READS
 from tripleweave.sources import open_sources
@@ -94,7 +94,9 @@ def approx_table_readers(
     """
     sources = open_sources(spark, source)
     mappings = [mapping.only(sources.ns, READS) for mapping in LINEAGE]
-    reads = map_rows(sources["table_lineage"], mappings, sources.ns, keep=["event_time"])
+    reads = map_rows(
+        sources.read("table_lineage", *fields_of(mappings), "event_time"), mappings, sources.ns, keep=["event_time"]
+    )
     monthly = (
         reads.groupBy(F.col("o").alias("table_iri"), F.trunc(F.col("event_time").cast("date"), "month").alias("month"))
         .agg(F.hll_sketch_agg("s", _LOG_REGISTERS).alias("readers"))

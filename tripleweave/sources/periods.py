@@ -16,9 +16,10 @@ def logged_before(sources: Sources, time: str) -> Sources:
     def is_old(name: str) -> Column:
         return F.isnull(LOG_TIMES[name]) | (F.col(LOG_TIMES[name]) < wall_time(time))
 
-    return sources.replace(**{name: sources[name].where(is_old(name)) for name in LOG_TIMES})
+    return sources.replace(**{name: sources.read(name, LOG_TIMES[name]).where(is_old(name)) for name in LOG_TIMES})
 
 
 def logged_since(sources: Sources, time: str, logs: Iterable[str] = tuple(LOG_TIMES)) -> Sources:
     """Keep, in ``logs``, only the rows dated ``time`` or later."""
-    return sources.replace(**{name: sources[name].where(F.col(LOG_TIMES[name]) >= wall_time(time)) for name in logs})
+    is_recent = {name: F.col(LOG_TIMES[name]) >= wall_time(time) for name in logs}
+    return sources.replace(**{name: sources.read(name, LOG_TIMES[name]).where(is_recent[name]) for name in is_recent})

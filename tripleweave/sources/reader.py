@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -38,9 +39,9 @@ class Sources:
     """The inputs of a job, by name.
 
     A location is :class:`Files`, a DataFrame or the name of a catalog table. A name without a location
-    is looked up in the catalog. Files are read with their declared schema, so opening them starts no
-    Spark job; :meth:`require` looks at what they really hold. ``ns`` is the namespace in which every job
-    names the things that these sources describe.
+    is looked up in the catalog. A job reads a source through :meth:`read` or :meth:`stream`, which fail if a
+    field that it names is absent; columns that no job names may be left out. ``ns`` is the namespace in which
+    every job names the things that these sources describe.
     """
 
     def __init__(
@@ -49,6 +50,7 @@ class Sources:
         self.spark, self.ns = spark, ns
         self._locations = dict(locations or {})
         self._opened: dict[str, DataFrame] = {}
+        self._file_schemas: dict[Files, T.StructType] = {}
 
     @classmethod
     def from_folder(
@@ -59,23 +61,35 @@ class Sources:
 
     def replace(self, **locations: Location) -> "Sources":
         """Return the same sources with some of them read from elsewhere."""
-        return Sources(self.spark, self._locations | locations, self.ns)
+        replaced = Sources(self.spark, self._locations | locations, self.ns)
+        replaced._file_schemas = self._file_schemas
+        return replaced
 
     def in_namespace(self, ns: Namespace) -> "Sources":
         """Return the same sources with their things named in another namespace."""
         return Sources(self.spark, self._locations, ns)
 
     def __getitem__(self, name: str) -> DataFrame:
+        """The source as it is. Files get their declared types, but only the fields that they really hold."""
         if name not in self._opened:
             location = self._locations.get(name, name)
             if isinstance(location, Files) and name in SCHEMAS:
-                self._opened[name] = self.spark.read.load(location.path, location.format, SCHEMAS[name])
+                self._opened[name] = self.spark.read.load(location.path, location.format, self._schema(name))
             else:
                 self._opened[name] = _with_utc_times(self._as_stored(name))
         return self._opened[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a source as a stream of arriving rows."""
+    def read(self, name: str, *fields: str) -> DataFrame:
+        """The source, after checking that it has these columns and dotted field paths."""
+        self.require({name: fields})
+        return self[name]
+
+    def is_in_files(self, name: str) -> bool:
+        return isinstance(self._locations.get(name), Files)
+
+    def stream(self, name: str, fields: Iterable[str], files_per_batch: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but as a stream of arriving rows."""
+        self.require({name: fields})
         location = self._locations.get(name, name)
         if isinstance(location, DataFrame):
             return _with_utc_times(location)
@@ -90,12 +104,15 @@ class Sources:
             # A file stream watches a folder or a pattern, so a lone file becomes a pattern for itself.
             folder, slash, file_name = path.rpartition("/")
             path = f"{folder}{slash}{{{file_name}}}"
-        return reader.load(path, location.format, SCHEMAS[name])
+        return reader.load(path, location.format, self._schema(name))
 
     def require(self, fields: Mapping[str, Iterable[str]]) -> None:
         """Raise :class:`MissingColumnsError`, naming every dotted field path that its source lacks."""
-        with ThreadPoolExecutor() as pool:
-            schemas = list(pool.map(lambda name: self._as_stored(name).schema, fields))
+        if len(fields) > 1:
+            with ThreadPoolExecutor() as pool:
+                schemas = list(pool.map(self._schema, fields))
+        else:
+            schemas = map(self._schema, fields)
         missing = {
             name: absent
             for name, schema in zip(fields, schemas)
@@ -104,6 +121,21 @@ class Sources:
         if missing:
             raise MissingColumnsError(missing)
 
+    def _schema(self, name: str) -> T.StructType:
+        location = self._locations.get(name, name)
+        if not (isinstance(location, Files) and name in SCHEMAS):
+            return self[name].schema
+        if location not in self._file_schemas:
+            declared = T.StructType.fromDDL(SCHEMAS[name])
+            try:
+                self._file_schemas[location] = _present_part(declared, self._as_stored(name).schema)
+            except AnalysisException as error:
+                # A folder in which nothing has arrived yet lacks nothing.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                return declared
+        return self._file_schemas[location]
+
     def _as_stored(self, name: str) -> DataFrame:
         location = self._locations.get(name, name)
         if isinstance(location, Files):
@@ -121,6 +153,21 @@ def _with_utc_times(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: utc_wall_time(name) for name in zoned}) if zoned else rows
 
 
+def _present_part(declared: T.DataType, stored: T.DataType) -> T.DataType:
+    """``declared`` without the fields that ``stored`` lacks, which Spark would otherwise read as nulls."""
+    match declared, stored:
+        case T.StructType(), T.StructType():
+            types = {field.name.lower(): field.dataType for field in stored}
+            present = [field for field in declared if field.name in types]
+            return T.StructType([T.StructField(f.name, _present_part(f.dataType, types[f.name])) for f in present])
+        case T.ArrayType(), T.ArrayType():
+            return T.ArrayType(_present_part(declared.elementType, stored.elementType))
+        case T.StructType() | T.ArrayType(), _:
+            return stored
+        case _:
+            return declared
+
+
 def _has_field(data_type: T.DataType, path: str) -> bool:
     for name in path.lower().split("."):
         while isinstance(data_type, T.ArrayType):

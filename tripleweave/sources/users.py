@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripleweave.sources.reader import Sources
+
 DIRECTORY_FIELDS = ("id", "active", "display_name", "groups.value", "emails.value")
 
 
+def read_users(sources: Sources) -> DataFrame:
+    """The :func:`user_records` of the directory."""
+    return user_records(sources.read("user_directory", *DIRECTORY_FIELDS))
+
+
 def user_records(directory: DataFrame) -> DataFrame:
     """Keep every record, reducing its group and email objects to lists of their values."""
     return directory.select(*(F.col(path).alias(path.partition(".")[0]) for path in DIRECTORY_FIELDS))

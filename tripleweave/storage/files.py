@@ -20,9 +20,6 @@ class SharedPath:
         """The absolute form, with the file system's scheme."""
         return self._fs.makeQualified(self._path).toString()
 
-    def child_count(self) -> int:
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
-
     def child_names(self) -> list[str]:
         children = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(child.getPath().getName() for child in children)

@@ -1,21 +1,49 @@
-"""Publishing DataFrames as named, clustered tables."""
+"""Publishing DataFrames as named, clustered tables, and exports as folders at a fixed path."""
 
 import threading
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.storage.scratch import new_folder
-from tripleweave.storage.versions import VersionedFolder
+from tripleweave.storage.files import SharedPath
+from tripleweave.storage.versions import ConcurrentWriteError, VersionedFolder
 
 # Jobs that run side by side in one session may publish the same table, as all builds do the users.
 _catalog_lock = threading.Lock()
 
+# Marks a folder as an export of this library. Bulk loaders skip names that begin with an underscore.
+_EXPORT_MARK = "_EXPORT"
+
+
+def output_root(spark: SparkSession, output: str | None) -> str:
+    """``output``, or else a new folder in the warehouse: unlike scratch, a published result has to last."""
+    return output or f"{spark.conf.get('spark.sql.warehouse.dir')}/tripleweave/{uuid.uuid4().hex}"
+
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> VersionedFolder:
-    """Open ``<output>/<name>``. Without ``output`` the result goes to a new shared scratch folder."""
-    return VersionedFolder(spark, f"{output or new_folder(spark)}/{name}")
+    """Open ``<output>/<name>``."""
+    return VersionedFolder(spark, f"{output_root(spark, output)}/{name}")
+
+
+@contextmanager
+def exporting(spark: SparkSession, output: str, name: str) -> Iterator[str]:
+    """Yield a new folder to write to; if the block succeeds, it becomes ``<output>/<name>``.
+
+    The export that was there moves to ``<output>/_earlier``, where a retention job may expire it.
+    """
+    target, run = SharedPath(spark, f"{output}/{name}"), f"{name}-{uuid.uuid4().hex}"
+    if target.exists() and _EXPORT_MARK not in target.child_names():
+        raise FileExistsError(f"{output}/{name} is not an earlier export, so it is not replaced")
+    draft = f"{output}/_drafts/{run}"
+    yield draft
+    SharedPath(spark, f"{draft}/{_EXPORT_MARK}").create_text("")
+    if target.exists():
+        target.move_to(SharedPath(spark, f"{output}/_earlier/{run}"))
+    if not SharedPath(spark, draft).move_to(target):
+        raise ConcurrentWriteError(f"{output}/{name} was written by another run; this export is in {draft}")
 
 
 def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

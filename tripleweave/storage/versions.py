@@ -27,7 +27,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = SharedPath(spark, root).qualified()
-        self._version = self._path("commits").child_count()
+        notes = (name.removesuffix(".json") for name in self._path("commits").child_names())
+        self._version = max((int(number) for number in notes if number.isdigit()), default=0)
         note = json.loads(self._note(self._version).read_text()) if self._version else {}
         self.in_use: list[str] = note.get("in_use", [])
         self.properties: dict[str, str] = note.get("properties", {})

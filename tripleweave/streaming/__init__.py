@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep parts of the graph current as log rows arrive.
 
-Rows may come any number of times and arbitrarily late, so no watermark could bound what has to be
-remembered. The stored tables are that memory: each micro-batch is merged into them by content and
-committed as a whole. Replaying a batch, or the entire stream, therefore changes nothing, and no
-executor holds state that could be lost or outgrow it.
+Rows may come any number of times and arbitrarily late, so no watermark could bound what has to be remembered.
+That memory is Spark's RocksDB state store, on disk and checkpointed beside the output. A micro-batch looks up only
+its own keys there and appends only what changed; it neither reads nor rewrites the stored results.
 """

@@ -1,14 +1,24 @@
-"""Running a stream into an incremental store."""
+"""Running a stream into ``<output>/<name>/table``, with its checkpoint in ``<output>/<name>/progress``."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from tripleweave.storage.incremental import IncrementalStore
-from tripleweave.storage.scratch import scratch_scope
-from tripleweave.storage.tables import output_folder
-from tripleweave.storage.versions import VersionedFolder
+from tripleweave.storage.batches import BatchTable
+from tripleweave.storage.tables import output_root
+
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A query copies the session's settings as it starts, so they are changed for that moment only.
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -19,30 +29,54 @@ class StreamOptions:
         every: A trigger interval such as ``"10 minutes"`` keeps the job running. Without one it takes in
             all that has arrived and returns; run it again with the same output to resume.
         files_per_batch: The most new files of a source in one micro-batch.
-        buckets: The number of hash partitions of the stored tables. Fixed once they exist.
+        buckets: The number of partitions of the state; by default one per core of the cluster. Spark keeps
+            the number that the first run chose.
     """
 
     every: str | None = None
     files_per_batch: int | None = 10_000
-    buckets: int = 8
+    buckets: int | None = None
+
+
+def append_rows(stream: DataFrame, name: str, output: str | None, options: StreamOptions) -> DataFrame:
+    """Append the rows of a stream through Spark's file sink, and return all that is stored afterwards."""
+    spark = stream.sparkSession
+    root = f"{output_root(spark, output)}/{name}"
+    _run(spark, stream.writeStream.format("parquet").option("path", f"{root}/table"), root, options)
+    return spark.read.schema(stream.schema).parquet(f"{root}/table")
 
 
-def run_stream(
+def log_changes(
     stream: DataFrame,
-    merge_batch: Callable[[IncrementalStore, DataFrame], object],
+    mode: str,
     name: str,
     output: str | None,
     options: StreamOptions,
-) -> IncrementalStore:
-    """Merge every micro-batch into the store ``<output>/<name>`` and return the store afterwards."""
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Append what each micro-batch emits in an output ``mode``, and return all of it with its ``batch`` number."""
     spark = stream.sparkSession
-    root = output_folder(spark, output, name).root
+    root = f"{output_root(spark, output)}/{name}"
+    table = BatchTable(spark, f"{root}/table", condense(stream).schema)
+    writer = stream.writeStream.foreachBatch(lambda batch, number: table.append_once(condense(batch), number))
+    _run(spark, writer.outputMode(mode), root, options)
+    return table.read()
 
-    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(), IncrementalStore(VersionedFolder(batch.sparkSession, root)) as store:
-            merge_batch(store, batch)
 
+def _run(spark: SparkSession, writer: DataStreamWriter, root: str, options: StreamOptions) -> None:
+    buckets = options.buckets or spark.sparkContext.defaultParallelism
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(buckets)}
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{root}/progress")
-    writer.trigger(**trigger).start().awaitTermination()
-    return IncrementalStore(VersionedFolder(spark, root))
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            query = writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+    query.awaitTermination()

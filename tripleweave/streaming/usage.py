@@ -3,28 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripleweave.operators.frames import union_all
-from tripleweave.operators.joins import skew_join
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import all_set
 from tripleweave.sources import open_sources
 from tripleweave.sources.schemas import SOURCE_TABLE, STATEMENT, TARGET_TABLE
-from tripleweave.storage.incremental import IncrementalStore, Table, hash_buckets, weeks_of
-from tripleweave.streaming.runner import StreamOptions, run_stream
-
-_BY_WEEK = weeks_of("activity_date")
-_SEEN_RECORDS = Table(
-    "records",
-    "record_id bigint, activity_date date, read string, written string",
-    keys=("record_id", "activity_date"),
-    partition=_BY_WEEK,
-)
-_DAILY_COUNTS = Table(
-    "counts",
-    "table_iri string, activity_date date, read_records bigint, write_records bigint",
-    keys=("table_iri", "activity_date"),
-    partition=_BY_WEEK,
-)
+from tripleweave.streaming.runner import StreamOptions, log_changes
 
 
 def stream_table_activity(
@@ -32,25 +15,30 @@ def stream_table_activity(
 ) -> DataFrame:
     """Count the lineage records that read and that write each table, per day.
 
-    Records not seen before are added to their day, however long ago it was. A batch touches only the
-    weeks that its records fall into. Returns ``table_iri, activity_date, read_records, write_records``.
+    Records not seen before are added to their day, however long ago it was, and a batch stores the new totals of
+    the days that it changed. Returns ``table_iri, activity_date, read_records, write_records``.
     """
-    sources = open_sources(spark, source)
-    records = sources.stream("table_lineage", options.files_per_batch).select(
-        "record_id",
-        F.col("event_time").cast("date").alias("activity_date"),
-        sources.ns.node("table", *SOURCE_TABLE).alias("read"),
-        sources.ns.node("table", *TARGET_TABLE).alias("written"),
+    sources, day, counts = open_sources(spark, source), ("table_iri", "activity_date"), (
+        "read_records", "write_records"
     )
-    return run_stream(records, _count_unseen, "table_activity", output, options).read(_DAILY_COUNTS)
-
-
-def _count_unseen(store: IncrementalStore, records: DataFrame) -> None:
-    accesses = store.insert_missing(_SEEN_RECORDS, records.distinct()).selectExpr(
-        "stack(2, read, 1L, 0L, written, 0L, 1L) AS (table_iri, read_records, write_records)", "activity_date"
+    totals = (
+        sources.stream(
+            "table_lineage", ["record_id", "event_time", *SOURCE_TABLE, *TARGET_TABLE], options.files_per_batch
+        )
+        .select(
+            "record_id",
+            F.col("event_time").cast("date").alias("activity_date"),
+            sources.ns.node("table", *SOURCE_TABLE).alias("read"),
+            sources.ns.node("table", *TARGET_TABLE).alias("written"),
+        )
+        .dropDuplicates(["record_id"])
+        .selectExpr("*", "stack(2, read, 1L, 0L, written, 0L, 1L) AS (table_iri, read_records, write_records)")
+        .where("table_iri IS NOT NULL")
+        .groupBy(*day)
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    sums = [F.sum(name).alias(name) for name in ("read_records", "write_records")]
-    store.merge(_DAILY_COUNTS, accesses.dropna(), lambda rows: rows.groupBy(*_DAILY_COUNTS.keys).agg(*sums))
+    stored = log_changes(totals, "update", "table_activity", output, options)
+    return stored.groupBy(*day).agg(*(F.max_by(name, "batch").alias(name) for name in counts))
 
 
 def stream_user_reads(
@@ -58,64 +46,35 @@ def stream_user_reads(
 ) -> DataFrame:
     """Join the statement and lineage streams to keep track of which user reads which table.
 
-    Either side may arrive first, by any margin. Returns ``user_iri, table_iri, statements, first_read,
-    last_read``.
+    Either side may arrive first, by any margin. A batch stores what it adds to the totals. Returns ``user_iri,
+    table_iri, statements, first_read, last_read``.
     """
     sources = open_sources(spark, source)
+    # The join's state must keep its schema, so the keys may not turn nullable when one side has no rows yet.
+    keys = [F.coalesce(name, F.lit("")).alias(name) for name in STATEMENT]
     statements = (
-        sources.stream("query_history", options.files_per_batch)
+        sources.stream("query_history", [*STATEMENT, "executed_by_user_id"], options.files_per_batch)
         .where("executed_by_user_id IS NOT NULL")
-        .select(*STATEMENT, sources.ns.node("user", "executed_by_user_id").alias("user_iri"))
+        .select(*keys, sources.ns.node("user", "executed_by_user_id").alias("user_iri"))
+        .dropDuplicates()
     )
+    # Every read also passes without its time. That row gets through once, and so counts the statement for its table.
     reads = (
-        sources.stream("table_lineage", options.files_per_batch)
+        sources.stream("table_lineage", [*STATEMENT, *SOURCE_TABLE, "event_time"], options.files_per_batch)
         .where(all_set("statement_id", *SOURCE_TABLE))
-        .select(*STATEMENT, sources.ns.node("table", *SOURCE_TABLE).alias("table_iri"), "event_time")
+        .withColumn("table_iri", sources.ns.node("table", *SOURCE_TABLE))
+        .select(*keys, "table_iri", F.expr("explode(array(event_time, NULL)) AS time"))
+        .dropDuplicates()
     )
-    join = _UserReadsJoin(options.buckets)
-    both = statements.unionByName(reads, allowMissingColumns=True)
-    return run_stream(both, join.merge_batch, "user_reads", output, options).read(join.totals)
-
-
-class _UserReadsJoin:
-    """A join that stores both of its sides, and matches what is new on one with all of the other."""
-
-    def __init__(self, buckets: int):
-        ids = "workspace_id string, statement_id string"
-        figures = "table_iri string, statements bigint, first_read timestamp_ntz, last_read timestamp_ntz"
-        by_statement, pair = hash_buckets(buckets, *STATEMENT), ("user_iri", "table_iri")
-        self.statements = Table("statements", f"{ids}, user_iri string", STATEMENT, by_statement)
-        self.reads = Table("reads", f"{ids}, {figures}", (*STATEMENT, "table_iri"), by_statement)
-        self.totals = Table("totals", f"user_iri string, {figures}", pair, hash_buckets(buckets, *pair))
-        self._time_span = (F.min("first_read").alias("first_read"), F.max("last_read").alias("last_read"))
-
-    def merge_batch(self, store: IncrementalStore, batch: DataFrame) -> None:
-        """Add every match that involves a row of this batch, exactly once, to the totals."""
-        statements = batch.where("user_iri IS NOT NULL").select(*STATEMENT, "user_iri").distinct()
-        reads = self._news_about_reads(store, batch.where("table_iri IS NOT NULL"))
-
-        before = store.snapshot()
-        statements, reads = store.insert_missing(self.statements, statements), store.append(self.reads, reads)
-        matches = [skew_join(reads, statements, STATEMENT)]
-        for arrived, other_side in ((statements, self.reads), (reads, self.statements)):
-            if not before.is_empty(other_side):
-                matches.append(skew_join(*before.look_up(other_side, arrived, STATEMENT), STATEMENT))
-        store.merge(self.totals, union_all(matches), self._add_up)
+    matches = reads.join(statements, list(STATEMENT)).selectExpr(
+        "user_iri", "table_iri", "bigint(time IS NULL) AS statements", "time AS first_read", "time AS last_read"
+    )
+    return _added_up(log_changes(matches, "append", "user_reads", output, options, _added_up))
 
-    def _news_about_reads(self, store: IncrementalStore, records: DataFrame) -> DataFrame:
-        """A statement's first read of a table counts it; later ones matter only if they widen the time span."""
-        keys = self.reads.keys
-        times = {"first_read": F.col("event_time"), "last_read": F.col("event_time")}
-        arrived = records.withColumns(times).groupBy(*keys).agg(*self._time_span)
-        if store.is_empty(self.reads):
-            return arrived.withColumn("statements", F.lit(1).cast("long"))
-        arrived, known = store.look_up(self.reads, arrived)
-        known = known.groupBy(*keys).agg(*self._time_span).toDF(*keys, "known_first", "known_last")
-        return (
-            skew_join(arrived, known, keys, "left")
-            .where("known_first IS NULL OR first_read < known_first OR last_read > known_last")
-            .select(*arrived.columns, F.isnull("known_first").cast("long").alias("statements"))
-        )
 
-    def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.totals.keys).agg(F.sum("statements").alias("statements"), *self._time_span)
+def _added_up(reads: DataFrame) -> DataFrame:
+    return reads.groupBy("user_iri", "table_iri").agg(
+        F.sum("statements").alias("statements"),
+        F.min("first_read").alias("first_read"),
+        F.max("last_read").alias("last_read"),
+    )
