@@ -1,6 +1,8 @@
+import re
+
 import pytest
 
-from tests.support import B, assert_matches_sql, assert_same_rows, triple, triple_table
+from tests.support import B, assert_matches_sql, assert_same_rows, physical_plan, triple, triple_table
 from tripleweave.jobs import JOBS
 from tripleweave.operators.graph import TripleTable
 from tripleweave.operators.patterns import ANY, A, Inverse, Iri, Literal, exists, follow_path, lookup, match, optional
@@ -69,6 +71,14 @@ def test_paths_are_counted_per_sequence_of_triples(people):
     assert_same_rows(follow_path(people, [Inverse("name"), Inverse("knows"), A]), [("Bo", B + "Person", 2)])
 
 
+def test_a_path_that_turns_back_at_a_hub_is_salted_and_whole(spark):
+    links = [(f"reader{number}", "reads", "hub") for number in range(300)]
+    links += [("reader0", "reads", "rare"), ("reader1", "reads", "rare")]
+    paths = follow_path(triple_table(spark, links), ["reads", Inverse("reads")])
+    assert re.search(r"hashpartitioning\(via#\d+, via_is_iri#\d+, _row#\d+L, _column#", physical_plan(paths))
+    assert_same_rows(paths.groupBy("paths").count(), [(1, 300 * 300 - 4), (2, 4)])
+
+
 def test_a_mapped_graph_answers_for_relative_iris_and_unknown_predicates(spark, awkward):
     graph = open_graph(spark, awkward)
     link = graph.rows(["metastoreRegion"]).first()

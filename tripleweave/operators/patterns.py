@@ -25,6 +25,7 @@ from tripleweave.functions.iri import RDF_TYPE, Namespace
 from tripleweave.operators.graph import Graph, as_graph
 from tripleweave.operators.joins import grid_join, key_hash, never_broadcast, skew_join
 from tripleweave.operators.mapping import SPO, TRIPLE
+from tripleweave.storage.scratch import materialize
 
 A = RDF_TYPE
 ANY = "?"
@@ -141,18 +142,23 @@ def lookup(graph: Graph | DataFrame, patterns: Mapping[int, Pattern]) -> DataFra
 def follow_path(graph: Graph | DataFrame, steps: Sequence[Position | Inverse]) -> DataFrame:
     """Walk a fixed sequence of steps: ``start, end`` and the number of different ``paths`` between them.
 
-    Paths are counted, not listed: after each step those with the same two ends collapse into one row.
+    Paths are counted, not listed: after each step those with the same two ends collapse into one row. Forward steps
+    gather many starts at a hub and an inverse step fans out from it, so such a turn is salted over many tasks.
     """
     if not steps:
         raise ValueError("a path needs at least one step")
     graph = as_graph(graph)
-    total = F.sum("paths").alias("paths")
+    via, total = ["via", "via_is_iri"], F.sum("paths").alias("paths")
     reached = _step(graph, steps[0]).selectExpr("via AS start", "end", "end_is_iri", "1L AS paths")
     for position, step in enumerate(steps[1:]):
         so_far = reached.selectExpr("start", "end AS via", "end_is_iri AS via_is_iri", "paths")
         # Before anything has collapsed, both sides may be as large as the graph.
-        so_far = so_far.groupBy("start", "via", "via_is_iri").agg(total) if position else never_broadcast(so_far)
-        reached = skew_join(so_far, _step(graph, step), ["via", "via_is_iri"])
+        so_far = so_far.groupBy("start", *via).agg(total) if position else never_broadcast(so_far)
+        went_forward = not all(isinstance(earlier, Inverse) for earlier in steps[: position + 1])
+        if went_forward and isinstance(step, Inverse):
+            reached = grid_join(materialize(so_far), materialize(_step(graph, step)), via)
+        else:
+            reached = skew_join(so_far, _step(graph, step), via)
     return reached.groupBy("start", "end").agg(total)
 
 
