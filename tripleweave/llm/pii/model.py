@@ -62,9 +62,8 @@ def fit_span_model(
     held_out = draws % _FOLDS == 0
 
     fitted = fit_trees(features[~held_out], labels[~held_out], trees, depth, learning_rate)
-    margins, kinds, labels = sum(
-        predict(tree, features[held_out]) for tree in fitted
-    ), kinds[held_out], labels[held_out]
+    margins = sum(predict(tree, features[held_out]) for tree in fitted)
+    kinds, labels = kinds[held_out], labels[held_out]
     slope, intercept = fit_platt(margins, labels)
     probabilities = sigmoid(slope * margins + intercept)
     thresholds = {

@@ -126,9 +126,9 @@ def text_signals(texts: DataFrame) -> DataFrame:
 def judge_hosts(outcomes: DataFrame, policy: HostPolicy = HostPolicy()) -> DataFrame:
     """From a ``host, failed`` row per document: ``host, n_docs, n_failed, host_failure_rate, host_rejected``."""
     hosts = materialize(
-        outcomes.where("host IS NOT NULL").groupBy("host").agg(
-            F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed")
-        )
+        outcomes.where("host IS NOT NULL")
+        .groupBy("host")
+        .agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed"))
     )
     typical_rate, strength = fit_beta_prior(hosts)
     evidence = F.col("n_docs") + strength

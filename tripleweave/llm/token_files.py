@@ -73,9 +73,8 @@ def read_token_files(
         ids = wanted.select(F.col(id_column).alias("wanted_id")).distinct()
         frames = frames.join(ids, F.expr("id <=> wanted_id"), "left_semi")
     # An index row is tiny beside its frame, so the number of tasks is not left to Spark's estimate of their size.
-    in_order = frames.repartitionByRange(
-        shuffle_partitions(spark), "partition", "frame"
-    ).sortWithinPartitions("partition", "frame")
+    order = "partition", "frame"
+    in_order = frames.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order)
     read = partial(_read_frames, folder=f"{SharedPath(spark, folder).qualified()}/shards")
     schema = f"id {index.schema['id'].dataType.simpleString()}, start long, n_tokens long, ids binary"
     return in_order.mapInArrow(read, schema).withColumnRenamed("id", id_column)
