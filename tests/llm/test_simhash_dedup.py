@@ -1,12 +1,14 @@
 import random
 from itertools import combinations
 
+import pytest
 import xxhash
 
 from tests.llm.support import ascii_lower, documents, groups_of, prose, split_words, with_word
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured, physical_plan
 from tripleweave.llm.simhash_dedup import drop_near_duplicates, hamming_ball, hamming_links, simhash_groups
 from tripleweave.operators.frames import constant_table
+from tripleweave.storage import scratch
 
 
 def plain_simhash(text):
@@ -63,8 +65,23 @@ def test_a_crowded_slot_yields_few_links(spark):
     assert len(links) < 20 * len(fingerprints) < len(fingerprints) * len(hamming_ball(11, 3)) / 10
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, scratch.BROADCAST_BYTES])
+def test_one_row_of_each_group_stays_with_its_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)
     text, other = prose(1, 50), prose(2, 50)
     docs = documents(spark, [(2, text), (2, text), (3, text.upper()), (None, text), (4, None), (5, " "), (None, other)])
     assert_same_rows(drop_near_duplicates(docs), documents(spark, [(2, text), (4, None), (None, other)]))
     assert drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_the_same_one_of_rows_with_equal_id_and_text_stays_in_any_order(spark):
+    rows = [(1, prose(1, 50), source) for source in ("a", "b", None)]
+    forwards, backwards = (drop_near_duplicates(documents(spark, each)).collect() for each in (rows, rows[::-1]))
+    assert forwards == backwards and len(forwards) == 1
+
+
+def test_a_few_duplicates_are_dropped_without_shuffling_the_texts(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        staying = drop_near_duplicates(documents(spark, [(key, prose(key % 5, 50)) for key in range(8)]))
+        assert "Exchange hashpartitioning" not in physical_plan(staying)
+    assert sorted(row.doc_id for row in staying.collect()) == [0, 1, 2, 3, 4]

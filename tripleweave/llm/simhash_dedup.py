@@ -67,13 +67,23 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep one row, with all its columns, of every group of :func:`simhash_groups`, even if that row is repeated."""
+    """Keep one row, with all its columns, of every group of :func:`simhash_groups`, even if that row is repeated.
+
+    Rows with the same id and text rank by a hash of their other columns. The texts are not shuffled while the keys
+    of the duplicates are few enough to broadcast, and once beyond that; repeated rows cost a second pass.
+    """
     groups = simhash_groups(docs, shingle_words, max_distance, id_column=id_column, text_column=text_column)
     keyed = docs.select(document_key(id_column, text_column), F.struct("*").alias("document"))
-    once = keyed.withColumn(
-        "copy", F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key"))
-    ).where("copy = 1")
-    return once.join(groups.where("kept").select("doc_key").distinct(), "doc_key", "left_semi").select("document.*")
+    duplicated = Saved(
+        groups.groupBy("doc_key", "kept").count().where("NOT kept OR count > 1").drop("count"),
+        repeated_keepers=F.count_if("kept"),
+    )
+    staying = keyed.join(duplicated.broadcast_if_small(), "doc_key", "left_anti")
+    if duplicated.metrics["repeated_keepers"]:
+        copies = keyed.join(Saved(duplicated.rows.where("kept")).broadcast_if_small(), "doc_key", "left_semi")
+        rank = F.row_number().over(Window.partitionBy("doc_key").orderBy(F.xxhash64(F.col("document").cast("string"))))
+        staying = staying.union(copies.withColumn("rank", rank).where("rank = 1").drop("rank"))
+    return staying.select("document.*")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -96,10 +106,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, list_length: int =
     Equal fingerprints are searched once. A crowded table slot is salted into lists of about ``list_length``, a
     probe fetches whole lists, and each batch of matches is thinned to one link per fingerprint before it is emitted.
     """
+    table_size = 2**SEGMENT_BITS
     slots = [
-        F.shiftrightunsigned("fingerprint", segment * SEGMENT_BITS).bitwiseAND(2**SEGMENT_BITS - 1) + (
-            segment << SEGMENT_BITS
-        )
+        F.shiftrightunsigned("fingerprint", segment * SEGMENT_BITS).bitwiseAND(table_size - 1) + segment * table_size
         for segment in range(SEGMENTS)
     ]
     entries = materialize(fingerprints.distinct()).select("fingerprint", F.explode(F.array(*slots)).alias("slot"))
