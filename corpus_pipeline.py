@@ -5,8 +5,7 @@ but the last return the columns that they were given, so further columns pass th
 and very long texts, ties, repeated rows and empty tables are treated as each stage's operator describes.
 """
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.llm.mixing import in_training_order, schedule_documents
@@ -39,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeated ones too, in the order in which it is stored; returns the pieces with their ids."""
-    return pack_for_training(docs, _stored_order(docs))
+    return pack_for_training(docs, in_file_order=True)
 
 
 STAGES = [
@@ -59,12 +58,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stored = keep(Saved(stage(spark, docs, sf_dir), replaces=stored))
         docs = stored.rows
     return docs
-
-
-def _stored_order(docs: DataFrame) -> list[Column]:
-    """Spark reads files by size, not by name, so their order must be asked for. Other rows are taken as they lie."""
-    try:
-        stored = docs.metadataColumn("_metadata")
-    except AnalysisException:
-        return []
-    return [F.length(stored["file_name"]), stored["file_name"], stored["row_index"]]

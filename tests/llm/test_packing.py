@@ -1,9 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
-from tests.llm.support import documents
+from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, configured
 from tripleweave.llm.packing import ID_TYPE, assemble_sequences, pack_documents
 
@@ -45,5 +47,15 @@ def test_a_given_order_fixes_the_cuts(spark, byte_vocabulary):
     assert_same_rows(pieces.drop("ids"), expected)
 
 
+def test_files_are_packed_by_name_however_their_splits_are_dealt_to_tasks(spark, byte_vocabulary, tmp_path):
+    for name, keys in {"00002": range(5), "99999": range(5, 150), "100000": range(150, 190)}.items():
+        rows = pa.table({"doc_id": list(keys), "text": [prose(key, key % 70) or None for key in keys]})
+        pq.write_table(rows, tmp_path / f"part-{name}.parquet", row_group_size=10)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "12000", "spark.sql.files.openCostInBytes": "0"}):
+        docs = spark.read.parquet(str(tmp_path))
+        pieces = pack_documents(docs, byte_vocabulary, end_id=0, sequence_length=64, in_file_order=True)
+    assert_same_rows(pieces, pack_documents(docs, byte_vocabulary, end_id=0, sequence_length=64, order=["doc_id"]))
+
+
 def test_no_documents(spark, byte_vocabulary):
     assert assemble_sequences(pack_documents(documents(spark, []), byte_vocabulary, end_id=0), pad_id=0).collect() == []

@@ -13,7 +13,7 @@ def with_partition_starts(rows: DataFrame, size: Column) -> DataFrame:
     """Add ``partition_start``, the total ``size`` of the rows whose ``partition`` column is smaller.
 
     ``rows`` is read twice, so it must be a stored table. What is summed up in one task and broadcast has
-    one row per partition of the job that wrote it.
+    one row per task, or per file split, of the job that wrote it.
     """
     totals = rows.groupBy("partition").agg(F.sum(size).alias("total"))
     start = F.sum("total").over(Window.orderBy("partition")) - F.col("total")

@@ -1,5 +1,6 @@
 """Packing documents into training sequences: concatenate their tokens, and cut at a fixed length."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -7,6 +8,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ def pack_documents(
     sequence_length: int = 1024,
     *,
     order: Sequence[Column | str] = (),
+    in_file_order: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -34,7 +37,8 @@ def pack_documents(
 
     The first pass tokenizes each partition and stores it with offsets of its own; the second adds the totals of
     the partitions before it. Documents are taken as they lie, which needs no shuffle, unless ``order`` is given.
-    Every sequence but the last is full.
+    Spark reads files by size; ``in_file_order`` lays them out by name instead, also without a shuffle, and so keeps
+    the order of a table that was written sorted. Every sequence but the last is full.
 
     Returns one row per piece, the part of a document within one sequence: the id, ``start`` (the document's tokens
     before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and ``ids``.
@@ -45,18 +49,21 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
+    if order and in_file_order:
+        raise ValueError("give either order or in_file_order")
     expose_package(docs.sparkSession)
     if order:
         docs = docs.repartitionByRange(*order).sortWithinPartitions(*order)
-    texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
+    split = _file_split(docs) if in_file_order else F.lit("")
+    texts = docs.select(F.col(id_column).alias("id"), split.alias("split"), text_or_empty(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, partition int, local_start long, doc_tokens long, ids binary"
+    schema = f"id {id_type}, split string, task int, local_start long, doc_tokens long, ids binary"
     encoded = materialize(texts.mapInArrow(partial(_encode, tokenizer_file=tokenizer_file, end_id=end_id), schema))
 
     width = ID_TYPE.itemsize
     touched = F.expr(f"sequence(doc_start DIV {sequence_length}, (doc_end - 1) DIV {sequence_length})")
     return (
-        with_partition_starts(encoded, F.col("doc_tokens"))
+        with_partition_starts(encoded.withColumn("partition", F.struct("split", "task")), F.col("doc_tokens"))
         .selectExpr("*", "partition_start + local_start AS doc_start", "doc_start + doc_tokens AS doc_end")
         .withColumn("sequence_id", F.explode(touched))
         .selectExpr("*", f"sequence_id * {sequence_length} AS window_start", "greatest(doc_start, window_start) AS cut")
@@ -95,22 +102,37 @@ def assemble_sequences(
     )
 
 
+def _file_split(docs: DataFrame) -> Column:
+    """Text that sorts the ranges in which files are read as they were written; empty for rows from elsewhere."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit("")
+    # Part numbers outgrow their padding, so longer names come later.
+    name = stored["file_name"]
+    return F.format_string("%04d %s %019d", F.length(name), name, stored["file_block_start"])
+
+
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, end = load_encoder(tokenizer_file), np.array(end_id, ID_TYPE).tobytes()
-    written, rows_per_batch = 0, 512
+    written, rows_per_batch = Counter(), 512
     for batch in batches:
         documents = encoder.encode(batch["text"])
         for first in range(0, len(batch), rows_per_batch):
             rows = batch.slice(first, rows_per_batch)
             ids = [tokens.astype(ID_TYPE).tobytes() + end for tokens in islice(documents, len(rows))]
             sizes = np.fromiter(map(len, ids), np.int64) // ID_TYPE.itemsize
+            starts = np.empty_like(sizes)
+            for row, split in enumerate(rows["split"].to_pylist()):
+                starts[row] = written[split]
+                written[split] += sizes[row]
             yield pa.record_batch(
                 {
                     "id": rows["id"],
-                    "partition": np.full(len(rows), TaskContext.get().partitionId(), np.int32),
-                    "local_start": written + np.cumsum(sizes) - sizes,
+                    "split": rows["split"],
+                    "task": np.full(len(rows), TaskContext.get().partitionId(), np.int32),
+                    "local_start": starts,
                     "doc_tokens": sizes,
                     "ids": pa.array(ids, pa.binary()),
                 }
             )
-            written += sizes.sum()

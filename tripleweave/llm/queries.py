@@ -5,7 +5,6 @@ operator. Vocabularies are looked up in the folder named by the environment vari
 """
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,11 +146,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pack_for_training(docs: DataFrame, order: Sequence[Column] = (), tokenizer_dir: str | None = None) -> DataFrame:
+def pack_for_training(docs: DataFrame, in_file_order: bool = False, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of sequences of 1,024 byte-level tokens, each with its ``ids`` and their ``ids_crc32``."""
-    pieces = pack_documents(
-        docs, _vocabulary("byte_bpe_50k.json", tokenizer_dir), end_id=0, sequence_length=1024, order=order
-    )
+    vocabulary = _vocabulary("byte_bpe_50k.json", tokenizer_dir)
+    pieces = pack_documents(docs, vocabulary, end_id=0, sequence_length=1024, in_file_order=in_file_order)
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
