@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.platforms import awkward_platform, write_rows
-from tests.support import assert_matches_sql, unreadable
+from tests.support import assert_matches_sql, assert_same_rows, unreadable
 from tripleweave.jobs import JOBS
 from tripleweave.streaming.runner import StreamOptions
 
@@ -67,6 +67,18 @@ def test_one_side_of_the_join_may_arrive_wholly_before_the_other(spark, awkward,
     assert_matches_sql(run(), awkward, "stream_user_reads")
 
 
+def test_a_late_file_is_skipped_only_under_an_age_limit(spark, awkward, tmp_path):
+    def run(**options):
+        output = str(tmp_path / "output")
+        return JOBS["stream_query_triples"](spark, tmp_path, output, StreamOptions(buckets=2, **options))
+
+    deliver(tmp_path, "query_history", 0)
+    on_time = run(max_file_age="7d").collect()
+    deliver(tmp_path, "query_history", 1, 2)
+    assert_same_rows(run(max_file_age="7d"), on_time)
+    assert_matches_sql(run(), awkward, "stream_query_triples")
+
+
 def test_with_an_interval_a_job_keeps_running_until_its_query_is_stopped(spark, awkward, tmp_path):
     deliver(tmp_path, "flow_changes", 0)
     with ThreadPoolExecutor() as pool:

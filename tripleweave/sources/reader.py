@@ -87,14 +87,16 @@ class Sources:
     def is_in_files(self, name: str) -> bool:
         return isinstance(self._locations.get(name), Files)
 
-    def stream(self, name: str, fields: Iterable[str], files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, name: str, fields: Iterable[str], files_per_batch: int | None = None, max_file_age: str | None = None
+    ) -> DataFrame:
         """Like :meth:`read`, but as a stream of arriving rows."""
         self.require({name: fields})
         location = self._locations.get(name, name)
         if isinstance(location, DataFrame):
             return _with_utc_times(location)
         # By default Spark would skip a late file that is dated over a week before the newest one.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", max_file_age or "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if isinstance(location, str):

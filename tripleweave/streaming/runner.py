@@ -1,12 +1,13 @@
 """Running a stream into ``<output>/<name>/table``, with its checkpoint in ``<output>/<name>/progress``."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripleweave.sources import Sources
 from tripleweave.storage.batches import BatchTable
 from tripleweave.storage.tables import output_root
 
@@ -31,11 +32,18 @@ class StreamOptions:
         files_per_batch: The most new files of a source in one micro-batch.
         buckets: The number of partitions of the state; by default one per core of the cluster. Spark keeps
             the number that the first run chose.
+        max_file_age: By default no file is too late, so a stream holds the name of every file in memory. With an
+            age such as ``"30d"`` it forgets, and also skips, files dated that long before the newest one.
     """
 
     every: str | None = None
     files_per_batch: int | None = 10_000
     buckets: int | None = None
+    max_file_age: str | None = None
+
+    def read(self, sources: Sources, name: str, fields: Iterable[str]) -> DataFrame:
+        """One of the sources as a stream under these options."""
+        return sources.stream(name, fields, self.files_per_batch, self.max_file_age)
 
 
 def append_rows(stream: DataFrame, name: str, output: str | None, options: StreamOptions) -> DataFrame:

@@ -22,9 +22,7 @@ def stream_table_activity(
         "read_records", "write_records"
     )
     totals = (
-        sources.stream(
-            "table_lineage", ["record_id", "event_time", *SOURCE_TABLE, *TARGET_TABLE], options.files_per_batch
-        )
+        options.read(sources, "table_lineage", ["record_id", "event_time", *SOURCE_TABLE, *TARGET_TABLE])
         .select(
             "record_id",
             F.col("event_time").cast("date").alias("activity_date"),
@@ -53,14 +51,14 @@ def stream_user_reads(
     # The join's state must keep its schema, so the keys may not turn nullable when one side has no rows yet.
     keys = [F.coalesce(name, F.lit("")).alias(name) for name in STATEMENT]
     statements = (
-        sources.stream("query_history", [*STATEMENT, "executed_by_user_id"], options.files_per_batch)
+        options.read(sources, "query_history", [*STATEMENT, "executed_by_user_id"])
         .where("executed_by_user_id IS NOT NULL")
         .select(*keys, sources.ns.node("user", "executed_by_user_id").alias("user_iri"))
         .dropDuplicates()
     )
     # Every read also passes without its time. That row gets through once, and so counts the statement for its table.
     reads = (
-        sources.stream("table_lineage", [*STATEMENT, *SOURCE_TABLE, "event_time"], options.files_per_batch)
+        options.read(sources, "table_lineage", [*STATEMENT, *SOURCE_TABLE, "event_time"])
         .where(all_set("statement_id", *SOURCE_TABLE))
         .withColumn("table_iri", sources.ns.node("table", *SOURCE_TABLE))
         .select(*keys, "table_iri", F.expr("explode(array(event_time, NULL)) AS time"))
