@@ -64,12 +64,16 @@ class Saved:
         if replaces:
             replaces.release()
 
-    def broadcast_if_small(self) -> DataFrame:
-        """``rows`` as the smaller side of a join: broadcast up to ``BROADCAST_BYTES``, shuffled beyond.
+    def is_small(self, max_bytes: int | None = None) -> bool:
+        """Whether ``rows`` take at most ``max_bytes`` of memory, by default ``BROADCAST_BYTES``."""
+        return self.bytes <= (BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+    def broadcast_if_small(self, max_bytes: int | None = None) -> DataFrame:
+        """``rows`` as the smaller side of a join: broadcast if :meth:`is_small`, and shuffled otherwise.
 
         Either way Spark cannot mistake the other side for small, as it may one unnested from compact files.
         """
-        return self.rows.hint("broadcast" if self.bytes <= BROADCAST_BYTES else "merge")
+        return self.rows.hint("broadcast" if self.is_small(max_bytes) else "merge")
 
     def belong_to(self, unreleased: set["Saved"] | None) -> None:
         """Join the results that a scope releases when it ends."""
