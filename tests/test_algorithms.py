@@ -132,6 +132,22 @@ def test_a_large_state_takes_single_hops_to_the_same_result(spark, monkeypatch):
     )
 
 
+def test_a_large_state_is_regrouped_only_where_a_step_touches_it(spark, monkeypatch):
+    touched, regrouped = propagation._touched, []
+
+    def counting(*arguments):
+        known = touched(*arguments)
+        regrouped.append(known.count())
+        return known
+
+    monkeypatch.setattr(propagation, "REGROUP_BYTES", 0)
+    monkeypatch.setattr(propagation, "_touched", counting)
+    edges = constant_table(spark, chain([*range(30), 0]), "src int, dst int")
+    reached = hop_counts(edges, constant_table(spark, [(None, 0)], "walk int, node int"), by=["walk"])
+    assert_same_rows(reached, [(None, hops % 30, hops) for hops in range(1, 31)])
+    assert len(regrouped) > 2 and 0 < sum(regrouped) <= propagation.STRIDE
+
+
 def test_a_walk_needs_nothing_from_the_executors_of_earlier_steps(spark, monkeypatch):
     def saved_then_lost(*arguments, **metrics):
         saved = Saved(*arguments, **metrics)

@@ -13,6 +13,8 @@ from tripleweave.storage.scratch import Saved
 # carry the whole state along, so a large state takes only as many hops as keep that within STRIDE_BYTES.
 STRIDE = 6
 STRIDE_BYTES = 256 * 2**20
+# Up to this size it is cheaper to regroup all known values than to pick out those that a step touches.
+REGROUP_BYTES = 32 * 2**20
 
 Combine = Callable[[Column], Column]
 
@@ -48,7 +50,8 @@ def propagate(
     is read many times and should be stored.
 
     A step writes only the values that it improved. Those steps are folded together whenever they have grown
-    fourfold, so what is written in all follows the size of the result and not the depth of the graph.
+    fourfold, so what is written in all follows the size of the result and not the depth of the graph. While
+    its offers are few enough to broadcast, a step shuffles only the known values that they could change.
     """
     value, age = F.col("value"), F.col("age")
     edges = edges.where("src != dst")
@@ -62,22 +65,35 @@ def propagate(
     def folded(steps: Sequence[Saved]) -> DataFrame:
         return union_all(aged([step.rows for step in steps], 2)).groupBy(*by, "node").agg(combine(value).alias("value"))
 
-    steps, unsaved, frontier, hops = [], [seeds], seeds, 2
+    steps, unsaved, frontier, hops, state_bytes = [], [seeds], seeds, 2, 0
     while True:
         *earlier, last = waves(frontier, edges, offer, combine, hops, by)
-        known = aged([step.rows for step in steps], 2) + aged(unsaved + earlier, 1) + aged([last], 0)
-        merged = union_all(known).groupBy(*by, "node").agg(
+        offered, saved_offers = union_all(aged(unsaved + earlier, 1) + aged([last], 0)), None
+        known = aged([step.rows for step in steps], 2)
+        fold = len(steps) > 1 and state_bytes > 4 * steps[0].bytes
+        if state_bytes > REGROUP_BYTES and steps[-1].is_small() and not fold:
+            saved_offers = Saved(offered)
+            offered, known = saved_offers.rows, [_touched(union_all(known), saved_offers, [*by, "node"])]
+        merged = union_all([*known, offered]).groupBy(*by, "node").agg(
             combine(value).alias("value"), beats(age > 1).alias("improved"), beats(age > 0).alias("is_frontier")
         )
-        fold = len(steps) > 1 and sum(step.bytes for step in steps) > 4 * steps[0].bytes
-        step = Saved(merged if fold else merged.where("improved"), frontier=F.count_if("is_frontier"))
+        step = Saved(merged if fold else merged.where("improved"), saved_offers, frontier=F.count_if("is_frontier"))
         while fold and steps:
             steps.pop().release()
         steps.append(step)
         if not step.metrics["frontier"]:
             return folded(steps) if len(steps) > 1 else step.rows.select(*by, "node", "value")
         unsaved, frontier = [], step.rows.where("is_frontier").select(*by, "node", "value")
-        hops = min(max(STRIDE_BYTES // sum(step.bytes for step in steps), 1), STRIDE)
+        state_bytes = sum(step.bytes for step in steps)
+        hops = min(max(STRIDE_BYTES // state_bytes, 1), STRIDE)
+
+
+def _touched(known: DataFrame, offers: Saved, keys: Sequence[str]) -> DataFrame:
+    """The ``known`` rows that have the keys of an offer, or all of them if picking those would take a shuffle."""
+    if not offers.is_small():
+        return known
+    wanted = offers.broadcast_if_small().select(F.struct(*keys).alias("_wanted"))
+    return known.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
 
 
 def hop_counts(
