@@ -8,6 +8,7 @@ from tests.platforms import lineage_row, statement_row, table_row, write_sources
 from tests.support import B, assert_same_rows
 from tripleweave.functions.iri import RDF_TYPE
 from tripleweave.jobs import JOBS
+from tripleweave.operators.frames import constant_table
 
 EARLY, LATE = datetime(2026, 2, 1), datetime(2026, 2, 2)
 
@@ -149,3 +150,16 @@ def test_a_mapping_gives_the_triples_of_every_row(spark, platform, name):
 @pytest.mark.parametrize("name", STREAMED)
 def test_a_stream_stores_each_current_triple_once(spark, platform, name):
     assert_same_rows(JOBS[name](spark, platform), STREAMED[name])
+
+
+def test_columns_from_a_flat_listing(spark, platform):
+    listing = constant_table(
+        spark,
+        [("c", "s", "t 1", "a/b", "INT"), ("c", "s", "t 1", None, "INT"), ("c", None, "t", "a", "INT")],
+        "table_catalog string, table_schema string, table_name string, column_name string, data_type string",
+    )
+    listing.createOrReplaceTempView("column_listing")
+    column = "column/c/s/t+1/a%2Fb"
+    expected = node(column, "Column", columnName="a/b", columnDataType="INT") + links(column, inTable="table/c/s/t+1")
+    for given in (listing, "column_listing"):
+        assert_same_rows(JOBS["map_columns"](spark, platform, given), expected)

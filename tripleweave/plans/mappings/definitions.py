@@ -4,6 +4,7 @@ The classes and predicates named here are the graph's published vocabulary, whic
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +112,16 @@ COLUMNS = Mapping(
 )
 
 
+def flat_columns(listing: str | DataFrame) -> Mapping:
+    """``COLUMNS`` for a table with one row per column, as ``information_schema.columns`` is.
+
+    It reads ``table_catalog, table_schema, table_name, column_name, data_type``.
+    """
+    paths = {"table_path": encode_segments(*LISTED_TABLE), "column_path": encode_segments("column_name")}
+    fields = (*LISTED_TABLE, "column_name", "data_type")
+    return replace(COLUMNS, source=listing, derive=lambda columns: columns.withColumns(paths), derive_reads=fields)
+
+
 def _one_row_per_function(schemata: DataFrame) -> DataFrame:
     return schemata.withColumn("function_name", F.explode("function_names"))
 

@@ -48,9 +48,12 @@ def map_tables(spark: SparkSession, source: SourceInput) -> DataFrame:
     return _run(spark, source, definitions.TABLES)
 
 
-def map_columns(spark: SparkSession, source: SourceInput) -> DataFrame:
-    """Describe each column of each table by its name, data type and table."""
-    return _run(spark, source, definitions.COLUMNS)
+def map_columns(spark: SparkSession, source: SourceInput, listing: str | DataFrame | None = None) -> DataFrame:
+    """Describe each column of each table by its name, data type and table.
+
+    ``listing``, a table with one row per column, takes the place of the lists nested in ``info_tables``.
+    """
+    return _run(spark, source, definitions.COLUMNS if listing is None else definitions.flat_columns(listing))
 
 
 def map_volumes(spark: SparkSession, source: SourceInput) -> DataFrame:
