@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from tests.llm.support import groups_of, prose
-from tests.support import assert_same_rows, configured
-from tripleweave.llm.common import tokenizer
+from tests.support import assert_same_rows, configured, physical_plan
+from tripleweave.llm.common import offsets, tokenizer
 from tripleweave.llm.common.columns import running
 from tripleweave.llm.common.components import component_roots
 from tripleweave.llm.common.offsets import numbered
@@ -36,6 +36,14 @@ def test_rows_are_numbered_across_partitions(spark):
         assert_same_rows(numbered(spark.range(500), F.desc("id")), [(key, 499 - key) for key in range(500)])
 
 
+def test_partition_totals_are_broadcast_only_within_their_limit(spark, monkeypatch):
+    assert "BroadcastHashJoin" in physical_plan(numbered(spark.range(50), "id"))
+    monkeypatch.setattr(offsets, "_BROADCAST_BYTES", 0)
+    shuffled = numbered(spark.range(50), "id")
+    assert "Broadcast" not in physical_plan(shuffled)
+    assert_same_rows(shuffled, [(key, key) for key in range(50)])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, scratch.BROADCAST_BYTES])
 def test_components_of_chains_hubs_and_random_links(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", broadcast_bytes)

@@ -3,21 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripleweave.storage.scratch import materialize
+from tripleweave.storage.scratch import Saved, materialize
 
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
+# Room for over a million partitions. The limit is generous because the alternative shuffles the whole table.
+_BROADCAST_BYTES = 256 * 2**20
 
 
 def with_partition_starts(rows: DataFrame, size: Column) -> DataFrame:
     """Add ``partition_start``, the total ``size`` of the rows whose ``partition`` column is smaller.
 
-    ``rows`` is read twice, so it must be a stored table. What is summed up in one task and broadcast has
-    one row per task, or per file split, of the job that wrote it.
+    ``rows`` is read twice, so it must be a stored table. What is summed up in one task has one row per task, or
+    per file split, of the job that wrote it, and is broadcast only after a check of its size.
     """
     totals = rows.groupBy("partition").agg(F.sum(size).alias("total"))
     start = F.sum("total").over(Window.orderBy("partition")) - F.col("total")
-    return rows.join(F.broadcast(totals.select("partition", start.alias("partition_start"))), "partition")
+    starts = Saved(totals.select("partition", start.alias("partition_start")))
+    return rows.join(starts.broadcast_if_small(_BROADCAST_BYTES), "partition")
 
 
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
