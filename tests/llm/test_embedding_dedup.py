@@ -5,6 +5,8 @@ import pytest
 
 from tests.llm.support import groups_of, with_clashing_columns
 from tests.support import assert_same_rows
+from tripleweave.llm import embedding_dedup
+from tripleweave.llm.embedding_cores import NO_CORE, Cores
 from tripleweave.llm.embedding_dedup import dedup_embeddings, plan_passes
 from tripleweave.operators.frames import constant_table
 
@@ -20,11 +22,13 @@ def at_cosine(rng, vector, cosine):
     return cosine * unit + math.sqrt(1 - cosine**2) * across / np.linalg.norm(across)
 
 
-def test_links_and_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("sample_rows", [0, 2048])
+def test_links_and_groups_equal_those_of_all_pairs(spark, sample_rows):
     rng = np.random.default_rng(0)
     vectors = list(rng.standard_normal((300, 32)))
     vectors += [at_cosine(rng, vectors[number], 0.9501 if number % 2 else 0.9499) for number in range(60)]
     vectors += [at_cosine(rng, vectors[100], 0.975) for _ in range(200)]
+    vectors += [at_cosine(rng, vectors[100], rng.uniform(0.985, 1)) for _ in range(400)]
     vectors += [vectors[100]] * 50 + [3 * vectors[101]]
     for _ in range(12):
         vectors.append(at_cosine(rng, vectors[-1], 0.96))
@@ -34,11 +38,33 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
     linked = units @ units.T >= 0.95
     groups = groups_of(range(len(matrix)), np.argwhere(linked).tolist())
     expected = [(node, linked[node].sum() - 1, min(group), node == min(group)) for node, group in groups.items()]
-    # The group of 250 is many windows and several tiles long.
-    assert_same_rows(
-        dedup_embeddings(embeddings(spark, enumerate(matrix.tolist())), recall=0.99999, window=8, tile_rows=64),
-        expected,
-    )
+    # The group of 650, a core with a loose fringe, is many windows and several tiles long.
+    rows = embeddings(spark, enumerate(matrix.tolist()))
+    assert_same_rows(dedup_embeddings(rows, recall=0.99999, window=8, tile_rows=64, sample_rows=sample_rows), expected)
+
+
+def test_a_tight_crowd_takes_linear_work(spark, monkeypatch):
+    in_tiles, shipped = embedding_dedup._in_tiles, []
+
+    def counting(*arguments):
+        tiled = in_tiles(*arguments)
+        shipped.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", counting)
+    rng, size = np.random.default_rng(0), 4000
+    crowd = [at_cosine(rng, np.ones(16), 0.995).tolist() for _ in range(size)]
+    found = dedup_embeddings(embeddings(spark, enumerate(crowd)), window=16, tile_rows=64, sample_rows=100)
+    assert_same_rows(found, [(node, size - 1, 0, node == 0) for node in range(size)])
+    _, passes = plan_passes(size, 0.95, 0.999, 16)
+    assert sum(shipped) < 6 * size * passes
+
+
+def test_a_core_reaches_half_the_angle_of_a_link():
+    cores = Cores.around_crowds([np.array([[0.0, 1.0]] * 3 + [[2.0, 0.0]] * 4)], math.cos(0.4))
+    angles = np.array([0, 0.1999, -0.1999, 0.2, math.pi / 2])
+    assert cores.of(np.column_stack([np.cos(angles), np.sin(angles)])).tolist() == [0, 0, 0, NO_CORE, NO_CORE]
+    assert cores.of(np.ones((1, 3))).tolist() == [NO_CORE]
 
 
 def test_odd_vectors_and_ids(spark):

@@ -5,7 +5,9 @@ each with the next ``window`` ones. Where more vectors than that share the leadi
 copies does, the window stretches over their whole run, so a crowd never pushes a true neighbour out of reach.
 
 Pairs are never rows. They are compared in tiles of bounded size, each in the first pass that brings it together,
-and a tile emits one row per vector: how many links it gained, and one link that keeps its group connected.
+and a tile emits one row per vector: how many links it gained, and one link that keeps its group connected. The
+vectors in the core of a crowd are known to be linked. They are counted instead, and sorted next to each other within
+their run, so that the tiles between them can be left out.
 """
 
 import math
@@ -15,13 +17,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripleweave.llm.common.columns import digest
 from tripleweave.llm.common.components import component_roots, to_root
 from tripleweave.llm.common.offsets import numbered
 from tripleweave.llm.common.tasks import expose_package, local_roots
+from tripleweave.llm.embedding_cores import NO_CORE, Cores
 from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved, materialize
 
@@ -37,6 +40,7 @@ def dedup_embeddings(
     recall: float = 0.999,
     window: int = 128,
     tile_rows: int = 512,
+    sample_rows: int = 2048,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -46,8 +50,11 @@ def dedup_embeddings(
     Returns one row per input row: the id, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id reachable, its own included) and ``kept`` (whether that is its own). No link is false. A true one right at
     the threshold is found with probability ``recall``, a closer one more often; the number of passes follows from
-    that and the number of vectors. Equal vectors are compared once, whereas counting the links of g different
-    near copies takes g² dot products per pass, spread over tiles of ``tile_rows`` squared.
+    that and the number of vectors.
+
+    Equal vectors are compared once, and a tight crowd of different ones takes linear work. Its centre is estimated
+    from ``sample_rows`` vectors; the sample only saves comparisons, and every vector goes through every pass. A crowd
+    that is too loose for a core, or too small to show in the sample, is compared in tiles of ``tile_rows`` squared.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing, and neither
     do vectors of different lengths. Repeated rows link with each other and get equal results. A null id is never
@@ -66,11 +73,20 @@ def dedup_embeddings(
     )
 
     prefix_bits, passes = plan_passes(distinct.count, min_cosine, recall, window)
-    windows = _neighbour_windows(distinct.rows, passes, prefix_bits, window, seed)
+    sample = distinct.rows.orderBy("digest").limit(sample_rows).select("vector").toArrow().combine_chunks()
+    cores = Cores.around_crowds((matrix for part in sample.to_batches() for _, matrix in _by_length(part)), min_cosine)
+    keys = materialize(
+        distinct.rows.select("node", "copies", F.col("digest.low").alias("tie"), "vector").mapInArrow(
+            partial(_sort_keys, passes=passes, seed=seed, cores=cores),
+            "node long, copies long, tie long, sweep int, dimensions int, core int, key long",
+        )
+    )
+    windows = _neighbour_windows(keys.drop("copies"), prefix_bits, window)
     found = materialize(
         _in_tiles(distinct.rows.select("node", "copies", "vector").join(windows, "node"), tile_rows)
         .groupBy("sweep", "dimensions", "row_block", "column_block")
         .applyInArrow(lambda tile: _compare_tile(tile, min_cosine), "node long, partner long, links long")
+        .union(_links_within_cores(keys))
     )
 
     roots = component_roots(found.select("node", "partner"))
@@ -94,39 +110,51 @@ def plan_passes(vector_count: int, min_cosine: float, recall: float, window: int
     return prefix_bits, 1 if share_prefix == 1 else math.ceil(math.log1p(-recall) / math.log1p(-share_prefix))
 
 
-def _neighbour_windows(distinct: DataFrame, passes: int, prefix_bits: int, window: int, seed: int) -> DataFrame:
-    """Per ``node`` its ``windows``: for each pass its ``position`` and the ``first`` and ``last`` one it looks at."""
-    keys = distinct.select("node", F.col("digest.low").alias("tie"), "vector").mapInArrow(
-        partial(_sort_keys, passes=passes, seed=seed), "node long, tie long, sweep int, dimensions int, key long"
-    )
-    places = numbered(materialize(keys), "sweep", "dimensions", "key", "tie")
-    places = places.withColumn("prefix", F.shiftright("key", KEY_BITS - prefix_bits))
+def _neighbour_windows(keys: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """Per ``node`` its ``windows``: for each pass its ``position`` and the ``first`` and ``last`` one it looks at.
+
+    In a long run, ``core_first`` and ``core_last`` bound the positions that have the node's own ``core``.
+    """
     run = ["sweep", "dimensions", "prefix"]
+    prefixed = keys.withColumn("prefix", F.shiftright("key", KEY_BITS - prefix_bits))
+    places, whole_run = numbered(prefixed, *run, "core", "key", "tie"), Window.partitionBy(*run)
     long_runs = (
-        places.groupBy(*run)
-        .agg(F.min("position").alias("run_first"), F.max("position").alias("run_last"))
+        places.groupBy(*run, "core")
+        .agg(F.min("position").alias("core_first"), F.max("position").alias("core_last"))
+        .withColumns({"run_first": F.min("core_first").over(whole_run), "run_last": F.max("core_last").over(whole_run)})
         .where(f"run_last - run_first > {window}")
     )
     reach = F.expr(
         f"struct(sweep, position, least(greatest(position - {window}, 0), run_first) AS first,"
-        f" greatest(position + {window}, run_last) AS last)"
+        f" greatest(position + {window}, run_last) AS last, core_first, core_last)"
     )
     return (
-        skew_join(places, long_runs, run, "left")
-        .groupBy("node")
+        skew_join(places, long_runs, [*run, "core"], "left")
+        .groupBy("node", "core")
         .agg(F.sort_array(F.collect_list(reach)).alias("windows"))
     )
 
 
 def _in_tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
-    """Send each vector to the tiles that pair its own block of positions with a block that it looks at."""
+    """Send each vector to the tiles that pair its own block of positions with a block that it looks at.
+
+    Two blocks that are filled by one and the same core get no tile.
+    """
+
+    def block_of(position: str) -> Column:
+        return F.expr(f"({position}) DIV {tile_rows}")
+
+    def blocks(start: Column, stop: Column) -> Column:
+        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+    block, start, stop = block_of("position"), block_of("first"), block_of("last") + 1
+    core_start, core_stop = block_of(f"core_first + {tile_rows - 1}"), block_of("core_last + 1")
+    is_filled = (F.col("core") != NO_CORE) & (core_start <= block) & (block < core_stop)
+    around_core = F.concat(blocks(start, core_start), blocks(core_stop, stop))
+    other_blocks = F.when(is_filled, around_core).otherwise(blocks(start, stop))
     return (
         nodes.selectExpr("*", "inline(windows)", "size(vector) AS dimensions")
-        .selectExpr(
-            "*",
-            f"position DIV {tile_rows} AS block",
-            f"explode(sequence(first DIV {tile_rows}, last DIV {tile_rows})) AS other_block",
-        )
+        .select("*", block.alias("block"), F.explode(other_blocks).alias("other_block"))
         .selectExpr(
             "sweep",
             "dimensions",
@@ -135,6 +163,7 @@ def _in_tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
             "block",
             "node",
             "copies",
+            "core",
             "vector",
             "slice(windows.position, 1, sweep + 1) AS positions",
             "slice(windows.last, 1, sweep + 1) AS lasts",
@@ -142,21 +171,28 @@ def _in_tiles(nodes: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
-def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _links_within_cores(keys: DataFrame) -> DataFrame:
+    """For each ``node`` of a core, one ``partner`` in it and its ``links`` with all the others."""
+    core, members = ["dimensions", "core"], keys.where(f"sweep = 0 AND core != {NO_CORE}")
+    totals = members.groupBy(*core).agg(F.min("node").alias("partner"), F.sum("copies").alias("total"))
+    return skew_join(members, totals, core).selectExpr("node", "partner", "total - copies AS links")
+
+
+def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int, cores: Cores) -> Iterator[pa.RecordBatch]:
     bit_values = 1 << np.arange(KEY_BITS, dtype=np.int64)
     for batch in batches:
-        lengths = pc.list_value_length(batch["vector"])
-        for dimensions in lengths.unique().to_pylist():
-            alike = batch.filter(pc.equal(lengths, dimensions))
-            matrix = _scaled(_matrix(alike["vector"]))
+        for alike, matrix in _by_length(batch):
+            dimensions, core = matrix.shape[1], cores.of(matrix)
             for sweep in range(passes):
                 planes = np.random.default_rng([seed, sweep]).standard_normal((dimensions, KEY_BITS))
                 yield pa.record_batch(
                     {
                         "node": alike["node"],
+                        "copies": alike["copies"],
                         "tie": alike["tie"],
                         "sweep": np.full(len(alike), sweep, np.int32),
                         "dimensions": np.full(len(alike), dimensions, np.int32),
+                        "core": core,
                         "key": (matrix @ planes > 0) @ bit_values,
                     }
                 )
@@ -164,12 +200,13 @@ def _sort_keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Ite
 
 def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     (batch,) = tile.combine_chunks().to_batches()
-    nodes, copies, blocks = (batch[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, copies, cores, blocks = (batch[name].to_numpy() for name in ("node", "copies", "core", "block"))
     rows, columns = (np.flatnonzero(blocks == batch[side][0].as_py()) for side in ("row_block", "column_block"))
     matrix = _scaled(_matrix(batch["vector"]))
     norms = np.linalg.norm(matrix, axis=1)
     cosines = matrix[rows] @ matrix[columns].T / np.outer(norms[rows], norms[columns])
-    row_hits, column_hits = np.nonzero(cosines >= min_cosine)
+    is_counted = np.equal.outer(cores[rows], cores[columns]) & (cores[columns] != NO_CORE)
+    row_hits, column_hits = np.nonzero((cosines >= min_cosine) & ~is_counted)
     left, right = rows[row_hits], columns[column_hits]
 
     *earlier_passes, (position, last) = zip(_matrix(batch["positions"]).T, _matrix(batch["lasts"]).T)
@@ -186,6 +223,14 @@ def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": nodes, "partner": partners, "links": links}).filter(links > 0)
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """For each vector length, the rows that have it and the matrix of their vectors."""
+    lengths = pc.list_value_length(batch["vector"])
+    for length in lengths.unique():
+        alike = batch.filter(pc.equal(lengths, length))
+        yield alike, _scaled(_matrix(alike["vector"]))
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
