@@ -112,7 +112,7 @@ def token_file_round_trip(
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """A table like ``documents`` after line de-duplication, with ``n_chars`` brought up to date."""
-    cleaned = dedup_lines(docs, max_distance=3, min_similarity=0.8)
+    cleaned = dedup_lines(docs, min_similarity=0.8)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
