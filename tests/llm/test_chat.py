@@ -65,7 +65,18 @@ def test_an_overlong_conversation_continues_in_parts(spark):
         "conv_id", "part", "speaker", "messages.content"
     )
     expected = [(None, part, speaker, list(texts)) for part, texts in enumerate(["0123", "4567"]) for speaker in "ab"]
-    assert_same_rows(views, expected + [(None, 2, "a", ["8"]), (2, 0, "c", ["short"])])
+    assert_same_rows(views, expected + [(None, 2, "a", ["8"]), (None, 2, "b", ["8"]), (2, 0, "c", ["short"])])
+
+
+def test_the_parts_of_every_speaker_add_up_to_the_whole_dialogue(spark):
+    speakers = ["system", "system", "a", "b", None, None, "a", "a", "c"]
+    rows = turns(spark, [(1, number, speaker, str(number)) for number, speaker in enumerate(speakers)])
+    parts = rotate_perspectives(rows, max_turns=2).orderBy("part").collect()
+    assert len(parts) == 5 * 3
+    for whole in rotate_perspectives(rows).collect():
+        own = [part for part in parts if part.speaker == whole.speaker]
+        assert "".join(part.text for part in own) == whole.text
+        assert [text for part in own for text in trained_texts(part)] == trained_texts(whole)
 
 
 def test_every_turn_of_a_participant_is_trained_on_exactly_once(spark, medium):

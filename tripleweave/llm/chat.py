@@ -49,8 +49,9 @@ def rotate_perspectives(
     Returns the id, ``part``, ``speaker``, ``messages`` (``role, name, content, trained``), ``text`` and
     ``loss_spans``: the ranges ``start, end`` of ``text``, in code points and without their end, that the loss is
     computed on. They cover what the speaker says and the marker that ends it. A conversation of more than
-    ``max_turns`` turns continues in further parts, which bounds a row without dropping a turn; a part is rendered
-    for those who speak in it.
+    ``max_turns`` turns continues in further parts, which bounds a row without dropping a turn. Every part is rendered
+    for all participants of the conversation, so a speaker's parts add up to the whole dialogue. A part repeats nothing
+    from earlier ones, not even system turns, and has no ``loss_spans`` for a speaker who is silent in it.
 
     The speaker ``system`` keeps that role and gets no perspective, and neither does a null speaker, who is the user
     ``unknown``. A null text is empty. Null turn numbers come last, and ties are ordered by speaker and text. Repeated
@@ -65,12 +66,6 @@ def rotate_perspectives(
             text_or_empty(text_column).alias("text"),
         ).alias("turn"),
     )
-    dialogues = (
-        _in_parts(rows, max_turns)
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_set("turn")).alias("turns"))
-    )
-    participants = F.array_remove(F.array_compact(F.array_distinct("turns.speaker")), SYSTEM)
 
     def loss_span(message: Column, end: Column) -> Column:
         start = end - 1 - len(template.end) - F.length(message["content"])
@@ -78,7 +73,7 @@ def rotate_perspectives(
 
     ends = running(F.transform("rendered", lambda message: F.length(message)), lambda a, b: a + b)
     return (
-        dialogues.withColumn("speaker", F.explode(participants))
+        _perspectives(rows, max_turns)
         .withColumn("messages", F.transform("turns", lambda turn: _as_seen_by(F.col("speaker"), turn, template)))
         .withColumn("rendered", F.transform("messages", template.render))
         .select(
@@ -103,12 +98,23 @@ def _as_seen_by(speaker: Column, turn: Column, template: ChatTemplate) -> Column
     )
 
 
-def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only overlong conversations are numbered, by a range sort that spreads each over many tasks."""
+def _perspectives(rows: DataFrame, max_turns: int) -> DataFrame:
+    """The ``turns`` of each ``conversation`` and ``part``, once for every ``speaker`` of the whole conversation.
+
+    Only overlong conversations are numbered, by a range sort that spreads each over many tasks.
+    """
+
+    def gathered(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("conversation", "part").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+
+    def in_one_part(short: DataFrame) -> DataFrame:
+        participants = F.array_remove(F.array_compact(F.array_distinct("turns.speaker")), SYSTEM)
+        return gathered(short.selectExpr("*", "0L AS part")).withColumn("speaker", F.explode(participants))
+
     overlong = Saved(rows.groupBy("conversation").count().where(F.col("count") > max_turns).drop("count"))
     if not overlong.count:
-        return rows.selectExpr("*", "0L AS part")
-    whole = rows.join(overlong.broadcast_if_small(), "conversation", "left_anti").selectExpr("*", "0L AS part")
+        return in_one_part(rows)
+    whole = in_one_part(rows.join(overlong.broadcast_if_small(), "conversation", "left_anti"))
     placed = numbered(
         rows.join(overlong.broadcast_if_small(), "conversation", "left_semi").distinct(), "conversation", "turn"
     )
@@ -116,4 +122,5 @@ def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     parts = skew_join(placed, starts, "conversation").selectExpr(
         *rows.columns, f"(position - start) DIV {max_turns} AS part"
     )
-    return whole.unionByName(parts)
+    speakers = placed.select("conversation", "turn.speaker").where(F.col("speaker") != SYSTEM).distinct()
+    return whole.unionByName(skew_join(gathered(parts), speakers, "conversation"))
