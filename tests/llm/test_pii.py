@@ -6,11 +6,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import assert_runs_in_the_jvm, documents
 from tests.support import assert_same_rows, physical_plan
 from tripleweave.llm.pii import find_personal_data, fit_span_model, synthetic_examples
 from tripleweave.llm.pii.boosting import fit_platt, fit_trees, predict, sigmoid, to_sql
+from tripleweave.llm.pii.candidates import LOOSE, STRICT, _spans, propose
 from tripleweave.llm.pii.model import lowest_threshold
 from tripleweave.llm.queries import personal_data_report
 from tripleweave.operators.frames import constant_table
@@ -133,3 +135,15 @@ def test_calibration_recovers_true_probabilities_and_keeps_the_precision():
 def test_too_few_examples_are_refused(spark):
     with pytest.raises(ValueError, match="too few"):
         fit_span_model(synthetic_examples(spark, 2))
+
+
+def test_triggers_do_not_change_the_proposals(spark):
+    ats = "@", " @ ", "[at]", " (at) ", "[at)", " (at] ", " at "
+    dots = ".", "[dot]", " (dot) ", "[dot)", " (dot] ", " dot "
+    texts = [f"write to jane.doe{at}example{dot}com" for at in ats for dot in dots]
+    texts += ["host dead:beef::cafe", "host ::a", "host 2001:db8::1", "call +1 202 555 0100", "meet at noon. Bye"]
+    text, generators = F.col("text"), STRICT + LOOSE
+    rows = constant_table(spark, [(each,) for each in texts], "text string").select(
+        text, propose(text, generators), F.concat(*(_spans(text, each) for each in generators))
+    )
+    assert [given for given, triggered, plain in rows.collect() if triggered != plain] == []

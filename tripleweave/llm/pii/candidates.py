@@ -58,7 +58,7 @@ LOOSE = (
         r"[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[A-Za-z][\w-]*+)++",
         "spelt_address",
     ),
-    Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
+    Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", "colons"),
     Generator("card", r"(?<!\w)(?:\d{4}(?:[ .-]?\d{4}){3}|\d{4}[ .-]?\d{6}[ .-]?\d{5})(?!\w)"),
     Generator("phone", r"(?<![\w+])(?:\+?\d{1,3}[ .-])?(?:\(\d{2,4}\)|\d{2,4})[ ./-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"),
     Generator("ssn", r"(?<!\w)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\w)"),
@@ -86,9 +86,9 @@ def propose(text: Column, generators: Sequence[Generator]) -> Column:
     triggers = {
         "digit": text.rlike("[0-9]"),
         "at_sign": text.contains("@"),
-        "spelt_address": F.exists(
-            F.lit(["@", "[at]", "(at)", "[dot]", "(dot)", " dot "]), lambda sign: text.contains(sign)
-        ),
+        "colons": text.contains(":") & text.rlike(r":\p{XDigit}{0,4}:"),
+        "spelt_address": F.exists(F.lit(["@", "[at", "(at", "[dot", "(dot", " dot "]), lambda sign: text.contains(sign))
+        | text.rlike(r" at [\w-]++\.[A-Za-z]"),
     }
     needed = F.struct(*(triggers[name].alias(name) for name in dict.fromkeys(each.trigger for each in generators)))
     return let(
