@@ -1,8 +1,8 @@
 """Suggesting who owns a table from its place in the graph.
 
 A table belongs to several circles: its schema, its catalog, the tables that share a writer or a user
-with it, and so on. Each kind of circle nominates the commonest owner of the table's most united circle of
-that kind; the schema's own owner and the accounts of the flows that write the table are nominated too.
+with it, and so on. Each of these circles nominates its commonest owner; the schema's own owner and the
+accounts of the flows that write the table are nominated too.
 Every nominee is then credited with their true share, however small, in each of the table's circles. A
 logistic regression learns what each kind of evidence is worth from the labelled tables, each of which
 is judged with its own label taken out of the counts.
@@ -101,26 +101,23 @@ def _nominations(graph: Graph, labels: DataFrame) -> DataFrame:
     )
     totals = votes.groupBy(*_CIRCLE).agg(
         F.sum("votes").alias("size"),
+        F.count("*").alias("owner_count"),
         F.max("votes").alias("most_votes"),
         F.expr("min_by(nominee, (-votes, nominee)) AS commonest"),
     )
     others = F.expr("coalesce(size, 0) - int(label IS NOT NULL)")
     members = materialize(skew_join(members, totals, _CIRCLE, "left").withColumn("size", others))
 
-    voted = (
-        members.withColumn("support", F.expr("(most_votes - int(commonest <=> label)) / (size + 1)"))
-        .where("support > 0")
-        .groupBy("table_iri", "kind")
-        .agg(F.expr("min_by(commonest, (-support, commonest)) AS nominee"))
-    )
+    voted = members.where("most_votes > int(commonest <=> label)").withColumn("nominee", F.col("commonest"))
     # An account that a circle is named after is nominated as well, if it owns some other table.
     owners = labels.groupBy(F.col("label").alias("nominee")).count()
     named = members.where("kind IN ('schema_owner', 'flow_account')").withColumn("nominee", F.col("circle"))
     named = skew_join(named, owners, "nominee").where("count > int(nominee <=> label)")
-    nominees = union_all(rows.select("table_iri", "nominee") for rows in (voted, named)).distinct()
+    nominees = materialize(union_all(rows.select("table_iri", "nominee") for rows in (voted, named)).distinct())
+    evidence = _with_nominees(members, nominees, votes).unionByName(named.drop("count"))
 
     return (
-        skew_join(skew_join(members, nominees, "table_iri"), votes, [*_CIRCLE, "nominee"], "left")
+        skew_join(evidence, votes, [*_CIRCLE, "nominee"], "left")
         .withColumn("votes", F.expr("coalesce(votes, 0) - int(nominee <=> label)"))
         .withColumn("share", F.expr("votes / (size + 1)"))
         .groupBy("table_iri", "label", "nominee")
@@ -131,6 +128,19 @@ def _nominations(graph: Graph, labels: DataFrame) -> DataFrame:
     )
 
 
+def _with_nominees(members: DataFrame, nominees: DataFrame, votes: DataFrame) -> DataFrame:
+    """Pair each of a table's circles with at least those of the table's nominees who have votes in it.
+
+    A circle is expanded through its owners or through the nominees, whichever are fewer, so a table that everyone
+    uses does not cost its circles times its nominees.
+    """
+    sized = skew_join(members, nominees.groupBy("table_iri").agg(F.count("*").alias("nominee_count")), "table_iri")
+    through_nominees = skew_join(sized.where("nominee_count <= owner_count"), nominees, "table_iri")
+    through_owners = skew_join(sized.where("nominee_count > owner_count"), votes, _CIRCLE)
+    through_owners = skew_join(through_owners, nominees, ["table_iri", "nominee"], "left_semi")
+    return union_all(rows.select(*members.columns, "nominee") for rows in (through_nominees, through_owners))
+
+
 def _learn_confidence(nominations: Saved) -> Column:
     """The chance that a nomination is right; with nothing to learn from, its mean share over the circles."""
     if not (nominations.metrics["right"] and nominations.metrics["wrong"]):
