@@ -78,8 +78,12 @@ def schedule_documents(
 
 
 def in_training_order(scheduled: DataFrame) -> DataFrame:
-    """One ``position, document`` row per use, range-sorted: written out, the files and their rows are in order."""
-    return scheduled.select(F.explode("positions").alias("position"), "document").orderBy("position")
+    """One ``position, document`` row per use, range-sorted: written out, the files and their rows are in order.
+
+    Documents that are due at the same moment follow their hash, so reruns agree.
+    """
+    uses = scheduled.select(F.explode("positions").alias("position"), "document")
+    return uses.orderBy("position", F.xxhash64(F.col("document").cast("string")))
 
 
 def _source_key(source_column: str) -> Column:
