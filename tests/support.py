@@ -73,6 +73,18 @@ def triple_table(spark: SparkSession, triples: Iterable[tuple]) -> DataFrame:
     return constant_table(spark, [triple(*terms) for terms in triples], TRIPLE_SCHEMA)
 
 
+def results_of(monkeypatch, module, name: str) -> list:
+    """A list that receives what a module's function returns from now on."""
+    results, function = [], getattr(module, name)
+
+    def recording(*arguments, **options):
+        results.append(function(*arguments, **options))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
+
+
 def local_path(uri: str) -> Path:
     return Path(unquote(urlparse(uri).path))
 

@@ -1,14 +1,15 @@
 """Where data escapes its grants by being copied into a table that more people may read.
 
-The principals who may read a table are its audience. Many tables share one, so users are counted per audience and
-not per table or edge. An audience's largest group, often the whole staff, is counted by its size and never listed.
+No edge is ever paired with single users. Broad groups, which may grow with the staff, are counted once for each
+combination in which they are granted, from the numbers of users who have the same broad groups. The few members of a
+narrow principal travel as one short list, and correct that count.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripleweave.functions.text import ascii_lower
-from tripleweave.operators.joins import grid_join, share_an_item, skew_join
+from tripleweave.operators.joins import grid_join, skew_join
 from tripleweave.plans.access.cover import read_grants, table_scopes, user_principals
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import feeds, user_reads
@@ -16,6 +17,12 @@ from tripleweave.sources import Sources, open_sources
 from tripleweave.sources.schemas import LISTED_TABLE, SOURCE_TABLE
 from tripleweave.storage.scratch import materialize
 
+# A principal that covers more users than this is broad. The result does not depend on it.
+_NARROW_USERS = 128
+
+# Users are counted ``among`` the readers of a table, named by its id, and among everyone.
+_EVERYONE = "-1L"
+
 
 def lineage_access_gaps(spark: SparkSession, source: SourceInput) -> DataFrame:
     """Count the users who may read a listed table but not a listed table that directly feeds it.
@@ -24,73 +31,107 @@ def lineage_access_gaps(spark: SparkSession, source: SourceInput) -> DataFrame:
     ``exposed_readers`` among them who have in fact read the target.
     """
     sources = open_sources(spark, source)
-    members, audiences = materialize(user_principals(sources)), materialize(_audiences(sources))
+    members = materialize(user_principals(sources))
+    groups = materialize(members.groupBy("principal").count().withColumn("group", F.monotonically_increasing_id()))
+    users = _with_groups(skew_join(members, groups, "principal"), "user_id").withColumn("broad", F.col("broad.group"))
+    tables = _with_groups(_granted_groups(sources, groups), "table")
+
     edges = feeds(sources)
     for end in ("src", "dst"):
-        edges = skew_join(edges, audiences.toDF(end, f"{end}_principals"), end)
+        edges = skew_join(edges, tables.toDF(end, f"{end}_broad", f"{end}_narrow", f"{end}_id"), end)
     edges = materialize(
-        edges.withColumn("either", F.sort_array(F.array_union("src_principals", "dst_principals")))
-        .where("size(either) > size(src_principals)")
-        .select("src", "dst", _named(F.col("src_principals")).alias("inner"), _named(F.col("either")).alias("outer"))
-    )
-    principals = materialize(
-        edges.selectExpr("inline(array(inner, outer))").distinct().selectExpr(
-            "audience", "explode(principals) AS principal"
+        edges.selectExpr(
+            "src",
+            "dst",
+            "dst_id",
+            "src_broad.group AS src_broad",
+            "sort_array(array_union(src_broad, dst_broad), false).group AS either_broad",
+            "src_narrow",
+            "array_union(src_narrow, dst_narrow) AS either_narrow",
         )
+        .where("either_broad != src_broad OR either_narrow != src_narrow")
+        .withColumn("edge", F.monotonically_increasing_id())
     )
-    edges = edges.selectExpr("src", "dst", "inner.audience AS inner", "outer.audience AS outer")
 
-    # The exposed are those in the audience of either table, less those in the audience of the source.
-    signed = edges.selectExpr("src", "dst", "stack(2, outer, 1L, inner, -1L) AS (audience, sign)")
     readers = user_reads(sources).select("user_id", sources.ns.node("table", *SOURCE_TABLE).alias("dst")).distinct()
-    asked = materialize(skew_join(readers, signed.select("dst", "audience").distinct(), "dst"))
-    covered = share_an_item(
-        asked.selectExpr(
-            "user_id AS left", "audience AS right"
-        ).distinct(), members.toDF("left", "item"), principals.toDF("right", "item")
-    )
-    reading = skew_join(asked, covered.toDF("user_id", "audience"), ["user_id", "audience"], "left_semi")
-    counted = skew_join(signed, _user_counts(principals, members), "audience", "left")
-    counted = skew_join(
-        counted, reading.groupBy("dst", "audience").agg(F.count("*").alias("readers")), ["dst", "audience"], "left"
-    )
-    return (
-        counted.groupBy(F.col("src").alias("source_iri"), F.col("dst").alias("target_iri"))
-        .agg(*(F.expr(f"sum(sign * zeroifnull({name})) AS exposed_{name}") for name in ("users", "readers")))
+    readers = skew_join(readers, edges.selectExpr("dst", "dst_id AS among").distinct(), "dst").drop("dst")
+    people = skew_join(readers, users, "user_id").unionByName(users.withColumn("among", F.expr(_EVERYONE)))
+    people = materialize(people.drop("user_id"))
+
+    asked = edges.withColumn("among", F.expr(f"explode(array({_EVERYONE}, dst_id))"))
+    exposed = (
+        _exposed_by_broad_groups(asked, people)
+        .unionByName(_narrow_corrections(asked, people))
+        .groupBy("edge")
+        .agg(
+            F.expr(f"sum(if(among = {_EVERYONE}, users, 0)) AS exposed_users"),
+            F.expr(f"sum(if(among = {_EVERYONE}, 0, users)) AS exposed_readers"),
+        )
         .where("exposed_users > 0")
     )
+    return edges.selectExpr("edge", "src AS source_iri", "dst AS target_iri").join(exposed, "edge").drop("edge")
 
 
-def _audiences(sources: Sources) -> DataFrame:
-    """Every listed table with the sorted principals of its own and inherited read grants."""
+def _granted_groups(sources: Sources, groups: DataFrame) -> DataFrame:
+    """Every listed ``table`` with the ``groups``, if any, of its own and inherited read grants."""
     scopes = table_scopes(sources.ns)
     tables = sources.read("info_tables", *LISTED_TABLE).select(*LISTED_TABLE).distinct()
     grants = read_grants(sources).select("scope", ascii_lower("grantee").alias("principal")).distinct()
-    return (
-        skew_join(
-            tables.select(scopes[0].alias("table"), F.explode(F.array(*scopes)).alias("scope")), grants, "scope", "left"
+    scoped = tables.select(scopes[0].alias("table"), F.explode(F.array(*scopes)).alias("scope"))
+    return skew_join(scoped, skew_join(grants, groups, "principal"), "scope", "left")
+
+
+def _with_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` with its ``broad`` groups and their sizes, largest first, its ``narrow`` ones, and an ``id``."""
+    return materialize(
+        rows.groupBy(key)
+        .agg(
+            F.expr(f"sort_array(collect_set(if(count > {_NARROW_USERS}, (count, group), NULL)), false) AS broad"),
+            F.expr(f"collect_set(if(count <= {_NARROW_USERS}, group, NULL)) AS narrow"),
         )
-        .groupBy("table")
-        .agg(F.sort_array(F.collect_set("principal")))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
-def _named(principals: Column) -> Column:
-    return F.struct(F.unhex(F.sha2(F.to_json(principals), 256)).alias("audience"), principals.alias("principals"))
+def _exposed_by_broad_groups(asked: DataFrame, people: DataFrame) -> DataFrame:
+    """Terms ``edge, among, users``: those in a broad group of either table, less those in one of the source."""
+    signed = asked.where("either_broad != src_broad").selectExpr(
+        "edge", "among", "stack(2, either_broad, 1L, src_broad, -1L) AS (audience, sign)"
+    )
+    groups = materialize(
+        signed.select("among", "audience").distinct().selectExpr("*", "posexplode(audience) AS (place, group)")
+    )
+    alike = materialize(people.groupBy("among", "broad").count().withColumn("group", F.explode("broad")))
+    sizes = alike.groupBy("among", "group").agg(F.sum("count").alias("count"))
+
+    # The largest group, often the whole staff, counts by its size. The others add the users that no larger one has.
+    largest = skew_join(groups.where("place = 0"), sizes, ["among", "group"])
+    others = grid_join(groups.where("place > 0"), alike, ["among", "group"])
+    others = others.where("NOT arrays_overlap(broad, slice(audience, 1, place))").drop("broad")
+    counts = largest.unionByName(others).groupBy("among", "audience").agg(F.sum("count").alias("users"))
+    return skew_join(signed, counts, ["among", "audience"]).selectExpr("edge", "among", "sign * users AS users")
 
 
-def _user_counts(principals: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``users`` of each ``audience``: those of its largest group, and the other groups' members outside that."""
-    sized = skew_join(principals, members.groupBy("principal").count(), "principal")
-    largest = materialize(
-        sized.groupBy("audience").agg(F.max_by("principal", "count").alias("largest"), F.max("count").alias("users"))
+def _narrow_corrections(asked: DataFrame, people: DataFrame) -> DataFrame:
+    """Terms ``edge, among, users``: those whom only narrow principals expose, less those whom only they clear."""
+    lists = (
+        people.withColumn("group", F.explode("narrow"))
+        .groupBy("among", "group")
+        .agg(F.collect_list(F.struct("id", "broad")).alias("members"))
     )
-    smaller = materialize(skew_join(principals, largest.drop("users"), "audience").where("principal != largest"))
-    others = grid_join(smaller, members, "principal").select("audience", "largest", "user_id").distinct()
-    outside = skew_join(others, members.toDF("user_id", "largest"), ["user_id", "largest"], "left_anti")
+    principals = asked.selectExpr("*", "posexplode(either_narrow) AS (place, group)").selectExpr(
+        "edge", "among", "group", "src_broad", "either_broad", "place < size(src_narrow) AS of_source"
+    )
+    counted = "user -> NOT arrays_overlap(user.broad, src_broad) AND arrays_overlap(user.broad, either_broad)"
     return (
-        largest.drop("largest")
-        .union(outside.selectExpr("audience", "1L"))
-        .groupBy("audience")
-        .agg(F.sum("users").alias("users"))
+        skew_join(principals, lists, ["among", "group"])
+        .withColumn("uncounted", F.expr("filter(members, user -> NOT arrays_overlap(user.broad, either_broad)).id"))
+        .withColumn("counted", F.expr(f"if(of_source, filter(members, {counted}).id, NULL)"))
+        .groupBy("edge", "among")
+        .agg(
+            F.expr("flatten(collect_list(if(of_source, NULL, uncounted))) AS reached"),
+            F.expr("flatten(collect_list(if(of_source, uncounted, NULL))) AS covered"),
+            F.expr("array_distinct(flatten(collect_list(counted))) AS cleared"),
+        )
+        .selectExpr("edge", "among", "bigint(size(array_except(reached, covered)) - size(cleared)) AS users")
     )
