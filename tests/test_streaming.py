@@ -7,6 +7,7 @@ import pytest
 from tests.platforms import awkward_platform, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, unreadable
 from tripleweave.jobs import JOBS
+from tripleweave.streaming import runner
 from tripleweave.streaming.runner import StreamOptions
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -93,3 +94,20 @@ def test_with_an_interval_a_job_keeps_running_until_its_query_is_stopped(spark,
         finally:
             query.stop()
     assert_matches_sql(job.result(), awkward, "stream_flow_upserts")
+
+
+def assert_the_state_is_sized_by_the_log(spark, awkward, folder, monkeypatch, name):
+    def run():
+        return JOBS[name](spark, folder, str(folder / "output"))
+
+    deliver(folder, "table_lineage", 0)
+    buckets = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr(runner, "BUCKET_BYTES", (folder / "table_lineage.parquet/0.parquet").stat().st_size // buckets)
+    run()
+    deliver(folder, "table_lineage", 1, 2, 0)
+    assert_matches_sql(run(), awkward, name)
+    assert len(list(folder.glob("output/*/progress/state/0/[0-9]*"))) == buckets
+
+
+def test_a_larger_log_spreads_its_inferences_over_more_buckets(spark, awkward, tmp_path, monkeypatch):
+    assert_the_state_is_sized_by_the_log(spark, awkward, tmp_path, monkeypatch, "stream_lineage_entailment")
