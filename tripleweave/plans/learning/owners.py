@@ -36,12 +36,15 @@ CIRCLES = {
 
 _CIRCLE = ["kind", "circle"]
 
+# The numbers of a table and of its label.
+_TABLE = ["table", "own"]
+
 # The nominee's best share in each kind of circle, their tables in the schema, and their direct roles.
 _FEATURES = {
     **{f"{kind}_share": f"max(if(kind = '{kind}', share, 0))" for kind in (*CIRCLES, "platform")},
     "schema_tables": "max(if(kind = 'schema', log1p(votes), 0))",
-    "owns_schema": "max(double(kind = 'schema_owner' AND circle = nominee))",
-    "runs_flow": "max(double(kind = 'flow_account' AND circle = nominee))",
+    "owns_schema": "max(double(kind = 'schema_owner' AND is_named))",
+    "runs_flow": "max(double(kind = 'flow_account' AND is_named))",
 }
 
 
@@ -90,55 +93,80 @@ def suggest_table_owners(
 
 
 def _nominations(graph: Graph, labels: DataFrame) -> DataFrame:
-    """One row per ``table_iri`` and ``nominee``, with the table's ``label`` and the features."""
+    """One row per ``table_iri`` and ``nominee``, with the table's ``label`` and the features.
+
+    Tables, circles and owners are numbered before they are paired, so the many pairs carry no text.
+    """
+    number = F.monotonically_increasing_id()
+    owners = materialize(labels.dropna(subset="label").groupBy("label").count().withColumn("own", number))
+    tables = materialize(skew_join(labels, owners.drop("count"), "label", "left").withColumn("table", number))
     circles = [follow_path(graph, path).select("start", F.lit(kind), "end") for kind, path in CIRCLES.items()]
     circles.append(labels.select("table_iri", F.lit("platform"), F.lit("")))
     members = union_all(circle.toDF("table_iri", *_CIRCLE) for circle in circles)
-    members = materialize(skew_join(members, labels, "table_iri"))
+    members = materialize(skew_join(members, tables, "table_iri").drop("table_iri"))
 
     votes = materialize(
-        members.dropna().groupBy(*_CIRCLE, F.col("label").alias("nominee")).agg(F.count("*").alias("votes"))
+        members.dropna().groupBy(*_CIRCLE, "label", F.col("own").alias("owner")).agg(F.count("*").alias("votes"))
     )
-    totals = votes.groupBy(*_CIRCLE).agg(
-        F.sum("votes").alias("size"),
-        F.count("*").alias("owner_count"),
-        F.max("votes").alias("most_votes"),
-        F.expr("min_by(nominee, (-votes, nominee)) AS commonest"),
+    totals = materialize(
+        votes.groupBy(*_CIRCLE)
+        .agg(
+            F.sum("votes").alias("size"),
+            F.count("*").alias("owner_count"),
+            F.max("votes").alias("most_votes"),
+            F.expr("min_by(owner, (-votes, label)) AS commonest"),
+        )
+        .withColumn("circle_id", number)
+    )
+    votes = materialize(
+        skew_join(votes, totals, _CIRCLE).selectExpr(
+            "circle_id", "owner", "kind", "votes", "size", "owner = commonest AS is_commonest"
+        )
+    )
+    voters = materialize(
+        skew_join(members, totals, _CIRCLE).selectExpr(
+            *_TABLE, "circle_id", "owner_count", "if(most_votes > int(commonest <=> own), commonest, NULL) AS owner"
+        )
     )
-    others = F.expr("coalesce(size, 0) - int(label IS NOT NULL)")
-    members = materialize(skew_join(members, totals, _CIRCLE, "left").withColumn("size", others))
 
-    voted = members.where("most_votes > int(commonest <=> label)").withColumn("nominee", F.col("commonest"))
     # An account that a circle is named after is nominated as well, if it owns some other table.
-    owners = labels.groupBy(F.col("label").alias("nominee")).count()
-    named = members.where("kind IN ('schema_owner', 'flow_account')").withColumn("nominee", F.col("circle"))
-    named = skew_join(named, owners, "nominee").where("count > int(nominee <=> label)")
-    nominees = materialize(union_all(rows.select("table_iri", "nominee") for rows in (voted, named)).distinct())
-    evidence = _with_nominees(members, nominees, votes).unionByName(named.drop("count"))
-
-    return (
-        skew_join(evidence, votes, [*_CIRCLE, "nominee"], "left")
-        .withColumn("votes", F.expr("coalesce(votes, 0) - int(nominee <=> label)"))
-        .withColumn("share", F.expr("votes / (size + 1)"))
-        .groupBy("table_iri", "label", "nominee")
+    named = members.where("kind IN ('schema_owner', 'flow_account')")
+    named = skew_join(named, owners.toDF("circle", "count", "owner"), "circle").where("count > int(owner <=> own)")
+    nominees = materialize(union_all(rows.select("table", "owner") for rows in (voters, named)).dropna().distinct())
+    evidence = _votes_for_nominees(voters.drop("owner"), nominees, votes).selectExpr(
+        "table",
+        "owner",
+        "kind",
+        "votes - int(owner <=> own) AS votes",
+        "(votes - int(owner <=> own)) / (size + int(own IS NULL)) AS share",
+        "is_commonest",
+        "false AS is_named",
+    )
+    features = (
+        evidence.union(named.selectExpr("table", "owner", "kind", "0L", "0D", "false", "true"))
+        .groupBy("table", "owner")
         .agg(
-            F.expr("bool_or(kind = 'schema' AND nominee = commonest) AS commonest_in_schema"),
+            F.expr("bool_or(kind = 'schema' AND is_commonest) AS commonest_in_schema"),
             *(F.expr(feature).alias(name) for name, feature in _FEATURES.items()),
         )
     )
+    features = skew_join(features, owners.selectExpr("own AS owner", "label AS nominee"), "owner")
+    features = skew_join(features, tables, "table")
+    return features.select("table_iri", "label", "nominee", "commonest_in_schema", *_FEATURES)
 
 
-def _with_nominees(members: DataFrame, nominees: DataFrame, votes: DataFrame) -> DataFrame:
-    """Pair each of a table's circles with at least those of the table's nominees who have votes in it.
+def _votes_for_nominees(members: DataFrame, nominees: DataFrame, votes: DataFrame) -> DataFrame:
+    """The ``votes`` that a table's nominees have in each of its circles.
 
     A circle is expanded through its owners or through the nominees, whichever are fewer, so a table that everyone
     uses does not cost its circles times its nominees.
     """
-    sized = skew_join(members, nominees.groupBy("table_iri").agg(F.count("*").alias("nominee_count")), "table_iri")
-    through_nominees = skew_join(sized.where("nominee_count <= owner_count"), nominees, "table_iri")
-    through_owners = skew_join(sized.where("nominee_count > owner_count"), votes, _CIRCLE)
-    through_owners = skew_join(through_owners, nominees, ["table_iri", "nominee"], "left_semi")
-    return union_all(rows.select(*members.columns, "nominee") for rows in (through_nominees, through_owners))
+    sized = skew_join(members, nominees.groupBy("table").agg(F.count("*").alias("nominee_count")), "table")
+    through_nominees = skew_join(sized.where("nominee_count <= owner_count"), nominees, "table")
+    through_nominees = skew_join(through_nominees, votes, ["circle_id", "owner"])
+    through_owners = skew_join(sized.where("nominee_count > owner_count"), votes, "circle_id")
+    through_owners = skew_join(through_owners, nominees, ["table", "owner"], "left_semi")
+    return union_all(rows.select(*_TABLE, *votes.columns) for rows in (through_nominees, through_owners))
 
 
 def _learn_confidence(nominations: Saved) -> Column:
