@@ -14,7 +14,7 @@ from tripleweave.plans.mappings.definitions import OPTIONAL_NAMES, USERS, choose
 from tripleweave.plans.mappings.jobs import USERS_TABLE, ingest_users
 from tripleweave.sources import open_sources
 from tripleweave.storage.scratch import materialize, scratch_scope
-from tripleweave.storage.tables import cluster, output_folder, save_table
+from tripleweave.storage.tables import SPLIT_BYTES, cluster, output_folder, save_table, small_splits
 
 
 def build_graph(
@@ -72,9 +72,9 @@ def store_graph_by_predicate(spark: SparkSession, source: GraphInput, output: st
     Files are ordered by ``s, o``, and a large predicate is written by as many tasks as it needs. Returns
     the table ``predicate_statistics``: ``p, o_is_iri, triples, subjects, objects``.
     """
-    triples = open_graph(spark, source).triples()
+    triples = cluster(open_graph(spark, source).triples(), ("p", "s", "o"))
     with output_folder(spark, output, "triples_by_predicate").replacing() as folder:
-        cluster(triples, ("p", "s", "o")).write.partitionBy("p").parquet(folder)
+        triples.write.option("parquet.block.size", SPLIT_BYTES).partitionBy("p").parquet(folder)
 
     statistics = (
         spark.read.schema(TRIPLE_SCHEMA)
@@ -87,7 +87,9 @@ def store_graph_by_predicate(spark: SparkSession, source: GraphInput, output: st
             F.count_distinct("o").alias("objects"),
         )
     )
-    return save_table(statistics, "predicate_statistics", output, "Sizes of the graph's predicates")
+    # A task holds the different subjects and objects of all that it reads.
+    with small_splits(spark):
+        return save_table(statistics, "predicate_statistics", output, "Sizes of the graph's predicates")
 
 
 def read_graph_by_predicate(spark: SparkSession, output: str, ns: Namespace = DEFAULT_NS) -> TripleTable:

@@ -14,6 +14,12 @@ from tripleweave.storage.versions import ConcurrentWriteError, VersionedFolder
 # Jobs that run side by side in one session may publish the same table, as all builds do the users.
 _catalog_lock = threading.Lock()
 
+# Blocks that change the session's split size take turns, so that each puts back the session's own.
+_split_lock = threading.Lock()
+
+# In a hash table, triples take about fifteen times their size on disk.
+SPLIT_BYTES = 8 * 2**20
+
 # Marks a folder as an export of this library. Bulk loaders skip names that begin with an underscore.
 _EXPORT_MARK = "_EXPORT"
 
@@ -54,6 +60,20 @@ def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """A block in which no task reads more than ``SPLIT_BYTES`` of files, or than the session allows anyway."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    with _split_lock:
+        before = spark.conf.get(setting)
+        allowed = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(before)
+        spark.conf.set(setting, min(allowed, SPLIT_BYTES))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
+
+
 def save_table(
     rows: DataFrame, name: str, output: str | None, comment: str, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
