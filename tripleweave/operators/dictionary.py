@@ -1,39 +1,45 @@
 """Numbering a graph's terms, so that a triple is three integers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripleweave.operators.joins import skew_join
 from tripleweave.operators.mapping import TRIPLE
-from tripleweave.storage.scratch import materialize
+from tripleweave.storage.scratch import Saved, materialize
 
 
 def number_terms(triples: DataFrame) -> DataFrame:
     """One row per term: ``term, is_iri, term_id, uses, is_predicate``.
 
-    Ids are unique but neither dense nor repeatable, which is what lets every task hand them out
-    alone. Store the result before using it.
+    An id is a hash of the term, so triples can be encoded without a shuffle. The rare terms that share a hash get
+    smaller numbers instead, which are not repeatable. Store the result before using it.
     """
     positions = triples.selectExpr(
         "stack(3, s, true, false, p, true, true, o, o_is_iri, false) AS (term, is_iri, is_predicate)"
     )
-    return (
-        positions.groupBy("term", "is_iri")
-        .agg(F.count("*").alias("uses"), F.bool_or("is_predicate").alias("is_predicate"))
-        .select("term", "is_iri", F.monotonically_increasing_id().alias("term_id"), "uses", "is_predicate")
+    uses = F.count("*").alias("uses"), F.bool_or("is_predicate").alias("is_predicate")
+    terms = materialize(positions.groupBy("term", "is_iri").agg(*uses))
+    terms = terms.withColumn("term_id", _hashed_id(F.col("term"), F.col("is_iri")))
+    shared = Saved(terms.groupBy("term_id").count().where("count > 1"))
+    term_id = F.when(F.isnull("count"), F.col("term_id")).otherwise(F.monotonically_increasing_id())
+    return terms.join(shared.broadcast_if_small(), "term_id", "left").select(
+        "term", "is_iri", term_id.alias("term_id"), "uses", "is_predicate"
     )
 
 
 def encode_triples(triples: DataFrame, terms: DataFrame) -> DataFrame:
-    """Replace terms by the ids of a stored dictionary, giving ``s_id, p_id, o_id``.
+    """Replace terms by the ids of a stored dictionary that holds them all, giving ``s_id, p_id, o_id``.
 
-    The predicates are saved apart: Spark then sees how few they are, and never shuffles by predicate.
+    Only the terms whose id is not their hash are looked up.
     """
-    predicates = materialize(terms.where("is_predicate").selectExpr("term AS p", "term_id AS p_id"))
-    encoded = skew_join(triples, predicates, "p")
-    encoded = skew_join(encoded, terms.where("is_iri").selectExpr("term AS s", "term_id AS s_id"), "s")
-    objects = terms.selectExpr("term AS o", "is_iri AS o_is_iri", "term_id AS o_id")
-    return skew_join(encoded, objects, ["o", "o_is_iri"]).select("s_id", "p_id", "o_id")
+    irregular = Saved(terms.where(F.col("term_id") != _hashed_id(F.col("term"), F.col("is_iri"))))
+    encoded = triples.select(*TRIPLE).dropna().selectExpr("*", "true AS s_is_iri", "true AS p_is_iri")
+    for position in "spo":
+        key, term_id = [position, f"{position}_is_iri"], f"{position}_id"
+        ids = irregular.broadcast_if_small().select("term", "is_iri", "term_id").toDF(*key, term_id)
+        encoded = skew_join(encoded, ids, key, "left")
+        encoded = encoded.withColumn(term_id, F.coalesce(term_id, _hashed_id(*map(F.col, key))))
+    return encoded.select("s_id", "p_id", "o_id")
 
 
 def decode_triples(encoded: DataFrame, terms: DataFrame) -> DataFrame:
@@ -43,3 +49,8 @@ def decode_triples(encoded: DataFrame, terms: DataFrame) -> DataFrame:
     decoded = skew_join(decoded, terms.selectExpr("term_id AS s_id", "term AS s"), "s_id")
     predicates = materialize(terms.where("is_predicate").selectExpr("term_id AS p_id", "term AS p"))
     return skew_join(decoded, predicates, "p_id").select(*TRIPLE)
+
+
+def _hashed_id(term: Column, is_iri: Column) -> Column:
+    """A positive hash that lies above every number that a task hands out."""
+    return F.shiftrightunsigned(F.xxhash64(term, is_iri), 2) + 2**62
