@@ -14,6 +14,7 @@ from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS
 from tripleweave.sources import Sources, open_sources
 from tripleweave.sources.periods import logged_before, logged_since
 from tripleweave.storage.batches import BatchTable
+from tripleweave.storage.scratch import Saved
 from tripleweave.storage.tables import output_root
 
 # The two large sources. Rows are only added to them, and no row supersedes another.
@@ -23,6 +24,9 @@ _EVENT_MAPPINGS = [mapping for mapping in DEFAULT_MAPPINGS if mapping.source in
 _OTHER_MAPPINGS = [mapping for mapping in DEFAULT_MAPPINGS if mapping.source not in EVENT_LOGS]
 _FILE_SCHEMA = "path string, size bigint, modified bigint"
 
+# So few slots per predicate that those of all predicates of the event logs can be broadcast.
+_SLOTS = 2**14
+
 
 class RefreshableGraph:
     """A set of triples, stored as the insertions and deletions of each refresh.
@@ -41,9 +45,19 @@ class RefreshableGraph:
         return not self._changes.batches()
 
     def read(self) -> DataFrame:
-        """The distinct triples, with the label of the merge that they were ``added_by``."""
-        events = self._changes.read().where("part = 'events'").groupBy(*TRIPLE)
-        return events.agg(F.min_by("label", "batch").alias("added_by")).union(self._descriptions())
+        """The distinct triples, with the label of the merge that they were ``added_by``.
+
+        A merge stores a triple once, and few recur in another. Their hashes tell in which slots of a predicate they
+        lie, and only the triples of those slots are shuffled and compared.
+        """
+        events = self._changes.read().where("part = 'events'").withColumn("hash", F.xxhash64(*TRIPLE))
+        slot = F.expr(f"bigint(predicate) * {_SLOTS} + pmod(hash, {_SLOTS})")
+        events = events.withColumn("predicate", F.hash("p"))
+        recurring = events.groupBy("predicate", "hash").count().where("count > 1")
+        slots = Saved(recurring.select(slot.alias("slot")).distinct()).broadcast_if_small()
+        once, others = (events.withColumn("slot", slot).join(slots, "slot", how) for how in ("left_anti", "left_semi"))
+        firsts = others.groupBy(*TRIPLE).agg(F.min_by("label", "batch").alias("added_by"))
+        return firsts.union(once.select(*TRIPLE, "label")).union(self._descriptions())
 
     def merge(self, sources: Sources, label: str | None) -> None:
         """In one step, add the given rows of the event logs and make the rest equal to the other sources.
