@@ -36,3 +36,8 @@ def test_entailment_scans_each_source_once_and_shuffles_the_graph_once(spark, sm
 )
 def test_shuffles_of_the_statement_reports(spark, small, name, most):
     assert physical_plan(JOBS[name](spark, small)).count("Exchange hashpartitioning") <= most
+
+
+def test_entailed_triples_are_clustered_before_their_ancestors_multiply_them(spark, small):
+    plan = physical_plan(entail(open_graph(spark, small), platform_ontology(), clustered=True))
+    assert plan.index("Sort") < plan.index("BroadcastHashJoin") < plan.index("Exchange rangepartitioning")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripleweave.ontology import platform_ontology
 from tripleweave.operators import inference
-from tripleweave.operators.mapping import SPO
 from tripleweave.plans.inputs import GraphInput, open_graph
 from tripleweave.storage.tables import save_table
 
@@ -38,5 +37,5 @@ def entail_graph(
 ) -> DataFrame:
     """Store the graph with all that it implies, clustered by ``s, p, o``; ``is_new`` marks the implied."""
     graph = open_graph(spark, source)
-    entailed = inference.entail(graph, platform_ontology(graph.ns))
-    return save_table(entailed, table, output, "The platform's metadata and what it implies", cluster_by=SPO)
+    entailed = inference.entail(graph, platform_ontology(graph.ns), clustered=True)
+    return save_table(entailed, table, output, "The platform's metadata and what it implies")
