@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.platforms import awkward_platform, write_rows
-from tests.support import assert_matches_sql, assert_same_rows, unreadable
+from tests.platforms import awkward_platform, lineage_row, write_rows, write_sources
+from tests.support import assert_matches_sql, assert_same_rows, results_of, unreadable
 from tripleweave.jobs import JOBS
 from tripleweave.streaming import runner
 from tripleweave.streaming.runner import StreamOptions
@@ -111,3 +111,11 @@ def assert_the_state_is_sized_by_the_log(spark, awkward, folder, monkeypatch, na
 
 def test_a_larger_log_spreads_its_inferences_over_more_buckets(spark, awkward, tmp_path, monkeypatch):
     assert_the_state_is_sized_by_the_log(spark, awkward, tmp_path, monkeypatch, "stream_lineage_entailment")
+
+
+def test_a_read_that_waits_for_its_statement_is_held_once(spark, tmp_path, monkeypatch):
+    reads = [lineage_row("t", statement_id=str(number)) for number in range(50)]
+    started = results_of(monkeypatch, runner.DataStreamWriter, "start")
+    JOBS["stream_user_reads"](spark, write_sources(tmp_path, table_lineage=reads), options=StreamOptions(buckets=2))
+    states = [state for progress in started[0].recentProgress for state in progress["stateOperators"]]
+    assert sum(state["numRowsUpdated"] for state in states) == len(reads)

@@ -48,24 +48,28 @@ def stream_user_reads(
     table_iri, statements, first_read, last_read``.
     """
     sources = open_sources(spark, source)
+    options = options.sized_for(sources, "query_history", "table_lineage")
     # The join's state must keep its schema, so the keys may not turn nullable when one side has no rows yet.
     keys = [F.coalesce(name, F.lit("")).alias(name) for name in STATEMENT]
     statements = (
         options.read(sources, "query_history", [*STATEMENT, "executed_by_user_id"])
         .where("executed_by_user_id IS NOT NULL")
-        .select(*keys, sources.ns.node("user", "executed_by_user_id").alias("user_iri"))
+        .select(*keys, "executed_by_user_id")
         .dropDuplicates()
     )
-    # Every read also passes without its time. That row gets through once, and so counts the statement for its table.
     reads = (
         options.read(sources, "table_lineage", [*STATEMENT, *SOURCE_TABLE, "event_time"])
         .where(all_set("statement_id", *SOURCE_TABLE))
-        .withColumn("table_iri", sources.ns.node("table", *SOURCE_TABLE))
-        .select(*keys, "table_iri", F.expr("explode(array(event_time, NULL)) AS time"))
-        .dropDuplicates()
+        .select(*keys, *SOURCE_TABLE, "event_time")
     )
-    matches = reads.join(statements, list(STATEMENT)).selectExpr(
-        "user_iri", "table_iri", "bigint(time IS NULL) AS statements", "time AS first_read", "time AS last_read"
+    # Every match also passes without its time. That row gets through once, and so counts the statement for its table.
+    matches = (
+        reads.join(statements, list(STATEMENT))
+        .select(*STATEMENT, *SOURCE_TABLE, "executed_by_user_id", F.expr("explode(array(event_time, NULL)) AS time"))
+        .dropDuplicates()
+        .withColumn("user_iri", sources.ns.node("user", "executed_by_user_id"))
+        .withColumn("table_iri", sources.ns.node("table", *SOURCE_TABLE))
+        .selectExpr("*", "bigint(time IS NULL) AS statements", "time AS first_read", "time AS last_read")
     )
     return _added_up(log_changes(matches, "append", "user_reads", output, options, _added_up))
 
