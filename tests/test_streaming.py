@@ -113,6 +113,10 @@ def test_a_larger_log_spreads_its_inferences_over_more_buckets(spark, awkward, t
     assert_the_state_is_sized_by_the_log(spark, awkward, tmp_path, monkeypatch, "stream_lineage_entailment")
 
 
+def test_a_larger_log_spreads_its_daily_counts_over_more_buckets(spark, awkward, tmp_path, monkeypatch):
+    assert_the_state_is_sized_by_the_log(spark, awkward, tmp_path, monkeypatch, "stream_table_activity")
+
+
 def test_a_read_that_waits_for_its_statement_is_held_once(spark, tmp_path, monkeypatch):
     reads = [lineage_row("t", statement_id=str(number)) for number in range(50)]
     started = results_of(monkeypatch, runner.DataStreamWriter, "start")

@@ -35,7 +35,7 @@ def stream_table_activity(
         .groupBy(*day)
         .agg(*(F.sum(name).alias(name) for name in counts))
     )
-    stored = log_changes(totals, "update", "table_activity", output, options)
+    stored = log_changes(totals, "update", "table_activity", output, options.sized_for(sources, "table_lineage"))
     return stored.groupBy(*day).agg(*(F.max_by(name, "batch").alias(name) for name in counts))
 
 
