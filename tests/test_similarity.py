@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, results_of
 from tripleweave.operators import similarity
 from tripleweave.operators.frames import constant_table
 from tripleweave.operators.similarity import repeated_pairs, similar_sets
@@ -77,3 +77,12 @@ def test_items_that_every_set_holds_bring_no_candidates(spark, pairs_formed, siz
     members = places.selectExpr("name", f"concat(place, ' of ', if(place <= {own}, name, 'all')) AS item")
     assert similar_sets(members, 0.8).isEmpty()
     assert pairs_formed[0] <= own * 2_000
+
+
+def test_sets_that_only_share_an_item_of_a_small_vocabulary_are_not_compared(spark, monkeypatch):
+    rng = random.Random(0)
+    sets = [rng.sample(range(100), 10) for _ in range(600)]
+    rows = [(name, item) for name, items in enumerate([*sets, sets[0][:9]]) for item in items]
+    joins = results_of(monkeypatch, similarity, "skew_join")
+    assert_same_rows(similar_sets(constant_table(spark, rows, "name int, item int"), 0.8), [(0, 600, 9, 0.9)])
+    assert max(pairs.count() for pairs in joins if "y_items" in pairs.columns) < 10

@@ -11,6 +11,9 @@ from tripleweave.storage.scratch import Saved, materialize
 # A group with more items than this is wide.
 _WIDE_GROUP = 32
 
+# The 64-bit words in the signature of a set.
+_SIGNATURE_WORDS = 2
+
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
     """Find the items that share at least two groups, from distinct rows ``group, item``.
@@ -60,7 +63,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     Equal sets are first collapsed into one. With items ordered from rare to common, two similar sets must
     agree on one of their first items, early enough for the rest to make up the overlap (prefix, length and
     position filters; Xiao et al. 2008). Items that nearly every set holds thus bring together only sets that
-    consist of little else. Candidates are then compared exactly.
+    consist of little else. Sets that merely share such an item are told apart within the join, by signatures that
+    differ in no more bits than the sets do in items (Sandes et al. 2020). Candidates are then compared exactly.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
@@ -73,7 +77,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("frequency", "item")))["item"].alias("items"))
         .selectExpr("name", "items", "unhex(sha2(to_json(items), 256)) AS content")
     )
-    sets = materialize(named.dropDuplicates(["content"]).selectExpr("content", "items", "bigint(size(items)) AS size"))
+    sets = named.dropDuplicates(["content"]).selectExpr("content", "items", "bigint(size(items)) AS size")
+    sets = materialize(sets.withColumn("signature", _signature("items")))
 
     # A set shares at least these many items with a partner that is no smaller, and with any partner.
     size = F.col("size")
@@ -81,20 +86,23 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
     def prefixes(overlap: Column, side: str) -> DataFrame:
         """Each of a set's first items, with the number of items from there to its end."""
-        first = sets.select("content", "size", F.posexplode(F.slice("items", 1, (size - overlap + 1).cast("int"))))
-        return first.selectExpr(
-            "xxhash64(col) AS item", f"content AS {side}", f"size AS {side}_size", f"size - pos AS {side}_rest"
+        first = sets.select("*", F.posexplode(F.slice("items", 1, (size - overlap + 1).cast("int"))))
+        return first.selectExpr("xxhash64(col)", "content", "size", "size - pos", "signature").toDF(
+            "item", side, f"{side}_size", f"{side}_rest", f"{side}_signature"
         )
 
+    both = F.col("x_size") + F.col("y_size")
+    needed = _ceil_times(both, least / (1 + least))
+    differing = F.expr(" + ".join(f"bit_count(x_signature[{n}] ^ y_signature[{n}])" for n in range(_SIGNATURE_WORDS)))
     candidates = (
         grid_join(prefixes(with_larger, "x"), prefixes(with_any, "y"), "item")
         .where("x_size < y_size OR (x_size = y_size AND x < y)")
-        .where(F.least("x_rest", "y_rest") >= _ceil_times(F.col("x_size") + F.col("y_size"), least / (1 + least)))
+        .where((F.least("x_rest", "y_rest") >= needed) & (differing <= both - 2 * needed))
         .select("x", "y")
         .distinct()
     )
     for side in ("x", "y"):
-        candidates = skew_join(candidates, sets.toDF(side, f"{side}_items", f"{side}_size"), side)
+        candidates = skew_join(candidates, sets.drop("signature").toDF(side, f"{side}_items", f"{side}_size"), side)
     similar = (
         candidates.withColumn("shared", F.size(F.array_intersect("x_items", "y_items")).cast("long"))
         .selectExpr("x", "y", "shared", "x_size + y_size - shared AS either")
@@ -113,6 +121,13 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _signature(items: str) -> Column:
+    """Words in which every item has flipped the one bit that its hash selects."""
+    bits = f"transform({items}, item -> int(pmod(xxhash64(item), {64 * _SIGNATURE_WORDS})))"
+    flips = (f"(word, bit) -> word ^ shiftleft(bigint(bit DIV 64 = {n}), bit % 64)" for n in range(_SIGNATURE_WORDS))
+    return F.array(*(F.expr(f"aggregate({bits}, 0L, {flip})") for flip in flips))
+
+
 def _ceil_times(count: Column, share: Fraction) -> Column:
     """``ceil(count * share)`` in whole numbers, so that a set exactly on the threshold is kept."""
     return F.call_function("div", count * share.numerator + (share.denominator - 1), F.lit(share.denominator))
