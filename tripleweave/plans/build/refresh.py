@@ -14,7 +14,6 @@ from tripleweave.plans.mappings.definitions import DEFAULT_MAPPINGS
 from tripleweave.sources import Sources, open_sources
 from tripleweave.sources.periods import logged_before, logged_since
 from tripleweave.storage.batches import BatchTable
-from tripleweave.storage.scratch import Saved
 from tripleweave.storage.tables import output_root
 
 # The two large sources. Rows are only added to them, and no row supersedes another.
@@ -54,7 +53,7 @@ class RefreshableGraph:
         slot = F.expr(f"bigint(predicate) * {_SLOTS} + pmod(hash, {_SLOTS})")
         events = events.withColumn("predicate", F.hash("p"))
         recurring = events.groupBy("predicate", "hash").count().where("count > 1")
-        slots = Saved(recurring.select(slot.alias("slot")).distinct()).broadcast_if_small()
+        slots = F.broadcast(recurring.select(slot.alias("slot")).distinct())
         once, others = (events.withColumn("slot", slot).join(slots, "slot", how) for how in ("left_anti", "left_semi"))
         firsts = others.groupBy(*TRIPLE).agg(F.min_by("label", "batch").alias("added_by"))
         return firsts.union(once.select(*TRIPLE, "label")).union(self._descriptions())
