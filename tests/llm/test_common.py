@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from itertools import accumulate
 
 import numpy as np
@@ -88,6 +89,27 @@ def test_a_small_cache_and_small_chunks_change_no_id(byte_vocabulary, monkeypatc
     assert_encodes_like_the_library(Encoder(byte_vocabulary), Tokenizer.from_file(byte_vocabulary), texts)
 
 
+def test_a_cached_word_takes_little_memory(byte_vocabulary):
+    encoder, count = Encoder(byte_vocabulary), 30_000
+    texts = pa.array([" ".join(f"w{number}" for number in range(count))])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        assert sum(map(len, encoder.encode(texts))) >= count
+        in_python, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 50 * count
+
+
+def test_a_cache_of_many_pieces_spares_the_tokenizer(byte_vocabulary, monkeypatch):
+    monkeypatch.setattr(tokenizer, "_CHUNK_BYTES", 10)
+    encoder, texts = Encoder(byte_vocabulary), [prose(seed, 5) for seed in range(600)]
+    list(encoder.encode(pa.array(texts)))
+    monkeypatch.delattr(encoder, "_tokenizer")
+    assert_encodes_like_the_library(encoder, Tokenizer.from_file(byte_vocabulary), texts)
+
+
 def test_a_vocabulary_that_cannot_be_cut_at_words_gets_whole_texts(byte_vocabulary, tmp_path):
     library = Tokenizer.from_file(byte_vocabulary)
     library.normalizer = normalizers.Prepend("_")

@@ -8,12 +8,15 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A full cache takes about 130 MB of a Python worker's memory.
+# The cache outlives a task, so it is kept in Arrow arrays. As Python objects it would be several times as large.
 CACHED_WORDS = 690_000
+_CACHE_SCHEMA = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+_CACHE_PIECES = 256
 _LONGEST_CACHED_WORD = 40
-_CHUNK_BYTES = 4 * 2**20
+_CHUNK_BYTES = 2 * 2**20
 _WORDS_PER_CALL = 128
 
 # The first bytes, in UTF-8, of ASCII letters and digits and of the ranges that hold no white space.
@@ -35,7 +38,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self._known: dict[str, bytes] = {}
+        self._known = _CACHE_SCHEMA.empty_table()
         self._cuts_words = True
         (probed,) = self.encode(pa.array([_PROBE]))
         self._cuts_words = probed.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -47,6 +50,8 @@ class Encoder:
         chunk_starts = np.flatnonzero(np.diff(bounds[:-1] // _CHUNK_BYTES, prepend=-1))
         for first, stop in pairwise([*chunk_starts, len(texts)]):
             yield from self._encode_chunk(data[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first])
+            # Arrow would hold on to a chunk's working memory, also while the worker is idle.
+            pa.default_memory_pool().release_unused()
 
     def _encode_chunk(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -61,22 +66,35 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
 
         distinct = words.dictionary_encode()
-        packed = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        encoded = pa.array(packed, pa.large_binary()).take(distinct.indices)
+        encoded = self._look_up(distinct.dictionary).take(distinct.indices)
         ends = _bounds(encoded)[np.searchsorted(cuts, bounds)] // self.dtype.itemsize
         ids = np.frombuffer(encoded.buffers()[2] or b"", self.dtype, ends[-1])
         return (ids[start:end] for start, end in pairwise(ends.tolist()))
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > CACHED_WORDS:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct ``words``."""
+        # This way round, the hash table is built from the few words of a chunk and not from the whole cache.
+        places = pc.index_in(self._known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = pa.array(self._tokenize(new_words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        self._remember(pa.table([new_words, new_ids], schema=_CACHE_SCHEMA))
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _remember(self, entries: pa.Table) -> None:
+        entries = entries.filter(pc.less_equal(pc.utf8_length(entries["word"]), _LONGEST_CACHED_WORD))
+        if len(self._known) + len(entries) > CACHED_WORDS:
             # Frequent words are met early, so it is the newer entries that make room.
-            while len(self._known) > CACHED_WORDS * 3 // 4:
-                self._known.popitem()
-        plain = []
-        for place in missing:
-            word = words[place]
+            self._known = self._known[: CACHED_WORDS * 3 // 4]
+        self._known = pa.concat_tables([self._known, entries])
+        if self._known["word"].num_chunks > _CACHE_PIECES:
+            self._known = self._known.combine_chunks()
+
+    def _tokenize(self, words: list[str]) -> list[bytes]:
+        packed, plain = [b""] * len(words), []
+        for place, word in enumerate(words):
             if self._cuts_words and word[0] == " " and word[1:2].isalnum() and unicodedata.is_normalized("NFKC", word):
                 plain.append(place)
             else:
@@ -86,9 +104,6 @@ class Encoder:
             places = plain[first : first + _WORDS_PER_CALL]
             for place, ids in zip(places, self._tokenize_together([words[place] for place in places])):
                 packed[place] = ids
-        self._known.update(
-            (words[place], packed[place]) for place in missing if len(words[place]) <= _LONGEST_CACHED_WORD
-        )
         return packed
 
     def _tokenize_together(self, words: list[str]) -> list[bytes]:
