@@ -1,12 +1,24 @@
 """Node vectors by power iteration on a random projection, after Chen et al., "FastRP", 2019."""
 
+import math
+from collections.abc import Callable
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripleweave.algorithms import block_sums
+from tripleweave.algorithms.block_sums import gather, matrix, named, scatter
 from tripleweave.algorithms.numbering import NumberedGraph
 from tripleweave.operators.joins import skew_join
 from tripleweave.storage.scratch import Saved, materialize
 
+# About so many links are summed in a task's memory at once.
+BLOCK_LINKS = 2**20
+
+# The executors then need no copy of this library.
+cloudpickle.register_pickle_by_value(block_sums)
+
 
 def embed_nodes(graph: NumberedGraph, dimensions: int = 32, iterations: int = 2) -> DataFrame:
     """Give every ``name`` a unit-length ``embedding``; nodes of one neighbourhood point the same way.
@@ -14,30 +26,108 @@ def embed_nodes(graph: NumberedGraph, dimensions: int = 32, iterations: int = 2)
     Link targets start with signs taken from their hashes. In each iteration every node sums the vectors of
     its targets, and every target then sums those of the nodes that point at it. A target counts as
     pointing at itself, which ties its two roles together, and all sums are scaled to unit length, so a hub
-    weighs no more than any other target. The vectors are a table throughout.
-    """
-    axes = [f"axis{number}" for number in range(dimensions)]
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)} + 1e-30) AS length"
-    links = graph.edges.where("src != dst").selectExpr("explode(array(src, dst)) AS src", "dst")
-    links = materialize(links.distinct())
-
-    def sum_at(end: str, sent: DataFrame) -> DataFrame:
-        sums = sent.groupBy(end).sum(*axes).toDF(end, *axes).selectExpr("*", length)
-        return sums.selectExpr(end, *(f"float({axis} / length) AS {axis}" for axis in axes))
+    weighs no more than any other target.
 
-    def random_signs(node: str) -> list[str]:
-        return [f"float(sign(xxhash64({node}, {number})) / sqrt({dimensions}))" for number in range(dimensions)]
+    Nodes with like targets share a block, in which both sums are taken. A vector is thus shuffled once for each
+    block that points at its node, and not once for each link. Only nodes with more links than a block holds are
+    summed link by link, over all tasks.
+    """
+    edges, names = graph.edges.where("src != dst").selectExpr("src AS node", "dst"), graph.nodes
+    links = edges.union(edges.select("dst").distinct().select("dst", "dst"))
+    wide = Saved(edges.groupBy("node").count().where(F.col("count") > BLOCK_LINKS).select("node"))
+    if wide.count:
+        wide_links, wide_names = (rows.join(wide.broadcast_if_small(), "node", "left_semi") for rows in (links, names))
+        links, names = (rows.join(wide.broadcast_if_small(), "node", "left_anti") for rows in (links, names))
+        wide_links = materialize(wide_links.distinct())
+    blocks, targets = _Blocks(links, names, graph.edge_count + graph.node_count, dimensions), None
 
-    vectors, targets = sum_at("src", links.selectExpr("src", *random_signs("dst")).toDF("src", *axes)), None
     for _ in range(iterations):
-        targets = Saved(sum_at("dst", skew_join(links, vectors, "src")), replaces=targets)
-        vectors = sum_at("src", skew_join(links, targets.rows, "dst"))
+        sent = blocks.sweep(targets, scatter, "block long, dst long, vector array<float>")
+        if wide.count:
+            from_wide = skew_join(wide_links, _link_by_link(wide_links, targets, dimensions), "node")
+            sent = sent.unionByName(from_wide.drop("node"), allowMissingColumns=True)
+        # The blocks have combined their rows already; doing so again would only widen them to double precision.
+        targets = _unit_sums(sent.repartition("dst"), "dst", dimensions, blocks=F.collect_set("block"))
+        if wide.count:
+            targets = materialize(targets)
 
-    learned = vectors.select(F.col("src").alias("node"), F.array(*axes).alias("embedding"))
-    or_if_unlinked = f"coalesce(embedding, array({', '.join(random_signs('node'))})) AS embedding"
-    return graph.nodes.join(learned, "node", "left").selectExpr("name", or_if_unlinked)
+    learned = blocks.sweep(targets, named, f"node long, name {dict(names.dtypes)['name']}, vector array<float>")
+    if wide.count:
+        learned = learned.unionByName(wide_names.join(_link_by_link(wide_links, targets, dimensions), "node"))
+    return learned.select("name", F.coalesce("vector", _random_vector("node", dimensions)).alias("embedding"))
 
 
 def similarity(left: Column | str, right: Column | str) -> Column:
     """The cosine of two embeddings."""
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+
+class _Blocks:
+    """The nodes of ``links`` and ``names``, about ``size`` rows in all, dealt into blocks with all their targets.
+
+    Ids are hashes, so the smallest target of a node is a MinHash of its targets. That anchor picks the block.
+    """
+
+    def __init__(self, links: DataFrame, names: DataFrame, size: int, dimensions: int):
+        count = max(math.ceil(size / BLOCK_LINKS), links.sparkSession.sparkContext.defaultParallelism)
+        members = materialize(
+            links.unionByName(names, allowMissingColumns=True)
+            .repartition("node")
+            .groupBy("node")
+            .agg(F.max("name").alias("name"), F.sort_array(F.collect_set("dst")).alias("targets"))
+        ).withColumn("anchor", F.coalesce(F.array_min("targets"), "node"))
+        # An anchor with over a quarter of a block's links is cut into parts of that size.
+        parts = F.ceil(F.sum(F.size("targets")) / (BLOCK_LINKS / 4)).alias("parts")
+        crowded = Saved(members.groupBy("anchor").agg(parts).where("parts > 1"))
+        block = f"pmod(xxhash64(anchor, pmod(node, parts)), {count}) AS block"
+        # With more tasks than blocks, few tasks get two.
+        self._tasks, self._dimensions = 4 * count, dimensions
+        self._members = (
+            members.join(crowded.broadcast_if_small(), "anchor", "left")
+            .selectExpr(block, "node", "name", "targets")
+            .repartition(self._tasks, "block")
+        )
+
+    def sweep(self, targets: DataFrame | None, finish: Callable, schema: str) -> DataFrame:
+        """Sum ``dst, blocks, vector`` at each node, or else the random vectors, and ``finish`` every block."""
+        dimensions = self._dimensions
+        if targets is None:
+            total = f"aggregate(targets, 0D, (total, dst) -> total + {_random_sign('dst', 'axis', dimensions)})"
+            return (
+                self._members.withColumn("sum", F.expr(f"transform(sequence(0, {dimensions - 1}), axis -> {total})"))
+                .groupBy("block")
+                .applyInArrow(lambda members: finish(members, matrix(members["sum"], dimensions)), schema)
+            )
+        copies = targets.selectExpr("explode(blocks) AS block", "dst", "vector").repartition(self._tasks, "block")
+        return (
+            self._members.groupBy("block")
+            .cogroup(copies.groupBy("block"))
+            .applyInArrow(lambda members, vectors: finish(members, gather(members, vectors, dimensions)), schema)
+        )
+
+
+def _link_by_link(links: DataFrame, targets: DataFrame | None, dimensions: int) -> DataFrame:
+    """The ``vector`` of each ``node`` of ``links``, from those of its ``targets`` or else from the random ones."""
+    if targets is None:
+        return _unit_sums(links.withColumn("vector", _random_vector("dst", dimensions)), "node", dimensions)
+    return _unit_sums(skew_join(links, targets, "dst"), "node", dimensions)
+
+
+def _unit_sums(rows: DataFrame, key: str, dimensions: int, **others: Column) -> DataFrame:
+    """Per ``key``, the sum of ``vector`` scaled to unit length, and any other aggregates."""
+    axes = [f"axis{number}" for number in range(dimensions)]
+    sums = (F.expr(f"sum(vector[{number}]) AS {axis}") for number, axis in enumerate(axes))
+    return (
+        rows.groupBy(key)
+        .agg(*sums, *(aggregate.alias(name) for name, aggregate in others.items()))
+        .selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)} + 1e-30) AS length")
+        .selectExpr(key, *others, f"array({', '.join(f'float({axis} / length)' for axis in axes)}) AS vector")
+    )
+
+
+def _random_sign(node: str, axis: int | str, dimensions: int) -> str:
+    return f"float(sign(xxhash64({node}, {axis})) / sqrt({dimensions}))"
+
+
+def _random_vector(node: str, dimensions: int) -> Column:
+    return F.expr(f"array({', '.join(_random_sign(node, axis, dimensions) for axis in range(dimensions))})")

@@ -15,11 +15,15 @@ class NumberedGraph:
     An id is a hash of the name. Edges thus need no join to be numbered, and ids are both repeatable and
     in random order, which the algorithms rely on. Ids are checked to be unique: among billions of names a
     few will collide, and only those are hashed again with another seed.
+
+    The edges are read twice and keep any further columns. If they are ``repeatable``, as a plain scan is, they are
+    not first written out with their long names.
     """
 
-    def __init__(self, edges: DataFrame):
-        named = Saved(edges)
-        names = named.rows.select(F.explode(F.array("src", "dst")).alias("name")).withColumn("node", F.col("name"))
+    def __init__(self, edges: DataFrame, repeatable: bool = False):
+        named = None if repeatable else Saved(edges)
+        edges = named.rows if named else edges
+        names = edges.select(F.explode(F.array("src", "dst")).alias("name")).withColumn("node", F.col("name"))
         extremes = F.min("name").alias("name"), F.nullif(F.max("name"), F.min("name")).alias("displaced")
         nodes = reseeded = None
         for seed in count(1):
@@ -30,7 +34,7 @@ class NumberedGraph:
             displaced = nodes.rows.select("displaced", F.lit(seed)).dropna().toDF("name", "seed")
             reseeded = materialize((displaced.union(reseeded) if reseeded else displaced).groupBy("name").max("seed"))
 
-        numbered = Saved(_hashed(_hashed(named.rows, "src", reseeded), "dst", reseeded), replaces=named)
+        numbered = Saved(_hashed(_hashed(edges, "src", reseeded), "dst", reseeded), replaces=named)
         self.nodes, self.node_count = nodes.rows.drop("displaced"), nodes.count
         self.edges, self.edge_count = numbered.rows, numbered.count
 

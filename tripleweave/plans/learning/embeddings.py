@@ -20,7 +20,7 @@ def graph_embeddings(spark: SparkSession, source: GraphInput, dimensions: int =
     graph = open_graph(spark, source)
     listed = graph.rows([RDF_TYPE]).select("s", "s")
     edges = graph.links(repeats=True).selectExpr("s AS src", "o AS dst").union(listed)
-    vectors = embed_nodes(NumberedGraph(edges), dimensions, iterations)
+    vectors = embed_nodes(NumberedGraph(edges, repeatable=True), dimensions, iterations)
     return vectors.select(F.col("name").alias("node_iri"), graph.ns.kind_of("name").alias("kind"), "embedding")
 
 
