@@ -1,5 +1,6 @@
 """Swapping long node names for 64-bit ids while an algorithm iterates."""
 
+from copy import copy
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,12 @@ class NumberedGraph:
         self.nodes, self.node_count = nodes.rows.drop("displaced"), nodes.count
         self.edges, self.edge_count = numbered.rows, numbered.count
 
+    def part(self, edges: DataFrame, nodes: DataFrame) -> "NumberedGraph":
+        """Some of the ``edges`` and ``nodes``, under the same ids. The counts remain as upper bounds."""
+        part = copy(self)
+        part.edges, part.nodes = edges, nodes
+        return part
+
     def with_names(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the ids in ``columns`` by the nodes' names."""
         named = rows

@@ -46,19 +46,30 @@ def embedding_link_accuracy(
     a random other target of its predicate that the subject does not link to. Returns ``p``, the number of
     ``comparisons``, and as ``auc`` the share in which the true target is the more similar; 0.5 is chance.
     """
-    links = materialize(
-        open_graph(spark, source)
-        .links()
-        .withColumn("hidden", F.pmod(F.xxhash64("s", "o"), F.lit(10_000)) < hidden_share * 10_000)
-    )
-    shown = links.where("NOT hidden")
-    vectors = embed_nodes(NumberedGraph(shown.selectExpr("s AS src", "o AS dst")), dimensions, iterations)
+    hidden = F.pmod(F.xxhash64("s", "o"), F.lit(10_000)) < hidden_share * 10_000
+    links = open_graph(spark, source).links(repeats=True).withColumn("draw", F.when(hidden, F.xxhash64("o", "s")))
+    graph = NumberedGraph(links.selectExpr("s AS src", "o AS dst", "p", "draw"), repeatable=True)
+    shown = graph.edges.where("draw IS NULL")
+    trials = materialize(_with_decoys(graph, shown, graph.edges.where("draw IS NOT NULL").distinct()))
+
+    # A node that only hidden links name gets no vector, and so takes part in no comparison.
+    tried = trials.selectExpr("explode(array(src, dst, decoy)) AS node", "true AS is_tried")
+    known = shown.selectExpr("explode(array(src, dst))", "false")
+    wanted = tried.union(known).groupBy("node").agg(F.expr("any(is_tried) AND any(NOT is_tried) AS is_both"))
+    training = graph.part(shown, wanted.where("is_both").selectExpr("node", "node AS name"))
+    vectors = embed_nodes(training, dimensions, iterations)
 
-    targets = rank_per_key(shown.selectExpr("p", "o AS decoy").distinct(), "p", ["decoy"])
-    trials = skew_join(links.where("hidden"), targets.groupBy("p").count(), "p")
-    trials = skew_join(trials.withColumn("place", F.expr("pmod(xxhash64(o, s), count) + 1")), targets, ["p", "place"])
-    trials = trials.join(links.selectExpr("s", "o AS decoy"), ["s", "decoy"], "left_anti")
-    for end in ("s", "o", "decoy"):
+    for end in ("dst", "decoy", "src"):
         trials = skew_join(trials, vectors.toDF(end, f"{end}_vector"), end)
-    margin = similarity("s_vector", "o_vector") - similarity("s_vector", "decoy_vector")
+    margin = similarity("src_vector", "dst_vector") - similarity("src_vector", "decoy_vector")
     return trials.groupBy("p").agg(F.count("*").alias("comparisons"), F.avg((F.signum(margin) + 1) / 2).alias("auc"))
+
+
+def _with_decoys(graph: NumberedGraph, shown: DataFrame, hidden: DataFrame) -> DataFrame:
+    """``p, src, dst, decoy`` of the hidden links whose ``draw`` picks a shown target that ``src`` has no link to."""
+    targets = shown.select("p", "dst").distinct().selectExpr("p", "dst AS decoy", "dst AS name")
+    targets = rank_per_key(graph.with_names(targets, "name"), "p", ["name"]).drop("name")
+    trials = skew_join(hidden, targets.groupBy("p").count(), "p")
+    trials = skew_join(trials.withColumn("place", F.expr("pmod(draw, count) + 1")), targets, ["p", "place"])
+    trials = trials.join(graph.edges.selectExpr("src", "dst AS decoy"), ["src", "decoy"], "left_anti")
+    return trials.select("p", "src", "dst", "decoy")
