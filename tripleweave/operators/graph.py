entail_graph: keep tasks small as the sources grow

Symptom: entail_graph spills to disk on large sources.
Evidence: Tasks were sized by the session and by compressed bytes, although ancestors more than double the rows just before their sort. On 0.11 GB, 12 tasks per shuffle held up to 117 MB while merging. A map task also held every triple of a whole row group of statements.
Fix: Size the tasks by the sources: at least a partition per 4 MB of files, no split or merged partition over 8 MB, and statements in larger files are spread before they become triples. Rows and their order stay the same; the table has more, smaller files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1439 -> 1615 s, shuffle 7.20 -> 7.42 GB, spill 0.38 -> 0.00 GB, read 2.50 -> 2.31 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 7764 -> 8127 s, shuffle 40.18 -> 44.39 GB, spill 27.70 -> 0.00 GB, read 15.08 -> 13.97 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 1309 -> 805 MB; with hot keys, at 1 GB of input CPU 1166 -> 1582 s, shuffle 7.29 -> 7.53 GB, spill 0.37 -> 0.00 GB, read 2.52 -> 2.33 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 839 -> 268 MB.

@@ -46,6 +46,18 @@ class Graph(ABC):
         triples = (self.rows if repeats else self.triples)(self._link_predicates())
         return triples.where(F.col("o_is_iri") & (F.col("p") != RDF_TYPE))
 
+    def source_bytes(self) -> int:
+        """The size of the source files that the graph is mapped from, and 0 if it has none."""
+        return 0
+
+    def with_large_files_spread(self, most_bytes: int) -> "Graph":
+        """The same graph, with the rows of ``keyed`` mappings shuffled first if their files average over this size.
+
+        One task reads a whole row group, however small the splits are. Keyed rows hardly ever repeat a triple, so a
+        task that combines triples would hold all of theirs; the rows are far cheaper to pass on.
+        """
+        return self
+
     def _link_predicates(self) -> set[str] | None:
         """The predicates that can have links as objects, if that is known."""
         return None
@@ -107,6 +119,21 @@ class MappedGraph(Graph):
         clashing = [replace(mapping, where=mapping.condition() & mapping.may_share_subject()) for mapping in keyed]
         return MappedGraph(self.sources, clashing + others).rows()
 
+    def source_bytes(self) -> int:
+        names = {mapping.source for mapping in self.mappings if isinstance(mapping.source, str)}
+        return sum(map(self.sources.file_bytes, names))
+
+    def with_large_files_spread(self, most_bytes: int) -> "MappedGraph":
+        spread = []
+        for rows, mappings in self.scans():
+            keyed = all(mapping.keyed for mapping in mappings)
+            if keyed and MappedGraph(self.sources, mappings).source_bytes() > most_bytes * len(rows.inputFiles()):
+                # Copies of a row stay together, and adaptive execution splits a partition that they make too large.
+                rows = rows.withColumn("_key", F.hash(*mappings[0].subject.inputs)).hint("rebalance", "_key")
+                mappings = [mapping.over(rows) for mapping in mappings]
+            spread += mappings
+        return MappedGraph(self.sources, spread)
+
     def scans(self) -> list[tuple[DataFrame, list[Mapping]]]:
         """Each input that has to be read, with the mappings that share it."""
         self.require_columns()

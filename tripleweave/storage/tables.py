@@ -3,7 +3,7 @@
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,15 @@ from tripleweave.storage.versions import ConcurrentWriteError, VersionedFolder
 # Jobs that run side by side in one session may publish the same table, as all builds do the users.
 _catalog_lock = threading.Lock()
 
-# Blocks that change the session's split size take turns, so that each puts back the session's own.
+# Blocks that change the size of the session's tasks take turns, so that each puts back the session's own settings.
 _split_lock = threading.Lock()
 
 # In a hash table, triples take about fifteen times their size on disk.
 SPLIT_BYTES = 8 * 2**20
 
+# The bytes of source files per shuffle partition. With what they imply, their triples take about forty times as much.
+PARTITION_BYTES = 4 * 2**20
+
 # Marks a folder as an export of this library. Bulk loaders skip names that begin with an underscore.
 _EXPORT_MARK = "_EXPORT"
 
@@ -63,15 +66,22 @@ def cluster(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
     """A block in which no task reads more than ``SPLIT_BYTES`` of files, or than the session allows anyway."""
-    setting = "spark.sql.files.maxPartitionBytes"
-    with _split_lock:
-        before = spark.conf.get(setting)
-        allowed = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(before)
-        spark.conf.set(setting, min(allowed, SPLIT_BYTES))
-        try:
+    with _split_lock, _at_most(spark, "spark.sql.files.maxPartitionBytes", SPLIT_BYTES):
+        yield
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, source_bytes: int) -> Iterator[None]:
+    """Like :func:`small_splits`, but the tasks after a shuffle stay small too, however large the sources grow.
+
+    Adaptive execution starts from a partition per ``PARTITION_BYTES`` of the sources, or from the session's number
+    if that is higher, and merges partitions only up to ``SPLIT_BYTES``.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with small_splits(spark), _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SPLIT_BYTES):
+        configured = int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+        with _set_to(spark, setting, max(configured, source_bytes // PARTITION_BYTES)):
             yield
-        finally:
-            spark.conf.set(setting, before)
 
 
 def save_table(
@@ -96,6 +106,24 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(VersionedFolder(spark, table).current()) if "/" in table else spark.table(table)
 
 
+def _at_most(spark: SparkSession, setting: str, most_bytes: int) -> AbstractContextManager[None]:
+    allowed = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(setting))
+    return _set_to(spark, setting, min(allowed, most_bytes))
+
+
+@contextmanager
+def _set_to(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def _point_table_at(name: str, folder: str, rows: DataFrame, comment: str) -> None:
     """Move an external table to ``folder``. Only one that is new or has other columns is defined anew."""
     spark, arguments = rows.sparkSession, {"name": name, "folder": folder, "comment": comment}
