@@ -1,11 +1,12 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
-from tests.platforms import awkward_platform, lineage_row, write_rows, write_sources
-from tests.support import assert_matches_sql, assert_same_rows, results_of, unreadable
+from tests.platforms import awkward_platform, lineage_row, statement_row, write_rows, write_sources
+from tests.support import B, assert_matches_sql, assert_same_rows, results_of, unreadable
 from tripleweave.jobs import JOBS
 from tripleweave.streaming import runner
 from tripleweave.streaming.runner import StreamOptions
@@ -123,3 +124,41 @@ def test_a_read_that_waits_for_its_statement_is_held_once(spark, tmp_path, monke
     JOBS["stream_user_reads"](spark, write_sources(tmp_path, table_lineage=reads), options=StreamOptions(buckets=2))
     states = [state for progress in started[0].recentProgress for state in progress["stateOperators"]]
     assert sum(state["numRowsUpdated"] for state in states) == len(reads)
+
+
+def test_a_statement_is_passed_on_once_per_table_and_not_with_every_time(spark, tmp_path):
+    reads = [lineage_row("t", time=datetime(2026, 2, day), statement_id="1") for day in range(1, 21)]
+    folder = write_sources(tmp_path, table_lineage=reads, query_history=[statement_row("1", "ann")])
+    JOBS["stream_user_reads"](spark, folder, f"{tmp_path}/output", StreamOptions(buckets=2))
+    passed = spark.read.format("statestore").load(f"{tmp_path}/output/user_reads/progress").select("key.*")
+    assert_same_rows(passed.selectExpr("count(statement_id)", "count(time)"), [(1, len(reads))])
+
+
+def test_user_reads_with_missing_values_and_repeated_ids(spark, tmp_path):
+    def run(number, **logs):
+        for source, rows in logs.items():
+            write_rows(tmp_path / f"{source}.parquet" / f"{number}.parquet", source, rows)
+        return JOBS["stream_user_reads"](spark, tmp_path, f"{tmp_path}/output", StreamOptions(buckets=2))
+
+    # The users and statements are made up for the test.
+    early, late = datetime(2026, 1, 1), datetime(2026, 3, 1)
+    statements = [statement_row("1", user) for user in ("ann", "ann", None)]
+    statements += [statement_row("", "ann", workspace_id=None)]
+    reads = [
+        lineage_row("t", time=late, statement_id="1"),
+        lineage_row("undated", time=None, statement_id="1"),
+        lineage_row("t", time=None, statement_id="", workspace_id=None),
+        lineage_row("t", statement_id=None),
+        lineage_row("t", schema=None, statement_id="1"),
+    ]
+    run(0, query_history=statements, table_lineage=reads)
+    reads += [lineage_row("t", time=early, statement_id="1")]
+    assert_same_rows(
+        run(1, query_history=[*statements, statement_row("1", "bo")], table_lineage=reads),
+        [
+            (B + "user/ann", B + "table/c/s/t", 2, early, late),
+            (B + "user/ann", B + "table/c/s/undated", 1, None, None),
+            (B + "user/bo", B + "table/c/s/t", 1, early, late),
+            (B + "user/bo", B + "table/c/s/undated", 1, None, None),
+        ],
+    )

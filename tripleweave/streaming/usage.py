@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripleweave.functions.iri import encode_segments, iri_template
 from tripleweave.plans.inputs import SourceInput
 from tripleweave.plans.lineage.records import all_set
 from tripleweave.sources import open_sources
@@ -62,20 +63,31 @@ def stream_user_reads(
         .where(all_set("statement_id", *SOURCE_TABLE))
         .select(*keys, *SOURCE_TABLE, "event_time")
     )
-    # Every match also passes without its time. That row gets through once, and so counts the statement for its table.
+    # A match passes as two rows. One names the statement, gets through once, and so counts it for its table. The other
+    # has only the time, so the statement's ids, which hardly compress, are not shuffled twice.
+    halves = "stack(2, workspace_id, statement_id, NULL, NULL, NULL, event_time) AS (workspace_id, statement_id, time)"
     matches = (
-        reads.join(statements, list(STATEMENT))
-        .select(*STATEMENT, *SOURCE_TABLE, "executed_by_user_id", F.expr("explode(array(event_time, NULL)) AS time"))
+        reads.select(*STATEMENT, encode_segments(*SOURCE_TABLE).alias("table_path"), "event_time")
+        .join(statements, list(STATEMENT))
+        .selectExpr("executed_by_user_id", "table_path", halves)
         .dropDuplicates()
-        .withColumn("user_iri", sources.ns.node("user", "executed_by_user_id"))
-        .withColumn("table_iri", sources.ns.node("table", *SOURCE_TABLE))
-        .selectExpr("*", "bigint(time IS NULL) AS statements", "time AS first_read", "time AS last_read")
+        .selectExpr("*", "bigint(statement_id IS NOT NULL) AS statements", "time AS first_read", "time AS last_read")
     )
-    return _added_up(log_changes(matches, "append", "user_reads", output, options, _added_up))
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        return _added_up(batch, "executed_by_user_id", "table_path").select(
+            sources.ns.node("user", "executed_by_user_id").alias("user_iri"),
+            iri_template(sources.ns.term("table/"), "table_path").alias("table_iri"),
+            "statements",
+            "first_read",
+            "last_read",
+        )
+
+    return _added_up(log_changes(matches, "append", "user_reads", output, options, totals_of), "user_iri", "table_iri")
 
 
-def _added_up(reads: DataFrame) -> DataFrame:
-    return reads.groupBy("user_iri", "table_iri").agg(
+def _added_up(reads: DataFrame, user: str, table: str) -> DataFrame:
+    return reads.groupBy(user, table).agg(
         F.sum("statements").alias("statements"),
         F.min("first_read").alias("first_read"),
         F.max("last_read").alias("last_read"),
