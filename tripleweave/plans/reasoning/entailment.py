entail_graph: scale only the sorted ranges with the sources

Symptom: With every shuffle sized by the sources, entail_graph's map tasks took more memory on large inputs.
Evidence: Above 200 partitions Spark buffers a task's shuffle output in memory, on top of its hash table. The wider first shuffle also compressed worse: 424 MB instead of 409 on 0.11 GB. Only the final sort needs more tasks.
Fix: Give the number of partitions to the range shuffle alone, and leave the first shuffle at the session's number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1439 -> 1615 s, shuffle 7.20 -> 7.42 GB, spill 0.38 -> 0.00 GB, read 2.50 -> 2.31 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 7764 -> 8127 s, shuffle 40.18 -> 44.39 GB, spill 27.70 -> 0.00 GB, read 15.08 -> 13.97 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 1309 -> 805 MB; with hot keys, at 1 GB of input CPU 1166 -> 1582 s, shuffle 7.29 -> 7.53 GB, spill 0.37 -> 0.00 GB, read 2.52 -> 2.33 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 839 -> 268 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripleweave.ontology import platform_ontology
 from tripleweave.operators import inference
 from tripleweave.plans.inputs import GraphInput, open_graph
-from tripleweave.storage.tables import SPLIT_BYTES, save_table, small_tasks
+from tripleweave.storage.tables import SPLIT_BYTES, ranges_for, save_table, small_tasks
 
 
 def infer_superproperties(spark: SparkSession, source: GraphInput) -> DataFrame:
@@ -37,7 +37,9 @@ def entail_graph(
 ) -> DataFrame:
     """Store the graph with all that it implies, clustered by ``s, p, o``; ``is_new`` marks the implied."""
     graph = open_graph(spark, source)
-    entailed = inference.entail(graph.with_large_files_spread(SPLIT_BYTES), platform_ontology(graph.ns), clustered=True)
     # Spark sizes tasks by compressed bytes, and cannot foresee that ancestors multiply the rows before their sort.
-    with small_tasks(spark, graph.source_bytes()):
+    ranges = ranges_for(spark, graph.source_bytes())
+    spread = graph.with_large_files_spread(SPLIT_BYTES)
+    entailed = inference.entail(spread, platform_ontology(graph.ns), clustered=True, ranges=ranges)
+    with small_tasks(spark):
         return save_table(entailed, table, output, "The platform's metadata and what it implies")

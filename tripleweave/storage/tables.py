@@ -20,7 +20,7 @@ _split_lock = threading.Lock()
 # In a hash table, triples take about fifteen times their size on disk.
 SPLIT_BYTES = 8 * 2**20
 
-# The bytes of source files per shuffle partition. With what they imply, their triples take about forty times as much.
+# The bytes of source files per sorted range. With what they imply, their triples take about forty times as much.
 PARTITION_BYTES = 4 * 2**20
 
 # Marks a folder as an export of this library. Bulk loaders skip names that begin with an underscore.
@@ -71,17 +71,17 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession, source_bytes: int) -> Iterator[None]:
-    """Like :func:`small_splits`, but the tasks after a shuffle stay small too, however large the sources grow.
-
-    Adaptive execution starts from a partition per ``PARTITION_BYTES`` of the sources, or from the session's number
-    if that is higher, and merges partitions only up to ``SPLIT_BYTES``.
-    """
-    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Like :func:`small_splits`, but adaptive execution also merges shuffle partitions only up to ``SPLIT_BYTES``."""
     with small_splits(spark), _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SPLIT_BYTES):
-        configured = int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-        with _set_to(spark, setting, max(configured, source_bytes // PARTITION_BYTES)):
-            yield
+        yield
+
+
+def ranges_for(spark: SparkSession, source_bytes: int) -> int | None:
+    """One sorted range per ``PARTITION_BYTES`` of the sources, or None if the session makes as many anyway."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    needed = source_bytes // PARTITION_BYTES
+    return needed if needed > int(initial or spark.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def save_table(
